@@ -1,0 +1,59 @@
+"""Size checks: the only ways by which rows leave the executors, are broadcast or are spread for parallelism."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from commentmill.sources import storage
+
+MAX_TABLES = 100_000
+MAX_BROADCAST_ROWS = 500_000
+_BYTES_WORTH_A_TASK = 128 << 20
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """All the rows as an Arrow table. More than ``limit`` is an error, never a silent cut."""
+    table = rows.limit(limit + 1).toArrow()
+    if table.num_rows > limit:
+        raise ValueError(f"more than {limit:,} {what}")
+    return table
+
+
+def table_names(rows: DataFrame) -> list[str]:
+    """The distinct values of ``table_name``, for the catalog and folder operations that go table by table."""
+    return sorted(collect_bounded(rows.select("table_name").distinct(), MAX_TABLES, "tables")[0].to_pylist())
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored summary of narrow rows for broadcast. Beyond ``max_rows`` its joins shuffle instead."""
+    return F.broadcast(summary) if summary.count() <= max_rows else summary
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow makes them a constant of known size in the plan."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is too small to split, ahead of costly work on each row.
+
+    A large input already has enough tasks and is returned as it is, without a shuffle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = storage.input_files(rows)
+    if not files or len(files) >= cores:
+        return rows
+    size = sum(storage.size_in_bytes(spark, path) for path in files)
+    return rows.repartition(cores) if size < cores * _BYTES_WORTH_A_TASK else rows
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly expression that later filters cannot copy: Spark pushes no predicate through a generator."""
+    return F.explode(F.array(value))

@@ -1,0 +1,30 @@
+"""A Spark session with the settings that suit these jobs. The library also runs on any other session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A hot join key is split even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Call-site capture triples the time it takes to build a column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str = "commentmill", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. The master, memory and checkpoint folder come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def object_store_settings(endpoint: str) -> dict[str, str]:
+    """Session settings for ``s3a://`` paths on an S3-compatible store, such as ``http://store:9000``.
+
+    Credentials are left to Hadoop's provider chain, so that they never pass through job code.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(not endpoint.startswith("http://")).lower(),
+    }

@@ -1,0 +1,165 @@
+"""Paths, folders and small files on any file system that the session can reach."""
+
+import json
+import re
+import tempfile
+import uuid
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Spark names a partition folder: the characters that it percent-encodes, and the stand-in for no text.
+_ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def literal(path: str) -> str:
+    """The path with its wildcard characters escaped, for readers that take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str, folders_only: bool = False) -> list[str]:
+    """The paths under ``folder`` that match, relative to it and sorted. A missing folder has none."""
+    system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = [entry for entry in system.globStatus(location) or [] if not folders_only or entry.isDirectory()]
+    return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
+
+def input_files(rows: DataFrame) -> set[str]:
+    """The paths of the files that a DataFrame reads."""
+    return {unquote(uri) for uri in rows.inputFiles()}
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time, by which file streams order their input."""
+    system, location = _resolve(spark, path)
+    system.setTimes(location, epoch_millis, -1)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, such as a rule suite or a checkpoint of the classifier head."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
+def publish_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a new JSON document that readers see whole or not at all, so that it can mark a step as complete."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, draft, json.dumps(document).encode())
+    if not system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"could not publish {path}")
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The folder name that ``partitionBy(column)`` gives to a text value."""
+    escaped = _ESCAPED_IN_PARTITIONS.sub(lambda match: f"%{ord(match[0]):02X}", value)
+    return f"{column}={escaped or _EMPTY_PARTITION}"
+
+
+def partition_value(folder: str) -> str:
+    """The text value behind a partition folder's name."""
+    escaped = folder.partition("=")[2]
+    return "" if escaped == _EMPTY_PARTITION else unquote(escaped)
+
+
+def partition_value_column(folder: Column) -> Column:
+    """``partition_value`` for a column of folder names."""
+    escaped = F.substring_index(folder, "=", -1)
+    return F.when(escaped == _EMPTY_PARTITION, "").otherwise(_percent_decoded(escaped))
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """In a scan of files under ``root``: the path from there to each row's file."""
+    scheme_and_host = "^[^:/]+:(//[^/]*)?"
+    prefix = re.sub(scheme_and_host, "", qualified(spark, root)).rstrip("/")
+    encoded = F.regexp_replace("_metadata.file_path", scheme_and_host, "")
+    return F.substr(_percent_decoded(encoded), F.lit(len(prefix) + 2))
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    A local session that names none gets a temporary one. On a cluster that would be private to one machine.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="commentmill-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the checkpoint folder that nothing has used."""
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the checkpoint folder, where they outlive any executor."""
+    checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet folder and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

@@ -1,0 +1,177 @@
+"""Streaming jobs on machine metrics. Samples must come in the order of ``received_at``."""
+
+from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from commentmill import schemas
+from commentmill.functions.grid import micros
+from commentmill.operators import alerts
+from commentmill.operators.alerts import ALERT, STANDARD_RULES, AlertRule
+from commentmill.operators.changes import latest_per_key
+from commentmill.operators.series import LABELS, SERIES, Grid, Selector, usable_samples
+from commentmill.sources import storage
+from commentmill.streaming.job import StreamJob
+from commentmill.streaming.tables import BatchTable
+
+MAX_DELAY = timedelta(seconds=120)
+_LABEL_COLUMNS = ", ".join(f"{label} string" for label in LABELS)
+
+
+def is_on_time(max_delay: timedelta) -> Column:
+    """Whether a sample was received within ``max_delay``. Unlike a watermark, this does not depend on batching."""
+    return F.unix_micros("received_at") - F.unix_micros("ts") <= micros(max_delay)
+
+
+class AlertStream(StreamJob):
+    """Evaluates alert rules continuously, writing each row once, when its tick can no longer change.
+
+    A sample that is still to come has ``ts`` no earlier than the latest arrival minus ``max_delay``. That time
+    is the frontier, and the ticks before it are final. Each micro-batch runs the batch operators on the ticks
+    between the last frontier and its own, so a busy machine is spread over many tasks as it is there. It reads
+    only the samples that can reach those ticks and the runs open at the tick before, so a silent series drops out.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        target_folder: str,
+        rules: Sequence[AlertRule] = STANDARD_RULES,
+        max_delay: timedelta = MAX_DELAY,
+        grid: Grid = Grid(),
+    ):
+        row = f"alert string, {_LABEL_COLUMNS}, tick timestamp, pct double, active_since timestamp, alert_state string"
+        self.alerts = BatchTable(spark, f"{target_folder}/alerts", row)
+        self._spark = spark
+        self._state_folder = f"{target_folder}/state"
+        self._rules = rules
+        self._max_delay = max_delay
+        self._grid = grid
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return source.where(is_on_time(self._max_delay) & reduce(or_, (rule.signal.reads() for rule in self._rules)))
+
+    def start(self, source: DataFrame, progress_folder: str, every: str | None = None) -> StreamingQuery:
+        if storage.exists(self._spark, f"{self._state_folder}/finished.json"):
+            raise ValueError("this alert stream was finished; its last ticks are written and cannot change")
+        return super().start(source, progress_folder, every)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        previous = self._frontier(batch_id - 1)
+        if not storage.exists(self._spark, self._frontier_path(batch_id)):
+            recent = batch if previous is None else batch.unionByName(self._samples_reaching(batch_id - 1, previous))
+            recent.write.parquet(self._samples_path(batch_id), "overwrite")
+            latest = self._samples_reaching(batch_id, None).agg(F.unix_micros(F.max("received_at"))).first()[0]
+            candidates = [previous, None if latest is None else latest - micros(self._max_delay)]
+            frontier = max((time for time in candidates if time is not None), default=None)
+            storage.publish_json(self._spark, self._frontier_path(batch_id), {"frontier_micros": frontier})
+        self._write_ticks(batch_id, self._samples_reaching(batch_id, previous), previous, self._frontier(batch_id))
+
+    def finish(self) -> None:
+        """Declare that no more samples will come, and write the remaining ticks that any sample reaches."""
+        marker = f"{self._state_folder}/finished.json"
+        if not storage.exists(self._spark, marker):
+            storage.publish_json(self._spark, marker, {"last_batch": self.alerts.last_batch()})
+        last = storage.read_json(self._spark, marker)["last_batch"]
+        if last is not None:
+            frontier = self._frontier(last)
+            self._write_ticks(last + 1, self._samples_reaching(last, frontier), frontier, None)
+
+    def _write_ticks(self, batch_id: int, samples: DataFrame, start: int | None, end: int | None) -> None:
+        """Write the alerts at the ticks from ``start`` and before ``end``; None leaves a side open."""
+        tick = F.col("tick")
+        is_new = F.lit(True) if start is None else tick >= _instant(start)
+        breaches = alerts.breaches(samples, self._rules, self._grid).where(is_new)
+        if end is not None:
+            breaches = breaches.where(tick < _instant(end))
+        if start is not None:
+            open_runs = self.alerts.read(before=batch_id).where(tick >= _instant(start - self._grid.step_micros))
+            breaches = breaches.unionByName(open_runs.drop("alert_state"), allowMissingColumns=True)
+        active = alerts.with_active_since(breaches, ALERT, self._grid).where(is_new)
+        self.alerts.write(batch_id, alerts.with_alert_state(active, self._rules))
+
+    def _samples_reaching(self, batch_id: int, time: int | None) -> DataFrame:
+        """Of the samples held after a batch, those that can affect a tick at or after ``time``."""
+        samples = self._spark.read.schema(schemas.METRIC_SAMPLE).parquet(storage.literal(self._samples_path(batch_id)))
+        reach = max(rule.signal.reach(self._grid) for rule in self._rules)
+        return samples if time is None else samples.where(F.col("ts") >= _instant(time - micros(reach)))
+
+    def _frontier(self, batch_id: int) -> int | None:
+        return storage.read_json(self._spark, self._frontier_path(batch_id))["frontier_micros"] if batch_id >= 0 else None
+
+    def _samples_path(self, batch_id: int) -> str:
+        return f"{self._state_folder}/{batch_id:08d}/samples"
+
+    def _frontier_path(self, batch_id: int) -> str:
+        return f"{self._state_folder}/{batch_id:08d}/frontier.json"
+
+
+def _instant(epoch_micros: int) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros))
+
+
+class GaugeSummaryStream(StreamJob):
+    """Keeps a summary per gauge series and minute, revised while samples for that minute can still come.
+
+    A watermark drops a minute's state once it is complete. Until then the state holds the series' distinct
+    samples of that minute, whose number the scrape interval bounds.
+    """
+
+    output_mode = "update"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        target_folder: str,
+        gauges: Sequence[Selector] = (alerts.MEMORY_AVAILABLE, alerts.DISK_AVAILABLE),
+        max_delay: timedelta = MAX_DELAY,
+    ):
+        schema = (
+            f"metric string, {_LABEL_COLUMNS}, window_start timestamp, sample_count bigint, "
+            "min_bytes double, max_bytes double, mean_bytes double, last_bytes double, revision bigint"
+        )
+        self.minutes = BatchTable(spark, f"{target_folder}/minutes", schema, _latest_summaries)
+        self._gauges = gauges
+        self._max_delay = max_delay
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        wanted = is_on_time(self._max_delay) & reduce(or_, (gauge.condition() for gauge in self._gauges))
+        delivered, readings = F.col("delivered"), F.col("readings")
+        # Sorted by time and then reading, so the last of each time is the greatest.
+        distinct_times = F.filter(delivered, lambda sample, at: ~sample.ts.eqNullSafe(F.get(delivered, at + 1).ts))
+        return (
+            usable_samples(source.where(wanted))
+            # A watermark also drops rows that lie exactly on it, hence the extra second.
+            .withWatermark("ts", f"{self._max_delay.total_seconds() + 1} seconds")
+            .groupBy(*SERIES, F.window("ts", "1 minute"))
+            .agg(F.sort_array(F.collect_set(F.struct("ts", "reading"))).alias("delivered"))
+            .withColumn("readings", distinct_times.reading)
+            .select(
+                *SERIES,
+                F.col("window.start").alias("window_start"),
+                F.size(readings).cast("bigint").alias("sample_count"),
+                F.array_min(readings).alias("min_bytes"),
+                F.array_max(readings).alias("max_bytes"),
+                (F.aggregate(readings, F.lit(0.0), lambda total, one: total + one) / F.size(readings)).alias("mean_bytes"),
+                F.element_at(readings, -1).alias("last_bytes"),
+            )
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.minutes.last_batch() == batch_id:
+            # The table has this batch from before a failure, but the state advances only if it is computed again.
+            batch.write.save(format="noop", mode="append")
+        self.minutes.write(batch_id, batch.withColumn("revision", F.lit(batch_id).cast("bigint")))
+
+    def summaries(self) -> DataFrame:
+        """The latest summary of each series and minute."""
+        return self.minutes.read().drop("revision")
+
+
+def _latest_summaries(revisions: DataFrame) -> DataFrame:
+    return latest_per_key(revisions, [*SERIES, "window_start"], ["revision"])
