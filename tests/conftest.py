@@ -40,6 +40,13 @@ def data(request):
     return Dataset(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_data():
+    """The copy with extra nulls and repeats or, where there is none, the sample tables."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return Dataset(root / "odd" if (root / "odd").exists() else root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def small_data():
     """The smallest sample tables, for tests that run a job many times."""

@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+import random
 import string
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -12,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from commentmill.sources.streams import parquet_stream
+
 _LETTERS = string.ascii_lowercase + string.digits
 _TOKENS = [
     "[PAD]",
@@ -112,3 +116,46 @@ class DeltaFolder:
     def commit(self, version: int, *entries: dict) -> None:
         (self.folder / "_delta_log").mkdir(exist_ok=True)
         (self.folder / "_delta_log" / f"{version:020d}.json").write_text("\n".join(map(json.dumps, entries)))
+
+
+def shuffled(table: pa.Table) -> pa.Table:
+    """The rows in a fixed random order."""
+    return table.take(random.Random(0).sample(range(table.num_rows), table.num_rows))
+
+
+def slices(table: pa.Table, count: int) -> list[pa.Table]:
+    """The rows as consecutive parts."""
+    size = math.ceil(table.num_rows / count)
+    return [table.slice(start, size) for start in range(0, table.num_rows, size)]
+
+
+class Inbox:
+    """A folder that feeds a streaming job one delivered file per micro-batch."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str):
+        self.files, self.progress, self.target = folder / "inbox", folder / "progress", str(folder / "target")
+        self.files.mkdir()
+        self.stream = parquet_stream(spark, str(self.files), schema, batch_bytes=1)
+
+    def run(self, job, *deliveries: pa.Table):
+        """Deliver the tables, let the job catch up, and return it."""
+        for table in deliveries:
+            number = len(list(self.files.iterdir())) + 1
+            pq.write_table(table, self.files / f"{number}.parquet")
+            os.utime(self.files / f"{number}.parquet", (number, number))
+        job.catch_up(self.stream, str(self.progress))
+        return job
+
+    def forget_last_commit(self) -> None:
+        """Leave the progress as a crash just before the last commit would, so that the batch is handed over again."""
+        commits = self.progress / "commits"
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for path in commits.iterdir():
+            if path.name.strip(".").split(".")[0] == str(last):
+                path.unlink()
+
+    def run_with_restart(self, make_job, parts: list[pa.Table]):
+        """Run all parts but the last, crash before the commit, and go on with a new job object."""
+        self.run(make_job(self.target), *parts[:-1])
+        self.forget_last_commit()
+        return self.run(make_job(self.target), parts[-1])
