@@ -1,7 +1,7 @@
 """Uncased WordPiece tokenization (Devlin et al. 2019) as column expressions."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +13,8 @@ MAX_LENGTH = 512
 MAX_WORD_CHARACTERS = 100
 # Tokens that keep their own id wherever they stand in a text.
 SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
+_REMEMBERED_WORDS = 250_000
+_WORDS_PER_CALL = 256
 
 
 class WordPiece:
@@ -43,8 +45,8 @@ class WordPiece:
         tokenizer = self._tokenizer
 
         @F.arrow_udf("array<int>")
-        def wordpiece(texts: pa.Array) -> pa.Array:
-            return pc.list_slice(_pieces(tokenizer.value, texts), 0, keep)
+        def wordpiece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _pieces(tokenizer.value, batches, keep)
 
         # Otherwise a filter on the ids is pushed below the projection and tokenizes a second time.
         return wordpiece.asNondeterministic()(text)
@@ -59,22 +61,33 @@ class WordPiece:
         tokenizer, keep, first, last = self._tokenizer, self.max_pieces, self._first_id, self._last_id
 
         @F.arrow_udf("struct<input_ids: string, attention_mask: string>")
-        def tokenize(texts: pa.Array) -> pa.Array:
-            kept = pc.list_slice(_pieces(tokenizer.value, texts), 0, keep)
-            counts = pc.list_value_length(kept)
-            listed = pc.if_else(pc.greater(counts, 0), pc.binary_join(kept.cast(pa.list_(pa.string())), ", "), None)
-            input_ids = pc.binary_join_element_wise(f"[{first}", listed, f"{last}]", ", ", null_handling="skip")
-            mask = pc.binary_join_element_wise("[1", pc.binary_repeat(", 1", counts), ", 1]", "")
-            return pa.StructArray.from_arrays([input_ids, mask], ["input_ids", "attention_mask"])
+        def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for kept in _pieces(tokenizer.value, batches, keep):
+                counts = pc.list_value_length(kept)
+                listed = pc.binary_join(kept.cast(pa.list_(pa.string())), ", ")
+                inner = pc.if_else(pc.greater(counts, 0), listed, None)
+                input_ids = pc.binary_join_element_wise(f"[{first}", inner, f"{last}]", ", ", null_handling="skip")
+                mask = pc.binary_join_element_wise("[1", pc.binary_repeat(", 1", counts), ", 1]", "")
+                yield pa.StructArray.from_arrays([input_ids, mask], ["input_ids", "attention_mask"])
 
         self._spark.udf.register(name, tokenize)
 
 
-def _pieces(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Tokenize a batch. No piece spans a space, so each distinct word of the batch is cut only once."""
+def _pieces(tokenizer: Tokenizer, batches: Iterator[pa.Array], keep: int | None) -> Iterator[pa.Array]:
+    """Tokenize whole texts, batch by batch. No piece spans a space, so a task cuts each distinct word only once."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    words = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()).fill_null(""), "\n", " "), " ")
-    coded = words.flatten().dictionary_encode()
-    encodings = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    per_word = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())).take(coded.indices)
-    return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+    known_words, known_pieces = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    for texts in batches:
+        words = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()).fill_null(""), "\n", " "), " ")
+        # Codes follow first occurrence, so the known words keep theirs and the new ones come after them.
+        coded = pa.concat_arrays([known_words, words.flatten()]).dictionary_encode()
+        new_words = coded.dictionary[len(known_words) :].to_pylist()
+        new_pieces = [
+            encoding.ids
+            for at in range(0, len(new_words), _WORDS_PER_CALL)
+            for encoding in tokenizer.encode_batch_fast(new_words[at : at + _WORDS_PER_CALL], add_special_tokens=False)
+        ]
+        pieces = pa.concat_arrays([known_pieces, pa.array(new_pieces, known_pieces.type)])
+        per_word = pieces.take(coded.indices[len(known_words) :])
+        yield pc.list_slice(pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values), 0, keep)
+        known_words, known_pieces = coded.dictionary[:_REMEMBERED_WORDS], pieces[:_REMEMBERED_WORDS]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentmill.concurrency import side_by_side
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.jobs.ingest import ingest_files, read_csv_folder
 from commentmill.jobs.production import gated_build
@@ -56,7 +57,8 @@ def prepare_batches(rows: DataFrame, output_folder: str, settings: TrainingSetti
         columns = ["example_id", "labels", "split_name", "batch_no", "slot_no", "width", *TOKEN_COLUMNS]
         return storage.stored(batches.select(*columns), f"{output_folder}/{name}")
 
-    return write_side("train").union(write_side("val"))
+    train, val = side_by_side(rows.sparkSession, lambda: write_side("train"), lambda: write_side("val"))
+    return train.union(val)
 
 
 def folder_to_training_sets(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill import schemas
+from commentmill.concurrency import side_by_side
 from commentmill.jobs.reports import comment_counts, per_table
 from commentmill.operators.csv_records import CSV_ENDING, CsvFiles, cast_cell, has_columns, parse_csv
 from commentmill.operators.sizing import MAX_TABLES, collect_bounded, local_frame
@@ -13,12 +14,12 @@ from commentmill.sources.text_lines import read_lines
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> CsvFiles:
-    """Parse the ``.csv`` files directly in a folder."""
+    """Parse the ``.csv`` files directly in a folder. A file of zero bytes is passed over."""
     return parse_csv(read_lines(spark, folder, f"*{CSV_ENDING}"))
 
 
 def ingest_folder(spark: SparkSession, source_folder: str, lake_root: str) -> DataFrame:
-    """Load each CSV file of a folder into its own lake table; see ``ingest_files``."""
+    """Load each CSV file of a folder into its own lake table, and report on each."""
     return ingest_files(read_csv_folder(spark, source_folder), lake_root)
 
 
@@ -45,7 +46,7 @@ def ingest_files(csv: CsvFiles, lake_root: str) -> DataFrame:
 
 
 def append_folder(spark: SparkSession, source_folder: str, table: str, rejects_folder: str) -> DataFrame:
-    """Append the records of a folder's CSV files to a catalog table; see ``append_by_name``."""
+    """Append the records of a folder's CSV files to a catalog table, by column name."""
     return append_by_name(read_csv_folder(spark, source_folder), table, rejects_folder)
 
 
@@ -63,8 +64,11 @@ def append_by_name(csv: CsvFiles, table: str, rejects_folder: str) -> DataFrame:
     ]
     records = csv.cells(target.names, require_all=True).withColumn("reason", F.concat_ws("; ", *complaints))
     fits = F.col("reason") == ""
-    append_results(records.where(~fits), rejects_folder)
-    records.where(fits).select(*values.values()).write.insertInto(table)
+    side_by_side(
+        records.sparkSession,
+        lambda: records.where(fits).select(*values.values()).write.insertInto(table),
+        lambda: append_results(records.where(~fits), rejects_folder),
+    )
 
     counts = records.groupBy("file_name").agg(
         F.count_if(fits).alias("appended_rows"),

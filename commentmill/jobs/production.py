@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from commentmill import schemas
+from commentmill.concurrency import side_by_side
 from commentmill.functions.scores import is_label
 from commentmill.jobs.validation import STREAM_EXPORT_PATTERN
 from commentmill.operators.cleaning import (
@@ -61,8 +62,7 @@ def gated_build(staged: DataFrame, clean: TableSet, known_tables: list[str] | No
     built = sorted(name for name, outcome in outcomes.items() if outcome["status"] == "built")
     sources = staged.where(F.col("table_name").isin(built)).select("table_name", "labels", *schemas.TOKEN_COLUMNS)
     clean.replace(clean_rows(sources, strict=True), built)
-    clean.analyze(built, ["labels"])
-    sizes = dict.fromkeys(built, (0, 0)) | _test_outputs(clean.read(built))
+    _, sizes = side_by_side(clean.spark, lambda: clean.analyze(built, ["labels"]), lambda: _test_outputs(clean, built))
 
     columns = ["table_name", "source_rows", *source_tests, "status"]
     report = [[*map(outcome.get, columns), *sizes.get(name, (None, None))] for name, outcome in outcomes.items()]
@@ -87,10 +87,11 @@ def _test_sources(staged: DataFrame) -> DataFrame:
     return with_parsed_arrays(staged).groupBy("table_name").agg(F.count("*").alias("source_rows"), *_failures(tests))
 
 
-def _test_outputs(built: DataFrame) -> dict[str, tuple[int, int]]:
+def _test_outputs(clean: TableSet, built: list[str]) -> dict[str, tuple[int, int]]:
+    """Raise if a built table fails a test; otherwise return each one's number of rows and of ids."""
     tests = _column_tests()
-    measured = built.groupBy("table_name").agg(F.count("*").alias("rows"), token_count(), *_failures(tests))
-    sizes = {}
+    measured = clean.read(built).groupBy("table_name").agg(F.count("*").alias("rows"), token_count(), *_failures(tests))
+    sizes = dict.fromkeys(built, (0, 0))
     for table in collect_bounded(measured, MAX_TABLES, "tables").to_pylist():
         if broken := [test for test in tests if table[test]]:
             raise RuntimeError(f"the table built from {table['table_name']!r} fails its tests: {', '.join(broken)}")
@@ -128,8 +129,8 @@ def build_combined(batch_rows: DataFrame, stream_exports: DataFrame, table: str,
 
     kept = judged.where(is_kept).select("labels", *schemas.TOKEN_COLUMNS, load_time().alias("loaded_at"))
     enforce_schema(kept, schemas.PRODUCTION)
-    store_by_label(kept, table)
-    judged.where(~is_kept).select(*source, "reason", "labels", "text.*").write.saveAsTable(rejects_table, mode="overwrite")
+    rejects = judged.where(~is_kept).select(*source, "reason", "labels", "text.*").write.mode("overwrite")
+    side_by_side(spark, lambda: store_by_label(kept, table), lambda: rejects.saveAsTable(rejects_table))
     return (
         judged.withColumn("labels", F.when(is_kept, F.col("labels")))
         .groupBy(*source)
@@ -145,7 +146,7 @@ def build_combined(batch_rows: DataFrame, stream_exports: DataFrame, table: str,
 
 
 def store_by_label(examples: DataFrame, table: str) -> None:
-    """Replace a catalog table, with a folder per label. Every task writes its own files, so no label is a bottleneck."""
+    """Replace a catalog table, with a folder per label. There is no shuffle, so no label becomes a bottleneck."""
     examples.write.saveAsTable(table, mode="overwrite", partitionBy="labels")
 
 

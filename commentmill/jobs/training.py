@@ -75,10 +75,13 @@ def resume_run(spark: SparkSession, run_folder: str, stop_after: int | None = No
     return TrainedRun(folder, split, head)
 
 
-def register_run(run: TrainedRun, model_folder: str, model_name: str = MODEL_NAME, lineage: Mapping | None = None) -> int:
+def register_run(
+    run: TrainedRun, model_folder: str, model_name: str = MODEL_NAME, lineage: Mapping | None = None
+) -> int:
     """Register a run's head, noting the run and any further ``lineage``, and return the new version."""
     notes = {"run_folder": run.folder.path, **(lineage or {})}
-    return Registry(run.folder.spark, model_folder).register(model_name, run.head, run.folder.settings().threshold, notes)
+    registry = Registry(run.folder.spark, model_folder)
+    return registry.register(model_name, run.head, run.folder.settings().threshold, notes)
 
 
 def train_baseline(

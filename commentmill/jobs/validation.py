@@ -7,7 +7,7 @@ from commentmill import schemas
 from commentmill.operators.quality import Suite, staging_suite, validate, with_broken_rules
 from commentmill.sources import storage
 from commentmill.sources.exports import from_matching_files, read_files
-from commentmill.sources.records import append_results, load_suite
+from commentmill.sources.records import append_results, load_suite, save_suite
 
 STREAM_EXPORT_PATTERN = r".*streaming\.csv"
 
@@ -26,8 +26,14 @@ def validate_folder(
     file_format: str = "csv",
     schema: str = schemas.STREAM_STAGED,
 ) -> DataFrame:
-    """Check the CSV or Parquet files under a folder; see ``validate_files``."""
-    return validate_files(read_files(spark, folder, schema, file_format), suite_path, results_folder, name_pattern)
+    """Check each matching CSV or Parquet file under a folder against a saved suite, and store the results.
+
+    If no suite is saved at ``suite_path`` yet, the staging suite that fits the schema is saved there first.
+    """
+    records = read_files(spark, folder, schema, file_format)
+    if not storage.exists(spark, suite_path):
+        save_suite(spark, staging_suite(records.columns), suite_path)
+    return validate_files(records, suite_path, results_folder, name_pattern)
 
 
 def validate_files(
@@ -47,5 +53,5 @@ def quarantine_failing_rows(rows: DataFrame, suite: Suite, output_folder: str) -
     judged = with_broken_rules(rows, suite).withColumn("verdict", verdict)
     judged.write.parquet(output_folder, partitionBy="verdict")
     written = rows.sparkSession.read.schema(judged.schema).parquet(storage.literal(output_folder))
-    passed, quarantined = (written.where(F.col("verdict") == name).drop("verdict") for name in ("passed", "quarantined"))
+    passed, quarantined = (written.where(written.verdict == name).drop("verdict") for name in ("passed", "quarantined"))
     return passed.drop("broken_rules"), quarantined

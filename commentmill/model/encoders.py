@@ -1,5 +1,6 @@
 """Frozen encoders, which turn token ids into the vector at the first position."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -15,19 +16,17 @@ from commentmill.sources import storage
 
 ATTENTION_TENSORS = ("token", "position", "attn_q", "attn_k", "attn_v")
 _LAYER_NORM_EPSILON = 1e-12
+_IDS_PER_CALL = 2048
 
 
 class Encoder(Protocol):
-    """What the jobs need from an encoder. It is broadcast, and called in tasks for one example at a time.
-
-    An example is never padded or mixed with others, so its vector does not depend on how rows are partitioned.
-    """
+    """What the jobs need from an encoder. It is broadcast, and tasks call it on examples of equal length."""
 
     vocabulary_size: int
     max_length: int
 
     def first_token(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        """The vector at position 0, attending to the positions where ``mask`` is true."""
+        """For each row of ``ids``, the vector at position 0, attending to the positions where ``mask`` is true."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,14 +55,20 @@ class AttentionEncoder:
         return len(self.position)
 
     def first_token(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        """With a single query, the key and value matrices are applied once and not once per position."""
-        embedded = self.token[ids] + self.position[: len(ids)]
-        first, visible = embedded[0], embedded[mask]
-        scores = visible @ (self.attn_q @ first @ self.attn_k) / len(first) ** 0.5
-        attention = np.exp(scores - scores.max())
-        hidden = first + self.attn_v @ (attention @ visible) / attention.sum()
-        centred = hidden - hidden.sum() / len(hidden)
-        return centred / (centred @ centred / len(hidden) + _LAYER_NORM_EPSILON) ** 0.5
+        """With a single query, the key and value matrices are applied once and not once per position.
+
+        Every product is one per example, so a vector does not depend on its neighbours even in its last bit.
+        """
+        embedded = self.token[ids]
+        embedded += self.position[: ids.shape[1]]
+        first = embedded[:, :1]
+        query = first @ self.attn_q.T @ self.attn_k / np.sqrt(len(self.attn_q))
+        scores = np.where(mask[:, None], query @ embedded.mT, -np.inf)
+        attention = np.exp(scores - scores.max(axis=2, keepdims=True))
+        attention /= attention.sum(axis=2, keepdims=True)
+        hidden = (first + attention @ embedded @ self.attn_v.T)[:, 0]
+        spread = np.sqrt(hidden.var(axis=1, keepdims=True) + _LAYER_NORM_EPSILON)
+        return (hidden - hidden.mean(axis=1, keepdims=True)) / spread
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,6 +76,7 @@ class OnnxEncoder:
     """A pretrained transformer in ONNX form: ``input_ids`` and ``attention_mask`` in, hidden states out first."""
 
     model: bytes
+    width: int
     vocabulary_size: int
     max_length: int = MAX_LENGTH
 
@@ -82,7 +88,8 @@ class OnnxEncoder:
             raise ValueError(f"{path} is too large to broadcast")
         config = storage.read_json(spark, f"{folder}/config.json")
         max_length = config.get("max_position_embeddings", MAX_LENGTH)
-        return cls(storage.read_bytes(spark, path), config["vocab_size"], max_length)
+        width = config.get("hidden_size") or config["dim"]
+        return cls(storage.read_bytes(spark, path), width, config["vocab_size"], max_length)
 
     @cached_property
     def _session(self):
@@ -96,8 +103,8 @@ class OnnxEncoder:
     def first_token(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Run the model, which each worker process loads once."""
         known = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-        feed = {entry.name: known[entry.name].astype(np.int64)[None] for entry in self._session.get_inputs()}
-        return self._session.run(None, feed)[0][0, 0].astype(np.float64)
+        feed = {entry.name: known[entry.name].astype(np.int64) for entry in self._session.get_inputs()}
+        return self._session.run(None, feed)[0][:, 0].astype(np.float64)
 
 
 def is_encodable(encoder: Encoder) -> Column:
@@ -117,10 +124,7 @@ def first_token_features(spark: SparkSession, encoder: Encoder) -> Column:
 
     @F.arrow_udf("array<double>")
     def first_token(input_ids: pa.Array, masks: pa.Array) -> pa.Array:
-        boundaries = np.cumsum(input_ids.value_lengths())[:-1]
-        ids = np.split(np.asarray(input_ids.flatten()), boundaries)
-        visible = np.split(np.asarray(masks.flatten()) == 1, boundaries)
-        return as_lists(np.stack(list(map(shared.value.first_token, ids, visible))))
+        return as_lists(_encode_by_length(shared.value, input_ids, masks))
 
     return first_token("input_ids", "attention_mask")
 
@@ -129,3 +133,17 @@ def encode(examples: DataFrame, encoder: Encoder) -> DataFrame:
     """Replace the token columns of the encodable examples by ``features``. Other examples give no row."""
     features = first_token_features(examples.sparkSession, encoder)
     return examples.where(is_encodable(encoder)).withColumn("features", features).drop("input_ids", "attention_mask")
+
+
+def _encode_by_length(encoder: Encoder, input_ids: pa.Array, masks: pa.Array) -> np.ndarray:
+    """Encode equally long examples together, so that no work is spent on padding."""
+    ids, visible = np.asarray(input_ids.flatten()), np.asarray(masks.flatten()) == 1
+    lengths = np.asarray(input_ids.value_lengths())
+    starts = np.cumsum(lengths) - lengths
+    vectors = []
+    for length in np.unique(lengths):
+        cells = starts[lengths == length, None] + np.arange(length)
+        for part in np.array_split(cells, min(len(cells), math.ceil(cells.size / _IDS_PER_CALL))):
+            vectors.append(encoder.first_token(ids[part], visible[part]))
+    place_by_length = np.argsort(np.argsort(lengths, kind="stable"))
+    return np.concatenate(vectors)[place_by_length]

@@ -15,7 +15,7 @@ from commentmill.model.tensors import Tensors, as_lists, as_matrix
 MAX_GATHER_BYTES = 256 << 20
 # Multiplications that make it worth a task to ship one more partial sum.
 _WORK_PER_TASK = 1 << 27
-_ROWS_PER_PRODUCT = 1024
+_CHUNK_ROWS = 1024
 _SUMS = "sums array<double>"
 
 
@@ -39,7 +39,7 @@ def mean_gradient(
     sizes = [head[name].size for name in HEAD_TENSORS]
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (batch.slice(at, _ROWS_PER_PRODUCT) for batch in batches for at in range(0, len(batch), _ROWS_PER_PRODUCT))
+        chunks = (batch.slice(at, _CHUNK_ROWS) for batch in batches for at in range(0, len(batch), _CHUNK_ROWS))
         return _total(_backpropagate(chunk, head, dropout) for chunk in chunks)
 
     tasks = max(1, math.ceil(row_count * sum(sizes) / _WORK_PER_TASK))

@@ -18,6 +18,20 @@ def head_from_table(weights: DataFrame) -> Tensors:
     return collect_tensors(weights, HEAD_TENSORS)
 
 
+def new_head(width: int, seed: int = 0) -> Tensors:
+    """An untrained head with four hidden units per feature, such as 768 to 3,072 to 1.
+
+    Each layer starts uniform within one over the square root of its number of inputs.
+    """
+    chance, hidden = np.random.default_rng(seed), 4 * width
+
+    def drawn(inputs: int, *shape: int) -> np.ndarray:
+        return chance.uniform(-1, 1, shape) / np.sqrt(inputs)
+
+    matrices = drawn(width, hidden, width), drawn(width, 1, hidden), drawn(hidden, 1, hidden), drawn(hidden, 1, 1)
+    return dict(zip(HEAD_TENSORS, matrices))
+
+
 def fitting_vector(head: Tensors, vector: Column) -> Column:
     """The vector if it has the head's input width and only finite elements, else null."""
     return F.when((F.array_size(vector) == head["linear1"].shape[1]) & F.forall(vector, is_finite), vector)
@@ -30,7 +44,7 @@ def logit(spark: SparkSession, head: Tensors, features: Column) -> Column:
     @F.arrow_udf("double")
     def head_logit(vectors: pa.Array) -> pa.Array:
         weights = shared.value
-        # A stack of one-row products rounds each row alike; one large product would depend on a row's neighbours.
+        # One product per row: the last bits of a single large product would depend on a row's neighbours.
         inputs = as_matrix(vectors, weights["linear1"].shape[1])[:, None, :]
         hidden = np.maximum(inputs @ weights["linear1"].T + weights["bias1"], 0)
         missing = np.asarray(vectors.is_null())

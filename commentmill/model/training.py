@@ -73,16 +73,15 @@ def _train_epoch(train: DataFrame, state: Adam, settings: TrainingSettings, epoc
         random_draw(F.col("example_id"), "dropout", settings.seed, epoch_no).alias("noise"),
         quotient(F.col("batch_no") * updates, batches).alias("update_no"),
     )
-    folder = storage.work_folder(spark, "epoch")
-    shuffled.write.parquet(folder, partitionBy="update_no")
-
     reader = spark.read.schema(shuffled.drop("update_no").schema)
     loss_sum = 0.0
-    for update_no in range(updates):
-        rows = reader.parquet(f"{storage.literal(folder)}/update_no={update_no}")
-        gradient = mean_gradient(rows, train_rows // updates, state.weights, settings.dropout)
-        loss_sum += gradient.loss * gradient.weight
-        state = state.update(gradient.by_tensor, settings.rates)
+    with storage.temporary_folder(spark) as folder:
+        shuffled.write.parquet(folder, "append", partitionBy="update_no")
+        for update_no in range(updates):
+            rows = reader.parquet(f"{storage.literal(folder)}/update_no={update_no}")
+            gradient = mean_gradient(rows, train_rows // updates, state.weights, settings.dropout)
+            loss_sum += gradient.loss * gradient.weight
+            state = state.update(gradient.by_tensor, settings.rates)
     return state, {"train_rows": train_rows, "avg_train_loss": loss_sum / batches}
 
 

@@ -195,7 +195,7 @@ def with_annotations(alerts: DataFrame, rules: Sequence[AlertRule]) -> DataFrame
 
 
 def episodes(alerts: DataFrame, rules: Sequence[AlertRule], grid: Grid = Grid()) -> DataFrame:
-    """A row per unbroken run: its ``ticks``, when it ``fired_at`` (if it did) and ``ended_at``, and its ``worst_pct``."""
+    """A row per unbroken run: its ``ticks``, when it ``fired_at`` (if at all) and ``ended_at``, and ``worst_pct``."""
     high_is_bad = F.col("alert").isin([rule.name for rule in rules if rule.above is not None])
     return alerts.groupBy(*ALERT, "active_since").agg(
         F.count("*").alias("ticks"),

@@ -15,6 +15,7 @@ from commentmill.functions.grid import floor_to, quotient
 from commentmill.functions.identifiers import row_uuid
 from commentmill.functions.json_text import is_json
 from commentmill.operators.sizing import evaluated_once
+from commentmill.sources.storage import cut_lineage
 
 MESSAGE = ["partition_no", "msg_offset"]
 # Among the changes to one key, the greatest by these columns is the newest.
@@ -141,7 +142,7 @@ def strict_stops(parsed: DataFrame) -> DataFrame:
     """Per partition: where a consumer that fails on the first invalid message would stop, and what it holds up."""
     offset, stop = F.col("msg_offset"), F.col("stop_offset")
     verdict = F.when(F.col("op").isNotNull(), "valid").when(F.col("reason").isNotNull(), "invalid")
-    messages = parsed.select(*MESSAGE, verdict.alias("verdict")).distinct()
+    messages = cut_lineage(parsed.select(*MESSAGE, verdict.alias("verdict")).distinct())
     stops = messages.groupBy("partition_no").agg(
         F.min(F.when(F.col("verdict") == "invalid", offset)).alias("stop_offset")
     )

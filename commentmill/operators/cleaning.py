@@ -40,7 +40,8 @@ def clean_rows(staged: DataFrame, loaded_at: datetime | None = None, strict: boo
     if strict:
         keep = F.when(keep, True).otherwise(F.raise_error("bracketed text is no integer array"))
     arrays = {name: F.col(f"parsed.{name}") for name in TOKEN_COLUMNS}
-    return candidates.where(keep).withColumns({**arrays, "loaded_at": load_time(loaded_at)}).drop("parsed", "convertible")
+    typed = candidates.where(keep).withColumns(arrays).drop("parsed", "convertible")
+    return typed.withColumn("loaded_at", load_time(loaded_at))
 
 
 def array_problem(text: Column) -> Column:

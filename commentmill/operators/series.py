@@ -17,6 +17,7 @@ from commentmill.functions.scores import is_finite
 OPTIONAL_LABELS = ["cpu", "cpu_mode", "mountpoint", "fstype"]
 LABELS = ["instance", *OPTIONAL_LABELS]
 SERIES = ["metric", *LABELS]
+MAX_DELAY = timedelta(seconds=120)
 # A gap to the edge of a rate's window is bridged if it is under this many mean sample intervals.
 _EXTRAPOLATION_LIMIT = 1.1
 
@@ -77,6 +78,11 @@ def _text(label: str) -> Column:
     return F.coalesce(label, F.lit(""))
 
 
+def is_on_time(max_delay: timedelta = MAX_DELAY) -> Column:
+    """Whether a sample was received within ``max_delay``. Unlike a watermark, this does not depend on batching."""
+    return F.unix_micros("received_at") - F.unix_micros("ts") <= micros(max_delay)
+
+
 def usable_samples(samples: DataFrame) -> DataFrame:
     """The rows with a finite reading, with empty text for their null labels."""
     return samples.where(is_finite(F.col("reading"))).fillna("", OPTIONAL_LABELS)
@@ -84,7 +90,7 @@ def usable_samples(samples: DataFrame) -> DataFrame:
 
 def latest_samples(samples: DataFrame, *within: Column) -> DataFrame:
     """Each series' latest ``ts`` and its ``reading`` (the greatest, if delivered twice), overall or per ``within``."""
-    latest = usable_samples(samples).groupBy(*SERIES, *within).agg(F.max(F.struct("ts", "reading")).alias("sample"))
+    latest = usable_samples(samples).groupBy(*within, *SERIES).agg(F.max(F.struct("ts", "reading")).alias("sample"))
     return latest.select("*", "sample.*").drop("sample")
 
 

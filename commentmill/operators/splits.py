@@ -40,7 +40,9 @@ def split_exact(examples: DataFrame, key: str = "example_id", val_share: float =
     return examples.withColumn("split_name", _split_name(is_val))
 
 
-def split_stable(examples: DataFrame, key: str = "example_id", val_share: float = VAL_SHARE, seed: int = 0) -> DataFrame:
+def split_stable(
+    examples: DataFrame, key: str = "example_id", val_share: float = VAL_SHARE, seed: int = 0
+) -> DataFrame:
     """Add ``split_name`` from the key alone, so that no example changes sides when others come or go."""
     highest_val_draw = math.floor(_exact(val_share) * (2**64 - 1)) - 2**63
     return examples.withColumn("split_name", _split_name(random_draw(F.col(key), "split", seed) <= highest_val_draw))

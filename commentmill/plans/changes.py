@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill import schemas
+from commentmill.functions.arrays import element_count
 from commentmill.operators.changes import changelog, merge_outcomes, parse_messages, strict_stops
-from commentmill.operators.tokens import positives, rows_at_limit, token_count, token_sum, with_typed_arrays
+from commentmill.operators.tokens import positives, rows_at_limit, token_count, token_sum
 from commentmill.plans.common import given_classifier, given_tokenizer, stream_table
 from commentmill.sources.storage import work_folder
 from commentmill.sources.streams import parquet_stream
@@ -85,8 +86,9 @@ def change_stream_resume(spark: SparkSession, data_dir: str, cutover: datetime =
         job = AppendStream(spark, folder, tokenizer, run_no)
         job.catch_up(parquet_stream(spark, f"{folder}/topic", schemas.CHANGE_MESSAGE), f"{folder}/progress")
     offsets = [F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")]
-    figures = [F.count("*").alias("appended_rows"), *offsets, positives(), token_count()]
-    return with_typed_arrays(job.staging.read()).groupBy("run_no", "partition_no").agg(*figures)
+    tokens = F.sum(element_count(F.col("input_ids"))).alias("token_count")
+    figures = [F.count("*").alias("appended_rows"), *offsets, positives(), tokens]
+    return job.staging.read().groupBy("run_no", "partition_no").agg(*figures)
 
 
 def change_stream_to_production(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Inputs and fresh targets that the named queries share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from commentmill.concurrency import side_by_side
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.model.classifier import Classifier
 from commentmill.model.encoders import AttentionEncoder
@@ -31,8 +34,8 @@ def given_head(spark: SparkSession, data_dir: str) -> Tensors:
 
 def given_classifier(spark: SparkSession, data_dir: str) -> Classifier:
     """The given tokenizer, encoder and head together."""
-    parts = (load(spark, data_dir) for load in (given_tokenizer, given_encoder, given_head))
-    return Classifier(spark, *parts)
+    loads = [partial(load, spark, data_dir) for load in (given_tokenizer, given_encoder, given_head)]
+    return Classifier(spark, *side_by_side(spark, *loads))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, order_by: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentmill.concurrency import side_by_side
+from commentmill.functions.wordpiece import WordPiece
 from commentmill.jobs.lake import copy_lake, discover_tables, run_sql
 from commentmill.jobs.staging import load_staging, reload_staging
 from commentmill.operators import commit_log
@@ -44,11 +46,16 @@ def _lake_root(spark: SparkSession, data_dir: str, with_logs: bool = True) -> st
     return root
 
 
-def _staging_tables(spark: SparkSession, data_dir: str) -> TableSet:
-    staged = read_table(spark, data_dir, "staging_batch").drop("staged_id")
-    staging = fresh_warehouse(spark).staging
-    staging.replace(staged.hint("rebalance", "table_name"), table_names(staged))
-    return staging
+def _load_inputs(spark: SparkSession, data_dir: str, with_logs: bool) -> tuple[str, WordPiece, TableSet]:
+    """The lake's root, the tokenizer, and the staging tables as earlier loads left them."""
+    staged, staging = read_table(spark, data_dir, "staging_batch").drop("staged_id"), fresh_warehouse(spark).staging
+    root, tokenizer, _ = side_by_side(
+        spark,
+        lambda: _lake_root(spark, data_dir, with_logs),
+        lambda: given_tokenizer(spark, data_dir),
+        lambda: staging.replace(staged.hint("rebalance", "table_name"), table_names(staged)),
+    )
+    return root, tokenizer, staging
 
 
 def lake_table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +111,12 @@ def sql_over_lake_and_staging(spark: SparkSession, data_dir: str, label: int = 1
 
 def lake_to_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize every lake folder and append it to its staging table; per table, the audit of that load."""
-    root = _lake_root(spark, data_dir, with_logs=False)
-    return load_staging(root, given_tokenizer(spark, data_dir), _staging_tables(spark, data_dir))
+    return load_staging(*_load_inputs(spark, data_dir, with_logs=False))
 
 
 def live_snapshot_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the staging tables by the lake's current snapshots; per table, what was left out and loaded."""
-    root, tokenizer = _lake_root(spark, data_dir), given_tokenizer(spark, data_dir)
-    return reload_staging(root, tokenizer, _staging_tables(spark, data_dir), check_logs=False)
+    return reload_staging(*_load_inputs(spark, data_dir, with_logs=True), check_logs=False)
 
 
 def stream_lake_commits_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from commentmill.operators.series import SERIES
 from commentmill.plans.common import stream_table
 from commentmill.sources.storage import work_folder
 from commentmill.sources.tables import read_table
-from commentmill.streaming.metrics import AlertStream, GaugeSummaryStream
+from commentmill.streaming.alerts import AlertStream
+from commentmill.streaming.gauges import GaugeSummaryStream
 
 _PROCESSOR_LABELS = ["cpu", "cpu_mode"]
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentmill.concurrency import side_by_side
 from commentmill.jobs.inference import extract_features, load_classifier, load_pretrained, score_comments
 from commentmill.jobs.training import resume_run, start_run, train_baseline, train_classifier
 from commentmill.model.head import FIRST_LAYER, SECOND_LAYER, fitting_vector, logit
@@ -104,13 +105,17 @@ def training_resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataF
     """Train three epochs straight, and again with a stop after the second; the metrics of both runs per epoch."""
     inputs = _examples(spark, data_dir), given_encoder(spark, data_dir), given_head(spark, data_dir)
     settings = TrainingSettings(epochs=3)
-    straight = start_run(*inputs, work_folder(spark, "run"), settings)
-    stopped = start_run(*inputs, work_folder(spark, "run"), settings, stop_after=2)
-    resumed = resume_run(spark, stopped.folder.path)
-    first, second = (
-        run.folder.metrics().select(F.lit(name).alias("run_name"), "*")
-        for name, run in (("straight", straight), ("resumed", resumed))
-    )
+
+    def straight() -> DataFrame:
+        run = start_run(*inputs, work_folder(spark, "run"), settings)
+        return run.folder.metrics().select(F.lit("straight").alias("run_name"), "*")
+
+    def resumed() -> DataFrame:
+        stopped = start_run(*inputs, work_folder(spark, "run"), settings, stop_after=2)
+        run = resume_run(spark, stopped.folder.path)
+        return run.folder.metrics().select(F.lit("resumed").alias("run_name"), "*")
+
+    first, second = side_by_side(spark, straight, resumed)
     return first.union(second)
 
 

@@ -8,7 +8,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot join key is split even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Call-site capture triples the time it takes to build a column expression.
+    # A long-running stream would otherwise keep the checkpoints of all its micro-batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Call-site capture slows down the building of every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

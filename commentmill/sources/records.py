@@ -1,13 +1,16 @@
-"""What is kept between runs: rule suites, and append-only tables of results."""
+"""What is kept between runs: quality suites, alert rules, and append-only tables of results."""
 
 import json
 import uuid
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentmill.operators.alerts import AlertRule, BusyTime, Share
 from commentmill.operators.quality import Rule, Suite
+from commentmill.operators.series import Selector
 from commentmill.sources import storage
 
 
@@ -23,6 +26,23 @@ def load_suite(spark: SparkSession, path: str) -> Suite:
     return Suite(document["name"], tuple(rules))
 
 
+def load_alert_rules(spark: SparkSession, path: str) -> list[AlertRule]:
+    """Read ``{"rules": [...]}``. A rule has the fields of ``AlertRule``, with durations in seconds.
+
+    Its ``signal`` has the selectors ``part`` and ``whole``, or the selector ``idle`` and a ``window``.
+    """
+
+    def signal(fields: dict) -> Share | BusyTime:
+        if "idle" in fields:
+            return BusyTime(Selector(**fields["idle"]), timedelta(seconds=fields["window"]))
+        return Share(Selector(**fields["part"]), Selector(**fields["whole"]))
+
+    return [
+        AlertRule(**{**rule, "signal": signal(rule["signal"]), "hold": timedelta(seconds=rule["hold"])})
+        for rule in storage.read_json(spark, path)["rules"]
+    ]
+
+
 def append_results(report: DataFrame, results_folder: str) -> DataFrame:
     """Append a report to a Parquet table as a new ``report_id`` partition, and return it as stored."""
     stamped = report.withColumn("recorded_at", F.current_timestamp())

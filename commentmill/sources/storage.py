@@ -4,6 +4,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -153,13 +155,25 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the checkpoint folder, made here and removed again at the end of the block."""
+    path = work_folder(spark, "temporary")
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the checkpoint folder, where they outlive any executor."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+def stored(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the rows to a Parquet folder, by default a new one, and return them as read from there."""
+    rows.write.parquet(path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

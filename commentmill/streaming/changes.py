@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill import schemas
+from commentmill.concurrency import side_by_side
 from commentmill.functions.arrays import to_json_text
 from commentmill.functions.grid import micros
 from commentmill.functions.identifiers import row_uuid
@@ -58,13 +59,17 @@ class StagingStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with held(batch):
-            self.dead_letters.write(batch_id, self.dead_letters.unseen(batch_id, dead_letters(batch)))
             deciding = _newest(with_row_id(valid_changes(batch)), "id")
-            self.staging.write(batch_id, with_array_text(tokenize(deciding, self._tokenizer), to_json_text))
+            staged = with_array_text(tokenize(deciding, self._tokenizer), to_json_text)
+            side_by_side(
+                batch.sparkSession,
+                lambda: self.staging.write(batch_id, staged),
+                lambda: self.dead_letters.append(batch_id, dead_letters(batch)),
+            )
 
 
 class ProductionStream(StreamJob):
-    """Keeps each current comment, tokenized and typed, in ``production`` if its label is 0 or 1, else in ``quarantine``."""
+    """Keeps each current comment, tokenized, in ``production`` if its label is 0 or 1, else in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, target_folder: str, tokenizer: WordPiece):
         schema = f"{_KEYED}, {schemas.PRODUCTION}"
@@ -76,13 +81,15 @@ class ProductionStream(StreamJob):
         return with_row_id(valid_changes(parse_messages(source)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_good = is_label(F.col("labels"))
+        def write(table: KeyedTable, belongs: Column) -> None:
+            # A row that belongs in the other table is a delete here, in case an update has moved it.
+            gone = F.col("deleted") | ~belongs
+            arrays = {name: F.when(~gone, F.col(name)) for name in schemas.TOKEN_COLUMNS}
+            table.write(batch_id, rows.withColumns({**arrays, "deleted": gone, "loaded_at": load_time()}))
+
+        good = is_label(F.col("labels"))
         with held(tokenize(_newest(batch, "id"), self._tokenizer)) as rows:
-            for table, belongs in ((self.production, is_good), (self.quarantine, ~is_good)):
-                # A row that belongs in the other table is a delete here, in case an update has moved it.
-                gone = F.col("deleted") | ~belongs
-                arrays = {name: F.when(~gone, F.col(name)) for name in schemas.TOKEN_COLUMNS}
-                table.write(batch_id, rows.withColumns({**arrays, "deleted": gone, "loaded_at": load_time()}))
+            side_by_side(rows.sparkSession, lambda: write(self.production, good), lambda: write(self.quarantine, ~good))
 
 
 class ReplicaStream(StreamJob):
@@ -103,8 +110,7 @@ class ReplicaStream(StreamJob):
 
         Merging the same messages again, or older ones, changes nothing.
         """
-        last = self.replica.last_batch()
-        return self.replica.write(0 if last is None else last + 1, _newest(self.prepare(messages), "source_key"))
+        return self.replica.write(self.replica.batch_count(), _newest(self.prepare(messages), "source_key"))
 
 
 class QuarantineStream(StreamJob):
@@ -119,9 +125,11 @@ class QuarantineStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with held(batch):
-            valid = batch.where(F.col("op").isNotNull())
-            for table, rows in ((self.dead_letters, dead_letters(batch)), (self.accepted, valid)):
-                table.write(batch_id, table.unseen(batch_id, rows))
+            side_by_side(
+                batch.sparkSession,
+                lambda: self.accepted.append(batch_id, batch.where(F.col("op").isNotNull())),
+                lambda: self.dead_letters.append(batch_id, dead_letters(batch)),
+            )
 
 
 class AppendStream(StreamJob):
@@ -136,8 +144,11 @@ class AppendStream(StreamJob):
         return valid_changes(parse_messages(source)).where(F.col("op").isin(*INSERTS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_array_text(tokenize(self.staging.unseen(batch_id, batch), self._tokenizer), to_json_text)
-        self.staging.write(batch_id, rows.withColumns({"id": row_uuid(*map(F.col, MESSAGE)), "run_no": F.lit(self._run_no)}))
+        self.staging.append(batch_id, batch, self._staged)
+
+    def _staged(self, inserts: DataFrame) -> DataFrame:
+        named = inserts.withColumns({"id": row_uuid(*map(F.col, MESSAGE)), "run_no": F.lit(self._run_no)})
+        return with_array_text(tokenize(named, self._tokenizer), to_json_text)
 
 
 class ScoringStream(StreamJob):
@@ -153,7 +164,7 @@ class ScoringStream(StreamJob):
         return written.select(*MESSAGE, "source_key", "comment_text")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.write(batch_id, self._classifier.score(self.scores.unseen(batch_id, batch)))
+        self.scores.append(batch_id, batch, self._classifier.score)
 
 
 class ActivityStream(StreamJob):
@@ -175,7 +186,7 @@ class ActivityStream(StreamJob):
         return changes.select(*MESSAGE, "window_start", "op", "labels", "lag_ms")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.counted.write(batch_id, self.counted.unseen(batch_id, batch))
+        fresh = self.counted.append(batch_id, batch)
         figures = [F.count("*").alias("messages"), positives(), F.max("lag_ms").alias("max_lag_ms")]
         self.windows.write(batch_id, fresh.groupBy("window_start", "op").agg(*figures))
 

@@ -33,7 +33,7 @@ class StreamJob(ABC):
         spark = source.sparkSession
         if not storage.exists(spark, f"{progress_folder}/offsets"):
             for table in vars(self).values():
-                if isinstance(table, BatchTable) and table.last_batch() is not None:
+                if isinstance(table, BatchTable) and table.batch_count():
                     raise ValueError(f"{table.path} was filled under other progress than {progress_folder}")
         writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

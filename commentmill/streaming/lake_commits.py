@@ -26,11 +26,12 @@ class CommitStream(StreamJob):
     Its source has log lines. ``lake_rows`` gives the lake's rows as they are at the time of a micro-batch.
     """
 
-    def __init__(self, spark: SparkSession, target_folder: str, tokenizer: WordPiece, lake_rows: Callable[[], DataFrame]):
-        schema = (
-            f"table_name string, file_name string, row_id bigint, commit_version bigint, line_no bigint, {schemas.STAGED}"
-        )
-        self.staging = KeyedTable(spark, f"{target_folder}/staging", schema, [*FILE, "row_id"], ["commit_version", "line_no"])
+    def __init__(
+        self, spark: SparkSession, target_folder: str, tokenizer: WordPiece, lake_rows: Callable[[], DataFrame]
+    ):
+        address = "table_name string, file_name string, row_id bigint, commit_version bigint, line_no bigint"
+        key, recency = [*FILE, "row_id"], ["commit_version", "line_no"]
+        self.staging = KeyedTable(spark, f"{target_folder}/staging", f"{address}, {schemas.STAGED}", key, recency)
         self._tokenizer = tokenizer
         self._lake_rows = lake_rows
 

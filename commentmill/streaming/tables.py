@@ -1,12 +1,13 @@
 """Parquet sinks for ``foreachBatch`` that take a repeated micro-batch without harm.
 
-Each micro-batch writes a folder of its own, so its cost follows the batch and not the table. A reader combines
-the folders. Whenever sixteen folders of one size have gathered they are merged, which keeps their number small.
+Each micro-batch writes a folder of its own, so its cost follows the batch and not the table, and a reader
+combines the folders. Whenever sixteen folders of one size have gathered they are merged into one. Which folders
+are current follows from the last batch id alone; the others are never read again and may be expired.
 """
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ _MAX_PRUNING_RANGES = 256
 
 
 class BatchTable:
-    """Rows stored micro-batch by micro-batch.
+    """Rows stored micro-batch by micro-batch, with ids that count from 0 without gaps.
 
     ``combine`` reduces the union of several batches' rows, and must give the same whether it sees them at once
     or in groups. Each batch's own rows must be reduced already. Without it the table is a plain union.
@@ -42,56 +43,69 @@ class BatchTable:
         self._columns = StructType.fromDDL(schema).names
         self._combine = combine
         self._merge_width = merge_width
+        self._known_batches: int | None = None
+
+    def batch_count(self) -> int:
+        """How many batches are stored. The folder is listed once; later calls only look for the next batch."""
+        if self._known_batches is None:
+            markers = storage.glob(self.spark, self.path, "batches-*/_SUCCESS")
+            self._known_batches = max((int(marker.split("/")[0].split("-")[2]) + 1 for marker in markers), default=0)
+        while self._is_stored(_single(self._known_batches)):
+            self._known_batches += 1
+        return self._known_batches
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless it is stored already, and return its rows as stored."""
-        complete = self._complete_spans()
-        self._merge_before(batch_id, complete)
-        if (batch_id, batch_id) not in complete:
-            self._write_span((batch_id, batch_id), rows)
-        return self._scan([(batch_id, batch_id)])
+        self._merge_before(batch_id)
+        if not self._is_stored(_single(batch_id)):
+            self._store(_single(batch_id), rows)
+        return self.batch(batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._scan([_single(batch_id)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
-        spans, covered_until = [], -1
-        for first, last in sorted(self._complete_spans(), key=lambda span: (span[0], -span[1])):
-            if first > covered_until and (before is None or last < before):
-                spans.append((first, last))
-                covered_until = last
+        last = (self.batch_count() if before is None else before) - 1
+        if last < 0:
+            return local_frame(self.spark, [], self.schema)
+        spans, size = [_single(last)], 1
+        while end := spans[-1].start:
+            while end % (size * self._merge_width) == 0:
+                size *= self._merge_width
+            spans.append(range(end - size, end))
         return self._scan(spans)
 
-    def last_batch(self) -> int | None:
-        """The id of the newest stored batch."""
-        return max((last for _, last in self._complete_spans()), default=None)
+    def _merge_before(self, batch_id: int) -> None:
+        """Merge batches that the stream has committed. Each row is rewritten once per power of the merge width."""
+        size = 1
+        while batch_id and batch_id % (size * self._merge_width) == 0:
+            merged = range(batch_id - size * self._merge_width, batch_id)
+            if not self._is_stored(merged):
+                rows = self._scan([range(first, first + size) for first in merged[::size]])
+                self._store(merged, rows)
+            size *= self._merge_width
 
-    def _complete_spans(self) -> set[tuple[int, int]]:
-        markers = storage.glob(self.spark, self.path, "batches-*/_SUCCESS")
-        return {tuple(map(int, marker.partition("/")[0].split("-")[1:])) for marker in markers}
+    def _folder(self, span: range) -> str:
+        return f"{self.path}/batches-{span[0]:08d}-{span[-1]:08d}"
 
-    def _folder(self, span: tuple[int, int]) -> str:
-        return f"{self.path}/batches-{span[0]:08d}-{span[1]:08d}"
+    def _is_stored(self, span: range) -> bool:
+        return storage.exists(self.spark, f"{self._folder(span)}/_SUCCESS")
 
-    def _scan(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
-        if not spans:
-            return local_frame(self.spark, [], self.schema)
+    def _scan(self, spans: Sequence[range]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(span)) for span in spans))
         return self._combine(rows).select(*self._columns) if self._combine and len(spans) > 1 else rows
 
-    def _write_span(self, span: tuple[int, int], rows: DataFrame) -> None:
+    def _store(self, span: range, rows: DataFrame) -> None:
         rows = rows.select(*self._columns)
         enforce_schema(rows, self.schema)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(span), "overwrite")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(span), "overwrite")
 
-    def _merge_before(self, batch_id: int, complete: set[tuple[int, int]]) -> None:
-        """Merge batches that the stream has committed. Each row is rewritten once per power of the merge width."""
-        part = 1
-        while batch_id and batch_id % (part * self._merge_width) == 0:
-            merged = (batch_id - part * self._merge_width, batch_id - 1)
-            if merged not in complete:
-                parts = [(first, first + part - 1) for first in range(merged[0], batch_id, part)]
-                self._write_span(merged, self._scan([span for span in parts if span in complete]))
-                complete.add(merged)
-            part *= self._merge_width
+
+def _single(batch_id: int) -> range:
+    return range(batch_id, batch_id + 1)
 
 
 class KeyedTable(BatchTable):
@@ -120,23 +134,26 @@ class OnceTable(BatchTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """One row for each key that no earlier batch stored. Rows with equal keys must be copies."""
-        if self.last_batch() is None or batch_id == 0:
-            return rows.distinct()
-        candidates = storage.cut_lineage(rows.distinct())
-        return candidates.join(self._earlier_keys(batch_id, candidates), self.key, "left_anti")
+    def append(
+        self, batch_id: int, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Store one row for each new key, and return those as stored. Rows with equal keys must be copies.
+
+        ``finish`` is applied to the new rows only, so that costly work is not spent on repeats.
+        """
+        fresh = rows.distinct()
+        if batch_id > 0:
+            fresh = storage.cut_lineage(fresh)
+            fresh = fresh.join(self._earlier_keys(batch_id, fresh), self.key, "left_anti")
+        return self.write(batch_id, finish(fresh))
 
     def _earlier_keys(self, batch_id: int, candidates: DataFrame) -> DataFrame:
         *coarse, fine = self.key
-        earlier = self.read(before=batch_id).select(*self.key)
         ranges = candidates.groupBy(*coarse).agg(F.min(fine), F.max(fine)).take(_MAX_PRUNING_RANGES + 1)
         if len(ranges) > _MAX_PRUNING_RANGES:
             coarse, ranges = [], candidates.agg(F.min(fine), F.max(fine)).take(1)
-        conditions = []
-        for *values, low, high in ranges:
-            condition = F.col(fine).between(low, high)
-            for name, value in zip(coarse, values):
-                condition &= F.col(name) == value
-            conditions.append(condition)
-        return earlier.where(reduce(or_, conditions, F.lit(False)))
+        conditions = (
+            reduce(and_, (F.col(name) == value for name, value in zip(coarse, values)), F.col(fine).between(low, high))
+            for *values, low, high in ranges
+        )
+        return self.read(before=batch_id).select(*self.key).where(reduce(or_, conditions, F.lit(False)))

@@ -27,7 +27,7 @@ class ProgressStream(StreamJob):
         return source.where(is_usable("train")).select(*EPOCH, "batch_no", "example_id", loss.alias("loss_sum"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.examples.write(batch_id, self.examples.unseen(batch_id, batch))
+        fresh = self.examples.append(batch_id, batch)
         added = self.batch_sums.write(batch_id, _add_batches(fresh.withColumn("row_count", F.lit(1))))
         touched = self.batch_sums.read().join(added.select(*EPOCH).distinct(), EPOCH, "left_semi")
         losses = touched.withColumn("loss", F.col("loss_sum") / F.col("row_count"))

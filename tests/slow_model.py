@@ -18,7 +18,8 @@ def first_token(weights, ids, mask=None):
     query = weights["attn_q"] @ x[0]
     visible = [vector for place, vector in enumerate(x) if mask is None or mask[place] == 1]
     attention = np.exp([query @ (weights["attn_k"] @ vector) / 8 for vector in visible])
-    hidden = x[0] + sum(share * (weights["attn_v"] @ vector) for share, vector in zip(attention / attention.sum(), visible))
+    shares = attention / attention.sum()
+    hidden = x[0] + sum(share * (weights["attn_v"] @ vector) for share, vector in zip(shares, visible))
     return (hidden - hidden.mean()) / np.sqrt(hidden.var() + 1e-12)
 
 

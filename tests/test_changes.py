@@ -34,7 +34,10 @@ def test_each_invalid_message_gets_the_first_reason_that_applies(spark):
     reasons = {
         None: [None, change("c"), ' {"payload": {"op": "r", "after": {}, "before": 5, "ts_ms": "soon"}}\n'],
         "bad_json": ["", change("c")[:-1], change("c") + "}", change("c") * 2, change("c").replace('"', "'")],
-        "no_payload": ["7", "null", f"[{change('c')}]", '{"op": "c", "after": {}}', '{"payload": []}', '{"payload": "{}"}'],
+        "no_payload": [
+            *("7", "null", f"[{change('c')}]", '{"op": "c", "after": {}}'),
+            *('{"payload": []}', '{"payload": "{}"}'),
+        ],
         "unknown_op": ['{"payload": {}}', change("C"), change("t"), '{"payload": {"op": ["c"], "after": {}}}'],
         "missing_image": ['{"payload": {"op": "u", "after": {}}}', '{"payload": {"op": "c", "after": "{}"}}'],
     }
@@ -47,7 +50,8 @@ def test_an_update_retracts_and_then_adds_also_without_the_wrapper(spark):
     value = json.dumps({"op": "u", "before": {"labels": 0}, "after": {"comment_text": '"é\n😀"'}, "ts_ms": -1})
     decoded = changelog(parse_messages(messages(spark, (5, None, value), (5, None, value)), wrapped=False))
     moment = datetime(1969, 12, 31, 23, 59, 59, 999_000)
-    assert_rows(decoded, [(0, 5, "update_before", None, "u", None, 0, moment), (0, 5, "update_after", None, "u", '"é\n😀"', None, moment)])
+    retraction = (0, 5, "update_before", None, "u", None, 0, moment)
+    assert_rows(decoded, [retraction, (0, 5, "update_after", None, "u", '"é\n😀"', None, moment)])
 
 
 def test_tombstones_stop_nothing_but_are_held_up(spark):
@@ -57,7 +61,8 @@ def test_tombstones_stop_nothing_but_are_held_up(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    records = [(b'{"payload": {"id": 7}}', b"x", 3, 10, NOON), (b'{"id": 8}', None, 3, 11, NOON), (None, b"", 3, 12, NOON)]
+    keyed = [(b'{"payload": {"id": 7}}', b"x"), (b'{"id": 8}', None), (None, b"")]
+    records = [(key, value, 3, offset, NOON) for offset, (key, value) in enumerate(keyed, start=10)]
     frame = local_frame(spark, records, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
     assert_rows(as_change_messages(frame), [(10, 3, NOON, 7, "x"), (11, 3, NOON, 8, None), (12, 3, NOON, None, "")])
 
@@ -73,7 +78,12 @@ def test_a_late_older_message_undoes_nothing_and_a_repeated_merge_changes_nothin
 def test_an_update_moves_a_row_between_production_and_quarantine(spark, tmp_path, tokenizer):
     inbox = Inbox(spark, tmp_path, schemas.CHANGE_MESSAGE)
     job = ProductionStream(spark, inbox.target, tokenizer)
-    steps = [(change("c", "a", 1), 1, 0), (change("u", "a", None), 0, 1), (change("u", "a", 0), 1, 0), (change("d"), 0, 0)]
+    steps = [
+        (change("c", "a", 1), 1, 0),
+        (change("u", "a", None), 0, 1),
+        (change("u", "a", 0), 1, 0),
+        (change("d"), 0, 0),
+    ]
     for offset, (value, *expected) in enumerate(steps):
         inbox.run(job, messages(spark, (offset, 1, value)).toArrow())
         assert [job.production.current().count(), job.quarantine.current().count()] == expected

@@ -52,7 +52,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
 def test_odd_files(spark, tmp_path):
     # Deliberately malformed files, made up for this test.
     files = {
-        "swapped.csv": '﻿\r\nticket,labels,"comment_text"\r\n7, +1 , a \r\n\r\n8,1.0,"NA"\r\n9\r\n',
+        "swapped.csv": '\ufeff\r\nticket,labels,"comment_text"\r\n7, +1 , a \r\n\r\n8,1.0,"NA"\r\n9\r\n',
         "unlabelled.csv": 'comment_text\n""\nnull\nNULL\n',
         "range.csv": HEADER + "a,9223372036854775807\nb,9223372036854775808\nc,\t1\nd,١\n",
         "unclosed.csv": HEADER + 'fine,1\n"never closed,0\nlost,1\n',
@@ -97,7 +97,8 @@ def test_ingest_of_an_empty_folder_reports_nothing(spark, tmp_path):
 def test_append_picks_columns_by_name_and_keeps_the_rejects(spark, tmp_path, warehouse):
     table, rejects = warehouse.production_table("comments"), str(tmp_path / "rejects")
     spark.sql(f"CREATE TABLE {table} (labels smallint, comment_text string) USING parquet")
-    files = {"a.csv": HEADER + '"two\nlines",1\nbig,70000\nnone,NA\nodd,2\n', "b.csv": "comment_text\nx\n", "c.csv": '"'}
+    mixed = HEADER + '"two\nlines",1\nbig,70000\nnone,NA\nodd,2\n'
+    files = {"a.csv": mixed, "b.csv": "comment_text\nx\n", "c.csv": '"'}
     assert_rows(
         append_folder(spark, drop_folder(tmp_path / "drop", files), table, rejects),
         [("a.csv", "appended", 3, 1, 1), ("b.csv", "missing_column", 0, 0, 0), ("c.csv", "unreadable", 0, 0, 0)],
@@ -120,4 +121,5 @@ def test_each_file_gets_as_far_as_its_content_allows(spark, tmp_path, tokenizer,
         ],
     )
     lines = {line for path in exports.glob("*/table_name=good/*.csv") for line in path.read_text().splitlines()}
-    assert lines == {"input_ids,attention_mask,labels", '"[101, 104, 105, 102]","[1, 1, 1, 1]",1', '"[101, 102]","[1, 1]",0'}
+    records = {'"[101, 104, 105, 102]","[1, 1, 1, 1]",1', '"[101, 102]","[1, 1]",0'}
+    assert lines == {"input_ids,attention_mask,labels", *records}

@@ -39,7 +39,7 @@ def test_rows_are_numbered_in_order_however_their_ids_are_spread(spark):
 
 
 def test_buckets_stay_even_when_values_crowd_together(spark):
-    crowded = spark.range(30_000).select(F.when(F.col("id") < 10, F.col("id") * 1e300).otherwise(F.col("id") * 1e-12).alias("x"))
+    crowded = spark.range(30_000).selectExpr("id * if(id < 10, 1e300D, 1e-12D) AS x")
     sizes = crowded.groupBy(Ordering.ascending(crowded, F.col("x")).bucket).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 30
 
@@ -48,19 +48,23 @@ def test_running_totals_cross_buckets_and_keep_null_groups_apart(spark):
     amounts = {group: [random.Random(place).randrange(-5, 9) for place in range(40)] for group in ("a", None)}
     rows = [(group, place, amount) for group in amounts for place, amount in enumerate(amounts[group])]
     frame, place = local_frame(spark, rows, "group string, place int, amount int"), F.col("place")
-    totals = running_totals(frame, ["group"], Ordering(F.floor(place / 7), [place]), {"sum": F.col("amount")}, {"n": F.lit(1)})
+    in_sevens = Ordering(F.floor(place / 7), [place])
+    totals = running_totals(frame, ["group"], in_sevens, {"sum": F.col("amount")}, {"n": F.lit(1)})
     sums = [total for group in amounts for total in accumulate(amounts[group])]
     assert_rows(totals, [(*row, total, 40) for row, total in zip(rows, sums)])
 
 
-@pytest.mark.parametrize(("count", "share", "val_rows"), [(0, 0.3, 0), (1, 0.3, 1), (11, 0.3, 4), (100, 0.07, 7), (9, 1, 9), (9, 0, 0)])
+@pytest.mark.parametrize(
+    ("count", "share", "val_rows"), [(0, 0.3, 0), (1, 0.3, 1), (11, 0.3, 4), (100, 0.07, 7), (9, 1, 9), (9, 0, 0)]
+)
 def test_the_exact_split_has_the_exact_size(spark, count, share, val_rows):
     split = split_exact(numbered_examples(spark, count), val_share=share)
     assert (split.count(), split.where("split_name = 'val'").count()) == (count, val_rows)
 
 
 def test_chance_depends_on_the_seed_and_not_on_partitioning(spark):
-    one, other = numbered_examples(spark, 500, 1), numbered_examples(spark, 500).orderBy(F.desc("example_id")).repartition(7)
+    one = numbered_examples(spark, 500, 1)
+    other = one.orderBy(F.desc("example_id")).repartition(7)
     assert_rows(split_exact(one), split_exact(other))
     assert_rows(epoch_positions(one, 2), epoch_positions(other, 2))
     assert split_exact(one).subtract(split_exact(one, seed=1)).count() > 100
@@ -79,7 +83,8 @@ def test_splits_favour_no_label_and_no_range_of_ids(spark, data, query):
 
 
 def test_each_epoch_is_an_unrelated_permutation(spark, data):
-    orders = datasets.epoch_shuffle(spark, data.path).toPandas().pivot(index="example_id", columns="epoch_no").position_no
+    positions = datasets.epoch_shuffle(spark, data.path).toPandas()
+    orders = positions.pivot(index="example_id", columns="epoch_no", values="position_no")
     assert list(orders.columns) == [1, 2, 3]
     assert all(sorted(orders[epoch]) == list(range(len(orders))) for epoch in orders)
     for one, other in combinations([np.arange(len(orders)), *orders.to_numpy().T], 2):
@@ -100,7 +105,8 @@ def test_batches_are_padded_to_their_own_longest_array(spark, size):
     for start in range(0, len(rows), size):
         batch = rows[start : start + size]
         width = max(len(array) for _, *arrays in batch for array in arrays)
-        expected += [(key, width, (ids + [9] * width)[:width], (mask + [0] * width)[:width]) for key, ids, mask in batch]
+        for key, ids, mask in batch:
+            expected.append((key, width, (ids + [9] * width)[:width], (mask + [0] * width)[:width]))
     examples = local_frame(spark, rows, EXAMPLE)
     padded = padded_batches(examples, by_id(examples), size, pad_id=9)
     assert_rows(padded.select("example_id", "width", "input_ids", "attention_mask"), expected)

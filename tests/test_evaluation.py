@@ -50,7 +50,12 @@ def test_tied_rows_enter_the_curve_together(spark):
     rows = local_frame(spark, [("a", 2.0, 1), ("a", 0.0, 1), ("a", -0.0, 0), ("a", -1.0, 0), ("b", 7.0, 0)], SCORED)
     assert_rows(
         roc_curve(rows, ["name"], "logit"),
-        [("a", 1, 2.0, 1, 0, 0.5, 0.0), ("a", 2, 0.0, 2, 1, 1.0, 0.5), ("a", 3, -1.0, 2, 2, 1.0, 1.0), ("b", 1, 7.0, 0, 1, None, 1.0)],
+        [
+            ("a", 1, 2.0, 1, 0, 0.5, 0.0),
+            ("a", 2, 0.0, 2, 1, 1.0, 0.5),
+            ("a", 3, -1.0, 2, 2, 1.0, 1.0),
+            ("b", 1, 7.0, 0, 1, None, 1.0),
+        ],
     )
 
 

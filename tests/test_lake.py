@@ -43,7 +43,8 @@ def contents(folder):
 
 
 def test_tables_are_found_from_the_paths(spark, root):
-    assert_rows(discover_tables(spark, str(root)), [("Forum 1", True, 3, 4), ("emptied", True, 1, 1), ("plain", False, 1, 1)])
+    expected = [("Forum 1", True, 3, 4), ("emptied", True, 1, 1), ("plain", False, 1, 1)]
+    assert_rows(discover_tables(spark, str(root)), expected)
 
 
 def test_snapshots_follow_the_log(spark, root):
@@ -57,7 +58,10 @@ def test_inspection_at_a_version_leaves_the_lake_unchanged(spark, root):
     before = contents(root)
     assert_rows(
         inspect_lake(spark, str(root), version=0),
-        [("Forum 1", "v0", 0, "comment_text:string,labels:long", 1, 200, 2, 1, "WRITE"), ("emptied", "v0", 0, None, 1, 100, 1, 1, None)],
+        [
+            ("Forum 1", "v0", 0, "comment_text:string,labels:long", 1, 200, 2, 1, "WRITE"),
+            ("emptied", "v0", 0, None, 1, 100, 1, 1, None),
+        ],
     )
     assert contents(root) == before
 

@@ -36,9 +36,13 @@ def test_a_reading_stands_for_five_minutes_with_both_ends_included(spark):
 
 
 def test_matchers_see_whole_values_and_take_null_as_empty(spark):
-    rows = samples(spark, [sample(alerts.DISK_SIZE, 0, 1.0, fstype=name) for name in ("tmpfs", "devtmpfs", "TMPFS", "overlay\n", None)])
-    assert_rows(rows.where(alerts.REAL_DISK_SIZE.condition()).select("fstype"), [("devtmpfs",), ("TMPFS",), ("overlay\n",), (None,)])
-    assert_rows(rows.where(Selector(alerts.DISK_SIZE.metric, equal={"fstype": ""}).condition()).select("fstype"), [(None,)])
+    def picked(selector):
+        return {row.fstype for row in rows.where(selector.condition()).collect()}
+
+    real = {"devtmpfs", "TMPFS", "overlay\n", None}
+    rows = samples(spark, [sample(alerts.DISK_SIZE, 0, 1.0, fstype=name) for name in {"tmpfs", *real}])
+    assert picked(alerts.REAL_DISK_SIZE) == real
+    assert picked(Selector(alerts.DISK_SIZE.metric, equal={"fstype": ""})) == {None}
 
 
 def test_selectors_reach_the_scan(spark, small_data):
@@ -47,7 +51,8 @@ def test_selectors_reach_the_scan(spark, small_data):
 
 
 def test_a_counter_that_restarts_keeps_its_rate(spark):
-    counter = [sample(alerts.CPU_SECONDS, second, 1000 + second / 2 if second <= 60 else (second - 60) / 2) for second in range(0, 241, 10)]
+    readings = {second: 1000 + second / 2 if second <= 60 else (second - 60) / 2 for second in range(0, 241, 10)}
+    counter = [sample(alerts.CPU_SECONDS, *pair) for pair in readings.items()]
     rates = series.counter_rates(samples(spark, counter), alerts.RATE_WINDOW)
     full_windows = rates.where(rates.tick.between(at(120), at(240)))
     assert_rows(full_windows.select("tick", "rate"), [(at(tick), 0.5) for tick in range(120, 241, 15)])
@@ -62,7 +67,7 @@ def test_an_alert_is_pending_then_firing_and_any_other_tick_resets_it(spark):
     ]
     active = alerts.evaluate_rules(samples(spark, rows), alerts.STANDARD_RULES)
     assert_rows(
-        alerts.episodes(active, alerts.STANDARD_RULES).select("active_since", "ticks", "fired_at", "ended_at", "worst_pct"),
+        alerts.episodes(active, alerts.STANDARD_RULES).drop(*alerts.ALERT),
         [(at(0), 4, None, at(60), 4.0), (at(75), 5, at(135), at(150), 0.5), (at(165), 1, None, at(180), 1.0)],
     )
     firing = alerts.with_annotations(active.where("alert_state = 'firing'"), alerts.STANDARD_RULES)

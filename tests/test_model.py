@@ -37,7 +37,8 @@ def test_features_match_the_formula(spark, data):
 
 def test_padding_changes_no_vector_and_unfit_examples_give_none(spark, small_data):
     fit = [([101, 7], [1, 1]), ([101, 7, 0, 0], [1, 1, 0, 0]), ([101, 7, 9, 9], [1, 1, 2, None])]
-    unfit = [([1], [1, 1]), ([1], [0]), ([8192], [1]), ([-1], [1]), ([None], [1]), ([1] * 513, [1] * 513), ([], []), (None, [1])]
+    unfit = [([1], [1, 1]), ([1], [0]), ([8192], [1]), ([-1], [1]), ([None], [1]), ([], []), (None, [1])]
+    unfit.append(([1] * 513, [1] * 513))
     examples = local_frame(spark, fit + unfit, "input_ids array<int>, attention_mask array<int>")
     vectors = [row.features for row in encode(examples, given_encoder(spark, small_data.path)).collect()]
     assert vectors == [vectors[0]] * 3
@@ -54,14 +55,16 @@ def test_a_vector_that_does_not_fit_has_no_logit(spark, small_head):
     vectors = [None, [], [1.0, 2.0, 3.0], [1.0] * 4, [1.0, None, 1.0], [1.0, np.nan, 1.0], [1.0, -np.inf, 1.0]]
     rows = local_frame(spark, enumerate(vectors), "place int, vector array<float>").coalesce(1)
     found = rows.select("place", logit(spark, small_head, fitting_vector(small_head, F.col("vector"))))
-    assert_rows(found, [(place, slow_model.logit(small_head, vectors[2]) if place == 2 else None) for place in range(7)])
+    expected = dict.fromkeys(range(len(vectors))) | {2: slow_model.logit(small_head, vectors[2])}
+    assert_rows(found, list(expected.items()))
 
 
 def test_lake_scores_match_the_formula_and_equal_texts_score_equally(spark, data):
     weights, comments = slow_model.weights_of(data), data.records(LAKE_IDS)
     scores = [slow_model.score(weights, slow_model.first_token(weights, row["ids"])) for row in comments]
     found = model.score_lake_comments(spark, data.path)
-    assert_rows(found, [(row["row_id"], row["table_name"], len(row["ids"]), p, int(p > 0.45)) for row, p in zip(comments, scores)])
+    addresses = [(row["row_id"], row["table_name"], len(row["ids"])) for row in comments]
+    assert_rows(found, [(*address, score, int(score > 0.45)) for address, score in zip(addresses, scores)])
 
     ids = {row["row_id"]: tuple(row["ids"]) for row in comments}
     assert len({(ids[row.row_id], row.score) for row in found.collect()}) == len(set(ids.values())) < len(ids)
@@ -89,7 +92,9 @@ def test_adam_steps_match_the_formula(spark, data):
         return float(np.sqrt(sum(((head[name] - weights[name]) ** 2).sum() for name in head if name.endswith(layer))))
 
     steps = enumerate(slow_model.adam_steps(weights, [(features, labels)] * 10))
-    expected = [(step, slow_model.mean_loss(head, features, labels), shift(head, "1"), shift(head, "2")) for step, head in steps]
+    expected = [
+        (step, slow_model.mean_loss(head, features, labels), shift(head, "1"), shift(head, "2")) for step, head in steps
+    ]
     assert_rows(model.head_adam_steps(spark, data.path), expected)
 
 
@@ -97,7 +102,8 @@ def gradient_rows(spark):
     chance = np.random.default_rng(1)
     features, labels = chance.normal(size=(60, 3)), chance.integers(2, size=60)
     rows = [(vector, label, 1.0, place) for place, (vector, label) in enumerate(zip(features, labels))]
-    return features, labels, local_frame(spark, rows, "features array<double>, labels bigint, weight double, noise bigint")
+    schema = "features array<double>, labels bigint, weight double, noise bigint"
+    return features, labels, local_frame(spark, rows, schema)
 
 
 def test_a_tree_of_partial_sums_gives_the_numerical_derivative(spark, small_head):
@@ -108,7 +114,8 @@ def test_a_tree_of_partial_sums_gives_the_numerical_derivative(spark, small_head
         for place in np.ndindex(matrix.shape):
             nudge = np.zeros_like(matrix)
             nudge[place] = 1e-6
-            above, below = (slow_model.mean_loss({**small_head, name: matrix + step}, features, labels) for step in (nudge, -nudge))
+            above = slow_model.mean_loss({**small_head, name: matrix + nudge}, features, labels)
+            below = slow_model.mean_loss({**small_head, name: matrix - nudge}, features, labels)
             assert gradient.by_tensor[name][place] == pytest.approx((above - below) / 2e-6, abs=1e-7)
 
 
@@ -184,7 +191,7 @@ def mean_embedding_model(table):
 def test_a_supplied_onnx_model_runs_with_its_own_vocabulary(spark, small_data, tmp_path, tokenizer):
     table = np.random.default_rng(0).normal(size=(len(SMALL_VOCABULARY), 768)).astype(np.float32)
     (tmp_path / "model.onnx").write_bytes(mean_embedding_model(table))
-    (tmp_path / "config.json").write_text(json.dumps({"vocab_size": len(table), "max_position_embeddings": 512}))
+    (tmp_path / "config.json").write_text(json.dumps({"vocab_size": len(table), "dim": 768}))
     (tmp_path / "vocab.txt").write_text("\n".join(SMALL_VOCABULARY))
     with session_settings(spark, {model.PRETRAINED_FOLDER_SETTING: str(tmp_path)}):
         found = sorted(model.pretrained_encoder_features(spark, small_data.path).collect())
@@ -192,12 +199,14 @@ def test_a_supplied_onnx_model_runs_with_its_own_vocabulary(spark, small_data, t
     comments = spark.read.parquet(f"{small_data.path}/lake_comments.parquet")
     ids = sorted(comments.select("row_id", tokenizer.input_ids(F.col("comment_text"))).collect())
     assert [(row.row_id, row.width) for row in found] == [(row_id, 768) for row_id, _ in ids]
-    np.testing.assert_allclose([row.features for row in found], [table[each].mean(axis=0) for _, each in ids], atol=1e-4)
+    expected = [table[each].mean(axis=0) for _, each in ids]
+    np.testing.assert_allclose([row.features for row in found], expected, atol=1e-4)
 
 
 def test_without_a_supplied_model_the_given_encoder_stands_in(spark, small_data):
     weights = slow_model.weights_of(small_data)
     found = sorted(model.pretrained_encoder_features(spark, small_data.path).collect())
-    expected = [slow_model.first_token(weights, row["ids"]) for row in small_data.records(f"{LAKE_IDS} ORDER BY row_id")]
+    comments = small_data.records(f"{LAKE_IDS} ORDER BY row_id")
+    expected = [slow_model.first_token(weights, row["ids"]) for row in comments]
     assert {(row.width, row.encoder) for row in found} == {(64, "model_weights")}
     np.testing.assert_allclose([row.features for row in found], expected, atol=1e-12)

@@ -25,7 +25,8 @@ def with_ids(spark, texts):
 
 
 def test_cleaning_and_the_array_test_each_have_their_own_idea_of_valid(spark):
-    rows = with_ids(spark, ["{1,2}", "[1, 2]", "{}", None, " {1}", " [1]", "{1,2", "{1,2]", "7", "{-1}", '["a"]', "{1,}"])
+    texts = ["{1,2}", "[1, 2]", "{}", None, " {1}", " [1]", "{1,2", "{1,2]", "7", "{-1}", '["a"]', "{1,}"]
+    rows = with_ids(spark, texts)
     assert {row.table_name for row in clean_rows(rows).collect()} == {"{1,2}", "[1, 2]", "{}", "{1,2]", "{-1}"}
     problems = {row.table_name: row.ids_problem for row in invalid_arrays(rows).collect()}
     broken = dict.fromkeys([" {1}", "{1,2", "{1,2]", "{1,}"], "bad_json")
@@ -139,7 +140,8 @@ def test_one_label_is_read_by_partition_and_statistics_are_replaced(spark, wareh
 
 
 def test_table_statistics_are_exact_but_for_the_distinct_estimate(spark, data):
-    statistics, exact = staging.production_table_statistics(spark, data.path), data.sql(staging_sql.EXACT_TABLE_STATISTICS)
+    statistics = staging.production_table_statistics(spark, data.path)
+    exact = data.sql(staging_sql.EXACT_TABLE_STATISTICS)
     assert_rows(statistics.drop("distinct_estimate"), exact.drop("distinct_values"))
     true_counts = {row["column_name"]: row["distinct_values"] for row in exact.to_pylist()}
     estimates = {row.column_name: row.distinct_estimate for row in statistics.collect()}

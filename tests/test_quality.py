@@ -30,7 +30,7 @@ def records(spark):
 
 def test_every_rule_is_counted_even_when_others_fail(records):
     assert_rows(
-        validate(records, staging_suite(records.columns)).select("column_name", "rule_name", "missing_count", "unexpected_count"),
+        validate(records, staging_suite(records.columns)).drop("element_count", "unexpected_percent", "success"),
         [
             ("id", "not_null", 0, 2),
             ("id", "unique", 2, 2),
@@ -81,7 +81,8 @@ def test_each_matching_file_is_a_batch_and_results_accumulate(spark, records, tm
     assert load_suite(spark, suite_path) == suite
 
     line = f'{ID(1)},1,"[101, 102]","[1, 1]"\n'
-    for path, lines in {"one/streaming.csv": line, "two 2/streaming.csv": line * 2, "one/streaming.csv.tmp": "?"}.items():
+    files = {"one/streaming.csv": line, "two 2/streaming.csv": line * 2, "one/streaming.csv.tmp": "?"}
+    for path, lines in files.items():
         (tmp_path / "exports" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "exports" / path).write_text("id,labels,input_ids,attention_mask\n" + lines)
     report = validate_folder(spark, str(tmp_path / "exports"), suite_path, results)
@@ -100,7 +101,8 @@ def test_quarantine_and_passing_rows_hold_every_row_once(records, tmp_path):
 
 
 def test_repeats_are_told_from_conflicts(spark):
-    rows = [("same", "f", None, "x"), ("same", "g", None, "x"), ("differs", "f", None, "x"), ("differs", "f", "x", None)]
+    rows = [("same", "f", None, "x"), ("same", "g", None, "x")]
+    rows += [("differs", "f", None, "x"), ("differs", "f", "x", None)]
     rows += [("once", "f", "", ""), (None, "f", "", ""), (None, "f", "", "")]
     keyed = local_frame(spark, rows, "id string, file string, a string, b string")
     assert_rows(repeated_keys(keyed, "id", "file", ["a", "b"]), [("same", 2, 2, 1), ("differs", 2, 1, 2)])

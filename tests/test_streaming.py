@@ -11,6 +11,7 @@ from commentmill.plans import changes, changes_sql, evaluation_sql, lake_sql, me
 from commentmill.plans.common import given_classifier, given_tokenizer
 from commentmill.sources.streams import replay_in_order
 from commentmill.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from commentmill.streaming.alerts import AlertStream
 from commentmill.streaming.changes import (
     ActivityStream,
     AppendStream,
@@ -19,8 +20,8 @@ from commentmill.streaming.changes import (
     ScoringStream,
     StagingStream,
 )
+from commentmill.streaming.gauges import GaugeSummaryStream
 from commentmill.streaming.lake_commits import CommitStream
-from commentmill.streaming.metrics import AlertStream, GaugeSummaryStream
 from commentmill.streaming.tables import BatchTable, OnceTable
 from commentmill.streaming.training_progress import ProgressStream
 from commentmill.streaming.validation import ValidationStream
@@ -82,7 +83,8 @@ def test_lake_commits(spark, odd_data, troubled):
 
 
 def test_validation_finds_repeats_across_batches(spark, odd_data, troubled):
-    job = troubled("staging_stream", lambda target: ValidationStream(spark, target, staging_suite(["id"])), redeliver=False)
+    suite = staging_suite(["id"])
+    job = troubled("staging_stream", lambda target: ValidationStream(spark, target, suite), redeliver=False)
     assert_rows(job.results(), odd_data.sql(staging_sql.STREAM_STAGING_VALIDATION))
 
 
@@ -123,7 +125,8 @@ def test_a_large_table_is_replayed_in_order(spark, odd_data, tmp_path):
     def note(batch, batch_id):
         spans.append(batch.agg(F.min("received_at"), F.max("received_at"), F.count("*")).first())
 
-    stream.writeStream.foreachBatch(note).trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    query = stream.writeStream.foreachBatch(note).trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+    query.awaitTermination()
     times = [time for first, last, _ in spans for time in (first, last)]
     assert len(spans) > 2
     assert times == sorted(times)
@@ -152,5 +155,5 @@ def test_a_key_is_taken_once_with_few_or_many_ranges_to_look_up(spark, tmp_path,
     table = OnceTable(spark, str(tmp_path), "part int, place int", ["part", "place"])
     for batch_id, places in enumerate([(1, 5, 5), (), (0, 1, 3, 5)]):
         rows = local_frame(spark, [(part, part + place) for part in range(groups) for place in places], table.schema)
-        table.write(batch_id, table.unseen(batch_id, rows))
+        table.append(batch_id, rows)
     assert_rows(table.read(), [(part, part + place) for part in range(groups) for place in (0, 1, 3, 5)])

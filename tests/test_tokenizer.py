@@ -14,7 +14,7 @@ from commentmill.functions.wordpiece import SPECIAL_TOKENS, WordPiece
 from commentmill.operators.sizing import local_frame
 from commentmill.operators.tokens import tokenize, truncation_loss
 from commentmill.sources.vocabulary import load_tokenizer
-from tests.support import SMALL_VOCABULARY, assert_rows, physical_plan
+from tests.support import SMALL_VOCABULARY, assert_rows, physical_plan, session_settings
 
 KNOWN_PIECES = {
     None: [],
@@ -62,9 +62,9 @@ def slow_pieces(text):
         spaced = ""
         for character in unicodedata.normalize("NFD", part):
             category = unicodedata.category(character)
-            if character in string.punctuation or category[0] == "P" or "一" <= character <= "鿿":
+            if character in string.punctuation or category[0] == "P" or "\u4e00" <= character <= "\u9fff":
                 spaced += f" {character} "
-            elif character in "\t\n\r" or (category not in ("Cc", "Cf", "Co", "Mn") and character != "�"):
+            elif character in "\t\n\r" or (category not in ("Cc", "Cf", "Co", "Mn") and character != "\ufffd"):
                 spaced += character.lower()
         pieces += [piece for word in spaced.split() for piece in spell(word)]
     return pieces
@@ -74,7 +74,7 @@ def test_known_texts(spark, tokenizer):
     assert ids_of(spark, tokenizer, KNOWN_PIECES) == [[101, *pieces, 102] for pieces in KNOWN_PIECES.values()]
 
 
-FRAGMENTS = [*"aZ9 \t\n\r\v\0\x85\xa0 ​́�ÉßİΣ中—$#[]😀", "the", "unaff", "ing", "[SEP]", "[sep]"]
+FRAGMENTS = [*"aZ9 \t\n\r\v\0\x85\xa0\u2028\u200b\u0301\ufffd\ue000ÉßİΣ中—$#[]😀", "the", "unaff", "ing", "[SEP]", "[sep]"]
 
 
 @settings(max_examples=5, deadline=None)
@@ -83,6 +83,12 @@ def test_odd_texts_match_the_slow_version(spark, tokenizer, texts):
     assert ids_of(spark, tokenizer, texts) == [[101, *slow_pieces(text), 102] for text in texts]
 
 
+def test_words_remembered_from_earlier_batches_change_nothing(spark, tokenizer):
+    texts = [f"w{number % 7} the\nw{number}x" for number in range(200)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert ids_of(spark, tokenizer, texts) == [[101, *slow_pieces(text), 102] for text in texts]
+
+
 def test_sql_function_returns_both_arrays_as_json_text(spark, tokenizer):
     tokenizer.register("small_tokenize")
     found = spark.sql("SELECT place, small_tokenize(comment_text) FROM {rows}", rows=comments(spark, KNOWN_PIECES))

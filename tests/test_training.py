@@ -151,7 +151,8 @@ def test_the_saved_baseline_scores_identically(spark, inputs, tmp_path):
     scored = train_baseline(*inputs[:2], str(tmp_path))
     reloaded = LogisticRegressionModel.load(str(tmp_path / "model"))
     again = baseline_scores(spark.read.parquet(str(tmp_path / "features")), reloaded)
-    assert sorted(scored.select("example_id", "score").collect()) == sorted(again.select("example_id", "score").collect())
+    assert scored.select("example_id", "score").exceptAll(again.select("example_id", "score")).isEmpty()
+    assert scored.count() == again.count() > 0
 
 
 @pytest.mark.parametrize("label", [0, 1])
