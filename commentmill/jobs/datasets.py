@@ -14,7 +14,7 @@ from commentmill.operators.batches import padded_batches
 from commentmill.operators.csv_records import CsvFiles
 from commentmill.operators.ordering import Ordering
 from commentmill.operators.sizing import table_names
-from commentmill.operators.splits import epoch_ordering, split_exact
+from commentmill.operators.splits import epoch_ordering, split_exact, with_content_ids
 from commentmill.operators.tokens import positives, token_count, token_sum, with_typed_arrays
 from commentmill.schemas import TOKEN_COLUMNS
 from commentmill.sources import storage
@@ -32,12 +32,12 @@ def export_training_set(production: DataFrame, output_folder: str) -> DataFrame:
 def as_examples(rows: DataFrame) -> DataFrame:
     """``example_id``, ``labels`` and typed arrays, from a production table or from an export of one.
 
-    Rows without an ``example_id`` are numbered as they are read, and stored so that they keep their numbers.
+    Rows without an ``example_id`` get one from their content, and are stored with it for the passes that follow.
     """
-    if "example_id" not in rows.columns:
-        numbered = rows.select(F.monotonically_increasing_id().alias("example_id"), "labels", *TOKEN_COLUMNS)
-        rows = storage.stored(with_typed_arrays(numbered), storage.work_folder(rows.sparkSession, "examples"))
-    return with_typed_arrays(rows.select("example_id", "labels", *TOKEN_COLUMNS))
+    if "example_id" in rows.columns:
+        return with_typed_arrays(rows.select("example_id", "labels", *TOKEN_COLUMNS))
+    keyed = with_content_ids(with_typed_arrays(rows.select("labels", *TOKEN_COLUMNS)))
+    return storage.stored(keyed, storage.work_folder(rows.sparkSession, "examples"))
 
 
 def prepare_batches(rows: DataFrame, output_folder: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:

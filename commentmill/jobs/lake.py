@@ -1,17 +1,24 @@
 """Discover, inspect, read and copy a lake, and query it together with the warehouse."""
 
+import json
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from commentmill import schemas
 from commentmill.jobs.reports import comment_counts, per_table
 from commentmill.operators import commit_log
-from commentmill.operators.sizing import local_frame
+from commentmill.operators.sizing import collect_bounded, local_frame
+from commentmill.sources import storage
 from commentmill.sources.lake import Lake
-from commentmill.sources.mirror import mirror_folders
+from commentmill.sources.mirror import list_files, mirror_folders
 from commentmill.sources.warehouse import Warehouse
 
+MAX_FILES = 5_000_000
+
 
 def discover_tables(spark: SparkSession, lake_root: str) -> DataFrame:
     """A row per table folder under the root: ``has_log``, and its ``data_files`` and ``row_count``, live or not."""
@@ -31,12 +38,19 @@ def inspect_lake(spark: SparkSession, lake_root: str, version: int | None = None
 def read_snapshot(
     spark: SparkSession, lake_root: str, table: str, version: int | None = None, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """The chosen columns of one table as it was at ``version``, by default its latest."""
+    """The chosen columns of one Delta table as it was at ``version``, by default its latest.
+
+    Only that version's files are opened, under that version's schema. It is an error if one has been cleaned up.
+    """
     lake = Lake(spark, lake_root, [table])
-    if not lake.logged_names:
-        raise LookupError(f"the lake has no table {table!r} with a commit log")
+    if not lake.delta_log_folders:
+        raise LookupError(f"the lake has no Delta table {table!r}")
     require_complete_logs(lake)
-    return commit_log.snapshot(lake.rows, lake.log, version).select(*columns)
+    declared = commit_log.declared_schemas(lake.log, version).first().schema_json
+    schema = StructType.fromJson(json.loads(declared)) if declared else schemas.COMMENT
+    files = collect_bounded(commit_log.live_files(lake.log, version).select("file_name"), MAX_FILES, "live files")
+    paths = [storage.literal(f"{lake_root}/{table}/{unquote(name)}") for name in files[0].to_pylist()]
+    return spark.read.schema(schema).parquet(*paths).select(*columns)
 
 
 def require_complete_logs(lake: Lake) -> None:
@@ -48,6 +62,7 @@ def require_complete_logs(lake: Lake) -> None:
 def copy_lake(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
     """Copy every table's data files and log, live or not, to another root, and count what arrived there."""
     source = Lake(spark, source_root)
+    _refuse_leftovers(source, target_root)
     # Data first, so that a log at the target never names a file that is not there yet.
     mirror_folders(spark, source_root, source.folders, target_root)
     mirror_folders(spark, source_root, source.delta_log_folders, target_root)
@@ -61,6 +76,16 @@ def copy_lake(spark: SparkSession, source_root: str, target_root: str) -> DataFr
     return per_table(source.names, arrived, commits.drop("commit_version"))
 
 
+def _refuse_leftovers(source: Lake, target_root: str) -> None:
+    """A copy removes nothing, and in a table without a log, the files of an older copy would count as rows."""
+    spark = source.spark
+    logged = {path.partition("/")[0] for path in source.log_folders}
+    if shared := sorted(set(source.folders).intersection(storage.glob(spark, target_root, "*")) - logged):
+        there, here = (list_files(spark, root, shared) for root in (target_root, source.root))
+        if leftover := there.join(here, "path", "left_anti").first():
+            raise FileExistsError(f"{target_root}/{leftover.path} is not in the source; copy to a new root")
+
+
 def query_lake_and_warehouse(
     lake_root: str, warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:

@@ -23,7 +23,6 @@ from commentmill.operators.evaluation import roc_auc
 from commentmill.operators.ordering import random_draw
 from commentmill.operators.sizing import spread
 from commentmill.operators.splits import epoch_ordering
-from commentmill.operators.tokens import with_typed_arrays
 from commentmill.schemas import TOKEN_COLUMNS
 from commentmill.sources import storage
 
@@ -32,8 +31,7 @@ FEATURES = "example_id bigint, labels bigint, features array<double>"
 
 def store_features(examples: DataFrame, encoder: Encoder, path: str) -> DataFrame:
     """Encode the examples once, since the encoder is frozen, and return ``example_id``, ``labels`` and ``features``."""
-    typed = with_typed_arrays(spread(examples.select("example_id", "labels", *TOKEN_COLUMNS)))
-    return storage.stored(encode(typed, encoder), path)
+    return storage.stored(encode(spread(examples.select("example_id", "labels", *TOKEN_COLUMNS)), encoder), path)
 
 
 def labelled(features: DataFrame) -> DataFrame:

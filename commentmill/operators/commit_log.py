@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commentmill.functions.grid import quotient
 from commentmill.operators.ordering import Ordering, running_totals
-from commentmill.operators.sizing import evaluated_once
+from commentmill.operators.sizing import broadcast_if_small, evaluated_once
 from commentmill.sources.storage import cut_lineage
 
 # The members of a log entry that these operators use.
@@ -35,8 +35,10 @@ FILE = ["table_name", "file_name"]
 _COMMITS_PER_BUCKET = 4096
 
 
-def parse_log(log: DataFrame) -> DataFrame:
-    """The log with a column per kind of entry, and ``file_name`` for adds and removes."""
+def parse_log(log: DataFrame, version: int | None = None) -> DataFrame:
+    """The log, whole or up to ``version``, with a column per kind of entry and ``file_name`` for adds and removes."""
+    if version is not None:
+        log = log.where(F.col("commit_version") <= version)
     return (
         log.withColumn("entry", evaluated_once(F.from_json("entry", ENTRY_SCHEMA)))
         .select("table_name", "commit_version", "line_no", "entry.*")
@@ -51,12 +53,10 @@ def _last(value: Column) -> Column:
 
 def file_states(log: DataFrame, version: int | None = None) -> DataFrame:
     """Each logged file's last action up to ``version``: ``commit_version``, ``line_no``, ``live``, ``size_bytes``."""
-    if version is not None:
-        log = log.where(F.col("commit_version") <= version)
     action = F.struct(
         "commit_version", "line_no", F.col("add").isNotNull().alias("live"), F.col("add.size").alias("size_bytes")
     )
-    actions = parse_log(log).where(F.col("file_name").isNotNull())
+    actions = parse_log(log, version).where(F.col("file_name").isNotNull())
     return actions.groupBy(*FILE).agg(_last(action).alias("action")).select(*FILE, "action.*")
 
 
@@ -68,7 +68,14 @@ def live_files(log: DataFrame, version: int | None = None) -> DataFrame:
 
 def snapshot(rows: DataFrame, log: DataFrame, version: int | None = None) -> DataFrame:
     """The rows in the files that are live at ``version``. A folder without a log has none."""
-    return rows.join(live_files(log, version), FILE, "left_semi").select(*rows.columns)
+    files = cut_lineage(live_files(log, version).select(*FILE))
+    return rows.join(broadcast_if_small(files), FILE, "left_semi").select(*rows.columns)
+
+
+def declared_schemas(log: DataFrame, version: int | None = None) -> DataFrame:
+    """Each table's ``schema_json`` at ``version``, in Spark's own JSON form; null if its log declares none."""
+    declared = _last(F.col("metaData")).schemaString.alias("schema_json")
+    return parse_log(log, version).groupBy("table_name").agg(declared)
 
 
 def with_file_state(rows: DataFrame, log: DataFrame) -> DataFrame:

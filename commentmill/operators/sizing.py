@@ -1,4 +1,4 @@
-"""Size checks: the only ways by which rows leave the executors, are broadcast or are spread for parallelism."""
+"""Size checks for collecting rows, broadcasting them, and spreading them for parallelism."""
 
 from collections.abc import Iterable, Sequence
 
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from commentmill.sources import storage
 
 MAX_TABLES = 100_000
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 _BYTES_WORTH_A_TASK = 128 << 20
 
 
@@ -47,10 +47,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = storage.input_files(rows)
-    if not files or len(files) >= cores:
+    if not 0 < storage.input_file_count(rows) < cores:
         return rows
-    size = sum(storage.size_in_bytes(spark, path) for path in files)
+    size = sum(storage.size_in_bytes(spark, path) for path in storage.input_files(rows))
     return rows.repartition(cores) if size < cores * _BYTES_WORTH_A_TASK else rows
 
 

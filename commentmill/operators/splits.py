@@ -10,6 +10,26 @@ from pyspark.sql import functions as F
 from commentmill.operators.ordering import Ordering, bucket_starts, random_draw, running_totals
 
 VAL_SHARE = 0.3
+_COPIES_PER_RUN = 100_000
+
+
+def with_content_ids(rows: DataFrame, key: str = "example_id", copies_per_run: int = _COPIES_PER_RUN) -> DataFrame:
+    """Give rows that have no key one: a 64-bit hash of their content and of which copy of it they are.
+
+    The same rows get the same keys in any order or file layout. Copies are counted and then written out again
+    in runs, so that a very common row is not left to one task.
+    """
+    content, first, last = rows.columns, F.col("first_copy"), F.col("count") - 1
+    copy_no = F.explode(F.sequence(first, F.least(first + (copies_per_run - 1), last)))
+    return (
+        rows.groupBy(*content)
+        .count()
+        .withColumn("digest", F.md5(F.to_json(F.struct(*content))))
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(copies_per_run))))
+        .repartition("digest", first)
+        .withColumn("copy_no", copy_no)
+        .select(F.xxhash64("digest", "copy_no").alias(key), *content)
+    )
 
 
 def _split_name(is_val: Column) -> Column:

@@ -46,7 +46,8 @@ FROM changes JOIN kinds USING (op)
 
 CHANGE_EVENT_QUARANTINE = f"""
 WITH {MESSAGES}
-SELECT partition_no, msg_offset, source_key, broker_ts, reason, msg_value FROM messages WHERE reason IS NOT NULL
+SELECT partition_no, msg_offset, source_key, make_timestamp(epoch_us(broker_ts)) AS broker_ts, reason, msg_value
+FROM messages WHERE reason IS NOT NULL
 """
 
 CHANGE_STRICT_STOP_REPORT = f"""

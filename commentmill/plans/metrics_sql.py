@@ -8,7 +8,8 @@ def _signals(condition: str = "true") -> str:
     return f"""
 usable AS (
     SELECT metric, instance, coalesce(cpu, '') AS cpu, coalesce(cpu_mode, '') AS cpu_mode,
-           coalesce(mountpoint, '') AS mountpoint, coalesce(fstype, '') AS fstype, ts, reading
+           coalesce(mountpoint, '') AS mountpoint, coalesce(fstype, '') AS fstype,
+           make_timestamp(epoch_us(ts)) AS ts, reading
     FROM metric_samples WHERE isfinite(reading) AND {condition}),
 samples AS (SELECT * EXCLUDE (reading), epoch_us(ts) AS us, max(reading) AS reading FROM usable GROUP BY ALL),
 reach AS (

@@ -128,7 +128,8 @@ FROM (SELECT *, {ARRAY_FACTS}, clean AND labels IN (0, 1) AS kept FROM sources)
 """
 
 LABEL_SELECTIVE_READ = """
-SELECT example_id, labels, input_ids::VARCHAR AS input_ids, attention_mask::VARCHAR AS attention_mask, loaded_at
+SELECT example_id, labels, input_ids::VARCHAR AS input_ids, attention_mask::VARCHAR AS attention_mask,
+       make_timestamp(epoch_us(loaded_at)) AS loaded_at
 FROM training_examples WHERE labels = 1
 """
 

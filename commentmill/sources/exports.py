@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from commentmill import schemas
 from commentmill.functions.arrays import to_json_text
+from commentmill.operators.sizing import table_names
 from commentmill.operators.tokens import with_array_text
 from commentmill.sources import storage
 
 TRAINING_COLUMNS = ["input_ids", "attention_mask", "labels"]
 # An export has a folder of its own inside the output folder, so replacing it touches nothing else there.
 EXPORT_FOLDER = "training_set"
+EXPORTS_FOLDER = "training_sets"
 _DIALECT = {"header": True, "escape": '"'}
 
 
@@ -29,15 +31,16 @@ def read_training_set(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def write_training_sets(examples: DataFrame, names: Sequence[str], output_folder: str) -> DataFrame:
-    """Export each named table's examples to its own subfolder, in one job, and return them as read back."""
-    spark, folder = examples.sparkSession, f"{output_folder}/{EXPORT_FOLDER}s"
+    """Replace each named table's export, a subfolder of its own, in one job, and return them as read back."""
+    folder = f"{output_folder}/{EXPORTS_FOLDER}"
     rows = with_array_text(examples.select(*TRAINING_COLUMNS, "table_name"), to_json_text)
-    rows.write.partitionBy("table_name").option("partitionOverwriteMode", "static").csv(folder, "overwrite", **_DIALECT)
-    written = set(storage.glob(spark, folder, "table_name=*"))
-    for empty in {storage.partition_folder("table_name", name) for name in names} - written:
-        storage.write_bytes(spark, f"{folder}/{empty}/header.csv", f"{','.join(TRAINING_COLUMNS)}\n".encode())
-    exported = spark.read.csv(storage.literal(folder), f"{schemas.TRAINING_EXPORT}, table_name string", **_DIALECT)
-    return exported.fillna("", "table_name")
+    writer = rows.write.partitionBy("table_name").option("partitionOverwriteMode", "dynamic")
+    writer.csv(folder, "overwrite", **_DIALECT)
+    header_only = rows.drop("table_name").limit(0).write
+    for empty in set(names) - set(table_names(examples)):
+        header_only.csv(f"{folder}/{storage.partition_folder('table_name', empty)}", "overwrite", **_DIALECT)
+    exported = examples.sparkSession.read.csv(storage.literal(folder), rows.schema, mode="FAILFAST", **_DIALECT)
+    return exported.fillna("", "table_name").where(F.col("table_name").isin(list(names)))
 
 
 def read_files(spark: SparkSession, folder: str, schema: str, file_format: str = "csv") -> DataFrame:

@@ -58,6 +58,11 @@ def input_files(rows: DataFrame) -> set[str]:
     return {unquote(uri) for uri in rows.inputFiles()}
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     system, location = _resolve(spark, path)

@@ -10,11 +10,12 @@ from commentmill import schemas
 from commentmill.functions.arrays import to_brace_text
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.operators.commit_log import FILE, file_states
-from commentmill.operators.sizing import spread
+from commentmill.operators.sizing import broadcast_if_small, spread
 from commentmill.operators.tokens import tokenize, with_array_text
 from commentmill.sources.lake import Lake
+from commentmill.sources.storage import cut_lineage
 from commentmill.sources.streams import commit_stream
-from commentmill.streaming.job import StreamJob, held
+from commentmill.streaming.job import StreamJob
 from commentmill.streaming.tables import KeyedTable
 
 _MAX_FILES_BY_NAME = 10_000
@@ -36,18 +37,16 @@ class CommitStream(StreamJob):
         self._lake_rows = lake_rows
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            rows, actions = spread(self._lake_rows()), file_states(batch)
-            few = actions.limit(_MAX_FILES_BY_NAME + 1).toArrow()
-            if few.num_rows <= _MAX_FILES_BY_NAME:
-                # Naming the files keeps the scan to them. A larger backlog is joined with the whole lake.
-                actions = F.broadcast(rows.sparkSession.createDataFrame(few, actions.schema))
-                rows = rows.where(F.col("file_name").isin(few["file_name"].to_pylist()))
-            live = F.col("live")
-            changed = rows.join(actions, FILE).withColumns(
-                {"deleted": ~live, "comment_text": F.when(live, F.col("comment_text"))}
-            )
-            self.staging.write(batch_id, with_array_text(tokenize(changed, self._tokenizer), to_brace_text))
+        rows, actions = spread(self._lake_rows()), cut_lineage(file_states(batch))
+        names = actions.select("file_name").take(_MAX_FILES_BY_NAME + 1)
+        if len(names) <= _MAX_FILES_BY_NAME:
+            # Naming the files keeps the scan to them. For a larger backlog the join alone picks the rows.
+            rows = rows.where(F.col("file_name").isin([row.file_name for row in names]))
+        live = F.col("live")
+        changed = rows.join(broadcast_if_small(actions), FILE).withColumns(
+            {"deleted": ~live, "comment_text": F.when(live, F.col("comment_text"))}
+        )
+        self.staging.write(batch_id, with_array_text(tokenize(changed, self._tokenizer), to_brace_text))
 
 
 def follow_lake(

@@ -14,7 +14,7 @@ from commentmill.operators.batches import padded_batches, with_batches
 from commentmill.operators.ordering import Ordering, number_rows, running_totals
 from commentmill.operators.profiling import fingerprint
 from commentmill.operators.sizing import local_frame
-from commentmill.operators.splits import epoch_positions, split_exact, split_stable
+from commentmill.operators.splits import epoch_positions, split_exact, split_stable, with_content_ids
 from commentmill.plans import datasets
 from commentmill.sources.tables import read_table
 from tests.support import assert_rows
@@ -70,6 +70,14 @@ def test_chance_depends_on_the_seed_and_not_on_partitioning(spark):
     assert split_exact(one).subtract(split_exact(one, seed=1)).count() > 100
 
 
+def test_content_ids_keep_every_copy_and_ignore_the_layout(spark):
+    rows = spark.range(100).selectExpr("array(if(id < 50, 0, id % 20)) AS ids", "if(id = 99, NULL, 1) AS labels")
+    keyed = with_content_ids(rows, copies_per_run=7)
+    assert_rows(keyed.drop("example_id"), rows)
+    assert_rows(keyed, with_content_ids(rows.repartition(3)))
+    assert keyed.select("example_id").distinct().count() == 100
+
+
 def test_the_stable_split_keeps_sides_as_the_set_grows(spark):
     assert split_stable(numbered_examples(spark, 300)).subtract(split_stable(numbered_examples(spark, 900))).isEmpty()
 

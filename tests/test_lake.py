@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from commentmill.jobs.lake import copy_lake, discover_tables, inspect_lake, query_lake_and_warehouse, read_snapshot
 from commentmill.jobs.staging import load_staging, reload_staging
@@ -54,6 +55,18 @@ def test_snapshots_follow_the_log(spark, root):
         read_snapshot(spark, str(root), "plain")
 
 
+def test_a_snapshot_has_its_own_schema_and_needs_all_its_files(spark, root):
+    table = DeltaFolder(root / "grown")
+    wider = json.dumps({"type": "struct", "fields": [*FIELDS, {"name": "rater", "type": "string"}]})
+    table.commit(0, METADATA, table.data("a.parquet", ("a", 1)))
+    table.commit(1, {"metaData": {"schemaString": wider}})
+    table.commit(2, {"add": {"path": "cleaned%20up.parquet"}})
+    assert_rows(read_snapshot(spark, str(root), "grown", 0), [("a", 1)])
+    assert_rows(read_snapshot(spark, str(root), "grown", 1), [("a", 1, None)])
+    with pytest.raises(AnalysisException, match="cleaned up.parquet"):
+        read_snapshot(spark, str(root), "grown")
+
+
 def test_inspection_at_a_version_leaves_the_lake_unchanged(spark, root):
     before = contents(root)
     assert_rows(
@@ -100,6 +113,12 @@ def test_a_copy_has_the_same_files_and_can_be_repeated(spark, root, tmp_path):
         copy_lake(spark, str(root), str(root / "backup"))
 
 
+def test_a_copy_does_not_mix_with_older_files_of_a_table_without_a_log(spark, root, tmp_path):
+    DeltaFolder(tmp_path / "target" / "plain").data("older.parquet", ("x", 0))
+    with pytest.raises(FileExistsError, match="plain/older.parquet"):
+        copy_lake(spark, str(root), str(tmp_path / "target"))
+
+
 def test_a_restored_lake_reads_back_as_its_tables(spark, small_data, tmp_path):
     rows, log = (read_table(spark, small_data.path, name) for name in ("lake_comments", "lake_log"))
     restore_lake(rows, log, str(tmp_path / "lake"))

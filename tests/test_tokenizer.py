@@ -74,7 +74,8 @@ def test_known_texts(spark, tokenizer):
     assert ids_of(spark, tokenizer, KNOWN_PIECES) == [[101, *pieces, 102] for pieces in KNOWN_PIECES.values()]
 
 
-FRAGMENTS = [*"aZ9 \t\n\r\v\0\x85\xa0\u2028\u200b\u0301\ufffd\ue000ÉßİΣ中—$#[]😀", "the", "unaff", "ing", "[SEP]", "[sep]"]
+INVISIBLE = " \t\n\r\v\0\x85\xa0\u2028\u200b\u0301\ufffd\ue000"
+FRAGMENTS = [*INVISIBLE, *"aZ9ÉßİΣ中—$#[]😀", "the", "unaff", "ing", "[SEP]", "[sep]"]
 
 
 @settings(max_examples=5, deadline=None)
