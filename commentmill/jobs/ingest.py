@@ -31,15 +31,15 @@ def ingest_files(csv: CsvFiles, lake_root: str) -> DataFrame:
     """
     spark = csv.files.sparkSession
     table_name = F.left("file_name", F.length("file_name") - len(CSV_ENDING)).alias("table_name")
-    found = collect_bounded(csv.files.select(table_name, "problem"), MAX_TABLES, "CSV files")
-    problems = dict(zip(*found.to_pydict().values()))
-    readable = [name for name, problem in problems.items() if not problem]
+    files = collect_bounded(csv.files.select(table_name, "has_data", "problem"), MAX_TABLES, "CSV files").to_pylist()
+    readable = {file["table_name"]: file["has_data"] for file in files if not file["problem"]}
+    unreadable = {file["table_name"]: file["problem"] for file in files if file["problem"]}
 
-    rows = csv.typed(schemas.COMMENT).select("*", table_name).drop("file_name")
-    replace_tables(rows, readable, lake_root)
-    withdraw_tables(spark, lake_root, {name: problem for name, problem in problems.items() if problem})
+    replace_tables(csv.typed(schemas.COMMENT).select("*", table_name).drop("file_name"), readable, lake_root)
+    withdraw_tables(spark, lake_root, unreadable)
 
-    outcomes = [(name, "failed" if problem else "written", problem) for name, problem in problems.items()]
+    outcomes = [(name, "written", None) for name in readable]
+    outcomes += [(name, "failed", problem) for name, problem in unreadable.items()]
     written = Lake(spark, lake_root, readable).rows.groupBy("table_name").agg(*comment_counts())
     report = local_frame(spark, outcomes, "table_name string, status string, reason string")
     return report.join(per_table(readable, written), "table_name", "left")

@@ -29,8 +29,8 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 class CsvFiles:
     """Parsed CSV files.
 
-    ``files`` has a row per file: ``file_name``, ``header``, ``header_line`` and ``problem``, which is null for
-    a readable file. ``records`` has ``file_name``, the ``line_no`` at which a record starts, and its ``fields``.
+    ``files`` has a row per file: ``file_name``, ``header``, ``header_line``, whether it ``has_data``, and its
+    ``problem``, null if it is readable. ``records`` has ``file_name``, a record's first ``line_no`` and its ``fields``.
     """
 
     files: DataFrame
@@ -161,8 +161,9 @@ def _describe_files(blocks: DataFrame, records: DataFrame) -> DataFrame:
         .agg(
             F.min_by("fields", "line_no").alias("header"),
             F.min("line_no").alias("header_line"),
+            (F.count("fields") > 1).alias("has_data"),
             F.max(F.array_size("fields")).alias("widest"),
             F.bool_or("unclosed").alias("unclosed"),
         )
-        .select("file_name", "header", "header_line", problem.alias("problem"))
+        .select("file_name", "header", "header_line", "has_data", problem.alias("problem"))
     )

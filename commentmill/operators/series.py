@@ -141,7 +141,7 @@ def counter_rates(counters: DataFrame, window: timedelta, grid: Grid = Grid()) -
     increase = F.col("last_reading") - first + F.col("lost")
     span = (F.col("last_at") - F.col("first_at")) / 1e6
     interval = span / (F.col("sample_count") - 1)
-    time_since_zero = F.when((increase > 0) & (first >= 0), span * first / increase)
+    time_since_zero = F.when((increase > 0) & (first >= 0), F.try_divide(span * first, increase))
     head = F.least((F.col("first_at") - (tick - micros(window))) / 1e6, time_since_zero)
     tail = (tick - F.col("last_at")) / 1e6
 

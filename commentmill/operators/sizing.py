@@ -12,7 +12,7 @@ from commentmill.sources import storage
 
 MAX_TABLES = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
-_BYTES_WORTH_A_TASK = 128 << 20
+_BYTES_WORTH_A_TASK = 32 << 20
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -46,11 +46,15 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input already has enough tasks and is returned as it is, without a shuffle.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < storage.input_file_count(rows) < cores:
+    if not 0 < storage.input_file_count(rows) < spark.sparkContext.defaultParallelism:
         return rows
-    size = sum(storage.size_in_bytes(spark, path) for path in storage.input_files(rows))
-    return rows.repartition(cores) if size < cores * _BYTES_WORTH_A_TASK else rows
+    return spread_by_size(rows, sum(storage.size_in_bytes(spark, path) for path in storage.input_files(rows)))
+
+
+def spread_by_size(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """``spread`` for a batch or a stream whose stored size is known."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if stored_bytes < cores * _BYTES_WORTH_A_TASK else rows
 
 
 def evaluated_once(value: Column) -> Column:

@@ -15,8 +15,14 @@ _FILES_PER_BATCH_AND_CORE = 2
 
 def kafka_changes(spark: SparkSession, servers: str, topic: str, key_field: str = "id", **options: str) -> DataFrame:
     """A change topic from its earliest offset. It needs the ``spark-sql-kafka`` package."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}
-    return as_change_messages(spark.readStream.format("kafka").options(**settings).load(), key_field)
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        # Lets Spark cut a busy topic partition into several tasks.
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
+    return as_change_messages(spark.readStream.load(format="kafka", **settings | options), key_field)
 
 
 def as_change_messages(records: DataFrame, key_field: str = "id") -> DataFrame:

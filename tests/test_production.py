@@ -1,6 +1,7 @@
 """Cleaning, the gated build and the warehouse's tables. The broken arrays here are made up for the tests."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -104,6 +105,17 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(tables.read().select(*rows.columns), rows)
 
 
+def test_a_half_written_generation_is_neither_read_nor_reused(spark, warehouse):
+    tables = warehouse.staging
+    tables.replace(staged(spark, [("t", 0, "{7}", "{1}")]), ["t"])
+    stopped = Path(tables.folder, "table_name=t", "generation=2")
+    stopped.mkdir()
+    (stopped / "part-0.parquet").write_text("a half-written file, made up for this test")
+    assert_rows(tables.read().select("labels"), [(0,)])
+    tables.replace(staged(spark, [("t", 1, "{7}", "{1}")]), ["t"])
+    assert_rows(tables.read().select("labels"), [(1,)])
+
+
 def test_a_table_of_the_same_name_that_is_stored_elsewhere_is_left_alone(spark, warehouse):
     warehouse.staging.append(staged(spark, []), [])
     spark.range(3).write.saveAsTable(f"{warehouse.staging_namespace}.t")
