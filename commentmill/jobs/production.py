@@ -17,7 +17,7 @@ from commentmill.operators.cleaning import (
     with_parsed_arrays,
 )
 from commentmill.operators.profiling import column_statistics
-from commentmill.operators.sizing import MAX_TABLES, collect_bounded, local_frame
+from commentmill.operators.sizing import MAX_TABLES, collect_bounded, local_frame, spread
 from commentmill.operators.tokens import positives, token_count
 from commentmill.sources import storage
 from commentmill.sources.exports import from_matching_files
@@ -51,7 +51,7 @@ def gated_build(staged: DataFrame, clean: TableSet, known_tables: list[str] | No
     ``status`` is ``skipped`` if a source test fails, ``failed`` if bracketed text is no integer array, and else
     ``built``. Only a built table is touched. ``known_tables`` adds tables that may have no rows.
     """
-    tested = _test_sources(staged)
+    tested = _test_sources(spread(staged))
     outcomes = {name: dict.fromkeys(tested.columns, 0) | {"table_name": name} for name in known_tables or []}
     outcomes |= {row["table_name"]: row for row in collect_bounded(tested, MAX_TABLES, "tables").to_pylist()}
     source_tests = [*_column_tests(), "invalid_arrays"]
@@ -114,7 +114,7 @@ def build_combined(batch_rows: DataFrame, stream_exports: DataFrame, table: str,
     reason = F.when(~F.col("convertible"), "bad_arrays").when(~is_label(F.col("labels")), "bad_label")
     is_kept = F.col("reason").isNull()
     judged = (
-        with_parsed_arrays(staged.toDF(*source, "labels", *schemas.TOKEN_COLUMNS))
+        with_parsed_arrays(spread(staged.toDF(*source, "labels", *schemas.TOKEN_COLUMNS)))
         .withColumn("reason", reason)
         .select(
             *source,

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from commentmill import schemas
 from commentmill.functions.arrays import element_count
 from commentmill.operators.changes import changelog, merge_outcomes, parse_messages, strict_stops
+from commentmill.operators.sizing import spread, spread_by_size
 from commentmill.operators.tokens import positives, rows_at_limit, token_count, token_sum
 from commentmill.plans.common import given_classifier, given_tokenizer, stream_table
-from commentmill.sources.storage import work_folder
+from commentmill.sources.storage import size_in_bytes, work_folder
 from commentmill.sources.streams import parquet_stream
-from commentmill.sources.tables import read_table
+from commentmill.sources.tables import read_table, table_path
 from commentmill.streaming.changes import (
     ActivityStream,
     AppendStream,
@@ -33,17 +34,18 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consume_topic(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
-    job.catch_up(stream_table(spark, data_dir, "change_events"), work_folder(spark, "progress"))
+    size = size_in_bytes(spark, table_path(data_dir, "change_events"))
+    job.catch_up(spread_by_size(stream_table(spark, data_dir, "change_events"), size), work_folder(spark, "progress"))
 
 
 def change_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages as a changelog of inserts, retractions, updates and deletes."""
-    return changelog(parse_messages(_messages(spark, data_dir)))
+    return changelog(parse_messages(spread(_messages(spark, data_dir))))
 
 
 def change_strict_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each topic partition would stop if an invalid message ended its consumption."""
-    return strict_stops(parse_messages(_messages(spark, data_dir)))
+    return strict_stops(parse_messages(spread(_messages(spark, data_dir))))
 
 
 def change_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from commentmill.jobs.datasets import export_training_set, prepare_batches
 from commentmill.operators.batches import padded_batches, padding_cost, with_batches
 from commentmill.operators.ordering import Ordering
 from commentmill.operators.profiling import fingerprint, percentiles
+from commentmill.operators.sizing import spread
 from commentmill.operators.splits import epoch_positions, split_exact, split_stable
 from commentmill.operators.tokens import with_array_text
 from commentmill.schemas import TOKEN_COLUMNS
@@ -25,12 +26,12 @@ def _by_id(examples: DataFrame) -> Ordering:
 
 def training_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the training columns as CSV; the rows read back from the export."""
-    return export_training_set(_examples(spark, data_dir), work_folder(spark, "export"))
+    return export_training_set(spread(_examples(spark, data_dir)), work_folder(spark, "export"))
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set's size and a content identity that ignores row order."""
-    return _examples(spark, data_dir).agg(F.count("*").alias("row_count"), fingerprint())
+    return spread(_examples(spark, data_dir)).agg(F.count("*").alias("row_count"), fingerprint())
 
 
 def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from commentmill.jobs.validation import quarantine_failing_rows, validate_files,
 from commentmill.operators.cleaning import clean_rows, invalid_arrays, type_report
 from commentmill.operators.profiling import preview
 from commentmill.operators.quality import repeated_keys, staging_suite
+from commentmill.operators.sizing import spread
 from commentmill.operators.tokens import with_array_text
 from commentmill.plans.common import fresh_warehouse, stream_table
 from commentmill.schemas import TOKEN_COLUMNS
@@ -68,18 +69,18 @@ def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_array_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows whose ids or mask is null, broken, not an array or empty."""
-    return invalid_arrays(_batch(spark, data_dir))
+    return invalid_arrays(spread(_batch(spark, data_dir)))
 
 
 def type_contract_report(spark: SparkSession, data_dir: str, declared: str = DECLARED_TYPES) -> DataFrame:
     """Per staging table and column: its stored and its declared type, and the values that would not convert."""
     as_stored = spark.read.parquet(table_path(data_dir, "staging_batch"))
-    return type_report(as_stored, declared, ["table_name"])
+    return type_report(spread(as_stored), declared, ["table_name"])
 
 
 def clean_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that convert to integer arrays, written anew as JSON text, with one load time."""
-    cleaned = clean_rows(_batch(spark, data_dir)).withColumn("token_count", F.size("input_ids"))
+    cleaned = clean_rows(spread(_batch(spark, data_dir))).withColumn("token_count", F.size("input_ids"))
     columns = ["staged_id", "table_name", "labels", *TOKEN_COLUMNS, "token_count", "loaded_at"]
     return with_array_text(cleaned, to_json_text).select(*columns)
 
