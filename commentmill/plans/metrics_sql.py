@@ -59,7 +59,7 @@ alerts AS (
 
 def _humanized(number: str) -> str:
     power = f"if({number} = 0, 0, least(8, greatest(-8, floor(log10(nullif(abs({number}), 0)) / 3))))::INT"
-    return f"printf('%.4g', {number} / pow(1000, {power})) || trim('yzafpnum kMGTPEZY'[{power} + 9])"
+    return f"printf('%.4g', {number} / pow(1000, {power}) + 0.0::DOUBLE) || trim('yzafpnum kMGTPEZY'[{power} + 9])"
 
 
 def _alert(name: str, labels: str, summary: str, description: str) -> str:

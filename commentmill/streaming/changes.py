@@ -26,6 +26,7 @@ from commentmill.operators.changes import (
 )
 from commentmill.operators.cleaning import load_time
 from commentmill.operators.tokens import positives, tokenize, with_array_text
+from commentmill.sources.storage import cut_lineage
 from commentmill.streaming.job import StreamJob, held
 from commentmill.streaming.tables import BatchTable, KeyedTable, OnceTable
 
@@ -81,15 +82,15 @@ class ProductionStream(StreamJob):
         return with_row_id(valid_changes(parse_messages(source)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rows, good = cut_lineage(tokenize(_newest(batch, "id"), self._tokenizer)), is_label(F.col("labels"))
+
         def write(table: KeyedTable, belongs: Column) -> None:
             # A row that belongs in the other table is a delete here, in case an update has moved it.
             gone = F.col("deleted") | ~belongs
             arrays = {name: F.when(~gone, F.col(name)) for name in schemas.TOKEN_COLUMNS}
             table.write(batch_id, rows.withColumns({**arrays, "deleted": gone, "loaded_at": load_time()}))
 
-        good = is_label(F.col("labels"))
-        with held(tokenize(_newest(batch, "id"), self._tokenizer)) as rows:
-            side_by_side(rows.sparkSession, lambda: write(self.production, good), lambda: write(self.quarantine, ~good))
+        side_by_side(rows.sparkSession, lambda: write(self.production, good), lambda: write(self.quarantine, ~good))
 
 
 class ReplicaStream(StreamJob):
