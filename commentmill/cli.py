@@ -18,6 +18,7 @@ from commentmill.model.tensors import Tensors
 from commentmill.operators.alerts import STANDARD_RULES
 from commentmill.session import build_session
 from commentmill.sources import storage
+from commentmill.sources.exports import write_stream_export
 from commentmill.sources.lake import Lake
 from commentmill.sources.records import load_alert_rules
 from commentmill.sources.streams import kafka_changes, parquet_stream
@@ -107,14 +108,20 @@ def stream_changes(
     kafka_servers: str | None = None,
     strict: bool = False,
     every: str | None = None,
+    export_folder: str | None = None,
 ):
-    """Keep the keyed staging table up to date from a folder of change messages or, with --kafka-servers, a topic."""
+    """Keep the keyed staging table up to date from a folder of change messages or, with --kafka-servers, a topic.
+
+    With --export-folder, the table is exported there as CSV once the stream has caught up, for validate-files.
+    """
     if kafka_servers:
         messages = kafka_changes(spark, kafka_servers, source)
     else:
         messages = parquet_stream(spark, source, schemas.CHANGE_MESSAGE)
     job = StagingStream(spark, target_folder, load_tokenizer(spark, vocabulary), strict)
     job.start(messages, progress_folder, every).awaitTermination()
+    if export_folder:
+        write_stream_export(job.staging.current(), export_folder)
     return job.staging.current().groupBy("labels").count()
 
 

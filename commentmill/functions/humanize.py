@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from commentmill.functions.arrays import constant
+
 # SI prefixes for the powers of 1,000 from -8 to 8.
 SI_PREFIXES = ["y", "z", "a", "f", "p", "n", "u", "m", "", "k", "M", "G", "T", "P", "E", "Z", "Y"]
 _NO_PREFIX = SI_PREFIXES.index("")
@@ -11,21 +13,36 @@ _NO_PREFIX = SI_PREFIXES.index("")
 def humanize(number: Column) -> Column:
     """Four significant digits and an SI prefix: 62.3456, 0.5 and 1234567 give 62.35, 500m and 1.235M."""
 
-    def scaled(value: Column, prefix: Column) -> Column:
-        return F.struct(value.alias("value"), prefix.alias("prefix"))
+    def scaled(size: Column, prefix: Column) -> Column:
+        return F.struct(size.alias("size"), prefix.alias("prefix"))
 
     def rescale(state: Column, _: Column) -> Column:
-        size = F.abs(state.value)
+        size, prefix = state.size, state.prefix
         return (
-            F.when(size >= 1000, scaled(state.value / 1000, state.prefix + 1))
-            .when((size > 0) & (size < 1), scaled(state.value * 1000, state.prefix - 1))
+            F.when(size >= 1000, scaled(size / 1000, prefix + 1))
+            .when((size > 0) & (size < 1), scaled(size * 1000, prefix - 1))
             .otherwise(state)
         )
 
     def show(state: Column) -> Column:
-        digits = F.regexp_replace(F.format_string("%.4g", state.value), r"(?:(\.\d*[1-9])|\.)0*(?=e|$)", "$1")
-        return F.concat(digits, F.get(F.lit(SI_PREFIXES), state.prefix))
-
-    unsigned_zero = number.cast("double") + 0.0
-    start = scaled(unsigned_zero, F.lit(_NO_PREFIX))
-    return F.when(number.isNotNull(), F.aggregate(F.sequence(F.lit(1), F.lit(_NO_PREFIX)), start, rescale, show))
+        digits = F.format_string("%.4g", _four_digits(state.size))
+        trimmed = F.regexp_replace(digits, r"(?:(\.\d*[1-9])|\.)0*(?=e|$)", "$1")
+        return F.concat(trimmed, F.get(constant(SI_PREFIXES, "array<string>"), state.prefix))
+
+    sign = F.when(number < 0, "-").when(number >= 0, "")
+    start = scaled(F.abs(number.cast("double")), F.lit(_NO_PREFIX))
+    return F.concat(sign, F.aggregate(F.sequence(F.lit(1), F.lit(_NO_PREFIX)), start, rescale, show))
+
+
+def _four_digits(size: Column) -> Column:
+    """A number from 1 to 1,000 to four digits as C's ``printf`` has it, by its exact binary value.
+
+    The JVM goes by the shortest decimal form, and takes 394.65 up although that double lies just below the tie.
+    """
+    scale = F.when(size < 10, 1000.0).when(size < 100, 100.0).otherwise(10.0)
+    below = F.floor(size * scale)
+    # Each half of the mantissa times the scale is exact, so the sign of the excess is too.
+    upper_half = size.cast("float").cast("double")
+    excess = (upper_half * scale - (below + 0.5)) + (size - upper_half) * scale
+    goes_up = (excess > 0) | ((excess == 0) & (below % 2 == 1))
+    return F.when(size.between(1, 1000), (below + goes_up.cast("int")) / scale).otherwise(size)

@@ -1,42 +1,25 @@
 """Build typed production tables from staging, and keep them quick to read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from commentmill import schemas
 from commentmill.concurrency import side_by_side
-from commentmill.functions.scores import is_label
-from commentmill.jobs.validation import STREAM_EXPORT_PATTERN
-from commentmill.operators.cleaning import (
-    array_problem,
-    both_bracketed,
-    clean_rows,
-    enforce_schema,
-    load_time,
-    with_parsed_arrays,
-)
+from commentmill.jobs.reports import per_table
+from commentmill.operators import gate
+from commentmill.operators.cleaning import clean_rows, enforce_schema, load_time
 from commentmill.operators.profiling import column_statistics
-from commentmill.operators.sizing import MAX_TABLES, collect_bounded, local_frame, spread
-from commentmill.operators.tokens import positives, token_count
+from commentmill.operators.sizing import spread, table_names
+from commentmill.operators.tokens import token_count
 from commentmill.sources import storage
-from commentmill.sources.exports import from_matching_files
+from commentmill.sources.exports import STREAM_EXPORT_PATTERN, from_matching_files
 from commentmill.sources.warehouse import TableSet, Warehouse
 
-
-def _column_tests() -> dict[str, Column]:
-    """The tests that both a source and its built table must pass: what makes a row fail each."""
-    labels = F.col("labels")
-    return {
-        "null_labels": labels.isNull(),
-        "bad_labels": ~labels.isin(*schemas.LABEL_VALUES),
-        "null_ids": F.col("input_ids").isNull(),
-        "null_masks": F.col("attention_mask").isNull(),
-    }
-
-
-def _failures(tests: dict[str, Column]) -> list[Column]:
-    return [F.count_if(fails).alias(name) for name, fails in tests.items()]
+_STAGED_COLUMNS = ["labels", *schemas.TOKEN_COLUMNS]
+_SOURCE = ["origin", "source_name"]
 
 
 def build_production(warehouse: Warehouse, target: str = "prod") -> DataFrame:
@@ -45,58 +28,27 @@ def build_production(warehouse: Warehouse, target: str = "prod") -> DataFrame:
     return gated_build(staging.read(), warehouse.clean(target), staging.names())
 
 
-def gated_build(staged: DataFrame, clean: TableSet, known_tables: list[str] | None = None) -> DataFrame:
+def gated_build(staged: DataFrame, clean: TableSet, known_tables: Sequence[str] = ()) -> DataFrame:
     """Test each ``table_name``, replace the clean table of each that passes, and test what was written.
 
-    ``status`` is ``skipped`` if a source test fails, ``failed`` if bracketed text is no integer array, and else
-    ``built``. Only a built table is touched. ``known_tables`` adds tables that may have no rows.
+    Returns a row per table with its failure counts, its ``status`` and, if it was built, its new size. The
+    other tables are not touched. ``known_tables`` adds tables that may have no rows.
     """
-    tested = _test_sources(spread(staged))
-    outcomes = {name: dict.fromkeys(tested.columns, 0) | {"table_name": name} for name in known_tables or []}
-    outcomes |= {row["table_name"]: row for row in collect_bounded(tested, MAX_TABLES, "tables").to_pylist()}
-    source_tests = [*_column_tests(), "invalid_arrays"]
-    for outcome in outcomes.values():
-        passed = not any(outcome[test] for test in source_tests)
-        outcome["status"] = ("failed" if outcome["unconvertible"] else "built") if passed else "skipped"
-
-    built = sorted(name for name, outcome in outcomes.items() if outcome["status"] == "built")
-    sources = staged.where(F.col("table_name").isin(built)).select("table_name", "labels", *schemas.TOKEN_COLUMNS)
-    clean.replace(clean_rows(sources, strict=True), built)
-    _, sizes = side_by_side(clean.spark, lambda: clean.analyze(built, ["labels"]), lambda: _test_outputs(clean, built))
-
-    columns = ["table_name", "source_rows", *source_tests, "status"]
-    report = [[*map(outcome.get, columns), *sizes.get(name, (None, None))] for name, outcome in outcomes.items()]
-    counts = ", ".join(f"{name} bigint" for name in ["source_rows", *source_tests])
-    return local_frame(
-        clean.spark, report, f"table_name string, {counts}, status string, built_rows bigint, built_tokens bigint"
-    )
-
-
-def _test_sources(staged: DataFrame) -> DataFrame:
-    def is_invalid(name: str) -> Column:
-        # Text that gave integers between matching brackets is a JSON array; only the rest needs a closer look.
-        text = F.col(name)
-        is_matched = (text.startswith("{") & text.endswith("}")) | (text.startswith("[") & text.endswith("]"))
-        return F.when(is_matched & (F.array_size(f"parsed.{name}") > 0), False).otherwise(array_problem(text) != "none")
-
-    tests = {
-        **_column_tests(),
-        "invalid_arrays": is_invalid("input_ids") | is_invalid("attention_mask"),
-        "unconvertible": both_bracketed() & ~F.col("convertible"),
-    }
-    return with_parsed_arrays(staged).groupBy("table_name").agg(F.count("*").alias("source_rows"), *_failures(tests))
+    source_counts = per_table(known_tables, gate.source_test_counts(spread(staged)))
+    sources = storage.cut_lineage(gate.with_build_status(source_counts))
+    built = table_names(sources.where(F.col("status") == "built"))
 
+    passing = staged.where(F.col("table_name").isin(built)).select("table_name", *_STAGED_COLUMNS)
+    clean.replace(clean_rows(passing, strict=True), built)
 
-def _test_outputs(clean: TableSet, built: list[str]) -> dict[str, tuple[int, int]]:
-    """Raise if a built table fails a test; otherwise return each one's number of rows and of ids."""
-    tests = _column_tests()
-    measured = clean.read(built).groupBy("table_name").agg(F.count("*").alias("rows"), token_count(), *_failures(tests))
-    sizes = dict.fromkeys(built, (0, 0))
-    for table in collect_bounded(measured, MAX_TABLES, "tables").to_pylist():
-        if broken := [test for test in tests if table[test]]:
-            raise RuntimeError(f"the table built from {table['table_name']!r} fails its tests: {', '.join(broken)}")
-        sizes[table["table_name"]] = table["rows"], table["token_count"]
-    return sizes
+    outputs, _ = side_by_side(
+        clean.spark,
+        lambda: storage.cut_lineage(per_table(built, gate.output_test_counts(clean.read(built)))),
+        lambda: clean.analyze(built, ["labels"]),
+    )
+    if failure := outputs.where(gate.fails_any(gate.OUTPUT_TESTS)).first():
+        raise RuntimeError(f"a built table fails its tests: {failure.asDict()}")
+    return sources.join(outputs.drop(*gate.OUTPUT_TESTS), "table_name", "left")
 
 
 def build_combined(batch_rows: DataFrame, stream_exports: DataFrame, table: str, rejects_table: str) -> DataFrame:
@@ -104,45 +56,31 @@ def build_combined(batch_rows: DataFrame, stream_exports: DataFrame, table: str,
 
     The other rows replace ``rejects_table``, with their source and ``reason``. Returns the counts per source.
     """
-    spark, source = batch_rows.sparkSession, ["origin", "source_name"]
-
-    def tagged(rows: DataFrame, origin: str, name: str) -> DataFrame:
-        return rows.select(F.lit(origin), name, "labels", *schemas.TOKEN_COLUMNS)
-
+    spark = batch_rows.sparkSession
     exports = from_matching_files(stream_exports, STREAM_EXPORT_PATTERN)
-    staged = tagged(batch_rows, "batch", "table_name").union(tagged(exports, "stream", "file_path"))
-    reason = F.when(~F.col("convertible"), "bad_arrays").when(~is_label(F.col("labels")), "bad_label")
-    is_kept = F.col("reason").isNull()
-    judged = (
-        with_parsed_arrays(spread(staged.toDF(*source, "labels", *schemas.TOKEN_COLUMNS)))
-        .withColumn("reason", reason)
-        .select(
-            *source,
-            "labels",
-            "reason",
-            *(F.when(is_kept, F.col(f"parsed.{name}")).alias(name) for name in schemas.TOKEN_COLUMNS),
-            F.when(~is_kept, F.struct(*schemas.TOKEN_COLUMNS)).alias("text"),
-        )
-    )
+    staged = _with_source(batch_rows, "batch", "table_name").union(_with_source(exports, "stream", "file_path"))
     # Parsing is the costly part, and the two tables and the report share its result.
-    judged = storage.stored(judged, storage.work_folder(spark, "judged"))
+    decided = storage.stored(gate.with_rejection_reason(spread(staged)), storage.work_folder(spark, "decided"))
 
-    kept = judged.where(is_kept).select("labels", *schemas.TOKEN_COLUMNS, load_time().alias("loaded_at"))
+    reason = F.col("reason")
+    kept = decided.where(reason.isNull()).select(*_STAGED_COLUMNS, load_time().alias("loaded_at"))
+    rejects = decided.where(reason.isNotNull()).select(*_SOURCE, reason, "labels", "rejected_text.*")
     enforce_schema(kept, schemas.PRODUCTION)
-    rejects = judged.where(~is_kept).select(*source, "reason", "labels", "text.*").write.mode("overwrite")
-    side_by_side(spark, lambda: store_by_label(kept, table), lambda: rejects.saveAsTable(rejects_table))
-    return (
-        judged.withColumn("labels", F.when(is_kept, F.col("labels")))
-        .groupBy(*source)
-        .agg(
-            F.count("*").alias("source_rows"),
-            F.count_if(F.col("reason") == "bad_arrays").alias("bad_array_rows"),
-            F.count_if(F.col("reason") == "bad_label").alias("bad_label_rows"),
-            F.count_if(is_kept).alias("kept_rows"),
-            positives(),
-            token_count(),
-        )
+    side_by_side(
+        spark, lambda: store_by_label(kept, table), lambda: rejects.write.saveAsTable(rejects_table, mode="overwrite")
     )
+    return decided.groupBy(*_SOURCE).agg(
+        F.count("*").alias("source_rows"),
+        F.count_if(reason == "bad_arrays").alias("bad_array_rows"),
+        F.count_if(reason == "bad_label").alias("bad_label_rows"),
+        F.count_if(reason.isNull()).alias("kept_rows"),
+        F.count_if(reason.isNull() & (F.col("labels") == 1)).alias("positives"),
+        token_count(),
+    )
+
+
+def _with_source(rows: DataFrame, origin: str, name_column: str) -> DataFrame:
+    return rows.select(F.lit(origin).alias("origin"), F.col(name_column).alias("source_name"), *_STAGED_COLUMNS)
 
 
 def store_by_label(examples: DataFrame, table: str) -> None:

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from commentmill import schemas
 from commentmill.operators.quality import Suite, staging_suite, validate, with_broken_rules
 from commentmill.sources import storage
-from commentmill.sources.exports import from_matching_files, read_files
+from commentmill.sources.exports import STREAM_EXPORT_PATTERN, from_matching_files, read_files
 from commentmill.sources.records import append_results, load_suite, save_suite
 
-STREAM_EXPORT_PATTERN = r".*streaming\.csv"
-
 
 def validate_tables(staged: DataFrame, results_folder: str) -> DataFrame:
     """Check each ``table_name`` against the suite that fits its columns, and append the results to a table."""
@@ -50,8 +48,8 @@ def quarantine_failing_rows(rows: DataFrame, suite: Suite, output_folder: str) -
     Quarantined rows carry their ``broken_rules``.
     """
     verdict = F.when(F.size("broken_rules") == 0, "passed").otherwise("quarantined")
-    judged = with_broken_rules(rows, suite).withColumn("verdict", verdict)
-    judged.write.parquet(output_folder, partitionBy="verdict")
-    written = rows.sparkSession.read.schema(judged.schema).parquet(storage.literal(output_folder))
+    marked = with_broken_rules(rows, suite).withColumn("verdict", verdict)
+    marked.write.parquet(output_folder, partitionBy="verdict")
+    written = rows.sparkSession.read.schema(marked.schema).parquet(storage.literal(output_folder))
     passed, quarantined = (written.where(written.verdict == name).drop("verdict") for name in ("passed", "quarantined"))
     return passed.drop("broken_rules"), quarantined

@@ -48,9 +48,9 @@ def mean_gradient(
     fan_in = max(2, gather_bytes // (8 * sum(sizes)))
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
-        partials = partials.repartition(tasks).mapInArrow(_add_partials, _SUMS)
+        partials = partials.repartition(tasks).mapInArrow(lambda batches: _total(_vectors(batches)), _SUMS)
 
-    sums = np.sum([row.sums for row in partials.collect()], axis=0)
+    sums = sum(_vectors(partials.toArrow().to_batches()))
     if not np.ndim(sums):
         raise ValueError("there are no examples to differentiate")
     weight, means = sums[0], sums[1:] / sums[0]
@@ -65,8 +65,8 @@ def _total(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": as_lists(total[None])})
 
 
-def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _total(np.asarray(partial.values) for batch in batches for partial in batch["sums"])
+def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.asarray(partial.values) for batch in batches for partial in batch["sums"])
 
 
 def _backpropagate(rows: pa.RecordBatch, head: Tensors, dropout: float) -> np.ndarray:

@@ -14,7 +14,7 @@ from commentmill import schemas
 from commentmill.functions.grid import floor_to, quotient
 from commentmill.functions.identifiers import row_uuid
 from commentmill.functions.json_text import is_json
-from commentmill.operators.sizing import evaluated_once
+from commentmill.operators.sizing import broadcast_if_small, evaluated_once
 from commentmill.sources.storage import cut_lineage
 
 MESSAGE = ["partition_no", "msg_offset"]
@@ -148,7 +148,7 @@ def strict_stops(parsed: DataFrame) -> DataFrame:
     )
     blocked = stop.isNotNull() & (offset >= stop)
     return (
-        messages.join(stops, "partition_no")
+        messages.join(broadcast_if_small(stops), "partition_no")
         .groupBy("partition_no", F.when(stop.isNull(), "complete").otherwise("stopped").alias("status"), stop)
         .agg(
             F.count_if((F.col("verdict") == "valid") & ~blocked).alias("accepted_messages"),

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from commentmill import schemas
 from commentmill.functions.arrays import element_count
+from commentmill.jobs.validation import validate_folder
 from commentmill.operators.changes import changelog, merge_outcomes, parse_messages, strict_stops
 from commentmill.operators.sizing import spread, spread_by_size
 from commentmill.operators.tokens import positives, rows_at_limit, token_count, token_sum
 from commentmill.plans.common import given_classifier, given_tokenizer, stream_table
+from commentmill.sources.exports import write_stream_export
 from commentmill.sources.storage import size_in_bytes, work_folder
 from commentmill.sources.streams import parquet_stream
 from commentmill.sources.tables import read_table, table_path
@@ -62,6 +64,13 @@ def change_stream_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.staging.current()
 
 
+def change_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the keyed staging table as CSV, and check the files against the saved nine-rule suite."""
+    folder = work_folder(spark, "stream-export")
+    write_stream_export(change_stream_to_staging(spark, data_dir), f"{folder}/export")
+    return validate_folder(spark, f"{folder}/export", f"{folder}/suite.json", f"{folder}/results").drop("file_path")
+
+
 def change_stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica of the operational table after the whole topic."""
     job = ReplicaStream(spark, work_folder(spark, "replica"))

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of the change queries, stated over the whole topic at once."""
 
+from commentmill.plans.staging_sql import RULE_FIGURES, rule_checks
 from commentmill.plans.tokens_sql import TOKENIZED
 
 MESSAGES = """
@@ -81,6 +82,11 @@ SELECT partition_no, msg_offset, source_key, labels, ids::VARCHAR AS input_ids,
 FROM tokenized
 """
 
+CHANGE_STREAM_VALIDATION = f"""
+WITH exported AS MATERIALIZED (SELECT uuid()::VARCHAR AS id, * FROM ({STAGING_TABLE_WITHOUT_IDS}))
+SELECT {RULE_FIGURES} FROM ({rule_checks("exported", "[]", True)}) GROUP BY column_name, rule_name
+"""
+
 CHANGE_STREAM_TO_PRODUCTION = f"""
 WITH RECURSIVE {MESSAGES}, source AS ({CURRENT_ROWS}), {TOKENIZED}
 SELECT if(labels IN (0, 1), 'production', 'quarantine') AS destination, labels, count(*) AS row_count,

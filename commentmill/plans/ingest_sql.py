@@ -43,14 +43,14 @@ SELECT table_name, 'failed' AS status FROM files WHERE NOT readable
 
 CSV_APPEND_BY_NAME = f"""
 WITH {CSV_RECORDS},
-judged AS (
+statuses AS (
     SELECT file_name, CASE WHEN NOT readable THEN 'unreadable'
                            WHEN list_has_all(header, ['comment_text', 'labels']) THEN 'appended'
                            ELSE 'missing_column' END AS status
     FROM files)
-SELECT judged.file_name, status, count(cells) - count(label_text) + count(labels) AS appended_rows,
+SELECT statuses.file_name, status, count(cells) - count(label_text) + count(labels) AS appended_rows,
        count(label_text) - count(labels) AS rejected_rows, count(*) FILTER (labels = 1) AS positives
-FROM judged LEFT JOIN records ON records.file_name = judged.file_name AND status = 'appended'
+FROM statuses LEFT JOIN records ON records.file_name = statuses.file_name AND status = 'appended'
 GROUP BY ALL
 """
 

@@ -120,7 +120,7 @@ GROUP BY table_name, staged
 
 LIVE_SNAPSHOT_TO_STAGING = f"""
 WITH RECURSIVE {TOKENIZED_LAKE}, {LOG_STATES},
-judged AS (
+marked AS (
     SELECT table_name, ids, live IS TRUE OR table_name NOT IN (SELECT table_name FROM lake_log) AS loaded
     FROM tokenized LEFT JOIN latest USING (table_name, file_name)
     UNION ALL BY NAME
@@ -128,7 +128,7 @@ judged AS (
 SELECT table_name, coalesce(staged, 0) AS rows_before, count(*) FILTER (NOT loaded) AS stale_rows,
        count(*) FILTER (loaded) AS rows_after, coalesce(sum(len(ids)) FILTER (loaded), 0)::BIGINT AS token_count,
        coalesce(sum(list_sum(ids)) FILTER (loaded), 0)::BIGINT AS token_sum
-FROM judged LEFT JOIN (SELECT table_name, count(*) AS staged FROM staging_batch GROUP BY ALL) USING (table_name)
+FROM marked LEFT JOIN (SELECT table_name, count(*) AS staged FROM staging_batch GROUP BY ALL) USING (table_name)
 GROUP BY table_name, staged
 """
 

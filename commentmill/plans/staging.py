@@ -7,6 +7,7 @@ from commentmill.functions.arrays import to_json_text
 from commentmill.jobs.production import build_combined, gated_build, read_label, refresh_statistics, store_by_label
 from commentmill.jobs.validation import quarantine_failing_rows, validate_files, validate_tables
 from commentmill.operators.cleaning import clean_rows, invalid_arrays, type_report
+from commentmill.operators.gate import check_agreement
 from commentmill.operators.profiling import preview
 from commentmill.operators.quality import repeated_keys, staging_suite
 from commentmill.operators.sizing import spread
@@ -72,6 +73,12 @@ def invalid_array_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_arrays(spread(_batch(spark, data_dir)))
 
 
+def array_check_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging table, its rows by what the quality suite, the build's array test and the conversion say."""
+    staged = spread(_batch(spark, data_dir))
+    return check_agreement(staged, staging_suite(staged.columns), ["table_name"])
+
+
 def type_contract_report(spark: SparkSession, data_dir: str, declared: str = DECLARED_TYPES) -> DataFrame:
     """Per staging table and column: its stored and its declared type, and the values that would not convert."""
     as_stored = spark.read.parquet(table_path(data_dir, "staging_batch"))

@@ -26,7 +26,7 @@ ARRAY_FACTS = f"""
 """
 
 
-def _rule_checks(table: str, brackets: str, with_id: bool = False, batch: str = "true") -> str:
+def rule_checks(table: str, brackets: str, with_id: bool = False, batch: str = "true") -> str:
     """A row per row of the table and rule, with the ``value`` and whether it is ``unexpected``."""
     opening, closing = brackets
     elements = {"input_ids": "[0-9]+", "attention_mask": "[01]"}
@@ -52,22 +52,22 @@ RULE_FIGURES = """
 """
 
 STAGING_TABLE_VALIDATION = f"""
-SELECT table_name, {RULE_FIGURES} FROM ({_rule_checks("staging_batch", "{}")})
+SELECT table_name, {RULE_FIGURES} FROM ({rule_checks("staging_batch", "{}")})
 GROUP BY table_name, column_name, rule_name
 """
 
 STAGING_FILE_VALIDATION = f"""
-SELECT file_path, {RULE_FIGURES} FROM ({_rule_checks("staging_stream", "[]", True, "file_path")})
+SELECT file_path, {RULE_FIGURES} FROM ({rule_checks("staging_stream", "[]", True, "file_path")})
 WHERE ends_with(file_path, 'streaming.csv') GROUP BY file_path, column_name, rule_name
 """
 
 STREAM_STAGING_VALIDATION = f"""
-SELECT {RULE_FIGURES} FROM ({_rule_checks("staging_stream", "[]", True)}) GROUP BY column_name, rule_name
+SELECT {RULE_FIGURES} FROM ({rule_checks("staging_stream", "[]", True)}) GROUP BY column_name, rule_name
 """
 
 FAILING_ROWS_QUARANTINE = f"""
 SELECT staged_id, column_name, rule_name, table_name, value AS bad_value
-FROM ({_rule_checks("staging_batch", "{}")}) WHERE unexpected
+FROM ({rule_checks("staging_batch", "{}")}) WHERE unexpected
 """
 
 REPEATED_ID_REPORT = """
@@ -85,6 +85,13 @@ SELECT staged_id, table_name, labels, input_ids_json, attention_mask_json, ids_p
 FROM (SELECT *, {ARRAY_FACTS} FROM staging_batch) WHERE ids_problem <> 'none' OR mask_problem <> 'none'
 """
 
+ARRAY_CHECK_AGREEMENT = f"""
+SELECT table_name,
+       staged_id NOT IN (SELECT staged_id FROM ({FAILING_ROWS_QUARANTINE}) WHERE column_name <> 'labels') AS fits_suite,
+       ids_problem = 'none' AND mask_problem = 'none' AS passes_source_test, clean AS converts, count(*) AS row_count
+FROM (SELECT *, {ARRAY_FACTS} FROM staging_batch) GROUP BY ALL
+"""
+
 TYPE_CONTRACT_REPORT = f"""
 WITH facts AS (SELECT *, {ARRAY_FACTS} FROM staging_batch),
 checks(table_name, column_name, declared_type, actual_type, converts) AS (

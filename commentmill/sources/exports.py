@@ -1,9 +1,11 @@
 """CSV exports of tokenized rows. Their values hold no line breaks, so Spark's own reader can split the files."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commentmill import schemas
 from commentmill.functions.arrays import to_json_text
@@ -15,6 +17,8 @@ TRAINING_COLUMNS = ["input_ids", "attention_mask", "labels"]
 # An export has a folder of its own inside the output folder, so replacing it touches nothing else there.
 EXPORT_FOLDER = "training_set"
 EXPORTS_FOLDER = "training_sets"
+STREAM_EXPORT = "streaming.csv"
+STREAM_EXPORT_PATTERN = f".*{re.escape(STREAM_EXPORT)}"
 _DIALECT = {"header": True, "escape": '"'}
 
 
@@ -43,14 +47,21 @@ def write_training_sets(examples: DataFrame, names: Sequence[str], output_folder
     return exported.fillna("", "table_name").where(F.col("table_name").isin(list(names)))
 
 
+def write_stream_export(staging: DataFrame, output_folder: str) -> None:
+    """Export the stream staging table as ``streaming.csv`` in a folder that has none yet."""
+    columns = StructType.fromDDL(schemas.STREAM_STAGED).names
+    staging.select(*columns).write.csv(f"{output_folder}/{STREAM_EXPORT}", **_DIALECT)
+
+
 def read_files(spark: SparkSession, folder: str, schema: str, file_format: str = "csv") -> DataFrame:
     """The rows of all CSV or Parquet files under a folder, with each one's relative ``file_path``.
 
-    A filter on ``file_path`` is applied to the listing, so the other files are never opened.
+    A folder of ``part-`` files, as Spark writes them, counts as one file. A filter on ``file_path`` is applied
+    to the listing, so the other files are never opened.
     """
     options = {**_DIALECT, "enforceSchema": False} if file_format == "csv" else {}
     scan = spark.read.load(storage.literal(folder), file_format, schema, recursiveFileLookup=True, **options)
-    return scan.withColumn("file_path", storage.relative_path(spark, folder))
+    return scan.withColumn("file_path", F.regexp_replace(storage.relative_path(spark, folder), "/part-[^/]*$", ""))
 
 
 def from_matching_files(rows: DataFrame, name_pattern: str) -> DataFrame:

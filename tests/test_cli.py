@@ -6,6 +6,7 @@ import pytest
 
 from commentmill.cli import COMMANDS, main
 from commentmill.plans import changes_sql, metrics_sql
+from tests.onnx_model import write_model_folder
 from tests.support import DeltaFolder
 
 
@@ -19,7 +20,9 @@ def run(spark, capsys):
         rows = [[cell.strip() for cell in line.split("|")[1:-1]] for line in printed.splitlines() if line[:1] == "|"]
         return sorted(rows[1:]) if rows else json.loads(printed or "null")
 
-    return command
+    yield command
+    for namespace in ("staging", "production"):
+        spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
 
 
 @pytest.mark.parametrize("name", COMMANDS)
@@ -56,10 +59,27 @@ def test_from_a_drop_folder_to_scores(run, small_data, tmp_path):
         run("export", warehouse, "unknown", tmp_path / "export")
 
 
-def test_the_change_stream(run, small_data, tmp_path):
+def test_a_full_size_head_learns_on_a_pretrained_encoder(run, tmp_path):
+    drop, lake, warehouse, encoder = (tmp_path / name for name in ("drop", "lake", "warehouse", "encoder"))
+    write_model_folder(encoder)
+    drop.mkdir()
+    records = "".join(f"{'x z' if number % 2 else 'a e'} {number},{number % 2}\n" for number in range(400))
+    (drop / "forum.csv").write_text("comment_text,labels\n" + records)
+    run("ingest", drop, lake)
+    run("load-staging", lake, encoder / "vocab.txt", warehouse)
+    run("build", warehouse)
+    ((*_, val_auc),) = run("train", warehouse, "forum", encoder, tmp_path / "models")
+    assert float(val_auc) > 0.95
+
+
+def test_the_change_stream_and_the_validation_of_its_export(run, small_data, tmp_path):
     inputs = [f"{small_data.path}/{name}.parquet" for name in ("change_events", "wordpiece_vocab")]
-    counts = run("stream-changes", *inputs, tmp_path / "target", tmp_path / "progress")
-    assert sum(int(count) for _, count in counts) == small_data.sql(changes_sql.STAGING_TABLE_WITHOUT_IDS).num_rows
+    exports = tmp_path / "exports"
+    counts = run("stream-changes", *inputs, tmp_path / "target", tmp_path / "progress", "--export-folder", exports)
+    staged_rows = small_data.sql(changes_sql.STAGING_TABLE_WITHOUT_IDS).num_rows
+    assert sum(int(count) for _, count in counts) == staged_rows
+    results = run("validate-files", exports, tmp_path / "suite.json", tmp_path / "results")
+    assert [(row[0], int(row[3])) for row in results] == [("streaming.csv", staged_rows)] * 9
 
 
 def test_following_and_inspecting_a_lake(spark, run, small_data, tmp_path):

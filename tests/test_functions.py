@@ -108,6 +108,11 @@ def test_humanize(spark):
     assert apply(spark, humanize, [-0.0], "double") == ["0"]
 
 
+def test_humanize_breaks_near_ties_as_printf_does(spark):
+    near_ties = [digits / scale for digits in range(10_005, 99_990, 70) for scale in (100, 1000, 10_000)]
+    check(spark, humanize, {number: f"{number:.4g}" for number in near_ties}, "double")
+
+
 def test_scores_survive_extreme_logits(spark):
     assert apply(spark, sigmoid, [0.0, 1e308, -1e308, INF, -INF, NAN, None], "double") == [0.5, 1, 0, 1, 0, None, None]
     assert apply(spark, is_finite, [0.0, INF, -INF, NAN, None], "double") == [True, False, False, False, None]

@@ -1,7 +1,5 @@
 """Encoder, head, gradients and inference, against the plainly written formulas."""
 
-import json
-
 import numpy as np
 import pytest
 from pyspark import TaskContext
@@ -17,6 +15,7 @@ from commentmill.operators.sizing import local_frame
 from commentmill.plans import changes, changes_sql, model, tokens_sql
 from commentmill.plans.common import given_encoder
 from tests import slow_model
+from tests.onnx_model import write_model_folder
 from tests.support import SMALL_VOCABULARY, assert_rows, session_settings
 
 LAKE_IDS = f"WITH RECURSIVE {tokens_sql.TOKENIZED_LAKE} SELECT row_id, table_name, ids FROM tokenized"
@@ -154,45 +153,8 @@ def test_a_tokenizer_must_fit_its_encoder(spark, small_data, small_head):
         Classifier(spark, WordPiece(spark, SMALL_VOCABULARY, 513), given_encoder(spark, small_data.path), small_head)
 
 
-def protobuf(*fields):
-    """A protocol buffer message from pairs of a field number and an integer, a text or a nested message."""
-
-    def varint(number):
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
-
-    def field(number, value):
-        if isinstance(value, int):
-            return varint(number * 8) + varint(value)
-        content = value.encode() if isinstance(value, str) else value
-        return varint(number * 8 + 2) + varint(len(content)) + content
-
-    return b"".join(field(*pair) for pair in fields)
-
-
-def mean_embedding_model(table):
-    """An ONNX model, made up for this test, whose first hidden state is the mean of its tokens' embeddings."""
-    float_type, long_type, integer_list = 1, 7, 7
-
-    def value(name, element_type):
-        return protobuf((1, name), (2, protobuf((1, protobuf((1, element_type))))))
-
-    over_positions = protobuf((1, "axes"), (8, 1), (20, integer_list))
-    graph = protobuf(
-        (1, protobuf((1, "table"), (1, "input_ids"), (2, "embedded"), (4, "Gather"))),
-        (1, protobuf((1, "embedded"), (2, "hidden"), (4, "ReduceMean"), (5, over_positions))),
-        (5, protobuf(*((1, size) for size in table.shape), (2, float_type), (8, "table"), (9, table.tobytes()))),
-        (11, value("input_ids", long_type)),
-        (11, value("attention_mask", long_type)),
-        (12, value("hidden", float_type)),
-    )
-    return protobuf((1, 7), (7, graph), (8, protobuf((2, 13))))
-
-
 def test_a_supplied_onnx_model_runs_with_its_own_vocabulary(spark, small_data, tmp_path, tokenizer):
-    table = np.random.default_rng(0).normal(size=(len(SMALL_VOCABULARY), 768)).astype(np.float32)
-    (tmp_path / "model.onnx").write_bytes(mean_embedding_model(table))
-    (tmp_path / "config.json").write_text(json.dumps({"vocab_size": len(table), "dim": 768}))
-    (tmp_path / "vocab.txt").write_text("\n".join(SMALL_VOCABULARY))
+    table = write_model_folder(tmp_path)
     with session_settings(spark, {model.PRETRAINED_FOLDER_SETTING: str(tmp_path)}):
         found = sorted(model.pretrained_encoder_features(spark, small_data.path).collect())
 

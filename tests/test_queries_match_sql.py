@@ -51,6 +51,7 @@ STATEMENTS = {
     staging.failing_rows_quarantine: staging_sql.FAILING_ROWS_QUARANTINE,
     staging.repeated_id_report: staging_sql.REPEATED_ID_REPORT,
     staging.invalid_array_rows: staging_sql.INVALID_ARRAY_ROWS,
+    staging.array_check_agreement: staging_sql.ARRAY_CHECK_AGREEMENT,
     staging.type_contract_report: staging_sql.TYPE_CONTRACT_REPORT,
     staging.gated_production_build: staging_sql.GATED_PRODUCTION_BUILD,
     staging.all_staging_to_production: staging_sql.ALL_STAGING_TO_PRODUCTION,
@@ -58,6 +59,7 @@ STATEMENTS = {
     changes.change_event_decode: changes_sql.CHANGE_EVENT_DECODE,
     changes.change_strict_stop_report: changes_sql.CHANGE_STRICT_STOP_REPORT,
     changes.change_event_quarantine: changes_sql.CHANGE_EVENT_QUARANTINE,
+    changes.change_stream_validation: changes_sql.CHANGE_STREAM_VALIDATION,
     changes.change_stream_keyed_upsert: changes_sql.CHANGE_STREAM_KEYED_UPSERT,
     changes.change_batch_merge: changes_sql.CHANGE_BATCH_MERGE,
     changes.change_stream_resume: changes_sql.CHANGE_STREAM_RESUME,
