@@ -11,6 +11,7 @@ from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import Registry
 from commentmill.model.tensors import Tensors
 from commentmill.operators.profiling import fingerprint
+from commentmill.operators.sizing import spread
 from commentmill.operators.tokens import positives, with_typed_arrays
 from commentmill.sources import storage
 from commentmill.sources.exports import write_training_set
@@ -44,7 +45,7 @@ def retrain_if_changed(
     """
     spark = examples.sparkSession
     examples = with_typed_arrays(examples)
-    row_count, positive_count, content = examples.agg(F.count("*"), positives(), fingerprint()).first()
+    row_count, positive_count, content = spread(examples).agg(F.count("*"), positives(), fingerprint()).first()
 
     export = f"exports/{row_count}-{content}"
     receipt = f"{model_folder}/{export}.json"

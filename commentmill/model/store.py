@@ -54,7 +54,8 @@ class RunFolder:
 
     def metrics(self) -> DataFrame:
         """A row per completed epoch."""
-        return self.spark.read.json(f"{storage.literal(self.path)}/epoch-*/metrics.json", EPOCH_METRICS)
+        folders = map(self._epoch_folder, range(1, self.completed_epochs() + 1))
+        return self.spark.read.json([storage.literal(f"{folder}/metrics.json") for folder in folders], EPOCH_METRICS)
 
     def _epoch_folder(self, epoch_no: int) -> str:
         return f"{self.path}/epoch-{epoch_no:04d}"

@@ -4,7 +4,6 @@ Only weights and gradient sums travel; the examples stay in files that any execu
 """
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from commentmill.functions.grid import quotient
 from commentmill.functions.scores import is_label
 from commentmill.model.adam import Adam
 from commentmill.model.encoders import Encoder, encode
-from commentmill.model.gradients import Gradient, mean_gradient
+from commentmill.model.gradients import mean_gradient
 from commentmill.model.head import with_scores
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import RunFolder
@@ -84,22 +83,6 @@ def _train_epoch(train: DataFrame, state: Adam, settings: TrainingSettings, epoc
 
 
 def _validate(val: DataFrame, head: Tensors) -> dict:
-    scores = storage.cut_lineage(with_scores(val, head, F.col("features")).select("labels", "score"))
-    positives, negatives, auc = roc_auc(scores, [], "score").first()
-    return {"val_rows": (positives or 0) + (negatives or 0), "val_auc": auc}
-
-
-def whole_set_descent(
-    features: DataFrame, head: Tensors, settings: TrainingSettings = TrainingSettings()
-) -> Iterator[tuple[Adam, Gradient]]:
-    """Endless Adam updates on all examples, without dropout: each state, from the first, with its gradient.
-
-    Without examples there are none.
-    """
-    row_count = features.count()
-    rows = labelled(features).select("features", "labels", F.lit(1.0).alias("weight"))
-    state = Adam.start(head)
-    while row_count:
-        gradient = mean_gradient(rows, row_count, state.weights)
-        yield state, gradient
-        state = state.update(gradient.by_tensor, settings.rates)
+    scores = storage.cut_lineage(with_scores(val, head, F.col("features")).select("split_name", "labels", "score"))
+    area = roc_auc(scores, ["split_name"], "score").first()
+    return {"val_rows": area.positives + area.negatives if area else 0, "val_auc": area.auc if area else None}

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from commentmill.functions.grid import quotient
 from commentmill.functions.scores import FLAG_THRESHOLD, bce_loss, is_finite, is_label, sigmoid
-from commentmill.operators.ordering import Ordering, running_totals
+from commentmill.operators.ordering import Ordering, number_rows, running_totals
+from commentmill.sources.storage import cut_lineage
 
 EPOCH = ["run_id", "epoch_no"]
 RUN_PARAMETERS = ["epochs", "lr_linear1", "lr_linear2", "threshold"]
 _SKETCH_POINTS = 500
+_AUC_BUCKETS = 1000
 _BATCHES_PER_BUCKET = 65_536
 
 
@@ -145,7 +147,7 @@ def run_record(logits: DataFrame, runs: DataFrame) -> DataFrame:
 def best_epochs(epochs: DataFrame) -> DataFrame:
     """From ``val_auc`` per epoch: each run's best and last epoch, and its ``run_rank``. Earlier ones win ties."""
     epoch_no = F.col("epoch_no")
-    per_run = (
+    per_run = cut_lineage(
         epochs.where(F.col("val_auc").isNotNull())
         .groupBy("run_id")
         .agg(
@@ -155,8 +157,9 @@ def best_epochs(epochs: DataFrame) -> DataFrame:
             F.max_by("val_auc", epoch_no).alias("last_auc"),
         )
     )
-    # The ranking sees one row per training run, however many examples the runs had.
-    return per_run.withColumn("run_rank", F.row_number().over(Window.orderBy(F.desc("best_auc"), "run_id")))
+    best = F.col("best_auc")
+    ranked, _ = number_rows(per_run, Ordering(F.floor((1 - best) * _AUC_BUCKETS), [best.desc(), F.col("run_id")]))
+    return ranked.withColumn("run_rank", (F.col("position_no") + 1).cast("int")).drop("position_no")
 
 
 def confusion(rows: DataFrame, runs: DataFrame) -> DataFrame:

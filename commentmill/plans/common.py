@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from commentmill.concurrency import side_by_side
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.model.classifier import Classifier
-from commentmill.model.encoders import AttentionEncoder
-from commentmill.model.head import head_from_table
-from commentmill.model.tensors import Tensors
+from commentmill.model.encoders import ATTENTION_TENSORS, AttentionEncoder
+from commentmill.model.head import HEAD_TENSORS
+from commentmill.model.tensors import Tensors, collect_tensors
 from commentmill.sources.storage import work_folder
 from commentmill.sources.streams import parquet_stream, replay_in_order
 from commentmill.sources.tables import TABLE_SCHEMAS, read_table, table_path
@@ -22,20 +22,18 @@ def given_tokenizer(spark: SparkSession, data_dir: str) -> WordPiece:
     return tokenizer_from_table(read_table(spark, data_dir, "wordpiece_vocab"))
 
 
-def given_encoder(spark: SparkSession, data_dir: str) -> AttentionEncoder:
-    """The frozen encoder in ``model_weights``."""
-    return AttentionEncoder.from_table(read_table(spark, data_dir, "model_weights"))
-
-
-def given_head(spark: SparkSession, data_dir: str) -> Tensors:
-    """The classifier head in ``model_weights``."""
-    return head_from_table(read_table(spark, data_dir, "model_weights"))
+def given_model(spark: SparkSession, data_dir: str) -> tuple[AttentionEncoder, Tensors]:
+    """The encoder and the head, from one scan of ``model_weights``."""
+    tensors = collect_tensors(read_table(spark, data_dir, "model_weights"), ATTENTION_TENSORS + HEAD_TENSORS)
+    encoder = AttentionEncoder(*(tensors[name] for name in ATTENTION_TENSORS))
+    return encoder, {name: tensors[name] for name in HEAD_TENSORS}
 
 
 def given_classifier(spark: SparkSession, data_dir: str) -> Classifier:
     """The given tokenizer, encoder and head together."""
-    loads = [partial(load, spark, data_dir) for load in (given_tokenizer, given_encoder, given_head)]
-    return Classifier(spark, *side_by_side(spark, *loads))
+    loads = partial(given_tokenizer, spark, data_dir), partial(given_model, spark, data_dir)
+    tokenizer, (encoder, head) = side_by_side(spark, *loads)
+    return Classifier(spark, tokenizer, encoder, head)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, order_by: str | None = None) -> DataFrame:

@@ -1,20 +1,16 @@
 """Queries that encode, train and score with the weights in ``model_weights``."""
 
-from itertools import islice
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill.concurrency import side_by_side
+from commentmill.jobs.descent import gradient_table, trace_descent
 from commentmill.jobs.inference import extract_features, load_classifier, load_pretrained, score_comments
 from commentmill.jobs.training import resume_run, start_run, train_baseline, train_classifier
-from commentmill.model.head import FIRST_LAYER, SECOND_LAYER, fitting_vector, logit
+from commentmill.model.head import fitting_vector, head_from_table, logit
 from commentmill.model.settings import TrainingSettings
-from commentmill.model.tensors import save_tensors
-from commentmill.model.training import store_features, whole_set_descent
-from commentmill.operators.sizing import local_frame
-from commentmill.plans.common import given_classifier, given_encoder, given_head, given_tokenizer
+from commentmill.model.training import store_features
+from commentmill.plans.common import given_classifier, given_model, given_tokenizer
 from commentmill.sources.storage import work_folder
 from commentmill.sources.tables import read_table
 
@@ -26,13 +22,11 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_examples")
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_features(_examples(spark, data_dir), given_encoder(spark, data_dir), work_folder(spark, "features"))
-
-
 def encode_first_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each encodable example's first-token vector; a row per element."""
-    return _features(spark, data_dir).select("example_id", F.posexplode("features").alias("dim_no", "feature"))
+    encoder, _ = given_model(spark, data_dir)
+    features = store_features(_examples(spark, data_dir), encoder, work_folder(spark, "features"))
+    return features.select("example_id", F.posexplode("features").alias("dim_no", "feature"))
 
 
 def pretrained_encoder_features(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
@@ -45,7 +39,7 @@ def pretrained_encoder_features(spark: SparkSession, data_dir: str, model_folder
     if model_folder:
         tokenizer, encoder = load_pretrained(spark, model_folder)
     else:
-        tokenizer, encoder = given_tokenizer(spark, data_dir), given_encoder(spark, data_dir)
+        tokenizer, (encoder, _) = given_tokenizer(spark, data_dir), given_model(spark, data_dir)
     comments = read_table(spark, data_dir, "lake_comments").select("row_id", "labels", "comment_text")
     features = extract_features(comments, tokenizer, encoder, work_folder(spark, "features"))
     return features.withColumns({"width": F.size("features"), "encoder": F.lit(model_folder or "model_weights")})
@@ -53,7 +47,7 @@ def pretrained_encoder_features(spark: SparkSession, data_dir: str, model_folder
 
 def head_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head's logit for each stored vector, null where the vector does not fit it."""
-    head = given_head(spark, data_dir)
+    head = head_from_table(read_table(spark, data_dir, "model_weights"))
     value = logit(spark, head, fitting_vector(head, F.col("embedding")))
     return read_table(spark, data_dir, "embeddings").select("vec_id", value.alias("logit"))
 
@@ -66,35 +60,17 @@ def score_lake_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derivative of the mean training loss by every parameter of the head."""
-    descent = whole_set_descent(_features(spark, data_dir), given_head(spark, data_dir))
-    matrix_rows = [
-        (name, row_no, row)
-        for _, gradient in islice(descent, 1)
-        for name, matrix in gradient.by_tensor.items()
-        for row_no, row in enumerate(matrix)
-    ]
-    matrices = local_frame(spark, matrix_rows, "tensor string, row_no bigint, gradients array<double>")
-    return matrices.select("tensor", "row_no", F.posexplode("gradients").alias("col_no", "gradient"))
+    return gradient_table(_examples(spark, data_dir), *given_model(spark, data_dir))
 
 
 def head_adam_steps(spark: SparkSession, data_dir: str, updates: int = 10) -> DataFrame:
     """Make whole-set Adam updates and save the head; after each, the loss and how far each layer has moved."""
-    start = trained = given_head(spark, data_dir)
-    trace = []
-    for state, gradient in islice(whole_set_descent(_features(spark, data_dir), start), updates + 1):
-        trained = state.weights
-        shifts = [
-            np.linalg.norm([np.linalg.norm(trained[name] - start[name]) for name in layer])
-            for layer in (FIRST_LAYER, SECOND_LAYER)
-        ]
-        trace.append((state.updates, gradient.loss, *shifts))
-    save_tensors(spark, trained, f"{work_folder(spark, 'head')}/weights.parquet")
-    return local_frame(spark, trace, "step_no int, loss double, layer1_shift double, layer2_shift double")
+    return trace_descent(_examples(spark, data_dir), *given_model(spark, data_dir), updates, work_folder(spark, "head"))
 
 
 def classifier_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train for one epoch and register the model; each example's side and score, beside the run's loss and AUC."""
-    encoder, head = given_encoder(spark, data_dir), given_head(spark, data_dir)
+    encoder, head = given_model(spark, data_dir)
     run = train_classifier(_examples(spark, data_dir), encoder, head, work_folder(spark, "models"))
     metrics = run.folder.epoch_metrics(run.folder.completed_epochs())
     columns = {name: F.lit(metrics[name]).cast("double") for name in ("avg_train_loss", "val_auc")}
@@ -103,7 +79,7 @@ def classifier_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train three epochs straight, and again with a stop after the second; the metrics of both runs per epoch."""
-    inputs = _examples(spark, data_dir), given_encoder(spark, data_dir), given_head(spark, data_dir)
+    inputs = _examples(spark, data_dir), *given_model(spark, data_dir)
     settings = TrainingSettings(epochs=3)
 
     def straight() -> DataFrame:
@@ -121,8 +97,8 @@ def training_resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataF
 
 def registered_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the classifier, load it by name, and store its scores for the lake's comments."""
-    encoder, models = given_encoder(spark, data_dir), work_folder(spark, "models")
-    train_classifier(_examples(spark, data_dir), encoder, given_head(spark, data_dir), models)
+    (encoder, head), models = given_model(spark, data_dir), work_folder(spark, "models")
+    train_classifier(_examples(spark, data_dir), encoder, head, models)
     classifier = load_classifier(spark, models, given_tokenizer(spark, data_dir), encoder)
     comments = read_table(spark, data_dir, "lake_comments").select("row_id", "labels", "comment_text")
     return score_comments(comments, classifier, work_folder(spark, "scores")).drop("token_count")
@@ -130,4 +106,5 @@ def registered_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a logistic baseline on the frozen features; each example's side and score."""
-    return train_baseline(_examples(spark, data_dir), given_encoder(spark, data_dir), work_folder(spark, "baseline"))
+    encoder, _ = given_model(spark, data_dir)
+    return train_baseline(_examples(spark, data_dir), encoder, work_folder(spark, "baseline"))

@@ -13,7 +13,7 @@ from commentmill.model.head import fitting_vector, head_from_table, logit
 from commentmill.model.tensors import collect_tensors, load_tensors, save_tensors
 from commentmill.operators.sizing import local_frame
 from commentmill.plans import changes, changes_sql, model, tokens_sql
-from commentmill.plans.common import given_encoder
+from commentmill.plans.common import given_model
 from tests import slow_model
 from tests.onnx_model import write_model_folder
 from tests.support import SMALL_VOCABULARY, assert_rows, session_settings
@@ -21,6 +21,11 @@ from tests.support import SMALL_VOCABULARY, assert_rows, session_settings
 LAKE_IDS = f"WITH RECURSIVE {tokens_sql.TOKENIZED_LAKE} SELECT row_id, table_name, ids FROM tokenized"
 
 
+@pytest.fixture(scope="module")
+def encoder(spark, small_data):
+    return given_model(spark, small_data.path)[0]
+
+
 @pytest.fixture
 def small_head():
     chance = np.random.default_rng(0)
@@ -34,12 +39,12 @@ def test_features_match_the_formula(spark, data):
     np.testing.assert_allclose(found, features, atol=1e-12)
 
 
-def test_padding_changes_no_vector_and_unfit_examples_give_none(spark, small_data):
+def test_padding_changes_no_vector_and_unfit_examples_give_none(spark, encoder):
     fit = [([101, 7], [1, 1]), ([101, 7, 0, 0], [1, 1, 0, 0]), ([101, 7, 9, 9], [1, 1, 2, None])]
     unfit = [([1], [1, 1]), ([1], [0]), ([8192], [1]), ([-1], [1]), ([None], [1]), ([], []), (None, [1])]
     unfit.append(([1] * 513, [1] * 513))
     examples = local_frame(spark, fit + unfit, "input_ids array<int>, attention_mask array<int>")
-    vectors = [row.features for row in encode(examples, given_encoder(spark, small_data.path)).collect()]
+    vectors = [row.features for row in encode(examples, encoder).collect()]
     assert vectors == [vectors[0]] * 3
 
 
@@ -148,9 +153,9 @@ def test_saved_tensors_read_back_exactly_also_as_a_table(spark, small_head, tmp_
         collect_tensors(spark.read.parquet(path), ["token"])
 
 
-def test_a_tokenizer_must_fit_its_encoder(spark, small_data, small_head):
+def test_a_tokenizer_must_fit_its_encoder(spark, encoder, small_head):
     with pytest.raises(ValueError, match="exceeds the encoder"):
-        Classifier(spark, WordPiece(spark, SMALL_VOCABULARY, 513), given_encoder(spark, small_data.path), small_head)
+        Classifier(spark, WordPiece(spark, SMALL_VOCABULARY, 513), encoder, small_head)
 
 
 def test_a_supplied_onnx_model_runs_with_its_own_vocabulary(spark, small_data, tmp_path, tokenizer):

@@ -15,7 +15,7 @@ from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import Registry
 from commentmill.operators.splits import epoch_positions
 from commentmill.plans import model
-from commentmill.plans.common import given_encoder, given_head
+from commentmill.plans.common import given_model
 from commentmill.sources.exports import read_training_set
 from commentmill.sources.tables import read_table
 from tests import slow_model
@@ -25,8 +25,7 @@ from tests.support import assert_rows
 @pytest.fixture(scope="module")
 def inputs(spark, small_data):
     """The smallest training set, the encoder and the untrained head."""
-    path = small_data.path
-    return read_table(spark, path, "training_examples"), given_encoder(spark, path), given_head(spark, path)
+    return read_table(spark, small_data.path, "training_examples"), *given_model(spark, small_data.path)
 
 
 @pytest.mark.parametrize(("batches", "updates"), [(1, 1), (9, 9), (110, 10), (102_400, 100), (10**9, 1000)])
