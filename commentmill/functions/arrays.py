@@ -10,6 +10,8 @@ from commentmill.functions.json_text import JSON_SPACE, is_json
 # One pair of braces or brackets around integer characters. It rules out what Spark's JSON reader would let
 # through (null elements, text after the closing bracket), and being possessive it copes with any length.
 _FLAT_INTEGER_LIST = r"\A[ \t\r\n]*+[\[{][-0-9, \t\r\n]*+[\]}][ \t\r\n]*+\z"
+# JSON text as these functions write it, which needs no further check.
+_PLAIN_ID_LIST = r"\A\[(?:0|[1-9][0-9]*+)(?:, ?+(?:0|[1-9][0-9]*+))*+\]\z"
 
 
 def braces_to_brackets(text: Column, only_if_wrapped: bool = False) -> Column:
@@ -52,6 +54,7 @@ def json_array_problem(text: Column) -> Column:
     opening = F.ltrim(text, F.lit(JSON_SPACE))
     return (
         F.when(text.isNull(), "missing")
+        .when(text.rlike(_PLAIN_ID_LIST), "none")
         .when(~is_json(text), "bad_json")
         .when(~opening.startswith("["), "not_array")
         .when(opening.rlike(r"\A\[\s*+\]"), "empty")

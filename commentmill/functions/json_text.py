@@ -1,4 +1,4 @@
-"""Strict JSON checks. Spark's own readers accept single quotes, NaN and text after the first value."""
+"""Strict JSON. Spark's own readers accept single quotes, NaN and text after the first value."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,26 @@ def is_json(text: Column) -> Column:
     seal = F.xxhash64(text).cast("string")
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
     return F.get(elements, 1).eqNullSafe(seal)
+
+
+def read_object(text: Column, fields: str) -> Column:
+    """A struct of ``is_json`` and of ``value``, the text's declared fields. A field of another type is null.
+
+    Nearly every text is settled by one typed read between two seals. Only where that read complains does it
+    take two more to tell broken JSON from an unexpected type.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"items":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    schema = f"items array<struct<{fields}, _seal bigint>>, complaint string"
+    attempt = F.from_json(sealed, schema, {**_STRICT, "columnNameOfCorruptRecord": "complaint"})
+
+    def verdict(well_formed: Column, value: Column) -> Column:
+        return F.struct(well_formed.alias("is_json"), value.alias("value"))
+
+    def settle(read: Column) -> Column:
+        opening, value, closing = (F.get(read["items"], place) for place in range(3))
+        is_settled = read.complaint.isNull() & (opening["_seal"] == seal) & (closing["_seal"] == seal)
+        slowly = verdict(is_json(text), F.when(text.rlike(r"\A\s*+\{"), F.from_json(text, fields)))
+        return F.when(is_settled, verdict(F.lit(True), value.dropFields("_seal"))).otherwise(slowly)
+
+    return F.transform(F.array(attempt), settle)[0]

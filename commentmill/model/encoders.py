@@ -114,7 +114,10 @@ def is_encodable(encoder: Encoder) -> Column:
         (F.size(ids) == F.size(mask))
         & (F.size(ids) <= encoder.max_length)
         & F.array_contains(mask, 1)
-        & F.forall(ids, lambda token: token.between(0, encoder.vocabulary_size - 1))
+        & (F.array_min(ids) >= 0)
+        & (F.array_max(ids) < encoder.vocabulary_size)
+        # Minimum and maximum pass over null ids, but a search that finds nothing is null if it met one.
+        & F.array_contains(ids, -1).isNotNull()
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from commentmill import schemas
 from commentmill.functions.grid import floor_to, quotient
 from commentmill.functions.identifiers import row_uuid
-from commentmill.functions.json_text import is_json
+from commentmill.functions.json_text import read_object
 from commentmill.operators.sizing import broadcast_if_small, evaluated_once
 from commentmill.sources.storage import cut_lineage
 
@@ -32,16 +32,16 @@ def parse_messages(
     With ``strict``, an invalid message fails the query.
     """
     text = F.col("msg_value")
-    payload_type = f"struct<before: struct<{row_schema}>, after: struct<{row_schema}>, op: string, ts_ms: bigint>"
-    payload = F.from_json(text, f"payload {payload_type}").payload if wrapped else F.from_json(text, payload_type)
-    parsed = messages.withColumn("_json", evaluated_once(F.struct(is_json(text).alias("ok"), payload.alias("payload"))))
+    fields = f"before struct<{row_schema}>, after struct<{row_schema}>, op string, ts_ms bigint"
+    document = read_object(text, f"payload struct<{fields}>" if wrapped else fields)
+    parsed = messages.withColumn("_json", evaluated_once(document))
 
-    payload = F.col("_json.payload")
+    payload = F.col("_json.value.payload" if wrapped else "_json.value")
     lacks_after = (payload.op != "d") & payload.after.isNull()
     lacks_before = ~payload.op.isin(*INSERTS) & payload.before.isNull()
     reason = (
         F.when(text.isNull(), None)
-        .when(~F.col("_json.ok"), "bad_json")
+        .when(~F.col("_json.is_json"), "bad_json")
         .when(payload.isNull(), "no_payload")
         .when(payload.op.isNull() | ~payload.op.isin(*INSERTS, "u", "d"), "unknown_op")
         .when(lacks_after | lacks_before, "missing_image")

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from commentmill.sources.streams import parquet_stream
@@ -86,6 +87,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def with_failing_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed them all on."""
+
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    return rows.mapInArrow(fail_at_first, rows.schema)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change settings for the length of a block."""

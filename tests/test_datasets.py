@@ -17,7 +17,7 @@ from commentmill.operators.sizing import local_frame
 from commentmill.operators.splits import epoch_positions, split_exact, split_stable, with_content_ids
 from commentmill.plans import datasets
 from commentmill.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 EXAMPLE = "example_id bigint, input_ids array<int>, attention_mask array<int>"
 
@@ -62,6 +62,12 @@ def test_the_exact_split_has_the_exact_size(spark, count, share, val_rows):
     assert (split.count(), split.where("split_name = 'val'").count()) == (count, val_rows)
 
 
+def test_the_exact_split_neither_shuffles_the_examples_nor_reads_unused_columns(spark, small_data):
+    plan = physical_plan(datasets.train_val_split(spark, small_data.path))
+    assert "Exchange" not in plan
+    assert "ReadSchema: struct<example_id:bigint,labels:bigint>" in plan
+
+
 def test_chance_depends_on_the_seed_and_not_on_partitioning(spark):
     one = numbered_examples(spark, 500, 1)
     other = one.orderBy(F.desc("example_id")).repartition(7)

@@ -13,7 +13,7 @@ from commentmill.functions import arrays
 from commentmill.functions.grid import ceil_to, floor_to, quotient
 from commentmill.functions.humanize import humanize
 from commentmill.functions.identifiers import row_uuid
-from commentmill.functions.json_text import is_json
+from commentmill.functions.json_text import is_json, read_object
 from commentmill.functions.scores import bce_loss, flag, is_finite, sigmoid
 from commentmill.operators.quality import UUID_PATTERN
 from commentmill.operators.sizing import local_frame
@@ -85,8 +85,24 @@ def test_is_json_agrees_with_a_strict_parser(spark, texts):
     check(spark, is_json, {text: is_strict_json(text) for text in texts})
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 45), st.integers(0, 3), st.sampled_from(JSON_FRAGMENTS)), min_size=300))
+def test_read_object_tells_broken_json_from_other_types(spark, edits):
+    # A sound document, damaged on purpose in many ways.
+    whole = '{"skip":[1,{"a":"b"}],"a":{"n":12},"t":"xy"}'
+    texts = {whole[:at] + fragment + whole[at + cut :] for at, cut, fragment in edits}
+    texts |= {whole, "7", "null", f"[{whole}]", '{}],"items":[{},{}', '{"a":5,"t":"xy"}', '{"a":{"n":1,},"t":"xy"}'}
+    for text, read in zip(texts, apply(spark, lambda text: read_object(text, "a struct<n int>, t string"), texts)):
+        assert read["is_json"] == is_strict_json(text), text
+        if read["is_json"]:
+            document = json.loads(text)
+            assert (read["value"] is None) == (not isinstance(document, dict)), text
+            assert read["value"] is None or read["value"]["t"] == document.get("t"), text
+
+
 def test_array_problems_come_in_order(spark):
     problems = {None: "missing", "": "bad_json", "[1,]": "bad_json", "7": "not_array", "null": "not_array"}
+    problems |= {"[0, 10]": "none", "[01]": "bad_json", "[1,02]": "bad_json"}
     problems |= {'"[1]"': "not_array", " [ \n] ": "empty", '["a"]': "none", " [[]]": "none", "[null]": "none"}
     check(spark, arrays.json_array_problem, problems)
 

@@ -58,6 +58,11 @@ def test_a_counter_that_restarts_keeps_its_rate(spark):
     assert_rows(full_windows.select("tick", "rate"), [(at(tick), 0.5) for tick in range(120, 241, 15)])
 
 
+def test_a_counter_that_stands_still_has_rate_zero_and_a_single_sample_has_none(spark):
+    counter = samples(spark, [sample(alerts.CPU_SECONDS, second, 7.0) for second in (0, 120, 1000)])
+    assert_rows(series.counter_rates(counter, alerts.RATE_WINDOW).select("tick", "rate"), [(at(120), 0.0)])
+
+
 def test_an_alert_is_pending_then_firing_and_any_other_tick_resets_it(spark):
     free = [(4, 100)] * 4 + [(5, 100)] + [(0.5, 100)] * 5 + [(1, 0), (1, 100), (50, 100)]
     rows = [

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from commentmill.functions.wordpiece import WordPiece
@@ -16,7 +15,7 @@ from commentmill.plans import changes, changes_sql, model, tokens_sql
 from commentmill.plans.common import given_model
 from tests import slow_model
 from tests.onnx_model import write_model_folder
-from tests.support import SMALL_VOCABULARY, assert_rows, session_settings
+from tests.support import SMALL_VOCABULARY, assert_rows, session_settings, with_failing_tasks
 
 LAKE_IDS = f"WITH RECURSIVE {tokens_sql.TOKENIZED_LAKE} SELECT row_id, table_name, ids FROM tokenized"
 
@@ -124,14 +123,9 @@ def test_a_tree_of_partial_sums_gives_the_numerical_derivative(spark, small_head
 
 
 def test_a_task_that_fails_and_runs_again_changes_no_gradient(spark, small_head):
-    def fail_at_first(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("a failure made up for this test")
-
     *_, rows = gradient_rows(spark)
     calm = mean_gradient(rows, 60, small_head, dropout=0.3)
-    troubled = mean_gradient(rows.repartition(3).mapInArrow(fail_at_first, rows.schema), 10**9, small_head, dropout=0.3)
+    troubled = mean_gradient(with_failing_tasks(rows.repartition(3)), 10**9, small_head, dropout=0.3)
     np.testing.assert_allclose(troubled.by_tensor["linear1"], calm.by_tensor["linear1"])
     assert calm.loss != pytest.approx(mean_gradient(rows, 60, small_head).loss)
 

@@ -14,7 +14,7 @@ from commentmill.operators.cleaning import clean_rows, invalid_arrays, type_repo
 from commentmill.operators.sizing import local_frame
 from commentmill.plans import staging, staging_sql
 from commentmill.sources.warehouse import sql_name
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, with_failing_tasks
 
 
 def staged(spark, rows):
@@ -105,6 +105,12 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(tables.read().select(*rows.columns), rows)
 
 
+def test_tasks_that_fail_and_run_again_append_their_rows_once(spark, warehouse):
+    rows = staged(spark, [(name, label, "{7}", "{1}") for name in "ab" for label in range(20)])
+    appended = warehouse.staging.append(with_failing_tasks(rows.repartition(3)), ["a", "b"])
+    assert_rows(appended.select(*rows.columns), rows)
+
+
 def test_a_half_written_generation_is_neither_read_nor_reused(spark, warehouse):
     tables = warehouse.staging
     tables.replace(staged(spark, [("t", 0, "{7}", "{1}")]), ["t"])

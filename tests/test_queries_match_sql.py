@@ -1,4 +1,6 @@
-"""Every named query whose result SQL can state must give exactly that result."""
+"""Every named query whose result SQL can state must give exactly that result, by a plan that scales."""
+
+import re
 
 import pytest
 
@@ -20,7 +22,10 @@ from commentmill.plans import (
     tokens,
     tokens_sql,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
+
+# A join of all pairs, Python row by row, or a window over a single partition.
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
 
 STATEMENTS = {
     ingest.csv_record_scan: ingest_sql.CSV_RECORD_SCAN,
@@ -97,4 +102,6 @@ STATEMENTS = {
 def test_query_matches_sql(spark, data, query):
     expected = data.sql(STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_rows(query(spark, data.path), expected)
+    result = query(spark, data.path)
+    assert_rows(result, expected)
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
