@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A long-running stream would otherwise keep the checkpoints of all its micro-batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and epochs repeat their plans, whose compiled code overflows the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Adaptive execution describes the whole plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
     # Call-site capture slows down the building of every column expression.

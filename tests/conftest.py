@@ -5,12 +5,16 @@ import uuid
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.session import build_session
 from commentmill.sources.warehouse import Warehouse
 from tests.support import SMALL_VOCABULARY, Dataset
 
+settings.register_profile("repeatable", derandomize=True, deadline=None)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -39,7 +39,7 @@ def test_only_strict_arrays_of_32_bit_integers_are_parsed(spark):
     check(spark, arrays.parse_int_array, good | limits | dict.fromkeys(bad))
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5)
 @given(st.lists(st.lists(st.integers(-(2**31), 2**31 - 1)), min_size=20))
 def test_both_text_forms_read_back_as_written(spark, lists):
     assert apply(spark, arrays.to_json_text, lists, "array<int>") == [json.dumps(ids) for ids in lists]
@@ -78,14 +78,14 @@ def is_strict_json(text):
 JSON_FRAGMENTS = [*'[]{},:" \t\n-0.e\\', "1", '"a"', "null", "true", "NaN", "'a'", "[1]", '{"a":1}']
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10)
 @given(st.lists(st.lists(st.sampled_from(JSON_FRAGMENTS), max_size=6).map("".join), min_size=200))
 def test_is_json_agrees_with_a_strict_parser(spark, texts):
     texts += ['{"a":1,"a":2}', "[1] x]", "[1],[2]", '1,"2"]', "[1]]", '"a\tb"', "[/**/1]", "1e999"]
     check(spark, is_json, {text: is_strict_json(text) for text in texts})
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5)
 @given(st.lists(st.tuples(st.integers(0, 45), st.integers(0, 3), st.sampled_from(JSON_FRAGMENTS)), min_size=300))
 def test_read_object_tells_broken_json_from_other_types(spark, edits):
     # A sound document, damaged on purpose in many ways.

@@ -78,7 +78,7 @@ INVISIBLE = " \t\n\r\v\0\x85\xa0\u2028\u200b\u0301\ufffd\ue000"
 FRAGMENTS = [*INVISIBLE, *"aZ9ÉßİΣ中—$#[]😀", "the", "unaff", "ing", "[SEP]", "[sep]"]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=100))
 def test_odd_texts_match_the_slow_version(spark, tokenizer, texts):
     assert ids_of(spark, tokenizer, texts) == [[101, *slow_pieces(text), 102] for text in texts]
