@@ -16,8 +16,8 @@ from commentmill.model.head import head_from_table, new_head
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.tensors import Tensors
 from commentmill.operators.alerts import STANDARD_RULES
-from commentmill.session import build_session
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.session import build_session
 from commentmill.sources.exports import write_stream_export
 from commentmill.sources.lake import Lake
 from commentmill.sources.records import load_alert_rules

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.concurrency import side_by_side
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.jobs.ingest import ingest_files, read_csv_folder
 from commentmill.jobs.production import gated_build
@@ -13,11 +12,12 @@ from commentmill.model.settings import TrainingSettings
 from commentmill.operators.batches import padded_batches
 from commentmill.operators.csv_records import CsvFiles
 from commentmill.operators.ordering import Ordering
-from commentmill.operators.sizing import table_names
 from commentmill.operators.splits import epoch_ordering, split_exact, with_content_ids
 from commentmill.operators.tokens import positives, token_count, token_sum, with_typed_arrays
+from commentmill.runtime import storage
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.sizing import table_names
 from commentmill.schemas import TOKEN_COLUMNS
-from commentmill.sources import storage
 from commentmill.sources.exports import read_training_set, write_training_set, write_training_sets
 from commentmill.sources.lake import Lake
 from commentmill.sources.warehouse import Warehouse

@@ -11,7 +11,7 @@ from commentmill.model.head import FIRST_LAYER, SECOND_LAYER
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.tensors import Tensors, save_tensors
 from commentmill.model.training import labelled, store_features
-from commentmill.operators.sizing import local_frame, spread
+from commentmill.runtime.sizing import local_frame, spread
 
 
 def gradient_table(examples: DataFrame, encoder: Encoder, head: Tensors) -> DataFrame:

@@ -7,10 +7,10 @@ from commentmill.jobs.training import MODEL_NAME
 from commentmill.model.classifier import Classifier, require_matching
 from commentmill.model.encoders import Encoder, OnnxEncoder, first_token_features
 from commentmill.model.store import Registry
-from commentmill.operators.sizing import spread
 from commentmill.operators.tokens import tokenize
+from commentmill.runtime import storage
+from commentmill.runtime.sizing import spread
 from commentmill.schemas import TOKEN_COLUMNS
-from commentmill.sources import storage
 from commentmill.sources.vocabulary import load_tokenizer
 
 

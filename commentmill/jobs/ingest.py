@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill import schemas
-from commentmill.concurrency import side_by_side
 from commentmill.jobs.reports import comment_counts, per_table
 from commentmill.operators.csv_records import CSV_ENDING, CsvFiles, cast_cell, has_columns, parse_csv
-from commentmill.operators.sizing import MAX_TABLES, collect_bounded, local_frame
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.sizing import MAX_TABLES, collect_bounded, local_frame
 from commentmill.sources.lake import Lake, replace_tables, withdraw_tables
 from commentmill.sources.records import append_results
 from commentmill.sources.text_lines import read_lines

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from commentmill import schemas
 from commentmill.jobs.reports import comment_counts, per_table
 from commentmill.operators import commit_log
-from commentmill.operators.sizing import collect_bounded, local_frame
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.sizing import collect_bounded, local_frame
 from commentmill.sources.lake import Lake
 from commentmill.sources.mirror import list_files, mirror_folders
 from commentmill.sources.warehouse import Warehouse

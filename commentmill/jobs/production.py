@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from commentmill import schemas
-from commentmill.concurrency import side_by_side
 from commentmill.jobs.reports import per_table
 from commentmill.operators import gate
-from commentmill.operators.cleaning import clean_rows, enforce_schema, load_time
+from commentmill.operators.cleaning import clean_rows, load_time
 from commentmill.operators.profiling import column_statistics
-from commentmill.operators.sizing import spread, table_names
 from commentmill.operators.tokens import token_count
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.sizing import spread, table_names
 from commentmill.sources.exports import STREAM_EXPORT_PATTERN, from_matching_files
 from commentmill.sources.warehouse import TableSet, Warehouse
 
@@ -65,7 +65,7 @@ def build_combined(batch_rows: DataFrame, stream_exports: DataFrame, table: str,
     reason = F.col("reason")
     kept = decided.where(reason.isNull()).select(*_STAGED_COLUMNS, load_time().alias("loaded_at"))
     rejects = decided.where(reason.isNotNull()).select(*_SOURCE, reason, "labels", "rejected_text.*")
-    enforce_schema(kept, schemas.PRODUCTION)
+    schemas.enforce(kept, schemas.PRODUCTION)
     side_by_side(
         spark, lambda: store_by_label(kept, table), lambda: rejects.write.saveAsTable(rejects_table, mode="overwrite")
     )

@@ -11,9 +11,9 @@ from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import Registry
 from commentmill.model.tensors import Tensors
 from commentmill.operators.profiling import fingerprint
-from commentmill.operators.sizing import spread
 from commentmill.operators.tokens import positives, with_typed_arrays
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.sizing import spread
 from commentmill.sources.exports import write_training_set
 from commentmill.sources.mirror import mirror_folders
 

@@ -16,7 +16,7 @@ from commentmill.model.store import Registry, RunFolder
 from commentmill.model.tensors import Tensors, load_tensors, save_tensors
 from commentmill.model.training import FEATURES, fit, labelled, store_features
 from commentmill.operators.splits import split_exact
-from commentmill.sources import storage
+from commentmill.runtime import storage
 
 MODEL_NAME = "comment-classifier"
 

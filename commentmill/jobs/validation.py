@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commentmill import schemas
 from commentmill.operators.quality import Suite, staging_suite, validate, with_broken_rules
-from commentmill.sources import storage
+from commentmill.runtime import storage
 from commentmill.sources.exports import STREAM_EXPORT_PATTERN, from_matching_files, read_files
 from commentmill.sources.records import append_results, load_suite, save_suite
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from commentmill.functions.wordpiece import MAX_LENGTH
 from commentmill.model.tensors import MAX_PARAMETERS, as_lists, broadcast_model, collect_tensors
-from commentmill.sources import storage
+from commentmill.runtime import storage
 
 ATTENTION_TENSORS = ("token", "position", "attn_q", "attn_k", "attn_v")
 _LAYER_NORM_EPSILON = 1e-12

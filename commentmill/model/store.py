@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commentmill.model.adam import Adam
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.tensors import Tensors, load_tensors, save_tensors
-from commentmill.sources import storage
+from commentmill.runtime import storage
 
 EPOCH_METRICS = "epoch_no int, train_rows bigint, val_rows bigint, avg_train_loss double, val_auc double"
 _OPTIMIZER_PARTS = ("weights", "means", "squares")

@@ -11,7 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.sources import storage
+from commentmill.runtime import storage
 
 Tensors = Mapping[str, np.ndarray]
 

@@ -20,10 +20,10 @@ from commentmill.model.tensors import Tensors
 from commentmill.operators.batches import with_batches
 from commentmill.operators.evaluation import roc_auc
 from commentmill.operators.ordering import random_draw
-from commentmill.operators.sizing import spread
 from commentmill.operators.splits import epoch_ordering
+from commentmill.runtime import storage
+from commentmill.runtime.sizing import spread
 from commentmill.schemas import TOKEN_COLUMNS
-from commentmill.sources import storage
 
 FEATURES = "example_id bigint, labels bigint, features array<double>"
 

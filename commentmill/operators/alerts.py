@@ -13,7 +13,7 @@ from commentmill.functions.arrays import constant
 from commentmill.functions.grid import floor_to, micros
 from commentmill.functions.humanize import humanize
 from commentmill.operators.series import LABELS, OPTIONAL_LABELS, Grid, Selector, busy_percent, percent_of
-from commentmill.sources.storage import cut_lineage
+from commentmill.runtime.storage import cut_lineage
 
 ALERT = ["alert", *LABELS]
 

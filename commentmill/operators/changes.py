@@ -14,8 +14,8 @@ from commentmill import schemas
 from commentmill.functions.grid import floor_to, quotient
 from commentmill.functions.identifiers import row_uuid
 from commentmill.functions.json_text import read_object
-from commentmill.operators.sizing import broadcast_if_small, evaluated_once
-from commentmill.sources.storage import cut_lineage
+from commentmill.runtime.sizing import broadcast_if_small, evaluated_once
+from commentmill.runtime.storage import cut_lineage
 
 MESSAGE = ["partition_no", "msg_offset"]
 # Among the changes to one key, the greatest by these columns is the newest.

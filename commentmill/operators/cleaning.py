@@ -5,11 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from commentmill.functions.arrays import braces_to_brackets, is_bracketed, json_array_problem, parse_int_array
-from commentmill.operators.sizing import evaluated_once
-from commentmill.schemas import TOKEN_COLUMNS
+from commentmill.runtime.sizing import evaluated_once
+from commentmill.schemas import TOKEN_COLUMNS, declared_types
 
 
 def load_time(at: datetime | None = None) -> Column:
@@ -63,16 +62,6 @@ def invalid_arrays(staged: DataFrame) -> DataFrame:
     )
 
 
-def _declared_types(schema: str) -> list[tuple[str, str]]:
-    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
-
-
-def enforce_schema(rows: DataFrame, declared: str) -> None:
-    """Raise unless the rows have exactly the declared column names and types, in any order."""
-    if sorted(rows.dtypes) != sorted(_declared_types(declared)):
-        raise TypeError(f"expected the columns ({declared}) but got {rows.schema.simpleString()}")
-
-
 def type_report(rows: DataFrame, declared: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and declared column: its actual type (null if absent), and how many values would not convert."""
     actual_types = dict(rows.dtypes)
@@ -91,5 +80,5 @@ def type_report(rows: DataFrame, declared: str, by: Sequence[str] = ()) -> DataF
             (F.count(value) - F.count(converted)).alias("unconvertible_values"),
         )
 
-    columns = F.array(*(describe(name, declared_type) for name, declared_type in _declared_types(declared)))
+    columns = F.array(*(describe(name, declared_type) for name, declared_type in declared_types(declared)))
     return rows.groupBy(*by).agg(columns.alias("columns")).select(*by, F.inline("columns"))

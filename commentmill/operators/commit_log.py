@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from commentmill.functions.grid import quotient
 from commentmill.operators.ordering import Ordering, running_totals
-from commentmill.operators.sizing import broadcast_if_small, evaluated_once
-from commentmill.sources.storage import cut_lineage
+from commentmill.runtime.sizing import broadcast_if_small, evaluated_once
+from commentmill.runtime.storage import cut_lineage
 
 # The members of a log entry that these operators use.
 ENTRY_SCHEMA = """

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from commentmill.functions.grid import quotient
-from commentmill.operators.sizing import broadcast_if_small
-from commentmill.sources.storage import cut_lineage
+from commentmill.runtime.sizing import broadcast_if_small
+from commentmill.runtime.storage import cut_lineage
 
 CSV_ENDING = ".csv"
 # Field values that stand for no value.

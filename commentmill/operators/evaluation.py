@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commentmill.functions.grid import quotient
 from commentmill.functions.scores import FLAG_THRESHOLD, bce_loss, is_finite, is_label, sigmoid
 from commentmill.operators.ordering import Ordering, number_rows, running_totals
-from commentmill.sources.storage import cut_lineage
+from commentmill.runtime.storage import cut_lineage
 
 EPOCH = ["run_id", "epoch_no"]
 RUN_PARAMETERS = ["epochs", "lr_linear1", "lr_linear2", "threshold"]

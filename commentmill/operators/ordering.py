@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from commentmill.functions.arrays import constant
 from commentmill.functions.scores import is_finite
-from commentmill.operators.sizing import collect_bounded
+from commentmill.runtime.sizing import collect_bounded
 
 _MAX_BUCKET_BITS = 16
 _BUCKETS_PER_TASK = 8

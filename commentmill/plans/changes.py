@@ -9,11 +9,11 @@ from commentmill import schemas
 from commentmill.functions.arrays import element_count
 from commentmill.jobs.validation import validate_folder
 from commentmill.operators.changes import changelog, merge_outcomes, parse_messages, strict_stops
-from commentmill.operators.sizing import spread, spread_by_size
 from commentmill.operators.tokens import positives, rows_at_limit, token_count, token_sum
 from commentmill.plans.common import given_classifier, given_tokenizer, stream_table
+from commentmill.runtime.sizing import spread, spread_by_size
+from commentmill.runtime.storage import size_in_bytes, work_folder
 from commentmill.sources.exports import write_stream_export
-from commentmill.sources.storage import size_in_bytes, work_folder
 from commentmill.sources.streams import parquet_stream
 from commentmill.sources.tables import read_table, table_path
 from commentmill.streaming.changes import (

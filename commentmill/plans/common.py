@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentmill.concurrency import side_by_side
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.model.classifier import Classifier
 from commentmill.model.encoders import ATTENTION_TENSORS, AttentionEncoder
 from commentmill.model.head import HEAD_TENSORS
 from commentmill.model.tensors import Tensors, collect_tensors
-from commentmill.sources.storage import work_folder
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.storage import work_folder
 from commentmill.sources.streams import parquet_stream, replay_in_order
 from commentmill.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from commentmill.sources.vocabulary import tokenizer_from_table

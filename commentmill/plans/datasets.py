@@ -8,11 +8,11 @@ from commentmill.jobs.datasets import export_training_set, prepare_batches
 from commentmill.operators.batches import padded_batches, padding_cost, with_batches
 from commentmill.operators.ordering import Ordering
 from commentmill.operators.profiling import fingerprint, percentiles
-from commentmill.operators.sizing import spread
 from commentmill.operators.splits import epoch_positions, split_exact, split_stable
 from commentmill.operators.tokens import with_array_text
+from commentmill.runtime.sizing import spread
+from commentmill.runtime.storage import work_folder
 from commentmill.schemas import TOKEN_COLUMNS
-from commentmill.sources.storage import work_folder
 from commentmill.sources.tables import read_table
 
 

@@ -9,8 +9,8 @@ from commentmill.operators import evaluation
 from commentmill.operators.evaluation import EPOCH, usable_logits
 from commentmill.operators.ordering import Ordering
 from commentmill.plans.common import stream_table
+from commentmill.runtime.storage import work_folder
 from commentmill.sources.records import append_results
-from commentmill.sources.storage import work_folder
 from commentmill.sources.tables import read_table
 from commentmill.streaming.training_progress import ProgressStream
 

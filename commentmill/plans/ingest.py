@@ -7,7 +7,7 @@ from commentmill.jobs.datasets import files_to_training_sets
 from commentmill.jobs.ingest import append_by_name, ingest_files
 from commentmill.operators.csv_records import CsvFiles, parse_csv
 from commentmill.plans.common import fresh_warehouse, given_tokenizer
-from commentmill.sources.storage import work_folder
+from commentmill.runtime.storage import work_folder
 from commentmill.sources.tables import read_table
 
 

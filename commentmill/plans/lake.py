@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.concurrency import side_by_side
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.jobs.lake import copy_lake, discover_tables, run_sql
 from commentmill.jobs.staging import load_staging, reload_staging
 from commentmill.operators import commit_log
 from commentmill.operators.profiling import skipping_statistics
-from commentmill.operators.sizing import table_names
 from commentmill.plans.common import fresh_warehouse, given_tokenizer, stream_table
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.sizing import table_names
+from commentmill.runtime.storage import work_folder
 from commentmill.sources.lake import restore_lake
-from commentmill.sources.storage import work_folder
 from commentmill.sources.tables import read_table
 from commentmill.sources.warehouse import TableSet
 from commentmill.streaming.lake_commits import CommitStream

@@ -9,7 +9,7 @@ from commentmill.operators.alerts import STANDARD_RULES, AlertRule
 from commentmill.operators.profiling import percentiles
 from commentmill.operators.series import SERIES
 from commentmill.plans.common import stream_table
-from commentmill.sources.storage import work_folder
+from commentmill.runtime.storage import work_folder
 from commentmill.sources.tables import read_table
 from commentmill.streaming.alerts import AlertStream
 from commentmill.streaming.gauges import GaugeSummaryStream

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.concurrency import side_by_side
 from commentmill.jobs.descent import gradient_table, trace_descent
 from commentmill.jobs.inference import extract_features, load_classifier, load_pretrained, score_comments
 from commentmill.jobs.training import resume_run, start_run, train_baseline, train_classifier
@@ -11,7 +10,8 @@ from commentmill.model.head import fitting_vector, head_from_table, logit
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.training import store_features
 from commentmill.plans.common import given_classifier, given_model, given_tokenizer
-from commentmill.sources.storage import work_folder
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.storage import work_folder
 from commentmill.sources.tables import read_table
 
 # The session setting that names a folder with a pretrained transformer.

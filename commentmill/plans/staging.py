@@ -10,12 +10,12 @@ from commentmill.operators.cleaning import clean_rows, invalid_arrays, type_repo
 from commentmill.operators.gate import check_agreement
 from commentmill.operators.profiling import preview
 from commentmill.operators.quality import repeated_keys, staging_suite
-from commentmill.operators.sizing import spread
 from commentmill.operators.tokens import with_array_text
 from commentmill.plans.common import fresh_warehouse, stream_table
+from commentmill.runtime.sizing import spread
+from commentmill.runtime.storage import qualified, work_folder
 from commentmill.schemas import TOKEN_COLUMNS
 from commentmill.sources.records import save_suite
-from commentmill.sources.storage import qualified, work_folder
 from commentmill.sources.tables import read_table, table_path
 from commentmill.streaming.validation import ValidationStream
 

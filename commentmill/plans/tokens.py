@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from commentmill.functions.arrays import to_brace_text
 from commentmill.operators.cleaning import clean_rows
-from commentmill.operators.sizing import spread
 from commentmill.operators.tokens import rows_at_limit, token_count, tokenize, truncation_loss, with_array_text
 from commentmill.plans.common import given_tokenizer
+from commentmill.runtime.sizing import spread
 from commentmill.sources.tables import read_table
 
 

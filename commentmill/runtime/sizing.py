@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from commentmill.sources import storage
+from commentmill.runtime import storage
 
 MAX_TABLES = 100_000
 MAX_BROADCAST_ROWS = 1_000_000

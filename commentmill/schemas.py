@@ -1,5 +1,8 @@
 """The row shapes that the jobs exchange, as DDL text."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 COMMENT = "comment_text string, labels bigint"
 STAGED = "labels bigint, input_ids string, attention_mask string"
 STREAM_STAGED = f"id string, {STAGED}"
@@ -22,3 +25,19 @@ METRIC_SAMPLE = (
 
 TOKEN_COLUMNS = ("input_ids", "attention_mask")
 LABEL_VALUES = (0, 1)
+
+
+def declared_types(schema: str) -> list[tuple[str, str]]:
+    """The columns of DDL text, in the form of ``DataFrame.dtypes``."""
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+
+
+def column_names(schema: str) -> list[str]:
+    """The column names of DDL text."""
+    return StructType.fromDDL(schema).names
+
+
+def enforce(rows: DataFrame, declared: str) -> None:
+    """Raise unless the rows have exactly the declared column names and types, in any order."""
+    if sorted(rows.dtypes) != sorted(declared_types(declared)):
+        raise TypeError(f"expected the columns ({declared}) but got {rows.schema.simpleString()}")

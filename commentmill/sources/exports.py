@@ -5,13 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from commentmill import schemas
 from commentmill.functions.arrays import to_json_text
-from commentmill.operators.sizing import table_names
 from commentmill.operators.tokens import with_array_text
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.sizing import table_names
 
 TRAINING_COLUMNS = ["input_ids", "attention_mask", "labels"]
 # An export has a folder of its own inside the output folder, so replacing it touches nothing else there.
@@ -49,7 +48,7 @@ def write_training_sets(examples: DataFrame, names: Sequence[str], output_folder
 
 def write_stream_export(staging: DataFrame, output_folder: str) -> None:
     """Export the stream staging table as ``streaming.csv`` in a folder that has none yet."""
-    columns = StructType.fromDDL(schemas.STREAM_STAGED).names
+    columns = schemas.column_names(schemas.STREAM_STAGED)
     staging.select(*columns).write.csv(f"{output_folder}/{STREAM_EXPORT}", **_DIALECT)
 
 

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.sources import storage
+from commentmill.runtime import storage
 
 _CHUNK_BYTES = 8 << 20
 

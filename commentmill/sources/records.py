@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from commentmill.operators.alerts import AlertRule, BusyTime, Share
 from commentmill.operators.quality import Rule, Suite
 from commentmill.operators.series import Selector
-from commentmill.sources import storage
+from commentmill.runtime import storage
 
 
 def save_suite(spark: SparkSession, suite: Suite, path: str) -> None:

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.sources import storage
+from commentmill.runtime import storage
 from commentmill.sources.lake import DELTA_LOG, commit_lines
 
 _BATCH_BYTES_PER_CORE = 128 << 20

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentmill import schemas
 from commentmill.functions.wordpiece import MAX_LENGTH, WordPiece
-from commentmill.operators.sizing import collect_bounded
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.sizing import collect_bounded
 
 MAX_TOKENS = 1_000_000
 MAX_FILE_BYTES = 64 << 20

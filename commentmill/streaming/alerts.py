@@ -15,8 +15,8 @@ from commentmill.functions.grid import ceil_to, micros
 from commentmill.operators import alerts
 from commentmill.operators.alerts import ALERT, STANDARD_RULES, AlertRule
 from commentmill.operators.series import MAX_DELAY, Grid, is_on_time
-from commentmill.operators.sizing import local_frame
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.sizing import local_frame
 from commentmill.streaming.job import StreamJob
 from commentmill.streaming.tables import BatchTable
 

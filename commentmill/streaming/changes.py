@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill import schemas
-from commentmill.concurrency import side_by_side
 from commentmill.functions.arrays import to_json_text
 from commentmill.functions.grid import micros
 from commentmill.functions.identifiers import row_uuid
@@ -26,7 +25,8 @@ from commentmill.operators.changes import (
 )
 from commentmill.operators.cleaning import load_time
 from commentmill.operators.tokens import positives, tokenize, with_array_text
-from commentmill.sources.storage import cut_lineage
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.storage import cut_lineage
 from commentmill.streaming.job import StreamJob, held
 from commentmill.streaming.tables import BatchTable, KeyedTable, OnceTable
 

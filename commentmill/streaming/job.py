@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from commentmill.sources import storage
+from commentmill.runtime import storage
 from commentmill.streaming.tables import BatchTable
 
 

@@ -10,10 +10,10 @@ from commentmill import schemas
 from commentmill.functions.arrays import to_brace_text
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.operators.commit_log import FILE, file_states
-from commentmill.operators.sizing import broadcast_if_small, spread
 from commentmill.operators.tokens import tokenize, with_array_text
+from commentmill.runtime.sizing import broadcast_if_small, spread
+from commentmill.runtime.storage import cut_lineage
 from commentmill.sources.lake import Lake
-from commentmill.sources.storage import cut_lineage
 from commentmill.sources.streams import commit_stream
 from commentmill.streaming.job import StreamJob
 from commentmill.streaming.tables import KeyedTable

@@ -11,12 +11,11 @@ from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from commentmill import schemas
 from commentmill.operators.changes import latest_per_key
-from commentmill.operators.cleaning import enforce_schema
-from commentmill.operators.sizing import local_frame
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.sizing import local_frame
 
 MERGE_WIDTH = 16
 _MAX_PRUNING_RANGES = 256
@@ -40,7 +39,7 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._columns = schemas.column_names(schema)
         self._combine = combine
         self._merge_width = merge_width
         self._known_batches: int | None = None
@@ -99,7 +98,7 @@ class BatchTable:
 
     def _store(self, span: range, rows: DataFrame) -> None:
         rows = rows.select(*self._columns)
-        enforce_schema(rows, self.schema)
+        schemas.enforce(rows, self.schema)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(span), "overwrite")
 

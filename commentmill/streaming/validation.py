@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commentmill.operators import quality
 from commentmill.operators.quality import Suite
-from commentmill.operators.sizing import broadcast_if_small
+from commentmill.runtime.sizing import broadcast_if_small
 from commentmill.streaming.job import StreamJob, held
 from commentmill.streaming.tables import BatchTable
 

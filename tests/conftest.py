@@ -8,7 +8,7 @@ import pytest
 from hypothesis import settings
 
 from commentmill.functions.wordpiece import WordPiece
-from commentmill.session import build_session
+from commentmill.runtime.session import build_session
 from commentmill.sources.warehouse import Warehouse
 from tests.support import SMALL_VOCABULARY, Dataset
 

@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from commentmill import schemas
 from commentmill.operators.changes import changelog, parse_messages, strict_stops
 from commentmill.operators.quality import UUID_PATTERN
-from commentmill.operators.sizing import local_frame
 from commentmill.plans import changes, changes_sql
+from commentmill.runtime.sizing import local_frame
 from commentmill.sources.streams import as_change_messages
 from commentmill.streaming.changes import ProductionStream, ReplicaStream, StagingStream
 from tests.support import Inbox, assert_rows

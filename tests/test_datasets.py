@@ -13,9 +13,9 @@ from commentmill.jobs.datasets import export_training_set, prepare_batches
 from commentmill.operators.batches import padded_batches, with_batches
 from commentmill.operators.ordering import Ordering, number_rows, running_totals
 from commentmill.operators.profiling import fingerprint
-from commentmill.operators.sizing import local_frame
 from commentmill.operators.splits import epoch_positions, split_exact, split_stable, with_content_ids
 from commentmill.plans import datasets
+from commentmill.runtime.sizing import local_frame
 from commentmill.sources.tables import read_table
 from tests.support import assert_rows, physical_plan
 

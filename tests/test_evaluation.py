@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from commentmill.operators.evaluation import best_epochs, roc_auc, roc_curve, sketched_auc
-from commentmill.operators.sizing import local_frame
 from commentmill.plans import evaluation, evaluation_sql
+from commentmill.runtime.sizing import local_frame
 from tests.slow_model import pairwise_auc
 from tests.support import assert_rows
 

@@ -16,7 +16,7 @@ from commentmill.functions.identifiers import row_uuid
 from commentmill.functions.json_text import is_json, read_object
 from commentmill.functions.scores import bce_loss, flag, is_finite, sigmoid
 from commentmill.operators.quality import UUID_PATTERN
-from commentmill.operators.sizing import local_frame
+from commentmill.runtime.sizing import local_frame
 
 INF, NAN = float("inf"), float("nan")
 

@@ -9,8 +9,8 @@ import pytest
 from commentmill import schemas
 from commentmill.operators import alerts, series
 from commentmill.operators.series import Grid, Selector
-from commentmill.operators.sizing import local_frame
 from commentmill.plans import metrics_sql
+from commentmill.runtime.sizing import local_frame
 from tests.support import Dataset, assert_rows, physical_plan
 
 START = datetime(2025, 1, 1, tzinfo=UTC)

@@ -10,9 +10,9 @@ from commentmill.model.encoders import encode
 from commentmill.model.gradients import mean_gradient, uniform_noise
 from commentmill.model.head import fitting_vector, head_from_table, logit
 from commentmill.model.tensors import collect_tensors, load_tensors, save_tensors
-from commentmill.operators.sizing import local_frame
 from commentmill.plans import changes, changes_sql, model, tokens_sql
 from commentmill.plans.common import given_model
+from commentmill.runtime.sizing import local_frame
 from tests import slow_model
 from tests.onnx_model import write_model_folder
 from tests.support import SMALL_VOCABULARY, assert_rows, session_settings, with_failing_tasks

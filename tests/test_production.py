@@ -11,8 +11,8 @@ from commentmill import schemas
 from commentmill.jobs.datasets import export_training_set
 from commentmill.jobs.production import build_combined, build_production, read_label, refresh_statistics, store_by_label
 from commentmill.operators.cleaning import clean_rows, invalid_arrays, type_report
-from commentmill.operators.sizing import local_frame
 from commentmill.plans import staging, staging_sql
+from commentmill.runtime.sizing import local_frame
 from commentmill.sources.warehouse import sql_name
 from tests.support import assert_rows, physical_plan, with_failing_tasks
 

@@ -7,7 +7,7 @@ from commentmill import schemas
 from commentmill.jobs.validation import quarantine_failing_rows, validate_folder, validate_tables
 from commentmill.operators.profiling import column_statistics, preview
 from commentmill.operators.quality import Rule, Suite, repeated_keys, staging_suite, validate
-from commentmill.operators.sizing import local_frame
+from commentmill.runtime.sizing import local_frame
 from commentmill.sources.records import load_suite, save_suite
 from tests.support import assert_rows
 

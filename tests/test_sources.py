@@ -4,10 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from commentmill.concurrency import side_by_side
-from commentmill.operators.sizing import broadcast_if_small, collect_bounded, local_frame, spread
-from commentmill.session import object_store_settings
-from commentmill.sources import storage
+from commentmill.runtime import storage
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.session import object_store_settings
+from commentmill.runtime.sizing import broadcast_if_small, collect_bounded, local_frame, spread
 from commentmill.sources.jdbc import Database
 from tests.support import physical_plan, session_settings
 

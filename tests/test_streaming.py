@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from commentmill import schemas
 from commentmill.operators.quality import staging_suite
-from commentmill.operators.sizing import local_frame
 from commentmill.plans import changes, changes_sql, evaluation_sql, lake_sql, metrics_sql, staging_sql
 from commentmill.plans.common import given_classifier, given_tokenizer
+from commentmill.runtime.sizing import local_frame
 from commentmill.sources.streams import replay_in_order
 from commentmill.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from commentmill.streaming.alerts import AlertStream

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from commentmill.functions.wordpiece import SPECIAL_TOKENS, WordPiece
-from commentmill.operators.sizing import local_frame
 from commentmill.operators.tokens import tokenize, truncation_loss
+from commentmill.runtime.sizing import local_frame
 from commentmill.sources.vocabulary import load_tokenizer
 from tests.support import SMALL_VOCABULARY, assert_rows, physical_plan, session_settings
 
