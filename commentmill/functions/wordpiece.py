@@ -1,6 +1,6 @@
 """Uncased WordPiece tokenization (Devlin et al. 2019) as column expressions."""
 
-import os
+import unicodedata
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -14,7 +14,8 @@ MAX_WORD_CHARACTERS = 100
 # Tokens that keep their own id wherever they stand in a text.
 SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
 _REMEMBERED_WORDS = 250_000
-_WORDS_PER_CALL = 256
+# Marks a word that cannot be normalised character by character, as it may hold a special token.
+_NEEDS_CONTEXT = "["
 
 
 class WordPiece:
@@ -73,21 +74,41 @@ class WordPiece:
         self._spark.udf.register(name, tokenize)
 
 
+class _Spellings(dict):
+    """For ``str.translate``: each character as the tokenizer normalises it, between spaces if it stands alone."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalise = tokenizer.normalizer.normalize_str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code_point: int) -> str:
+        within_a_word = self._split(self._normalise(f"a{chr(code_point)}a"))
+        spelling = " ".join(word for word, _ in within_a_word)[1:-1]
+        # The few combining marks that are kept change places with their neighbours.
+        self[code_point] = _NEEDS_CONTEXT if any(map(unicodedata.combining, spelling)) else spelling
+        return self[code_point]
+
+
 def _pieces(tokenizer: Tokenizer, batches: Iterator[pa.Array], keep: int | None) -> Iterator[pa.Array]:
-    """Tokenize whole texts, batch by batch. No piece spans a space, so a task cuts each distinct word only once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """Tokenize whole texts, batch by batch.
+
+    No piece spans a space, so a task cuts each distinct word once, and normalises each distinct character once.
+    """
+    spellings, longest_matches = _Spellings(tokenizer), tokenizer.model.tokenize
+
+    def cut(word: str) -> list[int]:
+        spelled = word.translate(spellings)
+        if _NEEDS_CONTEXT in spelled:
+            return tokenizer.encode(word, add_special_tokens=False).ids
+        return [piece.id for part in spelled.split() for piece in longest_matches(part)]
+
     known_words, known_pieces = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
     for texts in batches:
         words = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()).fill_null(""), "\n", " "), " ")
         # Codes follow first occurrence, so the known words keep theirs and the new ones come after them.
         coded = pa.concat_arrays([known_words, words.flatten()]).dictionary_encode()
         new_words = coded.dictionary[len(known_words) :].to_pylist()
-        new_pieces = [
-            encoding.ids
-            for at in range(0, len(new_words), _WORDS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(new_words[at : at + _WORDS_PER_CALL], add_special_tokens=False)
-        ]
-        pieces = pa.concat_arrays([known_pieces, pa.array(new_pieces, known_pieces.type)])
+        pieces = pa.concat_arrays([known_pieces, pa.array(map(cut, new_words), known_pieces.type)])
         per_word = pieces.take(coded.indices[len(known_words) :])
         yield pc.list_slice(pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values), 0, keep)
         known_words, known_pieces = coded.dictionary[:_REMEMBERED_WORDS], pieces[:_REMEMBERED_WORDS]

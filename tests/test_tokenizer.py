@@ -90,6 +90,12 @@ def test_words_remembered_from_earlier_batches_change_nothing(spark, tokenizer):
         assert ids_of(spark, tokenizer, texts) == [[101, *slow_pieces(text), 102] for text in texts]
 
 
+def test_combining_marks_that_are_kept_come_in_canonical_order(spark):
+    early, late = "\U0001d165", "\U0001d16d"
+    with_marks = WordPiece(spark, SMALL_VOCABULARY | {f"##{early}": 300, f"##{late}": 301})
+    assert ids_of(spark, with_marks, [f"a{early}{late}", f"a{late}{early}"]) == [[101, 104, 300, 301, 102]] * 2
+
+
 def test_sql_function_returns_both_arrays_as_json_text(spark, tokenizer):
     tokenizer.register("small_tokenize")
     found = spark.sql("SELECT place, small_tokenize(comment_text) FROM {rows}", rows=comments(spark, KNOWN_PIECES))
