@@ -1,10 +1,11 @@
 """Metric series on an evaluation grid: selection, alignment, ratios and counter rates.
 
 Every window here is partitioned by series and by a block of time, and a sample is copied into the next block
-if it still matters there. So neither a busy machine nor a long history makes a large partition.
+if it still matters there. So neither a busy machine nor a long history makes a large partition. On the way,
+a series' labels are packed into one ``key``, which halves the cost of sorting and grouping by them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -20,6 +21,8 @@ SERIES = ["metric", *LABELS]
 MAX_DELAY = timedelta(seconds=120)
 # A gap to the edge of a rate's window is bridged if it is under this many mean sample intervals.
 _EXTRAPOLATION_LIMIT = 1.1
+# Stands between the labels in a key. No UTF-8 text holds this byte.
+_SEPARATOR = b"\xff"
 
 
 @dataclass(frozen=True)
@@ -88,44 +91,65 @@ def usable_samples(samples: DataFrame) -> DataFrame:
     return samples.where(is_finite(F.col("reading"))).fillna("", OPTIONAL_LABELS)
 
 
-def latest_samples(samples: DataFrame, *within: Column) -> DataFrame:
-    """Each series' latest ``ts`` and its ``reading`` (the greatest, if delivered twice), overall or per ``within``."""
-    latest = usable_samples(samples).groupBy(*within, *SERIES).agg(F.max(F.struct("ts", "reading")).alias("sample"))
-    return latest.select("*", "sample.*").drop("sample")
+def _keyed(samples: DataFrame, labels: Sequence[str], *others: Column) -> DataFrame:
+    """The usable samples as ``key``, their time ``at`` in microseconds, and ``reading``."""
+    key = F.call_function("concat_ws", F.lit(_SEPARATOR).cast("string"), *labels)
+    return usable_samples(samples).select(key.alias("key"), F.unix_micros("ts").alias("at"), "reading", *others)
+
+
+def _unpacked(labels: Sequence[str]) -> list[Column]:
+    """The labels that ``_keyed`` packed."""
+    separator = F.lit(_SEPARATOR).cast("string")
+
+    def parts(text: Column, count: int) -> Column:
+        return F.call_function("substring_index", text, separator, F.lit(count))
+
+    return [parts(parts(F.col("key"), place), -1).alias(label) for place, label in enumerate(labels, start=1)]
+
+
+def _instant(name: str, alias: str | None = None) -> Column:
+    return F.timestamp_micros(name).alias(alias or name)
+
+
+def _latest(keyed: DataFrame, *by: Column | str) -> DataFrame:
+    """Each group's latest sample. Of two readings for one time, the greater counts."""
+    return keyed.groupBy(*by).agg(F.max(F.struct("at", "reading")).alias("last")).select("*", "last.*").drop("last")
+
+
+def latest_samples(samples: DataFrame) -> DataFrame:
+    """Each series' latest ``ts`` and its ``reading``, however old."""
+    return _latest(_keyed(samples, SERIES), "key").select(*_unpacked(SERIES), _instant("at", "ts"), "reading")
 
 
 def readings_at_ticks(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Per series and ``tick``: the ``sample_ts`` and ``reading`` of its latest sample within the lookback."""
-    return _aligned(samples, grid).drop("block")
+    aligned = _aligned(_keyed(samples, SERIES), grid)
+    return aligned.select(*_unpacked(SERIES), _instant("tick"), _instant("at", "sample_ts"), "reading")
 
 
-def _aligned(samples: DataFrame, grid: Grid) -> DataFrame:
-    first_tick = F.col("first_tick")
-    expiry = F.unix_micros("ts") + micros(grid.lookback)
-    superseded = F.lead(first_tick).over(Window.partitionBy(*LABELS, "block", "metric").orderBy(first_tick))
+def _aligned(keyed: DataFrame, grid: Grid, *sides: str) -> DataFrame:
+    """A row per series and tick. Series that share a key and differ in ``sides`` end up in the same partitions."""
+    first_tick, expiry = F.col("first_tick"), F.col("at") + micros(grid.lookback)
+    superseded = F.lead(first_tick).over(Window.partitionBy("block", "key", *sides).orderBy(first_tick))
     return (
-        latest_samples(samples, ceil_to(F.unix_micros("ts"), grid.step_micros).alias("first_tick"))
+        _latest(keyed, ceil_to(F.col("at"), grid.step_micros).alias("first_tick"), "key", *sides)
         .withColumn("block", grid.blocks(first_tick, expiry))
-        # Without the metric's name, so that series with equal labels can be matched without another shuffle.
-        .repartition(*LABELS, "block")
+        .repartition("key", "block")
         .withColumn("valid_until", F.least(expiry, superseded - 1))
         .withColumn("tick", grid.ticks(first_tick, F.col("valid_until")))
-        .select(*SERIES, "block", F.timestamp_micros("tick").alias("tick"), F.col("ts").alias("sample_ts"), "reading")
     )
 
 
 def percent_of(samples: DataFrame, part: Selector, whole: Selector, grid: Grid = Grid()) -> DataFrame:
     """Per label set and tick at which both metrics have a reading: ``pct``, null where the whole is 0."""
-
-    def reading_of(selector: Selector) -> Column:
-        return F.max(F.when(F.col("metric") == selector.metric, F.col("reading")))
-
+    both = samples.where(part.condition() | whole.condition())
+    is_part, reading = F.col("is_part"), F.col("reading")
     return (
-        _aligned(samples.where(part.condition() | whole.condition()), grid)
-        .groupBy(*LABELS, "block", "tick")
-        .agg(reading_of(part).alias("part"), reading_of(whole).alias("whole"))
+        _aligned(_keyed(both, LABELS, (F.col("metric") == part.metric).alias("is_part")), grid, "is_part")
+        .groupBy("key", "block", "tick")
+        .agg(F.max(F.when(is_part, reading)).alias("part"), F.max(F.when(~is_part, reading)).alias("whole"))
         .where(F.col("part").isNotNull() & F.col("whole").isNotNull())
-        .select(*LABELS, "tick", (F.try_divide("part", "whole") * 100).alias("pct"))
+        .select(*_unpacked(LABELS), _instant("tick"), (F.try_divide("part", "whole") * 100).alias("pct"))
     )
 
 
@@ -152,50 +176,43 @@ def counter_rates(counters: DataFrame, window: timedelta, grid: Grid = Grid()) -
     return (
         _window_summaries(counters, micros(window), grid)
         .where(F.col("sample_count") >= 2)
-        .select(*SERIES, F.timestamp_micros(tick).alias("tick"), "sample_count", rate.alias("rate"))
+        .select(*_unpacked(SERIES), _instant("tick"), "sample_count", rate.alias("rate"))
     )
 
 
 def _window_summaries(counters: DataFrame, window: int, grid: Grid) -> DataFrame:
-    """Per series and tick: the window's first and last sample, their number, and the count ``lost`` in restarts."""
-    at, reading, step = F.col("at"), F.col("reading"), grid.step_micros
-    in_order = Window.partitionBy(*SERIES, "block").orderBy(at)
-    previous_at, previous_reading = F.lag(at).over(in_order), F.lag(reading).over(in_order)
-    restarted = reading < previous_reading
-    marked = (
-        usable_samples(counters)
-        .groupBy(*SERIES, F.unix_micros("ts").alias("at"))
-        .agg(F.max(reading).alias("reading"))
-        .withColumn("block", grid.blocks(ceil_to(at, step), at + window))
-        .withColumns(
-            {
-                "first_tick": ceil_to(at, step),
-                "last_tick": floor_to(at + window, step),
-                "lost": F.when(restarted, previous_reading),
-                # A restart only shows in the windows that also hold the sample before it.
-                "lost_until": F.when(restarted, floor_to(previous_at + window, step)),
-            }
-        )
-    )
-    # Samples that fall into the same windows are summarised before they are copied to those windows.
-    stretches = marked.groupBy(*SERIES, "block", "first_tick", "last_tick", "lost_until").agg(
-        F.count("*").alias("sample_count"),
-        F.min(at).alias("first_at"),
-        F.max(at).alias("last_at"),
-        F.min_by(reading, at).alias("first_reading"),
-        F.max_by(reading, at).alias("last_reading"),
-        F.sum("lost").alias("lost"),
-    )
+    """Per series and tick: the window's first and last sample, their number, and the count ``lost`` in restarts.
+
+    A sample goes only to the windows that it opens, closes or shows a restart in. Their numbers count the rest.
+    """
+    at, reading, tick = F.col("at"), F.col("reading"), F.col("tick")
+    first_tick, reach = ceil_to(at, grid.step_micros), at + window
+    in_order = Window.partitionBy("block", "key").orderBy(at)
+    neighbours = {
+        "sample_no": F.row_number().over(in_order).cast("bigint"),
+        "previous_at": F.lag(at).over(in_order),
+        "previous_reading": F.lag(reading).over(in_order),
+        "next_at": F.lead(at).over(in_order),
+    }
+    opens = F.coalesce(F.col("previous_at") < tick - window, F.lit(True))
+    closes = F.coalesce(F.col("next_at") > tick, F.lit(True))
+    restarts = ~opens & (reading < F.col("previous_reading"))
     return (
-        stretches.withColumn("tick", grid.ticks(F.col("first_tick"), F.col("last_tick")))
-        .groupBy(*SERIES, "block", "tick")
+        _keyed(counters, SERIES)
+        .groupBy("key", at)
+        .agg(F.max(reading).alias("reading"))
+        .withColumn("block", grid.blocks(first_tick, reach))
+        .withColumns(neighbours)
+        .withColumn("tick", grid.ticks(first_tick, reach))
+        .where(opens | closes | restarts)
+        .groupBy("key", "block", tick)
         .agg(
-            F.sum("sample_count").alias("sample_count"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.min_by("first_reading", "first_at").alias("first_reading"),
-            F.max_by("last_reading", "last_at").alias("last_reading"),
-            F.sum(F.when(F.col("tick") <= F.col("lost_until"), F.col("lost")).otherwise(0.0)).alias("lost"),
+            (F.max("sample_no") - F.min("sample_no") + 1).alias("sample_count"),
+            F.min(at).alias("first_at"),
+            F.max(at).alias("last_at"),
+            F.min_by(reading, at).alias("first_reading"),
+            F.max_by(reading, at).alias("last_reading"),
+            F.sum(F.when(restarts, F.col("previous_reading")).otherwise(0.0)).alias("lost"),
         )
     )
 

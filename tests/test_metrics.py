@@ -45,6 +45,13 @@ def test_matchers_see_whole_values_and_take_null_as_empty(spark):
     assert picked(Selector(alerts.DISK_SIZE.metric, equal={"fstype": ""})) == {None}
 
 
+def test_labels_come_back_unchanged_and_keep_their_series_apart(spark):
+    labels = [("", "", "a"), ("", "a", ""), ("a", "", ""), ("ÿ\0", ",", "😀"), ("ÿ", "\0,", "😀")]
+    rows = [sample(alerts.CPU_SECONDS, 0, float(place), *names) for place, names in enumerate(labels)]
+    latest = series.latest_samples(samples(spark, rows)).select("instance", "cpu", "cpu_mode", "reading")
+    assert_rows(latest, [(*names, float(place)) for place, names in enumerate(labels)])
+
+
 def test_selectors_reach_the_scan(spark, small_data):
     rows = spark.read.parquet(f"{small_data.path}/metric_samples.parquet").where(alerts.CPU_SECONDS.condition())
     assert "EqualTo(metric,node_cpu_seconds_total)" in physical_plan(rows)
