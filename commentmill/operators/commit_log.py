@@ -32,6 +32,8 @@ COMMIT_METRICS = {
     "added_rows": "num_added_rows",
 }
 FILE = ["table_name", "file_name"]
+# The order of a table's log lines. Commit times play no part in it.
+LOG_ORDER = ["commit_version", "line_no"]
 _COMMITS_PER_BUCKET = 4096
 
 
@@ -48,14 +50,12 @@ def parse_log(log: DataFrame, version: int | None = None) -> DataFrame:
 
 def _last(value: Column) -> Column:
     """Aggregate: the value on the last log line that has one."""
-    return F.max_by(value, F.when(value.isNotNull(), F.struct("commit_version", "line_no")))
+    return F.max_by(value, F.when(value.isNotNull(), F.struct(*LOG_ORDER)))
 
 
 def file_states(log: DataFrame, version: int | None = None) -> DataFrame:
     """Each logged file's last action up to ``version``: ``commit_version``, ``line_no``, ``live``, ``size_bytes``."""
-    action = F.struct(
-        "commit_version", "line_no", F.col("add").isNotNull().alias("live"), F.col("add.size").alias("size_bytes")
-    )
+    action = F.struct(*LOG_ORDER, F.col("add").isNotNull().alias("live"), F.col("add.size").alias("size_bytes"))
     actions = parse_log(log, version).where(F.col("file_name").isNotNull())
     return actions.groupBy(*FILE).agg(_last(action).alias("action")).select(*FILE, "action.*")
 

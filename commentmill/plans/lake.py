@@ -53,7 +53,7 @@ def _load_inputs(spark: SparkSession, data_dir: str, with_logs: bool) -> tuple[s
         spark,
         lambda: _lake_root(spark, data_dir, with_logs),
         lambda: given_tokenizer(spark, data_dir),
-        lambda: staging.replace(staged.hint("rebalance", "table_name"), table_names(staged)),
+        lambda: staging.replace(staged, table_names(staged)),
     )
     return root, tokenizer, staging
 
@@ -125,4 +125,4 @@ def stream_lake_commits_to_staging(spark: SparkSession, data_dir: str) -> DataFr
     job = CommitStream(spark, folder, given_tokenizer(spark, data_dir), lambda: _rows(spark, data_dir))
     job.catch_up(stream_table(spark, data_dir, "lake_log"), f"{folder}/checkpoint")
     added_version = F.col("commit_version").alias("added_version")
-    return job.staging.current().select("row_id", "table_name", added_version, "labels", "input_ids")
+    return job.staging.read().select("row_id", "table_name", added_version, "labels", "input_ids")

@@ -9,44 +9,55 @@ from pyspark.sql.streaming import StreamingQuery
 from commentmill import schemas
 from commentmill.functions.arrays import to_brace_text
 from commentmill.functions.wordpiece import WordPiece
-from commentmill.operators.commit_log import FILE, file_states
+from commentmill.operators.commit_log import FILE, LOG_ORDER, file_states
 from commentmill.operators.tokens import tokenize, with_array_text
 from commentmill.runtime.sizing import broadcast_if_small, spread
-from commentmill.runtime.storage import cut_lineage
 from commentmill.sources.lake import Lake
 from commentmill.sources.streams import commit_stream
 from commentmill.streaming.job import StreamJob
-from commentmill.streaming.tables import KeyedTable
+from commentmill.streaming.tables import BatchTable, KeyedTable
 
-_MAX_FILES_BY_NAME = 10_000
+_ACTION = "table_name string, file_name string, commit_version bigint, line_no bigint"
+_MAX_FILES_BY_NAME = 2_000
 
 
 class CommitStream(StreamJob):
-    """Tokenizes the rows of each added file, and marks those of each removed file as deleted.
+    """Tokenizes the rows of each added file, and withdraws those of each removed one.
 
-    Its source has log lines. ``lake_rows`` gives the lake's rows as they are at the time of a micro-batch.
+    ``files`` holds each file's deciding add or remove, and ``staging`` shows a row while the add that loaded it
+    still decides. So a removal writes a single row, and works even if the file has been cleaned up since.
+
+    The source has log lines. ``lake_rows`` gives the lake's rows as they are at the time of a micro-batch.
     """
 
     def __init__(
         self, spark: SparkSession, target_folder: str, tokenizer: WordPiece, lake_rows: Callable[[], DataFrame]
     ):
-        address = "table_name string, file_name string, row_id bigint, commit_version bigint, line_no bigint"
-        key, recency = [*FILE, "row_id"], ["commit_version", "line_no"]
-        self.staging = KeyedTable(spark, f"{target_folder}/staging", f"{address}, {schemas.STAGED}", key, recency)
+        staged = f"{_ACTION}, row_id bigint, {schemas.STAGED}"
+        self.files = KeyedTable(spark, f"{target_folder}/files", _ACTION, FILE, LOG_ORDER)
+        self.staging = BatchTable(spark, f"{target_folder}/staging", staged, self._from_deciding_adds)
         self._tokenizer = tokenizer
         self._lake_rows = lake_rows
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows, actions = spread(self._lake_rows()), cut_lineage(file_states(batch))
-        names = actions.select("file_name").take(_MAX_FILES_BY_NAME + 1)
+        added = self.files.write(batch_id, self._newer_actions(batch, batch_id)).where(~F.col("deleted"))
+        rows = spread(self._lake_rows())
+        names = [row.file_name for row in added.select("file_name").take(_MAX_FILES_BY_NAME + 1)]
         if len(names) <= _MAX_FILES_BY_NAME:
             # Naming the files keeps the scan to them. For a larger backlog the join alone picks the rows.
-            rows = rows.where(F.col("file_name").isin([row.file_name for row in names]))
-        live = F.col("live")
-        changed = rows.join(broadcast_if_small(actions), FILE).withColumns(
-            {"deleted": ~live, "comment_text": F.when(live, F.col("comment_text"))}
-        )
-        self.staging.write(batch_id, with_array_text(tokenize(changed, self._tokenizer), to_brace_text))
+            rows = rows.where(F.col("file_name").isin(names))
+        tokenized = tokenize(rows.join(broadcast_if_small(added), FILE), self._tokenizer)
+        self.staging.write(batch_id, with_array_text(tokenized, to_brace_text))
+
+    def _newer_actions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each file's last action in the batch, unless that one or a later one came before."""
+        actions = file_states(batch).withColumn("deleted", ~F.col("live"))
+        known = self.files.read(before=batch_id).select(*FILE, F.struct(*LOG_ORDER).alias("known"))
+        is_newer = F.col("known").isNull() | (F.struct(*LOG_ORDER) > F.col("known"))
+        return actions.join(known, FILE, "left").where(is_newer)
+
+    def _from_deciding_adds(self, rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(self.files.current()), [*FILE, *LOG_ORDER], "left_semi")
 
 
 def follow_lake(

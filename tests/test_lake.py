@@ -157,10 +157,12 @@ def test_following_commits_adds_and_withdraws_rows_across_restarts(spark, tmp_pa
     def staged_after(version, *entries):
         table.commit(version, *entries)
         follow_lake(spark, str(tmp_path / "lake"), tokenizer, target, str(tmp_path / "progress")).awaitTermination()
-        return CommitStream(spark, target, tokenizer, None).staging.current().select("commit_version", "input_ids")
+        return CommitStream(spark, target, tokenizer, None).staging.read().select("commit_version", "input_ids")
 
     first = table.data("a.parquet", ("a", 1), ("a", 1))
     assert_rows(staged_after(0, first), [(0, "{101,104,102}")] * 2)
     assert_rows(staged_after(1, remove("a.parquet"), table.data("b.parquet", (None, 0))), [(1, "{101,102}")])
     assert_rows(staged_after(2, {"commitInfo": {}}), [(1, "{101,102}")])
     assert_rows(staged_after(3, first), [(1, "{101,102}"), *[(3, "{101,104,102}")] * 2])
+    (table.folder / "a.parquet").unlink()
+    assert_rows(staged_after(4, remove("a.parquet")), [(1, "{101,102}")])
