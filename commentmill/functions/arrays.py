@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from commentmill.functions.json_text import JSON_SPACE, is_json
 
 # One pair of braces or brackets around integer characters. It rules out what Spark's JSON reader would let
-# through (null elements, text after the closing bracket), and being possessive it copes with any length.
-_FLAT_INTEGER_LIST = r"\A[ \t\r\n]*+[\[{][-0-9, \t\r\n]*+[\]}][ \t\r\n]*+\z"
-# JSON text as these functions write it, which needs no further check.
-_PLAIN_ID_LIST = r"\A\[(?:0|[1-9][0-9]*+)(?:, ?+(?:0|[1-9][0-9]*+))*+\]\z"
+# through: null elements, and text after the closing bracket.
+_FLAT_INTEGER_LIST = r"\A[ \t\r\n]*[\[{][-0123456789, \t\r\n]*[\]}][ \t\r\n]*\z"
+# An integer that is written plainly and surely fits 32 bits.
+_SMALL_INTEGER = r"(?:[1-9]\d{0,8}|0)"
+# No value in Spark is longer.
+_MAX_TEXT_BYTES = 2**31 - 1
 
 
 def braces_to_brackets(text: Column, only_if_wrapped: bool = False) -> Column:
@@ -31,17 +33,44 @@ def is_bracketed(text: Column) -> Column:
 
 def to_brace_text(integers: Column) -> Column:
     """Write an integer array as ``{101,102}``."""
-    return F.concat(F.lit("{"), F.btrim(F.to_json(integers), F.lit("[]")), F.lit("}"))
+    return F.concat(F.lit("{"), _without_margins(F.to_json(integers), 1), F.lit("}"))
 
 
 def to_json_text(integers: Column) -> Column:
     """Write an integer array as ``[101, 102]``."""
-    return F.replace(F.to_json(integers), F.lit(","), F.lit(", "))
+    return F.concat(F.lit("["), _without_margins(F.to_json(integers, {"pretty": "true"}), 2), F.lit("]"))
+
+
+def _without_margins(text: Column, width: int) -> Column:
+    """The text less ``width`` bytes at each end. Counting back from its end avoids measuring or scanning it."""
+    shortened = F.substring(text.cast("binary"), -_MAX_TEXT_BYTES, _MAX_TEXT_BYTES - width)
+    return F.substr(shortened, F.lit(width + 1)).cast("string")
+
+
+def _is_list_of(element: str, text: Column) -> Column:
+    """Whether the text is exactly one of the two forms. The repeats are possessive, so any length will do."""
+    return text.rlike(rf"\A(?:\{{{element}(?:,{element})*+\}}|\[{element}(?:, {element})*+\])\z")
+
+
+def is_plain_list(text: Column) -> Column:
+    """Whether the text is a non-empty list of ids just as the tokenizing jobs write it, which passes every check.
+
+    Nearly all staged text is, so the checks ask this first and parse only the rest.
+    """
+    return _is_list_of("1", text) | _is_list_of(_SMALL_INTEGER, text)
 
 
 def parse_int_array(text: Column) -> Column:
     """Read either text form as ``array<int>``. Null unless all of it is a strict JSON array of 32-bit integers."""
-    return F.when(text.rlike(_FLAT_INTEGER_LIST), F.from_json(braces_to_brackets(text), "array<int>"))
+    # An unpadded mask is known from its length alone.
+    ones = F.array_repeat(F.lit(1), (F.octet_length(text) / F.when(text.startswith("{"), 2).otherwise(3)).cast("int"))
+    parsed = F.from_json(braces_to_brackets(text), "array<int>")
+    return F.when(_is_list_of("1", text), ones).when(text.rlike(_FLAT_INTEGER_LIST), parsed)
+
+
+def is_int_array(text: Column) -> Column:
+    """Whether ``parse_int_array`` would read the text. False for null."""
+    return F.when(is_plain_list(text), True).otherwise(parse_int_array(text).isNotNull())
 
 
 def element_count(text: Column) -> Column:
@@ -54,7 +83,6 @@ def json_array_problem(text: Column) -> Column:
     opening = F.ltrim(text, F.lit(JSON_SPACE))
     return (
         F.when(text.isNull(), "missing")
-        .when(text.rlike(_PLAIN_ID_LIST), "none")
         .when(~is_json(text), "bad_json")
         .when(~opening.startswith("["), "not_array")
         .when(opening.rlike(r"\A\[\s*+\]"), "empty")

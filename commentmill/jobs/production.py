@@ -11,7 +11,7 @@ from commentmill.jobs.reports import per_table
 from commentmill.operators import gate
 from commentmill.operators.cleaning import clean_rows, load_time
 from commentmill.operators.profiling import column_statistics
-from commentmill.operators.tokens import token_count
+from commentmill.operators.tokens import positives, token_count
 from commentmill.runtime import storage
 from commentmill.runtime.concurrency import side_by_side
 from commentmill.runtime.sizing import spread, table_names
@@ -39,7 +39,7 @@ def gated_build(staged: DataFrame, clean: TableSet, known_tables: Sequence[str]
     built = table_names(sources.where(F.col("status") == "built"))
 
     passing = staged.where(F.col("table_name").isin(built)).select("table_name", *_STAGED_COLUMNS)
-    clean.replace(clean_rows(passing, strict=True), built)
+    clean.replace(clean_rows(spread(passing), strict=True), built)
 
     outputs, _ = side_by_side(
         clean.spark,
@@ -54,28 +54,33 @@ def gated_build(staged: DataFrame, clean: TableSet, known_tables: Sequence[str]
 def build_combined(batch_rows: DataFrame, stream_exports: DataFrame, table: str, rejects_table: str) -> DataFrame:
     """Replace one production table by the good rows of all staging tables and stream exports.
 
-    The other rows replace ``rejects_table``, with their source and ``reason``. Returns the counts per source.
+    The other rows replace ``rejects_table``, with their ``reason``. Rows of both tables keep their ``origin`` and
+    ``source_name``. Returns the counts per source, measured on the two tables.
     """
     spark = batch_rows.sparkSession
     exports = from_matching_files(stream_exports, STREAM_EXPORT_PATTERN)
     staged = _with_source(batch_rows, "batch", "table_name").union(_with_source(exports, "stream", "file_path"))
-    # Parsing is the costly part, and the two tables and the report share its result.
-    decided = storage.stored(gate.with_rejection_reason(spread(staged)), storage.work_folder(spark, "decided"))
-
-    reason = F.col("reason")
-    kept = decided.where(reason.isNull()).select(*_STAGED_COLUMNS, load_time().alias("loaded_at"))
-    rejects = decided.where(reason.isNotNull()).select(*_SOURCE, reason, "labels", "rejected_text.*")
-    schemas.enforce(kept, schemas.PRODUCTION)
+    kept = gate.admitted_rows(spread(staged))
+    rejects = gate.rejected_rows(staged).select(*_SOURCE, "reason", *_STAGED_COLUMNS)
+    schemas.enforce(kept.drop(*_SOURCE), schemas.PRODUCTION)
     side_by_side(
         spark, lambda: store_by_label(kept, table), lambda: rejects.write.saveAsTable(rejects_table, mode="overwrite")
     )
-    return decided.groupBy(*_SOURCE).agg(
-        F.count("*").alias("source_rows"),
-        F.count_if(reason == "bad_arrays").alias("bad_array_rows"),
-        F.count_if(reason == "bad_label").alias("bad_label_rows"),
-        F.count_if(reason.isNull()).alias("kept_rows"),
-        F.count_if(reason.isNull() & (F.col("labels") == 1)).alias("positives"),
-        token_count(),
+
+    reason = F.col("reason")
+    reasons = spark.table(rejects_table).select(*_SOURCE, reason)
+    return (
+        spark.table(table)
+        .unionByName(reasons, allowMissingColumns=True)
+        .groupBy(*_SOURCE)
+        .agg(
+            F.count("*").alias("source_rows"),
+            F.count_if(reason == "bad_arrays").alias("bad_array_rows"),
+            F.count_if(reason == "bad_label").alias("bad_label_rows"),
+            F.count_if(reason.isNull()).alias("kept_rows"),
+            positives(),
+            token_count(),
+        )
     )
 
 

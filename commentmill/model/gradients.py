@@ -13,8 +13,9 @@ from commentmill.model.tensors import Tensors, as_lists, as_matrix
 
 # No task, and no final gathering, receives more partial sums than fit in this.
 MAX_GATHER_BYTES = 256 << 20
-# Multiplications that make it worth a task to ship one more partial sum.
-_WORK_PER_TASK = 1 << 27
+# A task's multiplications: enough to be worth its partial sum, and few enough to be redone soon if it is lost.
+_MIN_WORK_PER_TASK = 1 << 27
+_MAX_WORK_PER_TASK = 1 << 36
 _CHUNK_ROWS = 1024
 _SUMS = "sums array<double>"
 
@@ -42,8 +43,8 @@ def mean_gradient(
         chunks = (batch.slice(at, _CHUNK_ROWS) for batch in batches for at in range(0, len(batch), _CHUNK_ROWS))
         return _total(_backpropagate(chunk, head, dropout) for chunk in chunks)
 
-    tasks = max(1, math.ceil(row_count * sum(sizes) / _WORK_PER_TASK))
-    tasks = min(tasks, 2 * examples.sparkSession.sparkContext.defaultParallelism)
+    work, cores = row_count * sum(sizes), examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(math.ceil(work / _MIN_WORK_PER_TASK), 2 * cores), work // _MAX_WORK_PER_TASK)
     partials = examples.coalesce(tasks).mapInArrow(sum_partition, _SUMS)
     fan_in = max(2, gather_bytes // (8 * sum(sizes)))
     while tasks > fan_in:

@@ -6,7 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentmill.functions.arrays import braces_to_brackets, is_bracketed, json_array_problem, parse_int_array
+from commentmill.functions.arrays import (
+    braces_to_brackets,
+    is_bracketed,
+    is_int_array,
+    is_plain_list,
+    json_array_problem,
+    parse_int_array,
+)
 from commentmill.runtime.sizing import evaluated_once
 from commentmill.schemas import TOKEN_COLUMNS, declared_types
 
@@ -21,11 +28,9 @@ def both_bracketed() -> Column:
     return is_bracketed(F.col("input_ids")) & is_bracketed(F.col("attention_mask"))
 
 
-def with_parsed_arrays(staged: DataFrame) -> DataFrame:
-    """Add ``parsed``, a struct of both columns as integer arrays, and whether the row is ``convertible``."""
-    parsed = F.struct(*(parse_int_array(F.col(name)).alias(name) for name in TOKEN_COLUMNS))
-    both_parsed = F.col("parsed.input_ids").isNotNull() & F.col("parsed.attention_mask").isNotNull()
-    return staged.withColumn("parsed", evaluated_once(parsed)).withColumn("convertible", both_bracketed() & both_parsed)
+def is_convertible() -> Column:
+    """Whether ``clean_rows`` would keep the row. Asking costs much less than converting."""
+    return both_bracketed() & is_int_array(F.col("input_ids")) & is_int_array(F.col("attention_mask"))
 
 
 def clean_rows(staged: DataFrame, loaded_at: datetime | None = None, strict: bool = False) -> DataFrame:
@@ -34,18 +39,24 @@ def clean_rows(staged: DataFrame, loaded_at: datetime | None = None, strict: boo
     Labels are not filtered and repeated rows stay. With ``strict``, bracketed text that is no integer array
     fails the query, where it would otherwise drop its row.
     """
-    candidates = with_parsed_arrays(staged.where(both_bracketed()))
-    keep = F.col("convertible")
+    parsed = F.struct(*(parse_int_array(F.col(name)).alias(name) for name in TOKEN_COLUMNS))
+    arrays = {name: F.col(f"parsed.{name}") for name in TOKEN_COLUMNS}
+    keep = arrays["input_ids"].isNotNull() & arrays["attention_mask"].isNotNull()
     if strict:
         keep = F.when(keep, True).otherwise(F.raise_error("bracketed text is no integer array"))
-    arrays = {name: F.col(f"parsed.{name}") for name in TOKEN_COLUMNS}
-    typed = candidates.where(keep).withColumns(arrays).drop("parsed", "convertible")
-    return typed.withColumn("loaded_at", load_time(loaded_at))
+    return (
+        staged.where(both_bracketed())
+        .withColumn("parsed", evaluated_once(parsed))
+        .where(keep)
+        .withColumns({**arrays, "loaded_at": load_time(loaded_at)})
+        .drop("parsed")
+    )
 
 
 def array_problem(text: Column) -> Column:
     """What is wrong with staged array text in either form, by ``json_array_problem``."""
-    return json_array_problem(braces_to_brackets(text, only_if_wrapped=True))
+    as_json = braces_to_brackets(text, only_if_wrapped=True)
+    return F.when(is_plain_list(text), "none").otherwise(json_array_problem(as_json))
 
 
 def invalid_arrays(staged: DataFrame) -> DataFrame:
@@ -70,14 +81,14 @@ def type_report(rows: DataFrame, declared: str, by: Sequence[str] = ()) -> DataF
         actual_type = actual_types.get(name)
         value = F.col(name) if actual_type else F.lit(None)
         is_array_text = (actual_type, declared_type) == ("string", "array<int>")
-        converted = parse_int_array(value) if is_array_text else value.try_cast(declared_type)
+        converts = is_int_array(value) if is_array_text else value.try_cast(declared_type).isNotNull()
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(declared_type).alias("declared_type"),
             F.lit(actual_type).cast("string").alias("actual_type"),
             F.lit(actual_type == declared_type).alias("types_match"),
             F.count(value).alias("checked_values"),
-            (F.count(value) - F.count(converted)).alias("unconvertible_values"),
+            (F.count(value) - F.count_if(converts)).alias("unconvertible_values"),
         )
 
     columns = F.array(*(describe(name, declared_type) for name, declared_type in declared_types(declared)))

@@ -21,7 +21,7 @@ CSV_ENDING = ".csv"
 NULL_MARKERS = ("", "NA", "null")
 LINES_PER_BLOCK = 16_384
 
-_FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
+_FIELD_AND_COMMA = r'((?:[^,"]+|"[^"]*")*+),'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 

@@ -24,8 +24,9 @@ def is_usable(phase: str | None = None) -> Column:
 
 
 def usable_logits(logits: DataFrame, phase: str | None = None) -> DataFrame:
-    """The usable rows. One that was logged twice counts once."""
-    return logits.where(is_usable(phase)).distinct()
+    """The usable rows, of all phases or of one, whose column then goes. A row that was logged twice counts once."""
+    usable = logits.where(is_usable(phase))
+    return (usable if phase is None else usable.drop("phase")).distinct()
 
 
 def batch_losses(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentmill.functions.arrays import is_plain_list
 from commentmill.functions.scores import is_label
-from commentmill.operators.cleaning import array_problem, both_bracketed, with_parsed_arrays
+from commentmill.operators.cleaning import array_problem, both_bracketed, clean_rows, is_convertible
 from commentmill.operators.quality import Suite
 from commentmill.operators.tokens import token_count
 from commentmill.schemas import LABEL_VALUES, TOKEN_COLUMNS
@@ -17,14 +18,19 @@ SOURCE_TESTS = [*OUTPUT_TESTS, "invalid_arrays"]
 
 def source_test_counts(staged: DataFrame) -> DataFrame:
     """Per ``table_name``: ``source_rows``, the rows that fail each source test, and the ``unconvertible`` ones."""
+    verdict = (
+        F.when(is_plain_list(F.col("input_ids")) & is_plain_list(F.col("attention_mask")), "sound")
+        .when(~_arrays_are_valid(), "invalid")
+        .when(both_bracketed() & ~is_convertible(), "unconvertible")
+    )
     return (
-        with_parsed_arrays(staged)
+        staged.withColumn("arrays", verdict)
         .groupBy("table_name")
         .agg(
             F.count("*").alias("source_rows"),
             *_column_failures(),
-            F.count_if(~_arrays_are_valid()).alias("invalid_arrays"),
-            F.count_if(both_bracketed() & ~F.col("convertible")).alias("unconvertible"),
+            F.count_if(F.col("arrays") == "invalid").alias("invalid_arrays"),
+            F.count_if(F.col("arrays") == "unconvertible").alias("unconvertible"),
         )
     )
 
@@ -46,16 +52,15 @@ def fails_any(tests: Sequence[str]) -> Column:
     return F.greatest(*tests) > 0
 
 
-def with_rejection_reason(staged: DataFrame) -> DataFrame:
-    """Decide row by row: add a ``reason`` (``bad_arrays``, ``bad_label`` or null) and type the token columns.
+def admitted_rows(staged: DataFrame) -> DataFrame:
+    """Deciding row by row: those with convertible arrays and label 0 or 1, typed and with a ``loaded_at``."""
+    return clean_rows(staged.where(is_label(F.col("labels"))))
 
-    A rejected row has null arrays, and keeps its two original texts in the struct ``rejected_text``.
-    """
-    reason = F.when(~F.col("convertible"), "bad_arrays").when(~is_label(F.col("labels")), "bad_label")
-    arrays = {name: F.when(reason.isNull(), F.col(f"parsed.{name}")) for name in TOKEN_COLUMNS}
-    rejected_text = F.when(reason.isNotNull(), F.struct(*TOKEN_COLUMNS))
-    decided = with_parsed_arrays(staged).withColumns({"reason": reason, "rejected_text": rejected_text, **arrays})
-    return decided.drop("parsed", "convertible")
+
+def rejected_rows(staged: DataFrame) -> DataFrame:
+    """All the rows that ``admitted_rows`` leaves out, unchanged, with a ``reason``: ``bad_arrays`` or ``bad_label``."""
+    reason = F.when(is_convertible(), "bad_label").otherwise("bad_arrays")
+    return staged.where(~is_label(F.col("labels")) | ~is_convertible()).withColumn("reason", reason)
 
 
 def check_agreement(staged: DataFrame, suite: Suite, by: Sequence[str]) -> DataFrame:
@@ -67,9 +72,9 @@ def check_agreement(staged: DataFrame, suite: Suite, by: Sequence[str]) -> DataF
     verdicts = [
         (~F.greatest(F.lit(False), *(rule.broken() for rule in array_rules))).alias("fits_suite"),
         _arrays_are_valid().alias("passes_source_test"),
-        F.col("convertible").alias("converts"),
+        is_convertible().alias("converts"),
     ]
-    return with_parsed_arrays(staged).groupBy(*by, *verdicts).agg(F.count("*").alias("row_count"))
+    return staged.groupBy(*by, *verdicts).agg(F.count("*").alias("row_count"))
 
 
 def _column_failures() -> list[Column]:
@@ -79,12 +84,4 @@ def _column_failures() -> list[Column]:
 
 
 def _arrays_are_valid() -> Column:
-    """After ``with_parsed_arrays``: whether neither column has an ``array_problem``."""
-
-    def is_valid(name: str) -> Column:
-        # Text that gave integers between matching brackets is a JSON array; only the rest needs a closer look.
-        text = F.col(name)
-        is_matched = (text.startswith("{") & text.endswith("}")) | (text.startswith("[") & text.endswith("]"))
-        return F.when(is_matched & (F.array_size(f"parsed.{name}") > 0), True).otherwise(array_problem(text) == "none")
-
-    return is_valid("input_ids") & is_valid("attention_mask")
+    return (array_problem(F.col("input_ids")) == "none") & (array_problem(F.col("attention_mask")) == "none")

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from commentmill.functions.arrays import constant
 from commentmill.schemas import LABEL_VALUES
 
-# What staged values must look like. The repeats are possessive, or long arrays would overflow the JVM's stack.
+# What staged values must look like. The groups are possessive, or long arrays would overflow the JVM's stack.
 UUID_PATTERN = "[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
-BRACE_IDS_PATTERN = r"\s*+\{\s*+\d++(?:\s*+,\s*+\d++)*+\s*+\}\s*+"
-BRACE_MASK_PATTERN = r"\s*+\{\s*+[01](?:\s*+,\s*+[01])*+\s*+\}\s*+"
-JSON_IDS_PATTERN = r"\s*+\[\s*+\d++(?:\s*+,\s*+\d++)*+\s*+\]\s*+"
-JSON_MASK_PATTERN = r"\s*+\[\s*+[01](?:\s*+,\s*+[01])*+\s*+\]\s*+"
+BRACE_IDS_PATTERN = r"\s*\{\s*\d+(?:\s*,\s*\d+)*+\s*\}\s*"
+BRACE_MASK_PATTERN = r"\s*\{\s*[01](?:\s*,\s*[01])*+\s*\}\s*"
+JSON_IDS_PATTERN = r"\s*\[\s*\d+(?:\s*,\s*\d+)*+\s*\]\s*"
+JSON_MASK_PATTERN = r"\s*\[\s*[01](?:\s*,\s*[01])*+\s*\]\s*"
 
 RULE_KINDS = ("not_null", "in_set", "pattern", "unique")
 RULE = ["column_name", "rule_name"]

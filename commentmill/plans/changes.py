@@ -11,11 +11,11 @@ from commentmill.jobs.validation import validate_folder
 from commentmill.operators.changes import changelog, merge_outcomes, parse_messages, strict_stops
 from commentmill.operators.tokens import positives, rows_at_limit, token_count, token_sum
 from commentmill.plans.common import given_classifier, given_tokenizer, stream_table
-from commentmill.runtime.sizing import spread, spread_by_size
-from commentmill.runtime.storage import size_in_bytes, work_folder
+from commentmill.runtime.sizing import spread
+from commentmill.runtime.storage import work_folder
 from commentmill.sources.exports import write_stream_export
 from commentmill.sources.streams import parquet_stream
-from commentmill.sources.tables import read_table, table_path
+from commentmill.sources.tables import read_table
 from commentmill.streaming.changes import (
     ActivityStream,
     AppendStream,
@@ -36,8 +36,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consume_topic(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
-    size = size_in_bytes(spark, table_path(data_dir, "change_events"))
-    job.catch_up(spread_by_size(stream_table(spark, data_dir, "change_events"), size), work_folder(spark, "progress"))
+    topic = spread(stream_table(spark, data_dir, "change_events"), stored_as=_messages(spark, data_dir))
+    job.catch_up(topic, work_folder(spark, "progress"))
 
 
 def change_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:

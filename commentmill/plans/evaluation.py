@@ -48,17 +48,18 @@ def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each epoch's validation ROC curve."""
     logits = _validation_logits(spark, data_dir)
-    return evaluation.roc_curve(usable_logits(logits), EPOCH, "logit", Ordering.ascending(logits, -F.col("logit")))
+    descending = Ordering.ascending(logits, -F.col("logit"))
+    return evaluation.roc_curve(usable_logits(logits, "val"), EPOCH, "logit", descending)
 
 
 def approx_validation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each epoch's validation AUC from quantile sketches, without sorting its scores."""
-    return evaluation.sketched_auc(usable_logits(_validation_logits(spark, data_dir)), EPOCH, "logit")
+    return evaluation.sketched_auc(usable_logits(_logits(spark, data_dir), "val"), EPOCH, "logit")
 
 
 def threshold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each epoch's confusion counts, precision and recall at its run's own threshold."""
-    return evaluation.confusion(usable_logits(_validation_logits(spark, data_dir)), _runs(spark, data_dir))
+    return evaluation.confusion(usable_logits(_logits(spark, data_dir), "val"), _runs(spark, data_dir))
 
 
 def best_checkpoint_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def auc_by_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each epoch's validation AUC on the examples that reach the length limit, and on the rest."""
     logits, at_limit = _validation_logits(spark, data_dir), F.size("input_ids") >= MAX_LENGTH
     lengths = read_table(spark, data_dir, "training_examples").select("example_id", at_limit.alias("at_limit"))
-    rows, group = usable_logits(logits).join(lengths, "example_id"), [*EPOCH, "at_limit"]
+    rows, group = usable_logits(logits, "val").join(lengths, "example_id"), [*EPOCH, "at_limit"]
     areas = evaluation.roc_auc(rows, group, "logit", Ordering.ascending(logits, F.col("logit")))
     return areas.select(*group, (F.col("positives") + F.col("negatives")).alias("row_count"), "positives", "auc")
 

@@ -1,5 +1,6 @@
 """Size checks for collecting rows, broadcasting them, and spreading them for parallelism."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,7 +13,8 @@ from commentmill.runtime import storage
 
 MAX_TABLES = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
-_BYTES_WORTH_A_TASK = 32 << 20
+# Spark cuts no file into smaller splits.
+_MIN_SPLIT_BYTES = 4 << 20
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -40,21 +42,24 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small to split, ahead of costly work on each row.
+def spread(rows: DataFrame, stored_as: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan that cannot be split that far, ahead of costly work on each row.
 
-    A large input already has enough tasks and is returned as it is, without a shuffle.
+    A large input already has enough tasks and is returned as it is, without a shuffle. A stream is judged by the
+    table that it is ``stored_as``.
     """
-    spark = rows.sparkSession
-    if not 0 < storage.input_file_count(rows) < spark.sparkContext.defaultParallelism:
+    spark, scan = rows.sparkSession, rows if stored_as is None else stored_as
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < storage.input_file_count(scan) < cores:
         return rows
-    return spread_by_size(rows, sum(storage.size_in_bytes(spark, path) for path in storage.input_files(rows)))
+    tasks = sum(_useful_splits(spark, path) for path in storage.input_files(scan))
+    return rows.repartition(cores) if tasks < cores else rows
 
 
-def spread_by_size(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """``spread`` for a batch or a stream whose stored size is known."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if stored_bytes < cores * _BYTES_WORTH_A_TASK else rows
+def _useful_splits(spark: SparkSession, path: str) -> int:
+    """How many tasks can share a file. A row group of a Parquet file is read by one."""
+    splits = math.ceil(storage.size_in_bytes(spark, path) / _MIN_SPLIT_BYTES)
+    return min(splits, storage.row_group_count(spark, path)) if splits > 1 and path.endswith(".parquet") else splits
 
 
 def evaluated_once(value: Column) -> Column:

@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -40,6 +40,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def literal(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -78,21 +86,15 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as a rule suite or a checkpoint of the classifier head."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, creating its folder."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
@@ -130,15 +132,14 @@ def partition_value_column(folder: Column) -> Column:
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
     """In a scan of files under ``root``: the path from there to each row's file."""
-    scheme_and_host = "^[^:/]+:(//[^/]*)?"
-    prefix = re.sub(scheme_and_host, "", qualified(spark, root)).rstrip("/")
-    encoded = F.regexp_replace("_metadata.file_path", scheme_and_host, "")
-    return F.substr(_percent_decoded(encoded), F.lit(len(prefix) + 2))
+    uri = F.col("_metadata.file_path")
+    root_uri = F.substring_index(uri, "/", qualified(spark, root).rstrip("/").count("/") + 1)
+    return _percent_decoded(F.substr(uri, F.length(root_uri) + 2))
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

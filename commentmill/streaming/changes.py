@@ -56,7 +56,9 @@ class StagingStream(StreamJob):
         self._strict = strict
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_messages(source, strict=self._strict)
+        # Only a dead letter needs its raw text, which would double the size of the cached micro-batch.
+        raw_text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        return parse_messages(source, strict=self._strict).withColumn("msg_value", raw_text)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with held(batch):

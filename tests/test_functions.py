@@ -36,7 +36,16 @@ def test_only_strict_arrays_of_32_bit_integers_are_parsed(spark):
     # Deliberately broken arrays, made up for this test.
     bad = ["", "7", "{1,2", "{1,}", "[,]", "[1 2]", "[01]", "[1.0]", "[1e2]", "[-]", "[1-2]", "[1,null]", '["1"]']
     bad += ["[[1]]", "[1] x]", "[1][2]", "{١٢}", "[1]\v", None]
-    check(spark, arrays.parse_int_array, good | limits | dict.fromkeys(bad))
+    masks = {"{1}": [1], "[1]": [1], "{1,1,1}": [1] * 3, "[1, 1, 1]": [1] * 3, "[1,1,1]": [1] * 3, "{1,11}": [1, 11]}
+    expected = good | limits | masks | dict.fromkeys(bad)
+    check(spark, arrays.parse_int_array, expected)
+    check(spark, arrays.is_int_array, {text: parsed is not None for text, parsed in expected.items()})
+
+
+def test_only_text_that_passes_every_check_is_plain(spark):
+    plain = ["{0}", "{101,999999999}", "[1, 0]"]
+    others = ["{}", "{01}", "{1,9999999999}", "{1]", " {1}", "{1}\n", "[1, ]", "{-1}"]
+    check(spark, arrays.is_plain_list, dict.fromkeys(plain, True) | dict.fromkeys(others, False))
 
 
 @settings(max_examples=5)

@@ -2,6 +2,9 @@
 
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from commentmill.runtime import storage
@@ -72,6 +75,17 @@ def test_only_a_scan_with_too_few_files_is_spread(spark, tmp_path):
     assert spread(many) is many
 
 
+def test_a_large_file_is_spread_only_if_its_row_groups_are_too_few(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    five_megabytes_per_core = pa.table({"n": np.arange(cores * 655_360)})
+    for row_groups in (1, cores):
+        path = str(tmp_path / f"{row_groups}.parquet")
+        layout = {"row_group_size": cores * 655_360 // row_groups, "compression": "none", "use_dictionary": False}
+        pq.write_table(five_megabytes_per_core, path, **layout)
+        rows = spark.read.parquet(path)
+        assert (spread(rows) is rows) == (row_groups == cores)
+
+
 def test_concurrent_actions_keep_their_order_job_properties_and_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "this test")
