@@ -1,5 +1,7 @@
 """``python -m commentmill``."""
 
+import sys
+
 from commentmill.cli import main
 
-main()
+sys.exit(main())

@@ -3,199 +3,99 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentmill import schemas
-from commentmill.jobs import datasets, inference, ingest, lake, production, retraining, staging, training, validation
-from commentmill.model.encoders import AttentionEncoder, Encoder, OnnxEncoder
-from commentmill.model.head import head_from_table, new_head
-from commentmill.model.settings import TrainingSettings
-from commentmill.model.tensors import Tensors
-from commentmill.operators.alerts import STANDARD_RULES
+from commentmill.commands import lake, model, queries, streams, warehouse
+from commentmill.jobs.ingest import append_folder, ingest_folder
+from commentmill.jobs.lake import copy_lake, discover_tables, inspect_lake
+from commentmill.jobs.training import run_history
+from commentmill.jobs.validation import validate_folder
 from commentmill.runtime import storage
-from commentmill.runtime.session import build_session
-from commentmill.sources.exports import write_stream_export
-from commentmill.sources.lake import Lake
-from commentmill.sources.records import load_alert_rules
-from commentmill.sources.streams import kafka_changes, parquet_stream
-from commentmill.sources.vocabulary import load_tokenizer
-from commentmill.sources.warehouse import Warehouse
-from commentmill.streaming import lake_commits
-from commentmill.streaming.alerts import AlertStream
-from commentmill.streaming.changes import StagingStream
-
-REPORT_ROWS = 200
-
-
-def load_staging(spark: SparkSession, lake_root: str, vocabulary: str, warehouse: str, replace: bool = False):
-    """Tokenize the lake into staging: append all its files, or with --replace load its current snapshots."""
-    job = staging.reload_staging if replace else staging.load_staging
-    return job(lake_root, load_tokenizer(spark, vocabulary), Warehouse(spark, warehouse).staging)
-
-
-def validate_staging(spark: SparkSession, warehouse: str, results_folder: str):
-    """Run the quality suite on every staging table and store the results."""
-    return validation.validate_tables(Warehouse(spark, warehouse).staging.read(), results_folder)
-
-
-def build(spark: SparkSession, warehouse: str, target: str = "prod"):
-    """Test the staging tables and build typed tables from those that pass, for target dev or prod."""
-    return production.build_production(Warehouse(spark, warehouse), target)
-
-
-def sql(spark: SparkSession, lake_root: str, warehouse: str, statement: str, parameters: dict | None = None):
-    """Run SQL on the views lake, lake_log and staged, binding --parameters, a JSON object."""
-    return lake.query_lake_and_warehouse(lake_root, Warehouse(spark, warehouse), statement, parameters)
-
-
-def export(spark: SparkSession, warehouse: str, table: str, output_folder: str):
-    """Export a production table's training columns as CSV."""
-    exported = datasets.export_training_set(_production_table(spark, warehouse, table), output_folder)
-    return exported.groupBy("labels").count()
-
-
-def batches(spark: SparkSession, warehouse: str, table: str, output_folder: str, settings: dict | None = None):
-    """Write a production table as padded training and validation mini-batches."""
-    prepared = datasets.prepare_batches(_production_table(spark, warehouse, table), output_folder, _settings(settings))
-    return prepared.groupBy("split_name").count()
-
-
-def train(spark: SparkSession, warehouse: str, table: str, weights: str, models: str, settings: dict | None = None):
-    """Train and register the classifier. --settings is a JSON object of training settings."""
-    examples = _production_table(spark, warehouse, table)
-    run = training.train_classifier(examples, *_untrained(spark, weights), models, _settings(settings))
-    return run.folder.metrics()
-
-
-def resume(spark: SparkSession, run_folder: str, models: str):
-    """Finish a stopped training run from its last checkpoint, and register the classifier."""
-    run = training.resume_run(spark, run_folder)
-    training.register_run(run, models)
-    return run.folder.metrics()
-
-
-def retrain(
-    spark: SparkSession,
-    warehouse: str,
-    table: str,
-    weights: str,
-    models: str,
-    mirror_folder: str,
-    settings: dict | None = None,
-):
-    """Export the training set, and train again only if it or the settings changed."""
-    examples, model = _production_table(spark, warehouse, table), _untrained(spark, weights)
-    return asdict(retraining.retrain_if_changed(examples, *model, models, mirror_folder, _settings(settings)))
-
-
-def score(spark: SparkSession, lake_root: str, vocabulary: str, weights: str, models: str, output_folder: str):
-    """Score and flag every comment in the lake with the latest registered classifier."""
-    classifier = inference.load_classifier(spark, models, load_tokenizer(spark, vocabulary), _encoder(spark, weights))
-    scores = inference.score_comments(Lake(spark, lake_root).rows, classifier, output_folder)
-    return scores.groupBy("table_name", "flagged").count()
-
-
-def stream_changes(
-    spark: SparkSession,
-    source: str,
-    vocabulary: str,
-    target_folder: str,
-    progress_folder: str,
-    kafka_servers: str | None = None,
-    strict: bool = False,
-    every: str | None = None,
-    export_folder: str | None = None,
-):
-    """Keep the keyed staging table up to date from a folder of change messages or, with --kafka-servers, a topic.
-
-    With --export-folder, the table is exported there as CSV once the stream has caught up, for validate-files.
-    """
-    if kafka_servers:
-        messages = kafka_changes(spark, kafka_servers, source)
-    else:
-        messages = parquet_stream(spark, source, schemas.CHANGE_MESSAGE)
-    job = StagingStream(spark, target_folder, load_tokenizer(spark, vocabulary), strict)
-    job.start(messages, progress_folder, every).awaitTermination()
-    if export_folder:
-        write_stream_export(job.staging.current(), export_folder)
-    return job.staging.current().groupBy("labels").count()
-
-
-def follow_lake(
-    spark: SparkSession,
-    lake_root: str,
-    vocabulary: str,
-    target_folder: str,
-    progress_folder: str,
-    every: str | None = None,
-):
-    """Keep a staging table in step with the commits of the lake's Delta tables."""
-    tokenizer = load_tokenizer(spark, vocabulary)
-    lake_commits.follow_lake(spark, lake_root, tokenizer, target_folder, progress_folder, every).awaitTermination()
-
-
-def stream_alerts(
-    spark: SparkSession,
-    source: str,
-    target_folder: str,
-    progress_folder: str,
-    rules: str | None = None,
-    finish: bool = False,
-    every: str | None = None,
-):
-    """Evaluate the standard alert rules, or those in a JSON file, on a folder that receives metric samples."""
-    job = AlertStream(spark, target_folder, load_alert_rules(spark, rules) if rules else STANDARD_RULES)
-    job.start(parquet_stream(spark, source, schemas.METRIC_SAMPLE), progress_folder, every).awaitTermination()
-    if finish:
-        job.finish()
-    return job.alerts.read().groupBy("alert", "alert_state").count()
+from commentmill.runtime.session import build_session, object_store_settings
 
+PRINTED_ROWS = 200
 
 COMMANDS: dict[str, Callable] = {
-    "ingest": ingest.ingest_folder,
-    "append-csv": ingest.append_folder,
-    "discover": lake.discover_tables,
-    "inspect": lake.inspect_lake,
-    "copy-lake": lake.copy_lake,
-    "load-staging": load_staging,
-    "validate-staging": validate_staging,
-    "validate-files": validation.validate_folder,
-    "build": build,
-    "sql": sql,
-    "export": export,
-    "batches": batches,
-    "train": train,
-    "resume": resume,
-    "retrain": retrain,
-    "score": score,
-    "stream-changes": stream_changes,
-    "follow-lake": follow_lake,
-    "stream-alerts": stream_alerts,
+    "ingest": ingest_folder,
+    "append-csv": append_folder,
+    "discover": discover_tables,
+    "inspect": inspect_lake,
+    "history": lake.history,
+    "snapshot": lake.snapshot,
+    "stale-files": lake.stale_files,
+    "copy-lake": copy_lake,
+    "sql": lake.sql,
+    "load-staging": warehouse.load_staging,
+    "publish": warehouse.publish,
+    "fetch": warehouse.fetch,
+    "validate-staging": warehouse.validate_staging,
+    "validate-files": validate_folder,
+    "unexpected-values": warehouse.unexpected_values,
+    "build": warehouse.build,
+    "export": warehouse.export,
+    "csv-to-training-sets": warehouse.csv_to_training_sets,
+    "batches": model.batches,
+    "train": model.train,
+    "resume": model.resume,
+    "retrain": model.retrain,
+    "runs": run_history,
+    "baseline": model.baseline,
+    "score": model.score,
+    "stream-changes": streams.stream_changes,
+    "stream-replica": streams.stream_replica,
+    "stream-production": streams.stream_production,
+    "stream-scores": streams.stream_scores,
+    "follow-lake": streams.follow_lake,
+    "stream-alerts": streams.stream_alerts,
+    "queries": queries.list_queries,
+    "query": queries.run_query,
+}
+
+# These jobs go on after a bad input. Such a row in the report makes the exit status 1, so that a scheduler notices.
+FAILURES = {
+    "ingest": "status = 'failed'",
+    "append-csv": "status <> 'appended'",
+    "validate-staging": "NOT success",
+    "validate-files": "NOT success",
+    "build": "status <> 'built'",
+    "csv-to-training-sets": "status <> 'exported'",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its report."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, print its report, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
-    command = COMMANDS[options.pop("command")]
-    report = command(SparkSession.getActiveSession() or build_session(), **options)
+    name, endpoint, report_folder = map(options.pop, ("command", "s3_endpoint", "save_report"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("commentmill").setLevel(logging.INFO)
+
+    settings = object_store_settings(endpoint) if endpoint else {}
+    report = COMMANDS[name](SparkSession.getActiveSession() or build_session(settings=settings), **options)
     if isinstance(report, DataFrame):
-        report.show(REPORT_ROWS, truncate=False)
-    elif report is not None:
+        if report_folder:
+            report = storage.stored(report, report_folder)
+        report.show(PRINTED_ROWS, truncate=False)
+        return int(name in FAILURES and not report.where(FAILURES[name]).isEmpty())
+    if report is not None:
         print(json.dumps(report))
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     """A command's required parameters are its arguments, and those with a default are its options."""
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--s3-endpoint", help="the address of the S3-compatible store behind s3a:// locations")
+    shared.add_argument("--save-report", help=f"a new folder for the whole report; {PRINTED_ROWS} rows are printed")
+
     parser = argparse.ArgumentParser("commentmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
             option = f"--{parameter.name.replace('_', '-')}"
@@ -206,28 +106,3 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 command.add_argument(option, type=json.loads if kind is dict else kind, default=parameter.default)
     return parser
-
-
-def _production_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    clean = Warehouse(spark, warehouse).clean()
-    if table not in clean.names():
-        raise LookupError(f"no production table was built from {table!r}; there are {clean.names()}")
-    return clean.read([table])
-
-
-def _encoder(spark: SparkSession, weights: str) -> Encoder:
-    """``weights`` is a folder with a pretrained ONNX model, or a Parquet table of tensors."""
-    if storage.exists(spark, f"{weights}/model.onnx"):
-        return OnnxEncoder.load(spark, weights)
-    return AttentionEncoder.from_table(spark.read.parquet(weights))
-
-
-def _untrained(spark: SparkSession, weights: str) -> tuple[Encoder, Tensors]:
-    encoder = _encoder(spark, weights)
-    if isinstance(encoder, OnnxEncoder):
-        return encoder, new_head(encoder.width)
-    return encoder, head_from_table(spark.read.parquet(weights))
-
-
-def _settings(values: dict | None) -> TrainingSettings:
-    return TrainingSettings(**(values or {}))

@@ -12,7 +12,7 @@ from commentmill.model.baseline import baseline_scores, fit_baseline
 from commentmill.model.encoders import Encoder
 from commentmill.model.head import with_scores
 from commentmill.model.settings import TrainingSettings
-from commentmill.model.store import Registry, RunFolder
+from commentmill.model.store import EPOCH_METRICS, Registry, RunFolder
 from commentmill.model.tensors import Tensors, load_tensors, save_tensors
 from commentmill.model.training import FEATURES, fit, labelled, store_features
 from commentmill.operators.splits import split_exact
@@ -84,6 +84,18 @@ def register_run(
     return registry.register(model_name, run.head, run.folder.settings().threshold, notes)
 
 
+def run_history(spark: SparkSession, model_folder: str) -> DataFrame:
+    """Compare the runs under a model folder: a row per run and completed epoch, with its settings and metrics."""
+    root = f"{model_folder}/runs"
+    run_name = F.substring_index(storage.relative_path(spark, root), "/", 1).alias("run_name")
+
+    def records(pattern: str, schema: str) -> DataFrame:
+        return spark.read.json(f"{storage.literal(root)}/*/{pattern}", schema).select(run_name, "*")
+
+    settings = records("settings.json", "epochs int, lr_linear1 double, lr_linear2 double, threshold double")
+    return settings.join(records("epoch-*/metrics.json", EPOCH_METRICS), "run_name")
+
+
 def train_baseline(
     examples: DataFrame, encoder: Encoder, output_folder: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:

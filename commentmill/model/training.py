@@ -3,6 +3,7 @@
 Only weights and gradient sums travel; the examples stay in files that any executor can read again.
 """
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ from commentmill.schemas import TOKEN_COLUMNS
 
 FEATURES = "example_id bigint, labels bigint, features array<double>"
 
+_log = logging.getLogger(__name__)
+
 
 def store_features(examples: DataFrame, encoder: Encoder, path: str) -> DataFrame:
     """Encode the examples once, since the encoder is frozen, and return ``example_id``, ``labels`` and ``features``."""
@@ -49,7 +52,9 @@ def fit(split: DataFrame, head: Tensors, run: RunFolder, stop_after: int | None
     train, val = (labelled(split).where(F.col("split_name") == name) for name in ("train", "val"))
     for epoch_no in range(done + 1, min(settings.epochs, stop_after or settings.epochs) + 1):
         state, training_metrics = _train_epoch(train, state, settings, epoch_no)
-        run.save_epoch(epoch_no, state, {**training_metrics, **_validate(val, state.weights)})
+        metrics = training_metrics | _validate(val, state.weights)
+        run.save_epoch(epoch_no, state, metrics)
+        _log.info("epoch %d of %d is saved in %s: %s", epoch_no, settings.epochs, run.path, metrics)
     return state.weights
 
 
@@ -79,6 +84,7 @@ def _train_epoch(train: DataFrame, state: Adam, settings: TrainingSettings, epoc
             gradient = mean_gradient(rows, train_rows // updates, state.weights, settings.dropout)
             loss_sum += gradient.loss * gradient.weight
             state = state.update(gradient.by_tensor, settings.rates)
+            _log.info("epoch %d, update %d of %d: loss %.4f", epoch_no, update_no + 1, updates, gradient.loss)
     return state, {"train_rows": train_rows, "avg_train_loss": loss_sum / batches}
 
 

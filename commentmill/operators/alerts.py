@@ -200,6 +200,27 @@ def episodes(alerts: DataFrame, rules: Sequence[AlertRule], grid: Grid = Grid())
     return alerts.groupBy(*ALERT, "active_since").agg(
         F.count("*").alias("ticks"),
         F.min(F.when(F.col("alert_state") == "firing", F.col("tick"))).alias("fired_at"),
-        F.timestamp_micros(F.unix_micros(F.max("tick")) + grid.step_micros).alias("ended_at"),
+        _end_of_run(grid).alias("ended_at"),
         F.when(high_is_bad, F.max("pct")).otherwise(F.min("pct")).alias("worst_pct"),
     )
+
+
+def notifications(alerts: DataFrame, rules: Sequence[AlertRule], grid: Grid = Grid()) -> DataFrame:
+    """The messages to send: per run that fires, one with ``status`` ``firing`` and one with ``resolved``.
+
+    ``due_at`` is the first firing tick, or the tick after the last. ``pct`` is the latest value of the run by then.
+    """
+
+    def message(status: str, due_at: Column, pct: Column) -> Column:
+        return F.struct(F.lit(status).alias("status"), due_at.alias("due_at"), pct.alias("pct"))
+
+    messages = F.array(
+        message("firing", F.min("tick"), F.min_by("pct", "tick")),
+        message("resolved", _end_of_run(grid), F.max_by("pct", "tick")),
+    )
+    runs = alerts.where(F.col("alert_state") == "firing").groupBy(*ALERT, "active_since").agg(messages.alias("pair"))
+    return with_annotations(runs.select(*ALERT, "active_since", F.inline("pair")), rules)
+
+
+def _end_of_run(grid: Grid) -> Column:
+    return F.timestamp_micros(F.unix_micros(F.max("tick")) + grid.step_micros)

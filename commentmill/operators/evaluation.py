@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from commentmill.functions.grid import quotient
 from commentmill.functions.scores import FLAG_THRESHOLD, bce_loss, is_finite, is_label, sigmoid
 from commentmill.operators.ordering import Ordering, number_rows, running_totals
+from commentmill.runtime.sizing import broadcast_if_small
 from commentmill.runtime.storage import cut_lineage
 
 EPOCH = ["run_id", "epoch_no"]
@@ -168,7 +169,7 @@ def confusion(rows: DataFrame, runs: DataFrame) -> DataFrame:
     flagged, positive = sigmoid(F.col("logit")) > F.col("threshold"), F.col("labels") == 1
     hits = F.count_if(flagged & positive)
     return (
-        rows.join(runs.select("run_id", "threshold"), "run_id", "left")
+        rows.join(broadcast_if_small(runs.select("run_id", "threshold")), "run_id", "left")
         .withColumn("threshold", F.coalesce("threshold", F.lit(FLAG_THRESHOLD)))
         .groupBy(*EPOCH, "threshold")
         .agg(

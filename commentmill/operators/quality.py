@@ -1,10 +1,10 @@
 """Data-quality rules. However many rules a suite has, its row rules share one scan."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentmill.functions.arrays import constant
@@ -165,11 +165,35 @@ def with_broken_rules(rows: DataFrame, suite: Suite) -> DataFrame:
         repeated = occurrences(rows.select(*columns), rule.column).where("occurrences > 1")
         rows = rows.join(repeated.select(rule.column, F.lit(True).alias(marker)), rule.column, "left")
         broken[rule] = F.col(marker)
+    return rows.select(*columns, _findings(broken).alias("broken_rules"))
+
+
+def common_unexpected_values(rows: DataFrame, suite: Suite, by: Sequence[str] = (), top: int = 20) -> DataFrame:
+    """Per group and broken rule: the ``top`` most frequent offending values, with ``row_count`` and ``value_rank``.
+
+    Counts say that a rule fails; these say why. Equally frequent values rank in the order of their text.
+    """
+    # Under ``unique`` every value is a suspect, and the count decides.
+    suspects = {rule: rule.broken() for rule in suite.rules}
+    suspects |= {rule: F.col(rule.column).isNotNull() for rule in suite.unique_rules}
+    most_frequent_first = Window.partitionBy(*by, *RULE).orderBy(F.desc("row_count"), "bad_value")
+    return (
+        rows.select(*by, F.inline(_findings(suspects)))
+        .groupBy(*by, *RULE, "bad_value")
+        .agg(F.count("*").alias("row_count"))
+        .where((F.col("rule_name") != "unique") | (F.col("row_count") > 1))
+        # Each task passes on only its own top values, so a rule with very many does not load a single one.
+        .withColumn("value_rank", F.row_number().over(most_frequent_first))
+        .where(F.col("value_rank") <= top)
+    )
+
+
+def _findings(conditions: Mapping[Rule, Column]) -> Column:
     findings = [
         F.when(condition, F.struct(*rule.naming(), F.col(rule.column).cast("string").alias("bad_value")))
-        for rule, condition in broken.items()
+        for rule, condition in conditions.items()
     ]
-    return rows.select(*columns, F.array_compact(F.array(*findings)).alias("broken_rules"))
+    return F.array_compact(F.array(*findings))
 
 
 def repeated_keys(rows: DataFrame, key: str, source: str, content: Sequence[str]) -> DataFrame:

@@ -99,6 +99,12 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(active, STANDARD_RULES).drop(*_PROCESSOR_LABELS)
 
 
+def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages for whoever is on call: one when an alert fires, and one when it is resolved."""
+    active = alerts.evaluate_rules(_samples(spark, data_dir), STANDARD_RULES)
+    return alerts.notifications(active, STANDARD_RULES).drop(*_PROCESSOR_LABELS)
+
+
 def stream_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three alerts as a stream writes them, without the samples that came over two minutes late."""
     job = AlertStream(spark, work_folder(spark, "alerts"), STANDARD_RULES)

@@ -1,6 +1,12 @@
 """DuckDB SQL for the results of the metric queries. It copies every sample to each tick that it can reach."""
 
 ON_TIME = "epoch_us(received_at) - epoch_us(ts) <= 120000000"
+# Each alert's summary, and its description from instance and value.
+_TEXTS = {
+    "NodeOutOfMemory": ("Node out of memory", "Node memory has reached {1}%"),
+    "HighCPULoad": ("High CPU usage", "CPU usage on {0} has exceeded 50% (current: {1}%)"),
+    "DiskSpaceLow": ("Low disk space", "Disk space on {0} has dropped below 10% (available: {1}%)"),
+}
 
 
 def _signals(condition: str = "true") -> str:
@@ -62,12 +68,16 @@ def _humanized(number: str) -> str:
     return f"printf('%.4g', {number} / pow(1000, {power}) + 0.0::DOUBLE) || trim('yzafpnum kMGTPEZY'[{power} + 9])"
 
 
-def _alert(name: str, labels: str, summary: str, description: str) -> str:
+def _annotated(name: str, columns: str, rows: str) -> str:
+    summary, description = _TEXTS[name]
     return f"""
-        WITH {SIGNALS}
-        SELECT {labels}, tick, pct, active_since, alert_state, alert, 'warning' AS severity, '{summary}' AS summary,
+        SELECT {columns}, 'warning' AS severity, '{summary}' AS summary,
                format('{description}', instance, {_humanized("pct")}) AS description
-        FROM alerts WHERE alert = '{name}'"""
+        FROM {rows} WHERE alert = '{name}'"""
+
+
+def _alert(name: str, labels: str) -> str:
+    return f"WITH {SIGNALS}" + _annotated(name, f"{labels}, tick, pct, active_since, alert_state, alert", "alerts")
 
 
 SIGNALS = _signals()
@@ -90,16 +100,9 @@ SELECT * EXCLUDE (us), {_humanized("reading")} AS shown FROM samples
 QUALIFY row_number() OVER (PARTITION BY metric, instance, cpu, cpu_mode, mountpoint, fstype ORDER BY ts DESC) = 1
 """
 
-ALERT_LOW_MEMORY = _alert("NodeOutOfMemory", "instance", "Node out of memory", "Node memory has reached {1}%")
-ALERT_HIGH_CPU = _alert(
-    "HighCPULoad", "instance", "High CPU usage", "CPU usage on {0} has exceeded 50% (current: {1}%)"
-)
-ALERT_LOW_DISK = _alert(
-    "DiskSpaceLow",
-    "instance, mountpoint, fstype",
-    "Low disk space",
-    "Disk space on {0} has dropped below 10% (available: {1}%)",
-)
+ALERT_LOW_MEMORY = _alert("NodeOutOfMemory", "instance")
+ALERT_HIGH_CPU = _alert("HighCPULoad", "instance")
+ALERT_LOW_DISK = _alert("DiskSpaceLow", "instance, mountpoint, fstype")
 
 ALERT_EPISODES = f"""
 WITH {SIGNALS}
@@ -109,6 +112,19 @@ SELECT alert, instance, mountpoint, fstype, active_since, count(*) AS ticks,
 FROM alerts GROUP BY alert, instance, mountpoint, fstype, active_since
 """
 
+ALERT_NOTIFICATIONS = f"""
+WITH {SIGNALS},
+firing AS (
+    SELECT alert, instance, mountpoint, fstype, active_since, alert_state AS status, tick AS due_at, pct
+    FROM alerts WHERE alert_state = 'firing'),
+next_ticks AS (SELECT * REPLACE ('resolved' AS status, due_at + INTERVAL 15 SECOND AS due_at) FROM firing),
+messages AS (
+    FROM firing ANTI JOIN next_ticks USING (alert, instance, mountpoint, fstype, due_at)
+    UNION ALL
+    FROM next_ticks ANTI JOIN firing USING (alert, instance, mountpoint, fstype, due_at))
+{" UNION ALL ".join(_annotated(name, "*", "messages") for name in _TEXTS)}
+"""
+
 STREAM_ALERT_RULES = f"WITH {_signals(ON_TIME)} SELECT * FROM alerts"
 
 STREAM_FREE_SPACE_WINDOWS = f"""

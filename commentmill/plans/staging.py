@@ -9,7 +9,7 @@ from commentmill.jobs.validation import quarantine_failing_rows, validate_files,
 from commentmill.operators.cleaning import clean_rows, invalid_arrays, type_report
 from commentmill.operators.gate import check_agreement
 from commentmill.operators.profiling import preview
-from commentmill.operators.quality import repeated_keys, staging_suite
+from commentmill.operators.quality import common_unexpected_values, repeated_keys, staging_suite
 from commentmill.operators.tokens import with_array_text
 from commentmill.plans.common import fresh_warehouse, stream_table
 from commentmill.runtime.sizing import spread
@@ -63,6 +63,12 @@ def failing_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.select("staged_id", "column_name", "rule_name", "table_name", "bad_value")
 
 
+def unexpected_value_counts(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Per staging table and broken rule, the offending values that occur most often."""
+    staged = _batch(spark, data_dir)
+    return common_unexpected_values(staged, staging_suite(staged.columns), ["table_name"], top)
+
+
 def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once across all exports, and whether their rows agree."""
     return repeated_keys(_exports(spark, data_dir), "id", "file_path", ["labels", *TOKEN_COLUMNS])

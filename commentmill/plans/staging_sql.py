@@ -70,6 +70,14 @@ SELECT staged_id, column_name, rule_name, table_name, value AS bad_value
 FROM ({rule_checks("staging_batch", "{}")}) WHERE unexpected
 """
 
+UNEXPECTED_VALUE_COUNTS = f"""
+SELECT *, (row_number() OVER (
+           PARTITION BY table_name, column_name, rule_name ORDER BY row_count DESC, bad_value))::INT AS value_rank
+FROM (SELECT table_name, column_name, rule_name, bad_value, count(*) AS row_count
+      FROM ({FAILING_ROWS_QUARANTINE}) GROUP BY ALL)
+QUALIFY value_rank <= 20
+"""
+
 REPEATED_ID_REPORT = """
 SELECT id, count(*) AS row_count, count(DISTINCT file_path) AS file_count,
        count(DISTINCT (labels, input_ids, attention_mask)) AS content_count

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from commentmill.cli import COMMANDS, main
+from commentmill.cli import COMMANDS, PRINTED_ROWS, main
 from commentmill.plans import changes_sql, metrics_sql
 from tests.onnx_model import write_model_folder
 from tests.support import DeltaFolder
@@ -14,8 +14,8 @@ from tests.support import DeltaFolder
 def run(spark, capsys):
     """Runs a command and returns the rows of the table that it printed, or else its JSON."""
 
-    def command(*arguments):
-        main([str(argument) for argument in arguments])
+    def command(*arguments, status=0):
+        assert main([str(argument) for argument in arguments]) == status
         printed = capsys.readouterr().out
         rows = [[cell.strip() for cell in line.split("|")[1:-1]] for line in printed.splitlines() if line[:1] == "|"]
         return sorted(rows[1:]) if rows else json.loads(printed or "null")
@@ -54,11 +54,37 @@ def test_from_a_drop_folder_to_scores(run, small_data, tmp_path):
     assert [row[:3] for row in epochs] == [["1", "14", "6"], ["2", "14", "6"]]
     assert run("resume", next((models / "runs").iterdir()), models) == epochs
     assert run("retrain", warehouse, "forum", weights, models, tmp_path / "mirror")["model_version"] == 3
+    assert sorted((row[1], row[5]) for row in run("runs", models)) == [("1", "1"), ("2", "1"), ("2", "2")]
+    assert [row[-1] for row in run("baseline", warehouse, "forum", weights, tmp_path / "baseline")] == ["1.0", "1.0"]
     assert sum(int(row[-1]) for row in run("score", lake, vocabulary, weights, models, tmp_path / "scores")) == 20
+    topic = f"{small_data.path}/change_events.parquet"
+    flags = run("stream-scores", topic, vocabulary, weights, models, tmp_path / "flags", tmp_path / "progress")
+    assert sum(int(count) for _, count in flags) == small_data.sql(changes_sql.IDS_OF_SCORED_MESSAGES).num_rows
     with pytest.raises(LookupError, match="no production table"):
         run("export", warehouse, "unknown", tmp_path / "export")
 
 
+def test_bad_data_stops_no_other_table_but_sets_the_exit_status(run, small_data, tmp_path):
+    drop, warehouse = tmp_path / "drop", tmp_path / "warehouse"
+    drop.mkdir()
+    (drop / "good.csv").write_text("comment_text,labels\nbal,1\n")
+    (drop / "odd.csv").write_text("comment_text,labels\nbal,7\nbam,7\n")
+    locations = drop, f"{small_data.path}/wordpiece_vocab.parquet", tmp_path / "lake", warehouse, tmp_path / "exports"
+    outcomes = run("csv-to-training-sets", *locations, status=1)
+    assert [row[:2] for row in outcomes] == [["good", "exported"], ["odd", "skipped"]]
+    run("validate-staging", warehouse, tmp_path / "results", status=1)
+    assert run("unexpected-values", warehouse) == [["odd", "labels", "in_set", "7", "2", "1"]]
+
+
+def test_named_queries_are_listed_and_run_with_parameters(spark, run, small_data, tmp_path):
+    assert "epoch_shuffle" in dict(run("queries"))
+    options = "--parameters", '{"epochs": 5}', "--save-report", tmp_path / "report"
+    assert len(run("query", "epoch_shuffle", small_data.path, *options)) == PRINTED_ROWS
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 5 * small_data.sql("FROM training_examples").num_rows
+    with pytest.raises(LookupError, match="no query"):
+        run("query", "read_table", small_data.path)
+
+
 def test_a_full_size_head_learns_on_a_pretrained_encoder(run, tmp_path):
     drop, lake, warehouse, encoder = (tmp_path / name for name in ("drop", "lake", "warehouse", "encoder"))
     write_model_folder(encoder)
@@ -78,9 +104,15 @@ def test_the_change_stream_and_the_validation_of_its_export(run, small_data, tmp
     counts = run("stream-changes", *inputs, tmp_path / "target", tmp_path / "progress", "--export-folder", exports)
     staged_rows = small_data.sql(changes_sql.STAGING_TABLE_WITHOUT_IDS).num_rows
     assert sum(int(count) for _, count in counts) == staged_rows
-    results = run("validate-files", exports, tmp_path / "suite.json", tmp_path / "results")
+    fails = not all(rule["success"] for rule in small_data.records(changes_sql.CHANGE_STREAM_VALIDATION))
+    results = run("validate-files", exports, tmp_path / "suite.json", tmp_path / "results", status=int(fails))
     assert [(row[0], int(row[3])) for row in results] == [("streaming.csv", staged_rows)] * 9
 
+    produced = run("stream-production", *inputs, tmp_path / "production", tmp_path / "production progress")
+    assert produced == [row for row in counts if row[0] in ("0", "1")]
+    replicated = run("stream-replica", inputs[0], tmp_path / "replica", tmp_path / "replica progress")
+    assert sum(int(count) for _, count in replicated) == small_data.sql(changes_sql.CHANGE_STREAM_KEYED_UPSERT).num_rows
+
 
 def test_following_and_inspecting_a_lake(spark, run, small_data, tmp_path):
     table = DeltaFolder(tmp_path / "lake" / "forum")
@@ -90,6 +122,11 @@ def test_following_and_inspecting_a_lake(spark, run, small_data, tmp_path):
     run("follow-lake", tmp_path / "lake", vocabulary, tmp_path / "target", tmp_path / "progress")
     assert spark.read.parquet(f"{tmp_path}/target/staging/*").count() == 1
 
+    table.commit(1, {"remove": {"path": "a.parquet"}})
+    assert [row[-2:] for row in run("history", tmp_path / "lake", "forum")] == [["1", "100"], ["0", "0"]]
+    assert run("snapshot", tmp_path / "lake", "forum", "--version", 0, "--columns", "comment_text") == [["bal"]]
+    assert run("stale-files", tmp_path / "lake") == [["forum", "a.parquet", "removed", "1", "1", "1"]]
+
 
 def test_alert_rules_from_a_file(run, small_data, tmp_path):
     texts = {"summary": "", "description": ""}

@@ -84,6 +84,8 @@ def test_an_alert_is_pending_then_firing_and_any_other_tick_resets_it(spark):
     )
     firing = alerts.with_annotations(active.where("alert_state = 'firing'"), alerts.STANDARD_RULES)
     assert_rows(firing.select("description"), [("Node memory has reached 500m%",)])
+    messages = alerts.notifications(active, alerts.STANDARD_RULES).select("status", "due_at", "summary")
+    assert_rows(messages, [("firing", at(135), "Node out of memory"), ("resolved", at(150), "Node out of memory")])
 
 
 def test_a_rule_needs_one_threshold():

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from commentmill import schemas
 from commentmill.jobs.validation import quarantine_failing_rows, validate_folder, validate_tables
 from commentmill.operators.profiling import column_statistics, preview
-from commentmill.operators.quality import Rule, Suite, repeated_keys, staging_suite, validate
+from commentmill.operators.quality import Rule, Suite, common_unexpected_values, repeated_keys, staging_suite, validate
 from commentmill.runtime.sizing import local_frame
 from commentmill.sources.records import load_suite, save_suite
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 ID = "0a1b2c3d-0000-4000-8000-00000000000{}".format
 RECORDS = [
@@ -100,6 +100,15 @@ def test_quarantine_and_passing_rows_hold_every_row_once(records, tmp_path):
     assert_rows(quarantined.where("labels = 0").select(F.inline("broken_rules")), [("id", "unique", ID(2))])
 
 
+def test_the_most_frequent_offenders_are_picked_before_they_meet_in_one_task(spark):
+    rows = local_frame(spark, [(value,) for value in ["x"] * 3 + ["z", "y", "1", "1", "2", None, None]], "id string")
+    suite = Suite("ids", (Rule("id", "not_null"), Rule("id", "unique"), Rule("id", "pattern", pattern=r"\d")))
+    offenders = common_unexpected_values(rows, suite, top=2).drop("column_name")
+    patterns, repeats = [("pattern", "x", 3, 1), ("pattern", "y", 1, 2)], [("unique", "x", 3, 1), ("unique", "1", 2, 2)]
+    assert_rows(offenders, [("not_null", None, 2, 1), *patterns, *repeats])
+    assert "row_number(), 2, Partial" in physical_plan(offenders)
+
+
 def test_repeats_are_told_from_conflicts(spark):
     rows = [("same", "f", None, "x"), ("same", "g", None, "x")]
     rows += [("differs", "f", None, "x"), ("differs", "f", "x", None)]

@@ -54,6 +54,7 @@ STATEMENTS = {
     staging.staging_file_validation: staging_sql.STAGING_FILE_VALIDATION,
     staging.stream_staging_validation: staging_sql.STREAM_STAGING_VALIDATION,
     staging.failing_rows_quarantine: staging_sql.FAILING_ROWS_QUARANTINE,
+    staging.unexpected_value_counts: staging_sql.UNEXPECTED_VALUE_COUNTS,
     staging.repeated_id_report: staging_sql.REPEATED_ID_REPORT,
     staging.invalid_array_rows: staging_sql.INVALID_ARRAY_ROWS,
     staging.array_check_agreement: staging_sql.ARRAY_CHECK_AGREEMENT,
@@ -93,6 +94,7 @@ STATEMENTS = {
     metrics.alert_high_cpu: metrics_sql.ALERT_HIGH_CPU,
     metrics.alert_low_disk: metrics_sql.ALERT_LOW_DISK,
     metrics.alert_episodes: metrics_sql.ALERT_EPISODES,
+    metrics.alert_notifications: metrics_sql.ALERT_NOTIFICATIONS,
     metrics.stream_alert_rules: metrics_sql.STREAM_ALERT_RULES,
     metrics.stream_free_space_windows: metrics_sql.STREAM_FREE_SPACE_WINDOWS,
 }

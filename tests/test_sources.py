@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from commentmill.jobs.exchange import fetch_table, publish_table
 from commentmill.runtime import storage
 from commentmill.runtime.concurrency import side_by_side
 from commentmill.runtime.session import object_store_settings
 from commentmill.runtime.sizing import broadcast_if_small, collect_bounded, local_frame, spread
 from commentmill.sources.jdbc import Database
-from tests.support import physical_plan, session_settings
+from tests.support import assert_rows, physical_plan, session_settings
 
 
 def stand_in_session(master, shared_folder):
@@ -111,6 +112,16 @@ def test_a_database_append_limits_its_connections():
     assert (options["mode"], options["dbtable"], options["numPartitions"]) == ("append", "staging.forum", 4)
 
 
+def test_a_fetched_table_is_staged_under_the_declared_types_and_published_unchanged(spark, warehouse):
+    database, as_in_database = Mock(), "id int, attention_mask string, input_ids string, labels int"
+    database.read.return_value = local_frame(spark, [(1, "{1}", "{7}", 0), (2, None, "{8", None)], as_in_database)
+    assert_rows(fetch_table(database, "staging.forum", "id", warehouse.staging, "forum"), [("forum", 2)])
+    assert_rows(publish_table(warehouse.staging, "forum", database, "staging.copy"), [("forum", 2)])
+    assert_rows(database.append.call_args.args[0], [(0, "{7}", "{1}"), (None, "{8", None)])
+    with pytest.raises(LookupError, match="no staging table"):
+        publish_table(warehouse.staging, "unknown", database, "staging.copy")
+
+
 def test_an_object_store_is_reached_encrypted_unless_its_address_says_otherwise():
     addresses = ("http://store.example:9000", "https://store.example", "store.example")
     encrypted = [object_store_settings(address)["spark.hadoop.fs.s3a.connection.ssl.enabled"] for address in addresses]
