@@ -41,45 +41,71 @@ def _consume_topic(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
 
 
 def change_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid messages as a changelog of inserts, retractions, updates and deletes."""
+    """The valid messages as a changelog of inserts, retractions, updates and deletes.
+
+    An update gives two rows, for its old and its new image. Tombstones and invalid messages give none, and a
+    redelivered message counts once.
+    """
     return changelog(parse_messages(spread(_messages(spark, data_dir))))
 
 
 def change_strict_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each topic partition would stop if an invalid message ended its consumption."""
+    """Where each topic partition would stop if an invalid message ended its consumption.
+
+    It shows what the strict mode would cost before it is turned on: per partition, the messages accepted before the
+    stop and those held up behind it.
+    """
     return strict_stops(parse_messages(spread(_messages(spark, data_dir))))
 
 
 def change_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter table after the whole topic: each invalid message with its reason."""
+    """The dead-letter table after the whole topic: each invalid message with its reason.
+
+    Messages are kept unchanged, so that they can be repaired and sent again. The valid ones go on meanwhile.
+    """
     job = QuarantineStream(spark, work_folder(spark, "quarantine"))
     _consume_topic(job, spark, data_dir)
     return job.dead_letters.read()
 
 
 def change_stream_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed staging table after the whole topic: each current comment, tokenized, under a stable id."""
+    """The keyed staging table after the whole topic: each current comment, tokenized, under a stable id.
+
+    This is the main streaming job. A key's greatest offset decides its row, so late and repeated messages do no
+    harm. An insert without a key gets a row of its own.
+    """
     job = StagingStream(spark, work_folder(spark, "staging"), given_tokenizer(spark, data_dir))
     _consume_topic(job, spark, data_dir)
     return job.staging.current()
 
 
 def change_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the keyed staging table as CSV, and check the files against the saved nine-rule suite."""
+    """Export the keyed staging table as CSV, and check the files against the saved nine-rule suite.
+
+    It shows that the stream's output meets the rules that its consumers rely on. A row per rule.
+    """
     folder = work_folder(spark, "stream-export")
     write_stream_export(change_stream_to_staging(spark, data_dir), f"{folder}/export")
     return validate_folder(spark, f"{folder}/export", f"{folder}/suite.json", f"{folder}/results").drop("file_path")
 
 
 def change_stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replica of the operational table after the whole topic."""
+    """The replica of the operational table after the whole topic.
+
+    A row per key that is not deleted, with the offset and operation of its deciding change. Analysts can query it
+    without loading the operational database.
+    """
     job = ReplicaStream(spark, work_folder(spark, "replica"))
     _consume_topic(job, spark, data_dir)
     return job.replica.current().drop("partition_no")
 
 
 def change_batch_merge(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
-    """Merge the later messages into the replica built from the earlier ones; what happened to each of their keys."""
+    """Merge the later messages into the replica built from the earlier ones; what happened to each of their keys.
+
+    This catches a replica up in one batch, for example after an outage. A key is ``inserted``, ``updated``,
+    ``deleted``, or ``unchanged`` if nothing newer came for it.
+    """
     messages, is_earlier = _messages(spark, data_dir), F.col("broker_ts") < cutover
     job = ReplicaStream(spark, work_folder(spark, "replica"))
     job.merge(messages.where(is_earlier))
@@ -89,7 +115,10 @@ def change_batch_merge(spark: SparkSession, data_dir: str, cutover: datetime = C
 
 
 def change_stream_resume(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
-    """Stop the append-only stream at the cutover and resume it; per run and partition, what was appended."""
+    """Stop the append-only stream at the cutover and resume it; per run and partition, what was appended.
+
+    The second run knows only the saved progress. Together the two must hold every new comment exactly once.
+    """
     messages, is_earlier = _messages(spark, data_dir), F.col("broker_ts") < cutover
     folder, tokenizer = work_folder(spark, "append"), given_tokenizer(spark, data_dir)
     for run_no, arrivals in enumerate([is_earlier, ~is_earlier], start=1):
@@ -103,7 +132,11 @@ def change_stream_resume(spark: SparkSession, data_dir: str, cutover: datetime =
 
 
 def change_stream_to_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a production table and a quarantine; per destination and label, what they hold."""
+    """Stream the topic into a production table and a quarantine; per destination and label, what they hold.
+
+    Fresh comments become training rows without waiting for a batch build. A row is quarantined while its label is
+    not 0 or 1, and an update can move it either way.
+    """
     tokenizer = given_tokenizer(spark, data_dir)
     job = ProductionStream(spark, work_folder(spark, "production"), tokenizer)
     _consume_topic(job, spark, data_dir)
@@ -114,14 +147,22 @@ def change_stream_to_production(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def change_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ten minutes of change time and operation: messages, positive labels and the greatest delivery lag."""
+    """Per ten minutes of change time and operation: messages, positive labels and the greatest delivery lag.
+
+    It shows bursts of hostile comments and a capture that falls behind. A late message still counts in its own
+    window.
+    """
     job = ActivityStream(spark, work_folder(spark, "activity"))
     _consume_topic(job, spark, data_dir)
     return job.windows.read()
 
 
 def stream_comment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored score and flag of every new or edited comment on the topic."""
+    """The stored score and flag of every new or edited comment on the topic.
+
+    Moderators can act on a comment as it arrives. A text gets the same score as in batch, and each message is
+    scored once.
+    """
     job = ScoringStream(spark, work_folder(spark, "scores"), given_classifier(spark, data_dir))
     _consume_topic(job, spark, data_dir)
     return job.scores.read()

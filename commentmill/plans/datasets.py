@@ -25,56 +25,91 @@ def _by_id(examples: DataFrame) -> Ordering:
 
 
 def training_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the training columns as CSV; the rows read back from the export."""
+    """Export the training columns as CSV; the rows read back from the export.
+
+    The export hands the training set to tools outside Spark. It has a header and arrays as JSON text, and replaces
+    any earlier one.
+    """
     return export_training_set(spread(_examples(spark, data_dir)), work_folder(spark, "export"))
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training set's size and a content identity that ignores row order."""
+    """The training set's size and a content identity that ignores row order.
+
+    Ids and load times play no part, so a rebuild with the same content has the same fingerprint and needs no
+    retraining.
+    """
     return spread(_examples(spark, data_dir)).agg(F.count("*").alias("row_count"), fingerprint())
 
 
 def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reproducible 70/30 split with an exact validation size."""
+    """A reproducible 70/30 split with an exact validation size.
+
+    The validation side has three tenths of the examples, rounded up. They are chosen by a hash of their ids, so
+    labels and file layout play no part.
+    """
     return split_exact(_examples(spark, data_dir).select("example_id", "labels"))
 
 
 def train_val_split_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A split of about 70/30 in which no example changes sides as the set grows."""
+    """A split of about 70/30 in which no example changes sides as the set grows.
+
+    Models trained at different times can then be compared, since none has seen another's validation examples.
+    """
     return split_stable(_examples(spark, data_dir).select("example_id", "labels"))
 
 
 def epoch_shuffle(spark: SparkSession, data_dir: str, epochs: int = 3, seed: int = 0) -> DataFrame:
-    """Each example's place in a new, reproducible order for every epoch."""
+    """Each example's place in a new, reproducible order for every epoch.
+
+    An order depends only on the seed, the epoch and the ids, so a resumed run sees the same one.
+    """
     return epoch_positions(_examples(spark, data_dir), epochs, seed=seed)
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each example's mini-batch and slot when the set is cut into runs of 64 by id."""
+    """Each example's mini-batch and slot when the set is cut into runs of 64 by id.
+
+    Only the last batch may be short, and no example is dropped to fill it.
+    """
     examples = _examples(spark, data_dir).select("example_id")
     batched, _ = with_batches(examples, _by_id(examples))
     return batched
 
 
 def pad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each example's ids and mask, padded to the longest row of its mini-batch."""
+    """Each example's ids and mask, padded to the longest row of its mini-batch.
+
+    That makes each batch a rectangle with far fewer cells than padding to the length limit would. Nothing is cut.
+    """
     examples = _examples(spark, data_dir)
     padded = with_array_text(padded_batches(examples, _by_id(examples)), to_json_text)
     return padded.select("example_id", "batch_no", "width", "labels", *TOKEN_COLUMNS)
 
 
 def padding_cost_by_batch_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that per-batch padding feeds the encoder, at batch sizes from 16 to 128."""
+    """The cells that per-batch padding feeds the encoder, at batch sizes from 16 to 128.
+
+    A larger batch more likely holds a long row. ``padding_share`` is the part of the encoder's work that goes to
+    padding.
+    """
     examples = _examples(spark, data_dir)
     return padding_cost(examples, _by_id(examples), [16, 32, 64, 128])
 
 
 def training_batch_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored training and validation mini-batches: split, shuffled, batched and padded."""
+    """The stored training and validation mini-batches: split, shuffled, batched and padded.
+
+    They are ready for an outside trainer. Training rows come in a reproducible random order, and validation rows by
+    id.
+    """
     return with_array_text(prepare_batches(_examples(spark, data_dir), work_folder(spark, "batches")), to_json_text)
 
 
 def sequence_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the sequence length per label, for choosing the length limit."""
+    """Estimated percentiles of the sequence length per label, for choosing the length limit.
+
+    A row per label and percentile. They come from a mergeable sketch, so the lengths are never sorted.
+    """
     lengths = percentiles(_examples(spark, data_dir), ["labels"], F.size("input_ids"), [50, 90, 95, 99])
     return lengths.withColumnRenamed("estimate", "length_estimate")

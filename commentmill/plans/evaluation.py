@@ -28,42 +28,66 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each validation logit as a probability, flagged if it is above 0.45."""
+    """Each validation logit as a probability, flagged if it is above 0.45.
+
+    A null or NaN logit has neither score nor flag. A row that was logged twice counts once.
+    """
     rows = _validation_logits(spark, data_dir).select(*EPOCH, "example_id", "labels", "logit").distinct()
     score = sigmoid(F.col("logit"))
     return rows.withColumns({"score": score, "flagged": flag(score)}).drop("logit")
 
 
 def batch_bce_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean binary cross-entropy of every mini-batch."""
+    """The mean binary cross-entropy of every mini-batch.
+
+    Spikes point to bad batches or too high a learning rate. Rows without a finite logit or a label of 0 or 1 are
+    left out.
+    """
     return evaluation.batch_losses(usable_logits(_logits(spark, data_dir)), [*EPOCH, "phase"])
 
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored run record: training loss and exact validation AUC per epoch, beside the run's parameters."""
+    """The stored run record: training loss and exact validation AUC per epoch, beside the run's parameters.
+
+    It is what runs are compared by. The loss is the mean of the batch means, and the AUC is null unless both labels
+    occur.
+    """
     record = evaluation.run_record(_logits(spark, data_dir), _runs(spark, data_dir))
     return append_results(record, work_folder(spark, "run-record"))
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of each epoch's validation ROC curve."""
+    """Every point of each epoch's validation ROC curve.
+
+    A point per distinct logit shows how many hostile and how many harmless comments a threshold there would flag.
+    """
     logits = _validation_logits(spark, data_dir)
     descending = Ordering.ascending(logits, -F.col("logit"))
     return evaluation.roc_curve(usable_logits(logits, "val"), EPOCH, "logit", descending)
 
 
 def approx_validation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each epoch's validation AUC from quantile sketches, without sorting its scores."""
+    """Each epoch's validation AUC from quantile sketches, without sorting its scores.
+
+    It is meant for very large validation sets, and is off by less than 0.003 whatever the ties.
+    """
     return evaluation.sketched_auc(usable_logits(_logits(spark, data_dir), "val"), EPOCH, "logit")
 
 
 def threshold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each epoch's confusion counts, precision and recall at its run's own threshold."""
+    """Each epoch's confusion counts, precision and recall at its run's own threshold.
+
+    The AUC judges the ranking; this judges the flags that moderators would see. A run that recorded no threshold
+    gets 0.45.
+    """
     return evaluation.confusion(usable_logits(_logits(spark, data_dir), "val"), _runs(spark, data_dir))
 
 
 def best_checkpoint_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's best and last epoch by validation AUC, and the ranking of the runs."""
+    """Each run's best and last epoch by validation AUC, and the ranking of the runs.
+
+    It picks the checkpoint to register. A last epoch that is well below the best one is a sign of overfitting.
+    """
     best = evaluation.best_epochs(evaluation.validation_auc(_logits(spark, data_dir)))
     return best.join(_runs(spark, data_dir), "run_id", "left").select(
         "run_id", "best_epoch", "best_auc", "last_epoch", "last_auc", "lr_linear1", "lr_linear2", "run_rank"
@@ -71,7 +95,10 @@ def best_checkpoint_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_by_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each epoch's validation AUC on the examples that reach the length limit, and on the rest."""
+    """Each epoch's validation AUC on the examples that reach the length limit, and on the rest.
+
+    A gap between the two shows what cutting long comments costs the classifier.
+    """
     logits, at_limit = _validation_logits(spark, data_dir), F.size("input_ids") >= MAX_LENGTH
     lengths = read_table(spark, data_dir, "training_examples").select("example_id", at_limit.alias("at_limit"))
     rows, group = usable_logits(logits, "val").join(lengths, "example_id"), [*EPOCH, "at_limit"]
@@ -80,7 +107,11 @@ def auc_by_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_training_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored progress of each epoch: its loss at every tenth step and the average until then."""
+    """The stored progress of each epoch: its loss at every tenth step and the average until then.
+
+    A run that diverges can be stopped early. The last step is always shown, and late rows revise the steps that
+    they belong to.
+    """
     job = ProgressStream(spark, work_folder(spark, "training-progress"))
     job.catch_up(stream_table(spark, data_dir, "run_logits"), work_folder(spark, "progress"))
     return job.progress()

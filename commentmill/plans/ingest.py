@@ -16,24 +16,40 @@ def _drop_folder(spark: SparkSession, data_dir: str) -> CsvFiles:
 
 
 def csv_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the readable CSV files, typed, with quoted line breaks kept."""
+    """Every record of the readable CSV files, typed, with quoted line breaks kept.
+
+    Columns are found by the header's names. Empty fields, NA and null are null, as is a label that is no integer. A
+    file with an unclosed quote or an overlong record gives no rows, since none of them could be trusted.
+    """
     return _drop_folder(spark, data_dir).typed(schemas.COMMENT)
 
 
 def csv_folder_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each CSV file into its own lake table; per file, whether that worked and what the table holds."""
+    """Load each CSV file into its own lake table; per file, whether that worked and what the table holds.
+
+    This is the first step for newly labelled data. A file that cannot be read has status ``failed`` and null
+    counts, and stops no other file.
+    """
     return ingest_files(_drop_folder(spark, data_dir), work_folder(spark, "lake")).drop("reason")
 
 
 def csv_append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all CSV records to an empty comment table by column name; per file, what went in and what did not."""
+    """Append all CSV records to an empty comment table by column name; per file, what went in and what did not.
+
+    This feeds the operational table whose changes the streams follow. A record whose label is no integer is set
+    aside, and a file that lacks one of the table's columns is left out whole.
+    """
     table = fresh_warehouse(spark).production_table("comments")
     spark.sql(f"CREATE TABLE {table} ({schemas.COMMENT}) USING parquet")
     return append_by_name(_drop_folder(spark, data_dir), table, work_folder(spark, "rejects"))
 
 
 def csv_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry each CSV file through lake, staging and production to an export; per file, how far it got."""
+    """Carry each CSV file through lake, staging and production to an export; per file, how far it got.
+
+    It shows in one call whether a delivery is fit for training: a file is ``exported``, or ``skipped`` because some
+    label is not 0 or 1, or ``unreadable``.
+    """
     csv, tokenizer = _drop_folder(spark, data_dir), given_tokenizer(spark, data_dir)
     lake_root, exports = work_folder(spark, "lake"), work_folder(spark, "exports")
     return files_to_training_sets(csv, tokenizer, lake_root, fresh_warehouse(spark), exports)

@@ -59,68 +59,115 @@ def _load_inputs(spark: SparkSession, data_dir: str, with_logs: bool) -> tuple[s
 
 
 def lake_table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables found under the lake root: whether each has a log, and its files and rows."""
+    """The tables found under the lake root: whether each has a log, and its files and rows.
+
+    Loads start from this listing, so a new table needs no configuration. The counts take in stale files too.
+    """
     return discover_tables(spark, _lake_root(spark, data_dir))
 
 
 def lake_upload_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the lake to another root; per table, the files, rows and log lines that arrived."""
+    """Copy the lake to another root; per table, the files, rows and log lines that arrived.
+
+    Everything goes along, stale files and logs included, so that earlier versions can still be read from the copy.
+    """
     return copy_lake(spark, _lake_root(spark, data_dir), work_folder(spark, "lake-copy"))
 
 
 def lake_table_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged table at its first and latest version: schema, live files, rows and commits."""
+    """Every logged table at its first and latest version: schema, live files, rows and commits.
+
+    It is the first look at an unfamiliar lake. The two rows of a table show how it has grown and whether its schema
+    changed.
+    """
     return commit_log.inspect_tables(_rows(spark, data_dir), _log(spark, data_dir), {"first": 0, "latest": None})
 
 
 def lake_snapshot_read(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
-    """The comments of every table as they were at an earlier version."""
+    """The comments of every table as they were at an earlier version.
+
+    This reproduces the input of an earlier load. Later commits have no effect, and folders without a log give no
+    rows.
+    """
     return commit_log.snapshot(_rows(spark, data_dir), _log(spark, data_dir), version).drop("file_name")
 
 
 def lake_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data files that make up each table now."""
+    """The data files that make up each table now.
+
+    A file is live if its last line in the log adds it. It is listed with the version and the size of that add.
+    """
     return commit_log.live_files(_log(spark, data_dir))
 
 
 def lake_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every commit's operation and metrics, and the table's size after it."""
+    """Every commit's operation and metrics, and the table's size after it.
+
+    It tells which write made a table grow or shrink. Metrics are as the writer recorded them, while sizes come from
+    the adds and removes themselves.
+    """
     return commit_log.history(_log(spark, data_dir))
 
 
 def lake_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table, whether its commit log is complete and plain enough to be replayed."""
+    """Per table, whether its commit log is complete and plain enough to be replayed.
+
+    The snapshot jobs refuse a table that has a ``problem`` here, since they could return wrong rows for it.
+    """
     return commit_log.log_problems(_log(spark, data_dir))
 
 
 def lake_file_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per data file, the row count and each column's minimum, maximum and nulls, for data skipping."""
+    """Per data file, the row count and each column's minimum, maximum and nulls, for data skipping.
+
+    A reader can pass over every file whose range rules out its filter. Texts compare by code point and are not
+    shortened.
+    """
     return skipping_statistics(_rows(spark, data_dir), commit_log.FILE, {"labels": "label", "comment_text": "text"})
 
 
 def lake_stale_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The removed and uncommitted files that a plain folder scan would still read."""
+    """The removed and uncommitted files that a plain folder scan would still read.
+
+    The appending load ignores the log, so these rows, with their positives, would reach staging although they are
+    not part of their table.
+    """
     return commit_log.stale_files(_rows(spark, data_dir), _log(spark, data_dir))
 
 
 def sql_over_lake_and_staging(spark: SparkSession, data_dir: str, label: int = 1) -> DataFrame:
-    """One parameterised statement that compares each table's size and label share in lake and staging."""
+    """One parameterised statement that compares each table's size and label share in lake and staging.
+
+    A table that is on one side only, or whose share differs between the two, points to a missed or a repeated load.
+    """
     views = {"lake": _rows(spark, data_dir), "staged": read_table(spark, data_dir, "staging_batch")}
     return run_sql(spark, LABEL_BALANCE, views, {"label": label})
 
 
 def lake_to_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenize every lake folder and append it to its staging table; per table, the audit of that load."""
+    """Tokenize every lake folder and append it to its staging table; per table, the audit of that load.
+
+    This is the main batch job. The staging tables start as ``staging_batch`` has them. Nothing is filtered or
+    deduplicated, so ``rows_inserted`` must equal the folder's rows.
+    """
     return load_staging(*_load_inputs(spark, data_dir, with_logs=False))
 
 
 def live_snapshot_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the staging tables by the lake's current snapshots; per table, what was left out and loaded."""
+    """Replace the staging tables by the lake's current snapshots; per table, what was left out and loaded.
+
+    Unlike the appending load, this one leaves stale files out and can be run again safely. A folder without a log
+    is loaded whole.
+    """
     return reload_staging(*_load_inputs(spark, data_dir, with_logs=True), check_logs=False)
 
 
 def stream_lake_commits_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the commits as a stream; the staging table that results, with a row per live comment."""
+    """Follow the commits as a stream; the staging table that results, with a row per live comment.
+
+    Only newly added files are tokenized and the rows of removed ones are withdrawn, so the cost follows the commits
+    and not the size of the lake.
+    """
     folder = work_folder(spark, "commit-stream")
     job = CommitStream(spark, folder, given_tokenizer(spark, data_dir), lambda: _rows(spark, data_dir))
     job.catch_up(stream_table(spark, data_dir, "lake_log"), f"{folder}/checkpoint")

@@ -33,7 +33,11 @@ def _alert_rows(samples: DataFrame, rule: AlertRule, *labels: str) -> DataFrame:
 
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable samples that two selectors pick: idle processor seconds, and free space on real disks."""
+    """The usable samples that two selectors pick: idle processor seconds, and free space on real disks.
+
+    Selectors are the start of every alert rule. A pattern must match a label's whole value, and a null label counts
+    as empty text.
+    """
     usable = series.usable_samples
     idle, disks = (
         usable(_samples(spark, data_dir).where(selector.condition())).withColumn("selector", F.lit(name))
@@ -43,12 +47,20 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' latest reading at each 15-second tick, carried for up to five minutes."""
+    """Every series' latest reading at each 15-second tick, carried for up to five minutes.
+
+    Scrapes are irregular, so series can be compared only on a common grid. A series that has been silent for longer
+    has no row.
+    """
     return series.readings_at_ticks(_samples(spark, data_dir))
 
 
 def series_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free memory and disk space, in percent, at each tick."""
+    """Free memory and disk space, in percent, at each tick.
+
+    Available and total are matched by their labels. A series without its partner gives no row, and a total of 0
+    gives null.
+    """
     samples = _samples(spark, data_dir)
     memory = series.percent_of(samples, alerts.MEMORY_AVAILABLE, alerts.MEMORY_TOTAL)
     disk = series.percent_of(samples, alerts.DISK_AVAILABLE, alerts.DISK_SIZE)
@@ -57,56 +69,90 @@ def series_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each processor counter's rate per second over a sliding two minutes, corrected for restarts."""
+    """Each processor counter's rate per second over a sliding two minutes, corrected for restarts.
+
+    A window needs two samples. Its increase is extended to the window's edges where the gap there looks like an
+    ordinary pause between scrapes.
+    """
     counters = _samples(spark, data_dir).where(alerts.CPU_SECONDS.condition())
     return series.counter_rates(counters, alerts.RATE_WINDOW).drop("metric", "mountpoint", "fstype")
 
 
 def cpu_busy_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's processor usage at each tick."""
+    """Each machine's processor usage at each tick.
+
+    It is 100 less the mean share, in percent, of the last two minutes that the machine's processors were idle.
+    """
     return series.busy_percent(_samples(spark, data_dir).where(alerts.IDLE_SECONDS.condition()), alerts.RATE_WINDOW)
 
 
 def cpu_busy_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each machine's typical and peak processor usage."""
+    """Estimates of each machine's typical and peak processor usage.
+
+    The 50th, 95th and 99th percentile show whether the alert threshold suits a machine.
+    """
     usage = percentiles(cpu_busy_by_instance(spark, data_dir), ["instance"], F.col("busy_pct"), [50, 95, 99])
     return usage.withColumnsRenamed({"row_count": "ticks", "estimate": "busy_estimate"})
 
 
 def latest_readings_humanized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series' latest reading, also in the short form of alert messages."""
+    """Every series' latest reading, also in the short form of alert messages.
+
+    That form has four significant digits and an SI prefix. An old ``ts`` shows a series that has gone silent.
+    """
     return series.latest_samples(_samples(spark, data_dir)).withColumn("shown", humanize(F.col("reading")))
 
 
 def alert_low_memory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks at which a machine has under 5% of its memory available; firing after one minute."""
+    """The ticks at which a machine has under 5% of its memory available; firing after one minute.
+
+    Until then the alert is pending, so that a short peak wakes nobody. Any other tick starts the wait anew.
+    """
     return _alert_rows(_samples(spark, data_dir), alerts.LOW_MEMORY)
 
 
 def alert_high_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks at which a machine's processors are over 50% busy; firing after two minutes."""
+    """The ticks at which a machine's processors are over 50% busy; firing after two minutes.
+
+    Usage is itself a two-minute mean, corrected for reboots. A tick without a value ends the alert like one below
+    the threshold.
+    """
     return _alert_rows(_samples(spark, data_dir), alerts.HIGH_CPU)
 
 
 def alert_low_disk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks at which a real file system has under 10% free; firing after two minutes."""
+    """The ticks at which a real file system has under 10% free; firing after two minutes.
+
+    Each mount point has an alert of its own. ``tmpfs`` and ``overlay`` are left out, since they are no disks.
+    """
     return _alert_rows(_samples(spark, data_dir), alerts.LOW_DISK, "mountpoint", "fstype")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of an alert: when it began, whether and when it fired, and when it ended."""
+    """Each unbroken run of an alert: when it began, whether and when it fired, and when it ended.
+
+    Many short episodes that never fire show a threshold that is too close to the normal load.
+    """
     active = alerts.evaluate_rules(_samples(spark, data_dir), STANDARD_RULES)
     return alerts.episodes(active, STANDARD_RULES).drop(*_PROCESSOR_LABELS)
 
 
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages for whoever is on call: one when an alert fires, and one when it is resolved."""
+    """The messages for whoever is on call: one when an alert fires, and one when it is resolved.
+
+    Each has the rule's severity and texts, filled in with the value at that time. An alert that stays pending sends
+    none.
+    """
     active = alerts.evaluate_rules(_samples(spark, data_dir), STANDARD_RULES)
     return alerts.notifications(active, STANDARD_RULES).drop(*_PROCESSOR_LABELS)
 
 
 def stream_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three alerts as a stream writes them, without the samples that came over two minutes late."""
+    """The three alerts as a stream writes them, without the samples that came over two minutes late.
+
+    Each row is written once, when its tick can no longer change, and equals the row that the batch rules give on
+    the same samples.
+    """
     job = AlertStream(spark, work_folder(spark, "alerts"), STANDARD_RULES)
     job.catch_up(_arrivals(spark, data_dir), work_folder(spark, "progress"))
     job.finish()
@@ -114,7 +160,10 @@ def stream_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_free_space_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored per-minute summaries of available memory and disk space."""
+    """The stored per-minute summaries of available memory and disk space.
+
+    A row per series and minute, for dashboards. Samples that came over two minutes late are dropped.
+    """
     job = GaugeSummaryStream(spark, work_folder(spark, "free-space"))
     job.catch_up(_arrivals(spark, data_dir), work_folder(spark, "progress"))
     return job.summaries().drop(*_PROCESSOR_LABELS)

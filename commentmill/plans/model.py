@@ -23,7 +23,11 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_first_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each encodable example's first-token vector; a row per element."""
+    """Store each encodable example's first-token vector; a row per element.
+
+    The encoder is frozen, so these features serve every epoch. An example is left out if its arrays differ in
+    length, exceed the encoder's tables or mask everything.
+    """
     encoder, _ = given_model(spark, data_dir)
     features = store_features(_examples(spark, data_dir), encoder, work_folder(spark, "features"))
     return features.select("example_id", F.posexplode("features").alias("dim_no", "feature"))
@@ -46,30 +50,48 @@ def pretrained_encoder_features(spark: SparkSession, data_dir: str, model_folder
 
 
 def head_logits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The head's logit for each stored vector, null where the vector does not fit it."""
+    """The head's logit for each stored vector, null where the vector does not fit it.
+
+    It scores features that were encoded earlier, without running the encoder again.
+    """
     head = head_from_table(read_table(spark, data_dir, "model_weights"))
     value = logit(spark, head, fitting_vector(head, F.col("embedding")))
     return read_table(spark, data_dir, "embeddings").select("vec_id", value.alias("logit"))
 
 
 def score_lake_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored score and flag of every comment in the lake."""
+    """The stored score and flag of every comment in the lake.
+
+    Each text is tokenized, encoded and scored in one pass, with the weights as given. It is flagged if its score is
+    above 0.45.
+    """
     comments = read_table(spark, data_dir, "lake_comments").select("row_id", "table_name", "comment_text")
     return score_comments(comments, given_classifier(spark, data_dir), work_folder(spark, "scores"))
 
 
 def head_loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The derivative of the mean training loss by every parameter of the head."""
+    """The derivative of the mean training loss by every parameter of the head.
+
+    A row per parameter, over all encodable examples and without dropout. It shows dead units, and checks the
+    distributed sum that training relies on.
+    """
     return gradient_table(_examples(spark, data_dir), *given_model(spark, data_dir))
 
 
 def head_adam_steps(spark: SparkSession, data_dir: str, updates: int = 10) -> DataFrame:
-    """Make whole-set Adam updates and save the head; after each, the loss and how far each layer has moved."""
+    """Make whole-set Adam updates and save the head; after each, the loss and how far each layer has moved.
+
+    No chance is involved, so the trace shows the effect of the two learning rates alone.
+    """
     return trace_descent(_examples(spark, data_dir), *given_model(spark, data_dir), updates, work_folder(spark, "head"))
 
 
 def classifier_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train for one epoch and register the model; each example's side and score, beside the run's loss and AUC."""
+    """Train for one epoch and register the model; each example's side and score, beside the run's loss and AUC.
+
+    This is the training job: a 70/30 split, a frozen encoder, and a two-layer head fitted by Adam with dropout. The
+    validation rows take no part in the fit.
+    """
     encoder, head = given_model(spark, data_dir)
     run = train_classifier(_examples(spark, data_dir), encoder, head, work_folder(spark, "models"))
     metrics = run.folder.epoch_metrics(run.folder.completed_epochs())
@@ -78,7 +100,10 @@ def classifier_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train three epochs straight, and again with a stop after the second; the metrics of both runs per epoch."""
+    """Train three epochs straight, and again with a stop after the second; the metrics of both runs per epoch.
+
+    The two must agree, which shows that a checkpoint holds all that a run needs.
+    """
     inputs = _examples(spark, data_dir), *given_model(spark, data_dir)
     settings = TrainingSettings(epochs=3)
 
@@ -96,7 +121,11 @@ def training_resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataF
 
 
 def registered_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and register the classifier, load it by name, and store its scores for the lake's comments."""
+    """Train and register the classifier, load it by name, and store its scores for the lake's comments.
+
+    This is the way from training to use. The scores come from the model as the registry returns it, on comments
+    that it has not seen.
+    """
     (encoder, head), models = given_model(spark, data_dir), work_folder(spark, "models")
     train_classifier(_examples(spark, data_dir), encoder, head, models)
     classifier = load_classifier(spark, models, given_tokenizer(spark, data_dir), encoder)
@@ -105,6 +134,9 @@ def registered_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a logistic baseline on the frozen features; each example's side and score."""
+    """Fit and save a logistic baseline on the frozen features; each example's side and score.
+
+    It uses the classifier's split, so its validation scores show what the hidden layer adds.
+    """
     encoder, _ = given_model(spark, data_dir)
     return train_baseline(_examples(spark, data_dir), encoder, work_folder(spark, "baseline"))

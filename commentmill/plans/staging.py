@@ -31,24 +31,39 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows of every staging table."""
+    """The first five rows of every staging table.
+
+    They are the rows with the smallest ids, uncut and unchecked, for a look at what a load wrote.
+    """
     return preview(_batch(spark, data_dir), "staged_id", by=["table_name"])
 
 
 def staging_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored results of the six-rule suite on every batch staging table."""
+    """The stored results of the six-rule suite on every batch staging table.
+
+    A row per table and rule. No column may be null, labels must be 0 or 1, and both arrays must be brace text of
+    the right digits. Every rule is evaluated, so one run shows all that is wrong.
+    """
     return validate_tables(_batch(spark, data_dir), work_folder(spark, "validations"))
 
 
 def staging_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored results of the saved nine-rule suite on each export of the stream staging table."""
+    """The stored results of the saved nine-rule suite on each export of the stream staging table.
+
+    A row per file and rule. The arrays must be JSON text, and three further rules ask that ``id`` is present, is a
+    lower-case UUID, and is unique within its file.
+    """
     records, folder = _exports(spark, data_dir), work_folder(spark, "validations")
     save_suite(spark, staging_suite(records.columns), f"{folder}/suite.json")
     return validate_files(records, f"{folder}/suite.json", f"{folder}/results")
 
 
 def stream_staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine-rule suite's running results once all exported rows have arrived as a stream."""
+    """The nine-rule suite's running results once all exported rows have arrived as a stream.
+
+    Problems show while they happen and not after an export. An id counts as repeated across files, however late its
+    second row comes.
+    """
     records, folder = stream_table(spark, data_dir, "staging_stream"), work_folder(spark, "validation-stream")
     job = ValidationStream(spark, folder, staging_suite(records.columns))
     job.catch_up(records, f"{folder}/checkpoint")
@@ -56,7 +71,11 @@ def stream_staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failing_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the staged rows that break a rule; a row for each of them and each rule it breaks."""
+    """Separate the staged rows that break a rule; a row for each of them and each rule it breaks.
+
+    Failing and passing rows are stored apart, so that the former can be repaired while the latter go on. Each
+    finding has the whole offending value.
+    """
     staged, folder = _batch(spark, data_dir), work_folder(spark, "quarantine")
     _, quarantined = quarantine_failing_rows(staged, staging_suite(staged.columns), folder)
     findings = quarantined.select("staged_id", "table_name", F.inline("broken_rules"))
@@ -64,53 +83,85 @@ def failing_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexpected_value_counts(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """Per staging table and broken rule, the offending values that occur most often."""
+    """Per staging table and broken rule, the offending values that occur most often.
+
+    It tells a systematic fault, such as one placeholder label, from scattered damage.
+    """
     staged = _batch(spark, data_dir)
     return common_unexpected_values(staged, staging_suite(staged.columns), ["table_name"], top)
 
 
 def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that occur more than once across all exports, and whether their rows agree."""
+    """The ids that occur more than once across all exports, and whether their rows agree.
+
+    An id with ``content_count`` 1 was merely exported twice. With more, different comments compete for one key.
+    """
     return repeated_keys(_exports(spark, data_dir), "id", "file_path", ["labels", *TOKEN_COLUMNS])
 
 
 def invalid_array_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows whose ids or mask is null, broken, not an array or empty."""
+    """The staged rows whose ids or mask is null, broken, not an array or empty.
+
+    Any such row makes the gated build skip its table. ``ids_problem`` and ``mask_problem`` say what is wrong with
+    the JSON form beside them.
+    """
     return invalid_arrays(spread(_batch(spark, data_dir)))
 
 
 def array_check_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per staging table, its rows by what the quality suite, the build's array test and the conversion say."""
+    """Per staging table, its rows by what the quality suite, the build's array test and the conversion say.
+
+    The three differ in what they accept, so this shows rows that pass validation and would still stop or miss a
+    build.
+    """
     staged = spread(_batch(spark, data_dir))
     return check_agreement(staged, staging_suite(staged.columns), ["table_name"])
 
 
 def type_contract_report(spark: SparkSession, data_dir: str, declared: str = DECLARED_TYPES) -> DataFrame:
-    """Per staging table and column: its stored and its declared type, and the values that would not convert."""
+    """Per staging table and column: its stored and its declared type, and the values that would not convert.
+
+    It tells before a build whether the production types can be met, and writes nothing.
+    """
     as_stored = spark.read.parquet(table_path(data_dir, "staging_batch"))
     return type_report(spread(as_stored), declared, ["table_name"])
 
 
 def clean_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows that convert to integer arrays, written anew as JSON text, with one load time."""
+    """The staged rows that convert to integer arrays, written anew as JSON text, with one load time.
+
+    This is the transformation behind every production table. Rows whose text is no array of 32-bit integers are
+    dropped; labels and repeats are left alone.
+    """
     cleaned = clean_rows(spread(_batch(spark, data_dir))).withColumn("token_count", F.size("input_ids"))
     columns = ["staged_id", "table_name", "labels", *TOKEN_COLUMNS, "token_count", "loaded_at"]
     return with_array_text(cleaned, to_json_text).select(*columns)
 
 
 def gated_production_build(spark: SparkSession, data_dir: str, target: str = "prod") -> DataFrame:
-    """Build a production table from each staging table that passes its tests; per table, failures and outcome."""
+    """Build a production table from each staging table that passes its tests; per table, failures and outcome.
+
+    A table is ``skipped`` if it has a null, a label other than 0 or 1 or an invalid array, and ``failed`` if a
+    valid array holds anything but integers. Either way bad data never replaces a good table.
+    """
     return gated_build(_batch(spark, data_dir), fresh_warehouse(spark).clean(target))
 
 
 def all_staging_to_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one production table from all batch and stream staging; per source, the rows kept and rejected."""
+    """Build one production table from all batch and stream staging; per source, the rows kept and rejected.
+
+    Where the gated build decides table by table, this one decides row by row, so a few bad rows cost nothing but
+    themselves. They are stored with their reason.
+    """
     table = fresh_warehouse(spark).production_table("all_clean")
     return build_combined(_batch(spark, data_dir), _exports(spark, data_dir), table, f"{table}_rejects")
 
 
 def label_selective_read(spark: SparkSession, data_dir: str, label: int = 1) -> DataFrame:
-    """Store the production table by label, and read one label's examples back."""
+    """Store the production table by label, and read one label's examples back.
+
+    Hostile comments are a small share of the table, and reading them opens none of the other files.
+    """
     table = fresh_warehouse(spark).production_table("examples")
     store_by_label(read_table(spark, data_dir, "training_examples"), table)
     examples = with_array_text(read_label(spark, table, label), to_json_text)
@@ -118,7 +169,10 @@ def label_selective_read(spark: SparkSession, data_dir: str, label: int = 1) ->
 
 
 def production_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The production table's stored column statistics, with estimated distinct counts."""
+    """The production table's stored column statistics, with estimated distinct counts.
+
+    A row per column, from one scan. Counts and ranges are exact, and the range of an array is that of its length.
+    """
     table = fresh_warehouse(spark).production_table("examples")
     schema = read_table(spark, data_dir, "training_examples").schema
     spark.catalog.createTable(table, qualified(spark, table_path(data_dir, "training_examples")), "parquet", schema)

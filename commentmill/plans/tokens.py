@@ -12,13 +12,21 @@ from commentmill.sources.tables import read_table
 
 
 def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment's WordPiece ids and mask as brace text, cut to 512 and unpadded."""
+    """Each comment's WordPiece ids and mask as brace text, cut to 512 and unpadded.
+
+    This is the form in which batch staging holds them. Null text counts as empty text, so every comment keeps its
+    row.
+    """
     comments = spread(read_table(spark, data_dir, "lake_comments").select("row_id", "labels", "comment_text"))
     return with_array_text(tokenize(comments, given_tokenizer(spark, data_dir)), to_brace_text)
 
 
 def tokenize_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ids and mask as JSON text, from the tokenizer called by name in SQL."""
+    """Each document's ids and mask as JSON text, from the tokenizer called by name in SQL.
+
+    It lets analysts see what the classifier sees without leaving SQL. The ids are the same as in the batch and
+    stream jobs.
+    """
     given_tokenizer(spark, data_dir).register("tokenize")
     return spark.sql(
         "SELECT doc_id, tokens.* FROM (SELECT doc_id, tokenize(text) AS tokens FROM {documents})",
@@ -27,7 +35,11 @@ def tokenize_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_token_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents, tokenized, staged and cleaned: per label, the rows, their ids and those at the limit."""
+    """Labelled documents, tokenized, staged and cleaned: per label, the rows, their ids and those at the limit.
+
+    It follows the path from text to production rows without storing anything, to size a training set and to show
+    whether the length limit hits one label harder.
+    """
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("bigint").alias("labels"))
     documents = spread(read_table(spark, data_dir, "documents").join(labels, "doc_id"))
     tokenizer = given_tokenizer(spark, data_dir)
@@ -37,6 +49,10 @@ def label_token_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncation_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per lake table, the pieces that the length limit cuts off and those that the vocabulary cannot spell."""
+    """Per lake table, the pieces that the length limit cuts off and those that the vocabulary cannot spell.
+
+    Many cut pieces call for a higher limit, and many unknown ones for another vocabulary. Both are counted over
+    whole texts.
+    """
     comments = spread(read_table(spark, data_dir, "lake_comments").select("table_name", "comment_text"))
     return truncation_loss(comments, given_tokenizer(spark, data_dir), ["table_name"])
