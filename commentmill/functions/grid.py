@@ -24,3 +24,8 @@ def ceil_to(value: Column, step: int) -> Column:
 def quotient(value: Column, divisor: int) -> Column:
     """Integer division towards zero, without the detour through doubles that ``/`` takes."""
     return F.call_function("div", value, F.lit(divisor))
+
+
+def from_epoch_millis(millis: Column) -> Column:
+    """An instant that another system recorded. One too far off to be held is null, and fails no query."""
+    return F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))

@@ -20,6 +20,8 @@ from commentmill.sources.warehouse import TableSet, Warehouse
 
 _STAGED_COLUMNS = ["labels", *schemas.TOKEN_COLUMNS]
 _SOURCE = ["origin", "source_name"]
+# A task of the build writes a file per table and label.
+_BYTES_WORTH_A_WRITER = 1 << 20
 
 
 def build_production(warehouse: Warehouse, target: str = "prod") -> DataFrame:
@@ -39,7 +41,7 @@ def gated_build(staged: DataFrame, clean: TableSet, known_tables: Sequence[str]
     built = table_names(sources.where(F.col("status") == "built"))
 
     passing = staged.where(F.col("table_name").isin(built)).select("table_name", *_STAGED_COLUMNS)
-    clean.replace(clean_rows(spread(passing), strict=True), built)
+    clean.replace(clean_rows(spread(passing, min_task_bytes=_BYTES_WORTH_A_WRITER), strict=True), built)
 
     outputs, _ = side_by_side(
         clean.spark,

@@ -103,8 +103,9 @@ def train_baseline(
     features = store_features(as_examples(examples), encoder, f"{output_folder}/features")
     split = split_exact(features, val_share=settings.val_share, seed=settings.seed)
     train = labelled(split).where(F.col("split_name") == "train")
-    if train.isEmpty():
+    train_rows = train.count()
+    if train_rows == 0:
         return split.drop("features").withColumn("score", F.lit(None).cast("double"))
-    model = fit_baseline(train)
+    model = fit_baseline(train, train_rows)
     model.save(f"{output_folder}/model")
     return baseline_scores(split, model).drop("features")

@@ -1,13 +1,17 @@
 """A logistic regression on the frozen features, as a yardstick for the two-layer head."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
 WEIGHT_PENALTY = 0.005
+# Every step of the solver is a job, whose tasks should have more to do than to start.
+_MIN_ROWS_PER_TASK = 20_000
 
 
-def fit_baseline(train: DataFrame, penalty: float = WEIGHT_PENALTY) -> LogisticRegressionModel:
+def fit_baseline(train: DataFrame, row_count: int, penalty: float = WEIGHT_PENALTY) -> LogisticRegressionModel:
     """Minimise mean cross-entropy plus ``penalty`` times the squared weights, on ``features`` as they are."""
     estimator = LogisticRegression(
         featuresCol="vector",
@@ -19,7 +23,8 @@ def fit_baseline(train: DataFrame, penalty: float = WEIGHT_PENALTY) -> LogisticR
         tol=1e-8,
         maxIter=300,
     )
-    return estimator.fit(train.withColumn("vector", array_to_vector("features")))
+    vectors = train.withColumn("vector", array_to_vector("features"))
+    return estimator.fit(vectors.coalesce(math.ceil(row_count / _MIN_ROWS_PER_TASK)))
 
 
 def baseline_scores(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:

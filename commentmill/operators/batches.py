@@ -10,6 +10,7 @@ from commentmill.functions.grid import quotient
 from commentmill.operators.ordering import Ordering, number_rows
 
 BATCH_SIZE = 64
+_PADDED_ROWS_PER_TASK = 250_000
 
 
 def with_batches(examples: DataFrame, ordering: Ordering, size: int = BATCH_SIZE) -> tuple[DataFrame, int]:
@@ -30,14 +31,14 @@ def with_batches(examples: DataFrame, ordering: Ordering, size: int = BATCH_SIZE
 
 def padded_batches(examples: DataFrame, ordering: Ordering, size: int = BATCH_SIZE, pad_id: int = 0) -> DataFrame:
     """Cut into batches, add each batch's ``width``, and pad ids and masks on the right to it. Nothing is cut off."""
-    batched, _ = with_batches(examples, ordering, size)
-    length = F.greatest(F.size("input_ids"), F.size("attention_mask"))
-    width = F.col("width")
-    return batched.withColumn("width", F.max(length).over(Window.partitionBy("batch_no"))).withColumns(
-        {
-            "input_ids": pad_right(F.col("input_ids"), width, pad_id),
-            "attention_mask": pad_right(F.col("attention_mask"), width),
-        }
+    batched, total = with_batches(examples, ordering, size)
+    # Padding multiplies the size of the rows, so adaptive execution would give them too few tasks.
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, total // _PADDED_ROWS_PER_TASK)
+    ids, mask, width = F.col("input_ids"), F.col("attention_mask"), F.col("width")
+    return (
+        batched.repartition(tasks, "batch_no")
+        .withColumn("width", F.max(F.greatest(F.size(ids), F.size(mask))).over(Window.partitionBy("batch_no")))
+        .withColumns({"input_ids": pad_right(ids, width, pad_id), "attention_mask": pad_right(mask, width)})
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentmill import schemas
-from commentmill.functions.grid import floor_to, quotient
+from commentmill.functions.grid import floor_to, from_epoch_millis, quotient
 from commentmill.functions.identifiers import row_uuid
 from commentmill.functions.json_text import read_object
 from commentmill.runtime.sizing import broadcast_if_small, evaluated_once
@@ -55,7 +55,7 @@ def parse_messages(
         F.when(F.col("reason").isNull(), payload.op).alias("op"),
         payload.before.alias("before"),
         payload.after.alias("after"),
-        F.timestamp_micros(F.try_multiply(payload.ts_ms, F.lit(1000))).alias("changed_at"),
+        from_epoch_millis(payload.ts_ms).alias("changed_at"),
     )
 
 

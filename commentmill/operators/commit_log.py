@@ -7,7 +7,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentmill.functions.grid import quotient
+from commentmill.functions.grid import from_epoch_millis, quotient
 from commentmill.operators.ordering import Ordering, running_totals
 from commentmill.runtime.sizing import broadcast_if_small, evaluated_once
 from commentmill.runtime.storage import cut_lineage
@@ -133,7 +133,7 @@ def history(log: DataFrame) -> DataFrame:
     sizes = {"live_files": F.col("files"), "live_bytes": F.col("bytes")}
     return running_totals(commits, ["table_name"], by_version, sizes).select(
         *commit,
-        F.timestamp_millis("info.timestamp").alias("committed_at"),
+        from_epoch_millis(F.col("info.timestamp")).alias("committed_at"),
         "info.operation",
         F.col("info.operationParameters.mode").alias("write_mode"),
         *(F.col("info.operationMetrics")[key].try_cast("bigint").alias(name) for name, key in COMMIT_METRICS.items()),

@@ -22,7 +22,7 @@ MAX_DELAY = timedelta(seconds=120)
 # A gap to the edge of a rate's window is bridged if it is under this many mean sample intervals.
 _EXTRAPOLATION_LIMIT = 1.1
 # Stands between the labels in a key. No UTF-8 text holds this byte.
-_SEPARATOR = b"\xff"
+_SEPARATOR = "string(X'FF')"
 
 
 @dataclass(frozen=True)
@@ -93,18 +93,16 @@ def usable_samples(samples: DataFrame) -> DataFrame:
 
 def _keyed(samples: DataFrame, labels: Sequence[str], *others: Column) -> DataFrame:
     """The usable samples as ``key``, their time ``at`` in microseconds, and ``reading``."""
-    key = F.call_function("concat_ws", F.lit(_SEPARATOR).cast("string"), *labels)
+    key = F.expr(f"concat_ws({_SEPARATOR}, {', '.join(labels)})")
     return usable_samples(samples).select(key.alias("key"), F.unix_micros("ts").alias("at"), "reading", *others)
 
 
 def _unpacked(labels: Sequence[str]) -> list[Column]:
     """The labels that ``_keyed`` packed."""
-    separator = F.lit(_SEPARATOR).cast("string")
-
-    def parts(text: Column, count: int) -> Column:
-        return F.call_function("substring_index", text, separator, F.lit(count))
-
-    return [parts(parts(F.col("key"), place), -1).alias(label) for place, label in enumerate(labels, start=1)]
+    return [
+        F.expr(f"substring_index(substring_index(key, {_SEPARATOR}, {place}), {_SEPARATOR}, -1) AS {label}")
+        for place, label in enumerate(labels, start=1)
+    ]
 
 
 def _instant(name: str, alias: str | None = None) -> Column:
@@ -161,22 +159,24 @@ def counter_rates(counters: DataFrame, window: timedelta, grid: Grid = Grid()) -
     """
     if window < grid.step:
         raise ValueError("the window must be at least one step long")
-    tick, first = F.col("tick"), F.col("first_reading")
-    increase = F.col("last_reading") - first + F.col("lost")
-    span = (F.col("last_at") - F.col("first_at")) / 1e6
-    interval = span / (F.col("sample_count") - 1)
-    time_since_zero = F.when((increase > 0) & (first >= 0), F.try_divide(span * first, increase))
-    head = F.least((F.col("first_at") - (tick - micros(window))) / 1e6, time_since_zero)
-    tail = (tick - F.col("last_at")) / 1e6
-
-    def bridged(gap: Column) -> Column:
-        return F.when(gap < _EXTRAPOLATION_LIMIT * interval, gap).otherwise(interval / 2)
-
-    rate = increase * (span + bridged(head) + bridged(tail)) / span / window.total_seconds()
+
+    def bridged(gap: str) -> str:
+        return f"if({gap} < {_EXTRAPOLATION_LIMIT}D * mean_gap, {gap}, mean_gap / 2)"
+
+    time_since_zero = "if(increase > 0 AND first_reading >= 0, span * first_reading / increase, NULL)"
     return (
         _window_summaries(counters, micros(window), grid)
-        .where(F.col("sample_count") >= 2)
-        .select(*_unpacked(SERIES), _instant("tick"), "sample_count", rate.alias("rate"))
+        .where("sample_count >= 2")
+        .selectExpr(
+            "*",
+            "last_reading - first_reading + lost AS increase",
+            "(last_at - first_at) / 1e6 AS span",
+            "span / (sample_count - 1) AS mean_gap",
+            f"least((first_at - tick + {micros(window)}) / 1e6, {time_since_zero}) AS head",
+            "(tick - last_at) / 1e6 AS tail",
+            f"increase * (span + {bridged('head')} + {bridged('tail')}) / span / {window.total_seconds()}D AS rate",
+        )
+        .select(*_unpacked(SERIES), _instant("tick"), "sample_count", "rate")
     )
 
 
@@ -185,7 +185,7 @@ def _window_summaries(counters: DataFrame, window: int, grid: Grid) -> DataFrame
 
     A sample goes only to the windows that it opens, closes or shows a restart in. Their numbers count the rest.
     """
-    at, reading, tick = F.col("at"), F.col("reading"), F.col("tick")
+    at, reading = F.col("at"), F.col("reading")
     first_tick, reach = ceil_to(at, grid.step_micros), at + window
     in_order = Window.partitionBy("block", "key").orderBy(at)
     neighbours = {
@@ -194,9 +194,9 @@ def _window_summaries(counters: DataFrame, window: int, grid: Grid) -> DataFrame
         "previous_reading": F.lag(reading).over(in_order),
         "next_at": F.lead(at).over(in_order),
     }
-    opens = F.coalesce(F.col("previous_at") < tick - window, F.lit(True))
-    closes = F.coalesce(F.col("next_at") > tick, F.lit(True))
-    restarts = ~opens & (reading < F.col("previous_reading"))
+    opens = f"(previous_at IS NULL OR previous_at < tick - {window})"
+    closes = "(next_at IS NULL OR next_at > tick)"
+    restarts = f"(reading < previous_reading AND NOT {opens})"
     return (
         _keyed(counters, SERIES)
         .groupBy("key", at)
@@ -204,15 +204,15 @@ def _window_summaries(counters: DataFrame, window: int, grid: Grid) -> DataFrame
         .withColumn("block", grid.blocks(first_tick, reach))
         .withColumns(neighbours)
         .withColumn("tick", grid.ticks(first_tick, reach))
-        .where(opens | closes | restarts)
-        .groupBy("key", "block", tick)
+        .where(f"{opens} OR {closes} OR {restarts}")
+        .groupBy("key", "block", "tick")
         .agg(
-            (F.max("sample_no") - F.min("sample_no") + 1).alias("sample_count"),
-            F.min(at).alias("first_at"),
-            F.max(at).alias("last_at"),
-            F.min_by(reading, at).alias("first_reading"),
-            F.max_by(reading, at).alias("last_reading"),
-            F.sum(F.when(restarts, F.col("previous_reading")).otherwise(0.0)).alias("lost"),
+            F.expr("max(sample_no) - min(sample_no) + 1 AS sample_count"),
+            F.expr("min(at) AS first_at"),
+            F.expr("max(at) AS last_at"),
+            F.expr("min_by(reading, at) AS first_reading"),
+            F.expr("max_by(reading, at) AS last_reading"),
+            F.expr(f"sum(if({restarts}, previous_reading, 0)) AS lost"),
         )
     )
 

@@ -15,6 +15,8 @@ MAX_TABLES = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 # Spark cuts no file into smaller splits.
 _MIN_SPLIT_BYTES = 4 << 20
+# A scan of this many files is parallel enough, and asking after each of them would take too long.
+_ENOUGH_FILES = 256
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -42,23 +44,25 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def spread(rows: DataFrame, stored_as: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, stored_as: DataFrame | None = None, min_task_bytes: int = 1) -> DataFrame:
     """Give every core a share of a scan that cannot be split that far, ahead of costly work on each row.
 
     A large input already has enough tasks and is returned as it is, without a shuffle. A stream is judged by the
-    table that it is ``stored_as``.
+    table that it is ``stored_as``. Raise ``min_task_bytes`` where every task goes on to write many files.
     """
     spark, scan = rows.sparkSession, rows if stored_as is None else stored_as
     cores = spark.sparkContext.defaultParallelism
-    if not 0 < storage.input_file_count(scan) < cores:
+    if storage.input_file_count(scan) >= min(cores, _ENOUGH_FILES):
         return rows
-    tasks = sum(_useful_splits(spark, path) for path in storage.input_files(scan))
-    return rows.repartition(cores) if tasks < cores else rows
+    sizes = {path: storage.size_in_bytes(spark, path) for path in storage.input_files(scan)}
+    tasks = sum(_useful_splits(spark, path, size) for path, size in sizes.items())
+    wanted = min(cores, sum(sizes.values()) // min_task_bytes)
+    return rows.repartition(wanted) if tasks < wanted else rows
 
 
-def _useful_splits(spark: SparkSession, path: str) -> int:
+def _useful_splits(spark: SparkSession, path: str, size: int) -> int:
     """How many tasks can share a file. A row group of a Parquet file is read by one."""
-    splits = math.ceil(storage.size_in_bytes(spark, path) / _MIN_SPLIT_BYTES)
+    splits = math.ceil(size / _MIN_SPLIT_BYTES)
     return min(splits, storage.row_group_count(spark, path)) if splits > 1 and path.endswith(".parquet") else splits
 
 
