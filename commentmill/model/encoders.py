@@ -139,10 +139,12 @@ def encode(examples: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def _encode_by_length(encoder: Encoder, input_ids: pa.Array, masks: pa.Array) -> np.ndarray:
-    """Encode equally long examples together, so that no work is spent on padding."""
+    """Encode equally long examples together and without their padding, which so costs nothing and changes no bit."""
     ids, visible = np.asarray(input_ids.flatten()), np.asarray(masks.flatten()) == 1
-    lengths = np.asarray(input_ids.value_lengths())
-    starts = np.cumsum(lengths) - lengths
+    padded_lengths = np.asarray(input_ids.value_lengths())
+    starts = np.cumsum(padded_lengths) - padded_lengths
+    last_visible = np.maximum.reduceat(np.arange(len(ids)) * visible, starts)
+    lengths = last_visible + 1 - starts
     vectors = []
     for length in np.unique(lengths):
         cells = starts[lengths == length, None] + np.arange(length)
