@@ -1,6 +1,8 @@
 """Integer arrays and their two text forms: brace text ``{101,102}`` and JSON text ``[101, 102]``."""
 
 import json
+import re
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,18 @@ _SMALL_INTEGER = r"(?:[1-9]\d{0,8}|0)"
 _MAX_TEXT_BYTES = 2**31 - 1
 
 
+class TextForm(NamedTuple):
+    """What stands before, between and after the elements of an array in text."""
+
+    opening: str
+    separator: str
+    closing: str
+
+
+BRACE_FORM = TextForm("{", ",", "}")
+JSON_FORM = TextForm("[", ", ", "]")
+
+
 def braces_to_brackets(text: Column, only_if_wrapped: bool = False) -> Column:
     """Turn every brace into a square bracket; with ``only_if_wrapped``, only in text of the form ``{...}``."""
     replaced = F.replace(F.replace(text, F.lit("{"), F.lit("[")), F.lit("}"), F.lit("]"))
@@ -49,7 +63,11 @@ def _without_margins(text: Column, width: int) -> Column:
 
 def _is_list_of(element: str, text: Column) -> Column:
     """Whether the text is exactly one of the two forms. The repeats are possessive, so any length will do."""
-    return text.rlike(rf"\A(?:\{{{element}(?:,{element})*+\}}|\[{element}(?:, {element})*+\])\z")
+    lists = [
+        f"{re.escape(form.opening)}{element}(?:{form.separator}{element})*+{re.escape(form.closing)}"
+        for form in (BRACE_FORM, JSON_FORM)
+    ]
+    return text.rlike(rf"\A(?:{'|'.join(lists)})\z")
 
 
 def is_plain_list(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Uncased WordPiece tokenization (Devlin et al. 2019) as column expressions."""
 
 import unicodedata
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +9,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
+from commentmill.functions.arrays import JSON_FORM, TextForm
+
 MAX_LENGTH = 512
 MAX_WORD_CHARACTERS = 100
 # Tokens that keep their own id wherever they stand in a text.
@@ -57,21 +59,30 @@ class WordPiece:
         kept = self.pieces(text, self.max_pieces)
         return F.concat(F.array(F.lit(self._first_id)), kept, F.array(F.lit(self._last_id)))
 
-    def register(self, name: str = "tokenize") -> None:
-        """Offer ``name(text)`` to SQL. It returns ``input_ids`` and ``attention_mask`` as JSON text in a struct."""
-        tokenizer, keep, first, last = self._tokenizer, self.max_pieces, self._first_id, self._last_id
+    def text_function(self, form: TextForm) -> Callable[[Column], Column]:
+        """A function from a text to a struct of its ``input_ids`` and ``attention_mask``, both written in ``form``.
+
+        For rows that are stored as text anyway, this spares Spark the arrays in between.
+        """
+        tokenizer, keep, (opening, separator, closing) = self._tokenizer, self.max_pieces, form
+        first, last = f"{opening}{self._first_id}", f"{self._last_id}{closing}"
 
         @F.arrow_udf("struct<input_ids: string, attention_mask: string>")
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for kept in _pieces(tokenizer.value, batches, keep):
                 counts = pc.list_value_length(kept)
-                listed = pc.binary_join(kept.cast(pa.list_(pa.string())), ", ")
+                listed = pc.binary_join(kept.cast(pa.list_(pa.string())), separator)
                 inner = pc.if_else(pc.greater(counts, 0), listed, None)
-                input_ids = pc.binary_join_element_wise(f"[{first}", inner, f"{last}]", ", ", null_handling="skip")
-                mask = pc.binary_join_element_wise("[1", pc.binary_repeat(", 1", counts), ", 1]", "")
+                input_ids = pc.binary_join_element_wise(first, inner, last, separator, null_handling="skip")
+                ones = pc.binary_repeat(f"1{separator}", pc.add(counts, 1))
+                mask = pc.binary_join_element_wise(opening, ones, f"1{closing}", "")
                 yield pa.StructArray.from_arrays([input_ids, mask], ["input_ids", "attention_mask"])
 
-        self._spark.udf.register(name, tokenize)
+        return tokenize
+
+    def register(self, name: str = "tokenize") -> None:
+        """Offer ``name(text)`` to SQL. It returns ``input_ids`` and ``attention_mask`` as JSON text in a struct."""
+        self._spark.udf.register(name, self.text_function(JSON_FORM))
 
 
 class _Spellings(dict):

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentmill.functions.arrays import array_sum, parse_int_array
+from commentmill.functions.arrays import TextForm, array_sum, parse_int_array
 from commentmill.functions.wordpiece import WordPiece
+from commentmill.runtime.sizing import evaluated_once
 from commentmill.schemas import TOKEN_COLUMNS
 
 
@@ -19,6 +20,12 @@ def tokenize(rows: DataFrame, tokenizer: WordPiece, text: str = "comment_text")
     )
 
 
+def tokenize_as_text(rows: DataFrame, tokenizer: WordPiece, form: TextForm, text: str = "comment_text") -> DataFrame:
+    """``tokenize`` with both arrays written in a text form, as staging tables hold them."""
+    tokens = evaluated_once(tokenizer.text_function(form)(F.col(text)))
+    return rows.withColumn("_tokens", tokens).select(*(name for name in rows.columns if name != text), "_tokens.*")
+
+
 def with_array_text(rows: DataFrame, form: Callable[[Column], Column]) -> DataFrame:
     """Write both token columns in a text form: ``to_brace_text`` or ``to_json_text``."""
     return rows.withColumns({name: form(F.col(name)) for name in TOKEN_COLUMNS})

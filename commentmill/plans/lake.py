@@ -169,7 +169,7 @@ def stream_lake_commits_to_staging(spark: SparkSession, data_dir: str) -> DataFr
     and not the size of the lake.
     """
     folder = work_folder(spark, "commit-stream")
-    job = CommitStream(spark, folder, given_tokenizer(spark, data_dir), lambda: _rows(spark, data_dir))
+    job = CommitStream(spark, folder, given_tokenizer(spark, data_dir), lambda tables: _rows(spark, data_dir))
     job.catch_up(stream_table(spark, data_dir, "lake_log"), f"{folder}/checkpoint")
     added_version = F.col("commit_version").alias("added_version")
     return job.staging.read().select("row_id", "table_name", added_version, "labels", "input_ids")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.functions.arrays import to_brace_text
+from commentmill.functions.arrays import BRACE_FORM
 from commentmill.operators.cleaning import clean_rows
-from commentmill.operators.tokens import rows_at_limit, token_count, tokenize, truncation_loss, with_array_text
+from commentmill.operators.tokens import rows_at_limit, token_count, tokenize_as_text, truncation_loss
 from commentmill.plans.common import given_tokenizer
 from commentmill.runtime.sizing import spread
 from commentmill.sources.tables import read_table
@@ -18,7 +18,7 @@ def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     row.
     """
     comments = spread(read_table(spark, data_dir, "lake_comments").select("row_id", "labels", "comment_text"))
-    return with_array_text(tokenize(comments, given_tokenizer(spark, data_dir)), to_brace_text)
+    return tokenize_as_text(comments, given_tokenizer(spark, data_dir), BRACE_FORM)
 
 
 def tokenize_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def label_token_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("bigint").alias("labels"))
     documents = spread(read_table(spark, data_dir, "documents").join(labels, "doc_id"))
     tokenizer = given_tokenizer(spark, data_dir)
-    staged = with_array_text(tokenize(documents, tokenizer, "text"), to_brace_text)
+    staged = tokenize_as_text(documents, tokenizer, BRACE_FORM, "text")
     figures = [F.count("*").alias("row_count"), token_count(), rows_at_limit(tokenizer.max_length)]
     return clean_rows(staged).groupBy("labels").agg(*figures)
 

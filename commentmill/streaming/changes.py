@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill import schemas
-from commentmill.functions.arrays import to_json_text
+from commentmill.functions.arrays import JSON_FORM
 from commentmill.functions.grid import micros
 from commentmill.functions.identifiers import row_uuid
 from commentmill.functions.scores import is_label
@@ -24,7 +24,7 @@ from commentmill.operators.changes import (
     with_row_id,
 )
 from commentmill.operators.cleaning import load_time
-from commentmill.operators.tokens import positives, tokenize, with_array_text
+from commentmill.operators.tokens import positives, tokenize, tokenize_as_text
 from commentmill.runtime.concurrency import side_by_side
 from commentmill.runtime.storage import cut_lineage
 from commentmill.streaming.job import StreamJob, held
@@ -63,7 +63,7 @@ class StagingStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with held(batch):
             deciding = _newest(with_row_id(valid_changes(batch)), "id")
-            staged = with_array_text(tokenize(deciding, self._tokenizer), to_json_text)
+            staged = tokenize_as_text(deciding, self._tokenizer, JSON_FORM)
             side_by_side(
                 batch.sparkSession,
                 lambda: self.staging.write(batch_id, staged),
@@ -151,7 +151,7 @@ class AppendStream(StreamJob):
 
     def _staged(self, inserts: DataFrame) -> DataFrame:
         named = inserts.withColumns({"id": row_uuid(*map(F.col, MESSAGE)), "run_no": F.lit(self._run_no)})
-        return with_array_text(tokenize(named, self._tokenizer), to_json_text)
+        return tokenize_as_text(named, self._tokenizer, JSON_FORM)
 
 
 class ScoringStream(StreamJob):

@@ -49,6 +49,8 @@ def held(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch while several tables are written from it. Lost parts are computed again."""
     batch.persist()
     try:
+        # Filled first, or concurrent writers would each compute it.
+        batch.count()
         yield batch
     finally:
         batch.unpersist()

@@ -1,16 +1,16 @@
 """Follow the lake's commits into a staging table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commentmill import schemas
-from commentmill.functions.arrays import to_brace_text
+from commentmill.functions.arrays import BRACE_FORM
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.operators.commit_log import FILE, LOG_ORDER, file_states
-from commentmill.operators.tokens import tokenize, with_array_text
+from commentmill.operators.tokens import tokenize_as_text
 from commentmill.runtime.sizing import broadcast_if_small, spread
 from commentmill.sources.lake import Lake
 from commentmill.sources.streams import commit_stream
@@ -27,11 +27,16 @@ class CommitStream(StreamJob):
     ``files`` holds each file's deciding add or remove, and ``staging`` shows a row while the add that loaded it
     still decides. So a removal writes a single row, and works even if the file has been cleaned up since.
 
-    The source has log lines. ``lake_rows`` gives the lake's rows as they are at the time of a micro-batch.
+    The source has log lines. ``lake_rows`` is asked in each micro-batch for the rows of at least the given tables,
+    or with None for those of the whole lake.
     """
 
     def __init__(
-        self, spark: SparkSession, target_folder: str, tokenizer: WordPiece, lake_rows: Callable[[], DataFrame]
+        self,
+        spark: SparkSession,
+        target_folder: str,
+        tokenizer: WordPiece,
+        lake_rows: Callable[[Collection[str] | None], DataFrame],
     ):
         staged = f"{_ACTION}, row_id bigint, {schemas.STAGED}"
         self.files = KeyedTable(spark, f"{target_folder}/files", _ACTION, FILE, LOG_ORDER)
@@ -41,13 +46,16 @@ class CommitStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = self.files.write(batch_id, self._newer_actions(batch, batch_id)).where(~F.col("deleted"))
-        rows = spread(self._lake_rows())
-        names = [row.file_name for row in added.select("file_name").take(_MAX_FILES_BY_NAME + 1)]
-        if len(names) <= _MAX_FILES_BY_NAME:
-            # Naming the files keeps the scan to them. For a larger backlog the join alone picks the rows.
-            rows = rows.where(F.col("file_name").isin(names))
-        tokenized = tokenize(rows.join(broadcast_if_small(added), FILE), self._tokenizer)
-        self.staging.write(batch_id, with_array_text(tokenized, to_brace_text))
+        comments = spread(self._candidates(added)).join(broadcast_if_small(added), FILE)
+        self.staging.write(batch_id, tokenize_as_text(comments, self._tokenizer, BRACE_FORM))
+
+    def _candidates(self, added: DataFrame) -> DataFrame:
+        """Rows that include those of the added files. Naming the files keeps the listing and the scan to them."""
+        files = added.select(*FILE).take(_MAX_FILES_BY_NAME + 1)
+        if len(files) > _MAX_FILES_BY_NAME:
+            return self._lake_rows(None)
+        rows = self._lake_rows({file.table_name for file in files})
+        return rows.where(F.col("file_name").isin({file.file_name for file in files}))
 
     def _newer_actions(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Each file's last action in the batch, unless that one or a later one came before."""
@@ -69,5 +77,5 @@ def follow_lake(
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a ``CommitStream`` on the Delta tables under a root."""
-    job = CommitStream(spark, target_folder, tokenizer, lambda: Lake(spark, lake_root).rows)
+    job = CommitStream(spark, target_folder, tokenizer, lambda tables: Lake(spark, lake_root, tables).rows)
     return job.start(commit_stream(spark, lake_root), progress_folder, every)

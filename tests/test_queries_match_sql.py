@@ -22,6 +22,7 @@ from commentmill.plans import (
     tokens,
     tokens_sql,
 )
+from tests.lopsided_tables import write_lopsided_tables
 from tests.support import assert_rows, physical_plan
 
 # A join of all pairs, Python row by row, or a window over a single partition.
@@ -107,3 +108,26 @@ def test_query_matches_sql(spark, data, query):
     result = query(spark, data.path)
     assert_rows(result, expected)
     assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+
+
+@pytest.fixture(scope="module")
+def lopsided(odd_data, tmp_path_factory):
+    return write_lopsided_tables(odd_data, tmp_path_factory.mktemp("lopsided"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.csv_to_training_set,
+        lake.lake_upload_copy,
+        lake.live_snapshot_to_staging,
+        staging.stream_staging_validation,
+        changes.change_batch_merge,
+        evaluation.roc_curve_points,
+        metrics.counter_rate,
+        metrics.alert_episodes,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_awkward_names_and_hot_keys_change_no_result(spark, lopsided, query):
+    assert_rows(query(spark, lopsided.path), lopsided.sql(STATEMENTS[query]))

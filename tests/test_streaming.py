@@ -76,7 +76,7 @@ def test_activity_windows(spark, odd_data, troubled):
 
 def test_lake_commits(spark, odd_data, troubled):
     tokenizer, rows = given_tokenizer(spark, odd_data.path), read_table(spark, odd_data.path, "lake_comments")
-    job = troubled("lake_log", lambda target: CommitStream(spark, target, tokenizer, lambda: rows))
+    job = troubled("lake_log", lambda target: CommitStream(spark, target, tokenizer, lambda tables: rows))
     staged = job.staging.read().withColumnRenamed("commit_version", "added_version")
     expected = odd_data.sql(lake_sql.STREAM_LAKE_COMMITS_TO_STAGING)
     assert_rows(staged.select(*expected.column_names), expected)

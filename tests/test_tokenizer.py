@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from commentmill.functions.arrays import BRACE_FORM, JSON_FORM, to_brace_text, to_json_text
 from commentmill.functions.wordpiece import SPECIAL_TOKENS, WordPiece
-from commentmill.operators.tokens import tokenize, truncation_loss
+from commentmill.operators.tokens import tokenize, tokenize_as_text, truncation_loss, with_array_text
 from commentmill.runtime.sizing import local_frame
 from commentmill.sources.vocabulary import load_tokenizer
 from tests.support import SMALL_VOCABULARY, assert_rows, physical_plan, session_settings
@@ -113,6 +114,14 @@ def test_a_filter_on_the_ids_does_not_tokenize_again(spark, tokenizer):
     assert physical_plan(filtered).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(("form", "write"), [(BRACE_FORM, to_brace_text), (JSON_FORM, to_json_text)])
+def test_text_comes_out_as_the_arrays_would_be_written_and_from_one_call(spark, tokenizer, form, write):
+    rows = comments(spark, KNOWN_PIECES)
+    staged = tokenize_as_text(rows, tokenizer, form).where("input_ids <> attention_mask")
+    assert physical_plan(staged).count("tokenize(") == 1
+    assert_rows(staged, with_array_text(tokenize(rows, tokenizer), write))
+
+
 def test_vocabulary_files(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("".join(f"{token}\n" for token in SMALL_VOCABULARY))
     (tmp_path / "tokenizer.json").write_text(json.dumps({"model": {"vocab": SMALL_VOCABULARY}}))
