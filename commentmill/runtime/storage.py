@@ -81,6 +81,9 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time, by which file streams order their input."""
     system, location = _resolve(spark, path)
     system.setTimes(location, epoch_millis, -1)
+    # Object stores ignore the request.
+    if system.getFileStatus(location).getModificationTime() != epoch_millis:
+        raise OSError(f"the file system of {path} cannot set modification times")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -1,5 +1,6 @@
 """Evaluate alert rules continuously. Samples must come in the order of ``received_at``."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -25,6 +26,8 @@ _ALERT_ROW = (
     "tick timestamp, pct double, active_since timestamp, alert_state string"
 )
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Frontier:
@@ -98,9 +101,12 @@ class AlertStream(StreamJob):
         folder = f"samples-{batch_id:08d}"
         first_open = ceil_to(F.unix_micros(F.max("received_at")) - micros(self._max_delay), self._grid.step_micros)
         samples = storage.stored(batch, f"{self._state}/{folder}", "overwrite")
-        newest, next_tick = samples.agg(F.unix_micros(F.max("ts")), first_open).first()
+        at = F.unix_micros("ts")
+        oldest, newest, next_tick = samples.agg(F.min(at), F.max(at), first_open).first()
         if newest is None:
             return before
+        if before.next_tick is not None and oldest <= before.next_tick - self._grid.step_micros:
+            _log.warning("micro-batch %d is out of arrival order: it has samples for ticks that are written", batch_id)
         recent = {name: ts for name, ts in before.recent.items() if ts + self._reach >= before.next_tick}
         if before.next_tick is not None and next_tick <= before.next_tick:
             return Frontier(before.next_tick, before.last_writer, recent | {folder: newest})

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentmill import schemas
+from commentmill.operators.alerts import LOW_MEMORY
 from commentmill.operators.quality import staging_suite
 from commentmill.plans import changes, changes_sql, evaluation_sql, lake_sql, metrics_sql, staging_sql
 from commentmill.plans.common import given_classifier, given_tokenizer
@@ -112,6 +113,16 @@ def test_alert_runs_continue_across_batches_and_a_crash(spark, odd_data, tmp_pat
         inbox.run(job)
 
 
+def test_samples_out_of_arrival_order_are_reported_and_rewrite_no_tick(spark, small_data, tmp_path, caplog):
+    earlier, later = slices(small_data.sql("FROM metric_samples ORDER BY received_at"), 2)
+    inbox = Inbox(spark, tmp_path, schemas.METRIC_SAMPLE)
+    job = inbox.run(AlertStream(spark, inbox.target, [LOW_MEMORY]), later)
+    written = job.alerts.read()
+    assert "out of arrival order" not in caplog.text
+    assert_rows(inbox.run(job, earlier).alerts.read(), written)
+    assert "micro-batch 1 is out of arrival order" in caplog.text
+
+
 def test_minute_summaries_continue_across_batches_and_a_crash(spark, odd_data, tmp_path, arrivals):
     inbox = Inbox(spark, tmp_path, schemas.METRIC_SAMPLE)
     job = inbox.run_with_restart(lambda target: GaugeSummaryStream(spark, target), arrivals)
