@@ -86,10 +86,10 @@ def sketched_auc(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """Per group: ``positives``, ``negatives`` and an ``auc_estimate`` that is off by less than 0.003.
 
     One aggregation shrinks each class to 500 evenly spaced quantiles. That moves its distribution function by
-    at most 0.0011 anywhere, ties included, and the area moves by no more than the two together.
+    at most 0.0014 anywhere, ties included, and the area moves by no more than the two together.
     """
     shares = F.expr(f"array({', '.join(f'{(point + 0.5) / _SKETCH_POINTS}D' for point in range(_SKETCH_POINTS))})")
-    sketches = [F.percentile_approx(F.when(F.col("labels") == label, F.col(score)), shares, 10_000) for label in (0, 1)]
+    sketches = [F.percentile_approx(F.when(F.col("labels") == label, F.col(score)), shares, 2500) for label in (0, 1)]
     points = (
         rows.groupBy(*by)
         .agg(F.struct(*_class_counts()).alias("counts"), F.array(*sketches).alias("sketches"))

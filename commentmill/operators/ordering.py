@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from commentmill.runtime.sizing import collect_bounded
 
 _MAX_BUCKET_BITS = 16
 _BUCKETS_PER_TASK = 8
+_PROBES_PER_BUCKET = 64
 
 
 def _bucket_bits(spark: SparkSession) -> int:
@@ -24,6 +26,18 @@ def _bucket_bits(spark: SparkSession) -> int:
     return min(_MAX_BUCKET_BITS, (_BUCKETS_PER_TASK * tasks - 1).bit_length())
 
 
+def _quantiles(numbers: DataFrame, buckets: int) -> list[float]:
+    """Where to cut a column into even buckets, judged by a fixed number of random probes as range partitioning is.
+
+    The cuts decide only how work is shared, never a result. A sketch this fine would cost megabytes per input
+    task, all of them merged in one place.
+    """
+    wanted = buckets * _PROBES_PER_BUCKET
+    probes = collect_bounded(numbers.sample(wanted / max(numbers.count(), wanted), seed=0), 2 * wanted, "probes")
+    ordered = np.sort(probes[0].to_numpy())
+    return ordered[np.arange(1, buckets) * len(ordered) // buckets].tolist() if len(ordered) else []
+
+
 @dataclass(frozen=True, eq=False)
 class Ordering:
     """Sort keys, and a bucket number that never falls as they rise."""
@@ -35,11 +49,8 @@ class Ordering:
     def ascending(cls, rows: DataFrame, value: Column) -> "Ordering":
         """Order by a number. Buckets are cut at its quantiles in ``rows``, so any distribution fills them evenly."""
         bits = _bucket_bits(rows.sparkSession)
-        buckets = 1 << bits
         number = value.cast("double")
-        shares = F.expr(f"array({', '.join(f'{cut / buckets:.17f}D' for cut in range(1, buckets))})")
-        quantiles = rows.where(is_finite(number)).agg(F.percentile_approx(number, shares, 4 * buckets)).first()[0]
-        cuts = constant(quantiles or [], "array<double>")
+        cuts = constant(_quantiles(rows.where(is_finite(number)).select(number), 1 << bits), "array<double>")
         strides = F.lit([1 << bit for bit in reversed(range(bits))])
 
         def bisect(passed: Column, stride: Column) -> Column:

@@ -72,11 +72,25 @@ def fingerprint() -> Column:
 def percentiles(rows: DataFrame, by: Sequence[str], value: Column, levels: Sequence[int]) -> DataFrame:
     """Per group and ``percentile_no``: the exact ``row_count``, and an ``estimate`` from a mergeable sketch.
 
-    An estimate is a value that occurs, within a hundredth of a percentage point of the asked rank.
+    An estimate is a value that occurs, within a tenth of a percentage point of the asked rank.
     """
     sketched = rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
-        F.percentile_approx(value, [level / 100 for level in levels], 10_000).alias("estimate"),
+        F.percentile_approx(value, [level / 100 for level in levels], 1000).alias("estimate"),
     )
     paired = F.arrays_zip(F.lit(list(levels)).alias("percentile_no"), "estimate")
     return sketched.select(*by, "row_count", F.inline(paired)).select(*by, "percentile_no", "row_count", "estimate")
+
+
+def histogram_percentiles(rows: DataFrame, by: Sequence[str], value: Column, levels: Sequence[int]) -> DataFrame:
+    """``percentiles`` of a value with few distinct values, such as a length. Its histogram is smaller than a sketch."""
+    group, count, level = Window.partitionBy(*by), F.col("count"), F.col("percentile_no")
+    histogram = rows.groupBy(*by, value.alias("estimate")).count()
+    return (
+        histogram.withColumn("row_count", F.sum(count).over(group))
+        .withColumn("so_far", F.sum(count).over(group.orderBy("estimate")))
+        .withColumn("percentile_no", F.explode(F.lit(list(levels))))
+        .where(100 * F.col("so_far") >= level * F.col("row_count"))
+        .groupBy(*by, level, "row_count")
+        .agg(F.min("estimate").alias("estimate"))
+    )

@@ -7,7 +7,7 @@ from commentmill.functions.arrays import to_json_text
 from commentmill.jobs.datasets import export_training_set, prepare_batches
 from commentmill.operators.batches import padded_batches, padding_cost, with_batches
 from commentmill.operators.ordering import Ordering
-from commentmill.operators.profiling import fingerprint, percentiles
+from commentmill.operators.profiling import fingerprint, histogram_percentiles
 from commentmill.operators.splits import epoch_positions, split_exact, split_stable
 from commentmill.operators.tokens import with_array_text
 from commentmill.runtime.sizing import spread
@@ -107,9 +107,9 @@ def training_batch_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the sequence length per label, for choosing the length limit.
+    """Percentiles of the sequence length per label, for choosing the length limit.
 
-    A row per label and percentile. They come from a mergeable sketch, so the lengths are never sorted.
+    A row per label and percentile. They come from a histogram of the lengths, so the examples are never sorted.
     """
-    lengths = percentiles(_examples(spark, data_dir), ["labels"], F.size("input_ids"), [50, 90, 95, 99])
+    lengths = histogram_percentiles(_examples(spark, data_dir), ["labels"], F.size("input_ids"), [50, 90, 95, 99])
     return lengths.withColumnRenamed("estimate", "length_estimate")

@@ -9,7 +9,7 @@ import pytest
 from commentmill import schemas
 from commentmill.operators import alerts, series
 from commentmill.operators.series import Grid, Selector
-from commentmill.plans import metrics_sql
+from commentmill.plans import metrics, metrics_sql
 from commentmill.runtime.sizing import local_frame
 from tests.support import Dataset, assert_rows, physical_plan
 
@@ -88,6 +88,16 @@ def test_an_alert_is_pending_then_firing_and_any_other_tick_resets_it(spark):
     assert_rows(messages, [("firing", at(135), "Node out of memory"), ("resolved", at(150), "Node out of memory")])
 
 
+def test_usage_percentiles_are_values_that_occur_at_about_their_rank(spark, data):
+    usage = data.sql(metrics_sql.CPU_BUSY_BY_INSTANCE).to_pandas()
+    estimates = metrics.cpu_busy_percentiles(spark, data.path).collect()
+    assert len(estimates) == 3 * usage.instance.nunique()
+    for instance, percentile, ticks, estimate in estimates:
+        excess = (usage.busy_pct[usage.instance == instance] - estimate).round(9)
+        assert (ticks, excess.abs().min()) == (len(excess), 0)
+        assert 100 * (excess < 0).mean() - 0.1 <= percentile <= 100 * (excess <= 0).mean() + 0.1
+
+
 def test_a_rule_needs_one_threshold():
     with pytest.raises(ValueError, match="exactly one"):
         alerts.AlertRule(name="x", signal=alerts.LOW_DISK.signal, hold=timedelta(0), summary="", description="")
