@@ -164,6 +164,8 @@ def stream_free_space_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per series and minute, for dashboards. Samples that came over two minutes late are dropped.
     """
-    job = GaugeSummaryStream(spark, work_folder(spark, "free-space"))
+    # The micro-batches are sized per core, and so is their state.
+    cores = spark.sparkContext.defaultParallelism
+    job = GaugeSummaryStream(spark, work_folder(spark, "free-space"), state_partitions=cores)
     job.catch_up(_arrivals(spark, data_dir), work_folder(spark, "progress"))
     return job.summaries().drop(*_PROCESSOR_LABELS)

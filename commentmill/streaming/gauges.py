@@ -7,10 +7,12 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from commentmill.operators.alerts import DISK_AVAILABLE, MEMORY_AVAILABLE
 from commentmill.operators.changes import latest_per_key
 from commentmill.operators.series import MAX_DELAY, SERIES, Selector, is_on_time, usable_samples
+from commentmill.runtime.session import session_settings
 from commentmill.streaming.job import StreamJob
 from commentmill.streaming.tables import BatchTable
 
@@ -25,7 +27,10 @@ class GaugeSummaryStream(StreamJob):
     """Keeps a summary per gauge series and minute, revised while samples for that minute can still come.
 
     A watermark drops a minute's state once it is complete. Until then the state holds the series' distinct
-    samples of that minute, whose number the scrape interval bounds.
+    samples of that minute, whose number the scrape interval bounds. Copies are merged before the shuffle.
+
+    Every state partition writes a file in every micro-batch, and the first start fixes their number: that is
+    ``state_partitions``, or else the session's shuffle partitions.
     """
 
     output_mode = "update"
@@ -36,10 +41,17 @@ class GaugeSummaryStream(StreamJob):
         target_folder: str,
         gauges: Sequence[Selector] = (MEMORY_AVAILABLE, DISK_AVAILABLE),
         max_delay: timedelta = MAX_DELAY,
+        state_partitions: int | None = None,
     ):
         self.minutes = BatchTable(spark, f"{target_folder}/minutes", _SUMMARY, _latest_summaries)
         self._gauges = gauges
         self._max_delay = max_delay
+        self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+
+    def start(self, source: DataFrame, progress_folder: str, every: str | None = None) -> StreamingQuery:
+        # A stream takes its own copy of the settings as it starts.
+        with session_settings(source.sparkSession, self._settings):
+            return super().start(source, progress_folder, every)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         wanted = is_on_time(self._max_delay) & reduce(or_, (gauge.condition() for gauge in self._gauges))

@@ -5,7 +5,6 @@ import math
 import os
 import random
 import string
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -98,19 +97,6 @@ def with_failing_tasks(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(fail_at_first, rows.schema)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Change settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 class DeltaFolder:
     """A table folder as other tools write it: Parquet files, and a JSON file per commit."""
 

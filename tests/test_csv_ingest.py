@@ -10,10 +10,11 @@ from commentmill import schemas
 from commentmill.jobs.datasets import folder_to_training_sets
 from commentmill.jobs.ingest import append_folder, ingest_folder, read_csv_folder
 from commentmill.operators.csv_records import NULL_MARKERS, parse_csv
+from commentmill.runtime.session import session_settings
 from commentmill.runtime.sizing import local_frame
 from commentmill.sources.lake import Lake
 from commentmill.sources.text_lines import read_lines
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows
 
 HEADER = "comment_text,labels\n"
 

@@ -12,10 +12,11 @@ from commentmill.model.head import fitting_vector, head_from_table, logit
 from commentmill.model.tensors import collect_tensors, load_tensors, save_tensors
 from commentmill.plans import changes, changes_sql, model, tokens_sql
 from commentmill.plans.common import given_model
+from commentmill.runtime.session import session_settings
 from commentmill.runtime.sizing import local_frame
 from tests import slow_model
 from tests.onnx_model import write_model_folder
-from tests.support import SMALL_VOCABULARY, assert_rows, session_settings, with_failing_tasks
+from tests.support import SMALL_VOCABULARY, assert_rows, with_failing_tasks
 
 LAKE_IDS = f"WITH RECURSIVE {tokens_sql.TOKENIZED_LAKE} SELECT row_id, table_name, ids FROM tokenized"
 

@@ -10,10 +10,10 @@ import pytest
 from commentmill.jobs.exchange import fetch_table, publish_table
 from commentmill.runtime import storage
 from commentmill.runtime.concurrency import side_by_side
-from commentmill.runtime.session import object_store_settings
+from commentmill.runtime.session import object_store_settings, session_settings
 from commentmill.runtime.sizing import broadcast_if_small, collect_bounded, local_frame, spread
 from commentmill.sources.jdbc import Database
-from tests.support import assert_rows, physical_plan, session_settings
+from tests.support import assert_rows, physical_plan
 
 
 def stand_in_session(master, shared_folder):

@@ -125,7 +125,9 @@ def test_samples_out_of_arrival_order_are_reported_and_rewrite_no_tick(spark, sm
 
 def test_minute_summaries_continue_across_batches_and_a_crash(spark, odd_data, tmp_path, arrivals):
     inbox = Inbox(spark, tmp_path, schemas.METRIC_SAMPLE)
-    job = inbox.run_with_restart(lambda target: GaugeSummaryStream(spark, target), arrivals)
+    job = inbox.run_with_restart(lambda target: GaugeSummaryStream(spark, target, state_partitions=3), arrivals)
+    assert sorted(folder.name for folder in inbox.progress.glob("state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert_rows(job.summaries().drop("cpu", "cpu_mode"), odd_data.sql(metrics_sql.STREAM_FREE_SPACE_WINDOWS))
 
 

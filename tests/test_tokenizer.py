@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from commentmill.functions.arrays import BRACE_FORM, JSON_FORM, to_brace_text, to_json_text
 from commentmill.functions.wordpiece import SPECIAL_TOKENS, WordPiece
 from commentmill.operators.tokens import tokenize, tokenize_as_text, truncation_loss, with_array_text
+from commentmill.runtime.session import session_settings
 from commentmill.runtime.sizing import local_frame
 from commentmill.sources.vocabulary import load_tokenizer
-from tests.support import SMALL_VOCABULARY, assert_rows, physical_plan, session_settings
+from tests.support import SMALL_VOCABULARY, assert_rows, physical_plan
 
 KNOWN_PIECES = {
     None: [],
