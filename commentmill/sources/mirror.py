@@ -41,7 +41,7 @@ def mirror_folders(spark: SparkSession, source_root: str, folders: Sequence[str]
         return 0
 
     def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, target = _open_root(source_uri), _open_root(target_uri)
+        source, target = open_root(source_uri), open_root(target_uri)
         for batch in batches:
             for path in batch["path"].to_pylist():
                 _copy_file(source, target, path)
@@ -51,7 +51,8 @@ def mirror_folders(spark: SparkSession, source_root: str, folders: Sequence[str]
     return files.mapInArrow(copy_files, files.schema).agg(F.sum("length")).first()[0] or 0
 
 
-def _open_root(hadoop_uri: str) -> fs.FileSystem:
+def open_root(hadoop_uri: str) -> fs.FileSystem:
+    """A folder as a file system that tasks can read and write."""
     system, path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", hadoop_uri), safe=":/@"))
     return fs.SubTreeFileSystem(path, system)
 
