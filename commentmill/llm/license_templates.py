@@ -17,7 +17,7 @@ class Template(NamedTuple):
 # Each licence's category and the names that people call it by.
 _NAMES = {
     "0BSD": ("permissive", "BSD Zero Clause License"),
-    "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3", "GNU AGPL v3"),
+    "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3", "GNU AGPL v3", "GNU AGPLv3"),
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache 2.0 License", "Apache License 2.0"),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License", "New BSD License"),
@@ -47,11 +47,11 @@ _NAMES = {
     "CC0-1.0": ("public_domain", "CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"),
     "EPL-2.0": ("copyleft", "Eclipse Public License 2.0"),
     "GFDL-1.3": ("copyleft", "GNU Free Documentation License, Version 1.3"),
-    "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GNU GPL v2"),
-    "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GNU GPL v3"),
+    "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GNU GPL v2", "GNU GPLv2"),
+    "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GNU GPL v3", "GNU GPLv3"),
     "ISC": ("permissive", "ISC License"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1"),
-    "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "GNU LGPL v3"),
+    "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "GNU LGPL v3", "GNU LGPLv3"),
     "MIT": ("permissive", "MIT License"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"),
     "Unlicense": ("public_domain", "Unlicense"),

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from commentmill.llm.corpus import describe_texts, per_worker
 from commentmill.llm.license_templates import ALL_RIGHTS_RESERVED, CATEGORIES, TEMPLATES, Template
 
+MIN_DICE = 0.85
+
 _WORD = re.compile(r"[^\W\d_]+|\d+")
 _SENTENCE_BREAK = re.compile(r"\n|[.!?;:]\s")
 # Spellings that mean the same in a licence. Articles mean nothing there.
@@ -35,7 +37,7 @@ _MATCHES = "matches array<struct<license string, category string, dice double, s
 Bigram = tuple[str, str]
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.85) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """Per row: all ``matches`` with their character offsets, and the ``license``, ``category`` and ``dice`` that count.
 
     The most restrictive licence counts, then the closest match. "All rights reserved" heads many open licences, so
