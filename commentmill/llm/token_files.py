@@ -58,7 +58,7 @@ def write_token_files(
 
     ``tokenizer_file`` is a byte-level BPE definition, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     A null or empty text is the end id alone. A document is never cut: a file grows to hold a long one. Every row is
-    written, so repeated rows are repeated; rows without an id come first, and equal ids are ordered by their text.
+    written, so repeated rows are repeated; rows without an id come first, and equal ids go by the hash of their text.
     An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
@@ -79,8 +79,10 @@ def write_token_files(
             sizes = {"n_documents": [len(documents)], "n_tokens": [len(ids)], "n_bytes": [len(content)]}
             yield pa.record_batch({**numbers, "name": [name], **sizes})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").select("doc_id", text_column())
+    # Rows that are equal in id and text can stand in any order, so their input partition may split a heap of them.
+    order = {"doc_id": F.col("doc_id").cast("long"), "hash": F.xxhash64("text"), "salt": F.spark_partition_id()}
+    keyed = docs.select("doc_id", "text").withColumns(order)
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", text_column())
     return storage.stored(ordered.mapInArrow(write_part, _MANIFEST), f"{folder}/manifest")
 
 
