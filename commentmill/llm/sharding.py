@@ -28,12 +28,12 @@ def shard_documents(docs: DataFrame, shards: int = 8, links: DataFrame | None =
     """Per document: ``size`` (UTF-8 bytes plus one), ``text_crc32``, its ``shard``, and its ``slot`` there, from 0.
 
     ``links`` has ``doc_id`` and ``other_id``; by default, documents with equal texts are linked. A group that is too
-    large for one shard is split, since even sizes come first. A null text has size 1, no checksum and no links.
+    large for one shard is split, since even sizes come first. A null text counts as empty, and a long one is never cut.
     Rows without an id are left out, and rows that share one count once, with their greatest text.
     """
-    text = F.col("text").cast("binary")
-    size = F.coalesce(F.length(text), F.lit(0)).cast("long") + 1
-    facts = size.alias("size"), F.crc32(text).alias("text_crc32"), F.unhex(F.md5(text)).alias("digest")
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.length(content).cast("long") + 1
+    facts = size.alias("size"), F.crc32(content).alias("text_crc32"), F.unhex(F.md5(content)).alias("digest")
     nodes = saved(one_row_per_id(docs.select("doc_id", "text")).select("doc_id", *facts))
     placed = propagate_labels(nodes.drop("digest"), _equal_texts(nodes) if links is None else links, shards, slack)
     order = Ordering.shuffled(docs.sparkSession, F.col("doc_id"), "slot")
@@ -75,9 +75,8 @@ def propagate_labels(
 
 def _equal_texts(nodes: DataFrame) -> DataFrame:
     """Link each copy to the first document with its text, so a group has fewer links than members."""
-    texts = nodes.where("digest IS NOT NULL")
-    groups = texts.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("copies"))
-    return saved(texts.join(saved(groups.where("copies > 1")), "digest").select("doc_id", "other_id"))
+    groups = nodes.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("copies"))
+    return saved(nodes.join(saved(groups.where("copies > 1")), "digest").select("doc_id", "other_id"))
 
 
 def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
