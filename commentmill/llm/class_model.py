@@ -6,7 +6,7 @@ end alike. Tokens are the words between ASCII white space with A to Z in lower c
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,6 +67,10 @@ class ClassModel:
     transitions: np.ndarray
     emission_totals: np.ndarray
 
+    def classes_of(self, words: Sequence[str]) -> list[int]:
+        """The class of each of some words, seen in training or not."""
+        return self.classes[_Tokens.of(pa.array([" ".join(words)])).units(KeyIndex.of(self.unit_keys))[:-1]].tolist()
+
 
 def fit_class_model(
     docs: DataFrame, n_classes: int = 64, word_units: int = 1536, max_sweeps: int = 8, max_common_words: int = 1 << 20
