@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commentmill.commands.warehouse import production_table
 from commentmill.jobs import datasets, inference, retraining, training
 from commentmill.model.classifier import Classifier
-from commentmill.model.encoders import AttentionEncoder, Encoder, OnnxEncoder
+from commentmill.model.encoders import Encoder, OnnxEncoder, load_encoder
 from commentmill.model.head import head_from_table, new_head
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.tensors import Tensors
@@ -41,7 +41,7 @@ def train(
 def resume(spark: SparkSession, run_folder: str, models: str) -> DataFrame:
     """Finish a stopped training run from its last checkpoint, and register the classifier."""
     run = training.resume_run(spark, run_folder)
-    training.register_run(run, models)
+    training.register_run(run, run.folder.encoder(), models)
     return run.folder.metrics()
 
 
@@ -54,39 +54,38 @@ def retrain(
     mirror_folder: str,
     settings: dict | None = None,
 ) -> dict:
-    """Export the training set, and train again only if it or the settings changed."""
+    """Export the training set, and train again only if it, the weights or the settings changed."""
     examples, model = production_table(spark, warehouse, table), _untrained(spark, weights)
     return asdict(retraining.retrain_if_changed(examples, *model, models, mirror_folder, _settings(settings)))
 
 
 def baseline(spark: SparkSession, warehouse: str, table: str, weights: str, output_folder: str) -> DataFrame:
     """Fit and save the logistic baseline, and show the AUC that the classifier has to beat."""
-    scored = training.train_baseline(production_table(spark, warehouse, table), _encoder(spark, weights), output_folder)
-    return roc_auc(scored, ["split_name"], "score")
+    examples, encoder = production_table(spark, warehouse, table), load_encoder(spark, weights)
+    return roc_auc(training.train_baseline(examples, encoder, output_folder), ["split_name"], "score")
 
 
-def score(
-    spark: SparkSession, lake_root: str, vocabulary: str, weights: str, models: str, output_folder: str
-) -> DataFrame:
+def features(spark: SparkSession, lake_root: str, pretrained_folder: str, output_folder: str) -> DataFrame:
+    """Store each lake comment's first-token vector from a pretrained ONNX transformer with its own vocabulary."""
+    tokenizer, encoder = inference.load_pretrained(spark, pretrained_folder)
+    stored = inference.extract_features(Lake(spark, lake_root).rows, tokenizer, encoder, output_folder)
+    return stored.groupBy("table_name").count()
+
+
+def score(spark: SparkSession, lake_root: str, vocabulary: str, models: str, output_folder: str) -> DataFrame:
     """Score and flag every comment in the lake with the latest registered classifier."""
-    classifier = latest_classifier(spark, vocabulary, weights, models)
+    classifier = latest_classifier(spark, vocabulary, models)
     scores = inference.score_comments(Lake(spark, lake_root).rows, classifier, output_folder)
     return scores.groupBy("table_name", "flagged").count()
 
 
-def latest_classifier(spark: SparkSession, vocabulary: str, weights: str, models: str) -> Classifier:
-    """The latest registered head, with the tokenizer and the encoder at the given locations."""
-    return inference.load_classifier(spark, models, load_tokenizer(spark, vocabulary), _encoder(spark, weights))
-
-
-def _encoder(spark: SparkSession, weights: str) -> Encoder:
-    if storage.exists(spark, f"{weights}/model.onnx"):
-        return OnnxEncoder.load(spark, weights)
-    return AttentionEncoder.from_table(spark.read.parquet(weights))
+def latest_classifier(spark: SparkSession, vocabulary: str, models: str) -> Classifier:
+    """The latest registered model, with the tokenizer at the given location."""
+    return inference.load_classifier(spark, models, load_tokenizer(spark, vocabulary))
 
 
 def _untrained(spark: SparkSession, weights: str) -> tuple[Encoder, Tensors]:
-    encoder = _encoder(spark, weights)
+    encoder = load_encoder(spark, weights)
     if isinstance(encoder, OnnxEncoder):
         return encoder, new_head(encoder.width)
     return encoder, head_from_table(spark.read.parquet(weights))

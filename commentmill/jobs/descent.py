@@ -21,7 +21,7 @@ def gradient_table(examples: DataFrame, encoder: Encoder, head: Tensors) -> Data
     """
     matrix_rows = []
     if not examples.where(is_encodable(encoder)).isEmpty():
-        gradient = mean_gradient(_equally_weighted(encode(spread(examples), encoder)), examples.count(), head)
+        gradient = mean_gradient(_equally_weighted(encode(spread(examples), encoder)), head)
         matrix_rows = [(name, *row) for name, matrix in gradient.by_tensor.items() for row in enumerate(matrix)]
     matrices = local_frame(examples.sparkSession, matrix_rows, "tensor string, row_no bigint, gradients array<double>")
     return matrices.select("tensor", "row_no", F.posexplode("gradients").alias("col_no", "gradient"))
@@ -40,10 +40,10 @@ def trace_descent(
     Returns a row per ``step_no`` from 0: the ``loss``, and how far each layer has moved from its start.
     """
     features = store_features(examples, encoder, f"{output_folder}/features")
-    rows, row_count = _equally_weighted(features), features.count()
+    rows = _equally_weighted(features)
     state, trace = Adam.start(head), []
-    for step_no in range(updates + 1 if row_count else 0):
-        gradient = mean_gradient(rows, row_count, state.weights)
+    for step_no in range(0 if features.isEmpty() else updates + 1):
+        gradient = mean_gradient(rows, state.weights)
         shifts = [_distance(head, state.weights, layer) for layer in (FIRST_LAYER, SECOND_LAYER)]
         trace.append((step_no, gradient.loss, *shifts))
         if step_no < updates:

@@ -1,11 +1,16 @@
 """Batch inference from raw text: scores and feature vectors."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.jobs.training import MODEL_NAME
 from commentmill.model.classifier import Classifier, require_matching
-from commentmill.model.encoders import Encoder, OnnxEncoder, first_token_features
+from commentmill.model.encoders import Encoder, OnnxEncoder, encode, first_token_features
+from commentmill.model.head import with_scores
 from commentmill.model.store import Registry
 from commentmill.operators.tokens import tokenize
 from commentmill.runtime import storage
@@ -16,6 +21,8 @@ from commentmill.sources.vocabulary import load_tokenizer
 
 def load_pretrained(spark: SparkSession, folder: str) -> tuple[WordPiece, Encoder]:
     """A pretrained transformer and its own tokenizer, from ``model.onnx``, ``config.json`` and ``vocab.txt``."""
+    if not storage.exists(spark, f"{folder}/model.onnx"):
+        raise FileNotFoundError(f"there is no pretrained model at {folder}; export one there in ONNX form")
     encoder = OnnxEncoder.load(spark, folder)
     return load_tokenizer(spark, f"{folder}/vocab.txt", encoder.max_length), encoder
 
@@ -24,13 +31,31 @@ def load_classifier(
     spark: SparkSession,
     model_folder: str,
     tokenizer: WordPiece,
-    encoder: Encoder,
+    encoder: Encoder | None = None,
     model_name: str = MODEL_NAME,
     version: int | None = None,
 ) -> Classifier:
-    """A registered head, by default its latest version, on top of the encoder that it was trained with."""
-    model = Registry(spark, model_folder).load(model_name, version)
-    return Classifier(spark, tokenizer, encoder, model.head, model.threshold)
+    """A registered model, by default its latest version. Giving any other ``encoder`` than its own is an error."""
+    model = Registry(spark, model_folder).load(model_name, version, encoder)
+    return Classifier(spark, tokenizer, model.encoder, model.head, model.settings.threshold)
+
+
+def score_with_versions(
+    examples: DataFrame, model_folder: str, versions: Iterable[int], model_name: str = MODEL_NAME
+) -> DataFrame:
+    """Score tokenized examples with several versions from the registry, to compare them before a switch.
+
+    Each encodable example gets a row per ``model_version``, with ``threshold``, ``features``, ``score``, ``flagged``.
+    """
+    registry = Registry(examples.sparkSession, model_folder)
+
+    def scored(version: int) -> DataFrame:
+        model = registry.load(model_name, version)
+        threshold = model.settings.threshold
+        rows = with_scores(encode(spread(examples), model.encoder), model.head, F.col("features"), threshold)
+        return rows.withColumns({"model_version": F.lit(version), "threshold": F.lit(threshold)})
+
+    return reduce(DataFrame.union, map(scored, versions))
 
 
 def score_comments(comments: DataFrame, classifier: Classifier, output_folder: str) -> DataFrame:

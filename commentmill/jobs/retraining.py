@@ -1,4 +1,4 @@
-"""Retrain on a schedule, but only when the training set's content or the settings have changed."""
+"""Retrain on a schedule, but only when the training set's content, the starting model or the settings have changed."""
 
 from dataclasses import asdict, dataclass
 
@@ -9,7 +9,7 @@ from commentmill.jobs.training import MODEL_NAME, train_classifier
 from commentmill.model.encoders import Encoder
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import Registry
-from commentmill.model.tensors import Tensors
+from commentmill.model.tensors import Tensors, tensor_digest
 from commentmill.operators.profiling import fingerprint
 from commentmill.operators.tokens import positives, with_typed_arrays
 from commentmill.runtime import storage
@@ -38,10 +38,11 @@ def retrain_if_changed(
     settings: TrainingSettings = TrainingSettings(),
     model_name: str = MODEL_NAME,
 ) -> TriggerResult:
-    """Export the training set, and train a new model version unless the latest has the same data and settings.
+    """Export the training set, and train a new model version unless the latest one came from the same inputs.
 
-    Exports are stored by fingerprint, and each new one is copied to ``mirror_folder``. The fingerprint and the
-    settings are saved with the registered model and nowhere else, so a run that stops early is tried again.
+    The inputs are the data, the encoder, the starting head and the settings. Their identities are saved with the
+    registered model and nowhere else, so a run that stops early is tried again. Exports are stored by fingerprint,
+    and each new one is copied to ``mirror_folder``.
     """
     spark = examples.sparkSession
     examples = with_typed_arrays(examples)
@@ -55,8 +56,15 @@ def retrain_if_changed(
         storage.publish_json(spark, receipt, {"mirror_folder": mirror_folder, "bytes": copied})
 
     registry = Registry(spark, model_folder)
-    inputs = {"row_count": row_count, "fingerprint": content, "settings": asdict(settings)}
-    is_current = registry.latest_version(model_name) > 0 and registry.load(model_name).lineage.get("inputs") == inputs
+    inputs = {
+        "row_count": row_count,
+        "fingerprint": content,
+        "encoder": encoder.digest(),
+        "initial_head": tensor_digest(head),
+        "settings": asdict(settings),
+    }
+    latest = registry.latest_version(model_name)
+    is_current = latest > 0 and registry.describe(model_name, latest)["lineage"].get("inputs") == inputs
     if not is_current:
         train_classifier(examples, encoder, head, model_folder, settings, model_name, {"inputs": inputs})
     outcome = "skipped" if is_current else "trained"

@@ -13,7 +13,7 @@ from commentmill.model.encoders import Encoder
 from commentmill.model.head import with_scores
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import EPOCH_METRICS, Registry, RunFolder
-from commentmill.model.tensors import Tensors, load_tensors, save_tensors
+from commentmill.model.tensors import Tensors
 from commentmill.model.training import FEATURES, fit, labelled, store_features
 from commentmill.operators.splits import split_exact
 from commentmill.runtime import storage
@@ -43,9 +43,9 @@ def train_classifier(
     model_name: str = MODEL_NAME,
     lineage: Mapping | None = None,
 ) -> TrainedRun:
-    """Run a whole training under ``model_folder`` and register its head as the next version of ``model_name``."""
+    """Run a whole training under ``model_folder`` and register its model as the next version of ``model_name``."""
     run = start_run(examples, encoder, head, f"{model_folder}/runs/{uuid.uuid4()}", settings)
-    register_run(run, model_folder, model_name, lineage)
+    register_run(run, encoder, model_folder, model_name, lineage)
     return run
 
 
@@ -60,8 +60,7 @@ def start_run(
     """Encode the examples into a new run folder and train from ``head``, at most until epoch ``stop_after``."""
     spark = examples.sparkSession
     store_features(as_examples(examples), encoder, f"{run_folder}/features")
-    save_tensors(spark, head, f"{run_folder}/initial_head.parquet")
-    RunFolder(spark, run_folder).record_settings(settings)
+    RunFolder(spark, run_folder).begin(encoder, head, settings)
     return resume_run(spark, run_folder, stop_after)
 
 
@@ -71,17 +70,17 @@ def resume_run(spark: SparkSession, run_folder: str, stop_after: int | None = No
     settings = folder.settings()
     features = spark.read.schema(FEATURES).parquet(storage.literal(f"{run_folder}/features"))
     split = split_exact(features, val_share=settings.val_share, seed=settings.seed)
-    head = fit(split, load_tensors(spark, f"{run_folder}/initial_head.parquet"), folder, stop_after)
+    head = fit(split, folder.initial_head(), folder, stop_after)
     return TrainedRun(folder, split, head)
 
 
 def register_run(
-    run: TrainedRun, model_folder: str, model_name: str = MODEL_NAME, lineage: Mapping | None = None
+    run: TrainedRun, encoder: Encoder, model_folder: str, model_name: str = MODEL_NAME, lineage: Mapping | None = None
 ) -> int:
-    """Register a run's head, noting the run and any further ``lineage``, and return the new version."""
+    """Register a run's head with its encoder, noting the run and any ``lineage``, and return the new version."""
     notes = {"run_folder": run.folder.path, **(lineage or {})}
     registry = Registry(run.folder.spark, model_folder)
-    return registry.register(model_name, run.head, run.folder.settings().threshold, notes)
+    return registry.register(model_name, encoder, run.head, run.folder.settings(), notes)
 
 
 def run_history(spark: SparkSession, model_folder: str) -> DataFrame:

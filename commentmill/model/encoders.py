@@ -1,5 +1,7 @@
 """Frozen encoders, which turn token ids into the vector at the first position."""
 
+import hashlib
+import json
 import math
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill.functions.wordpiece import MAX_LENGTH
-from commentmill.model.tensors import MAX_PARAMETERS, as_lists, broadcast_model, collect_tensors
+from commentmill.model.tensors import (
+    MAX_PARAMETERS,
+    as_lists,
+    broadcast_model,
+    collect_tensors,
+    save_tensors,
+    tensor_digest,
+)
 from commentmill.runtime import storage
 
 ATTENTION_TENSORS = ("token", "position", "attn_q", "attn_k", "attn_v")
@@ -28,6 +37,12 @@ class Encoder(Protocol):
     def first_token(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """For each row of ``ids``, the vector at position 0, attending to the positions where ``mask`` is true."""
 
+    def digest(self) -> str:
+        """A content identity: encoders with the same one give the same vectors."""
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the encoder to a folder that ``load_encoder`` reads."""
+
 
 @dataclass(frozen=True, eq=False)
 class AttentionEncoder:
@@ -44,6 +59,14 @@ class AttentionEncoder:
         """Take the five matrices from a weights table."""
         return cls(**collect_tensors(weights, ATTENTION_TENSORS))
 
+    def digest(self) -> str:
+        """The identity of the five matrices."""
+        return tensor_digest(vars(self))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the five matrices as a weights table."""
+        save_tensors(spark, vars(self), f"{folder}/weights.parquet")
+
     @property
     def vocabulary_size(self) -> int:
         """The number of token embeddings."""
@@ -91,6 +114,19 @@ class OnnxEncoder:
         width = config.get("hidden_size") or config["dim"]
         return cls(storage.read_bytes(spark, path), width, config["vocab_size"], max_length)
 
+    def digest(self) -> str:
+        """The identity of the model file and its configuration."""
+        return hashlib.sha256(self._config() + self.model).hexdigest()
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``model.onnx`` and ``config.json``."""
+        storage.write_bytes(spark, f"{folder}/model.onnx", self.model)
+        storage.write_bytes(spark, f"{folder}/config.json", self._config())
+
+    def _config(self) -> bytes:
+        sizes = {"hidden_size": self.width, "vocab_size": self.vocabulary_size}
+        return json.dumps(sizes | {"max_position_embeddings": self.max_length}).encode()
+
     @cached_property
     def _session(self):
         import onnxruntime
@@ -107,6 +143,13 @@ class OnnxEncoder:
         return self._session.run(None, feed)[0][:, 0].astype(np.float64)
 
 
+def load_encoder(spark: SparkSession, path: str) -> Encoder:
+    """The encoder in a folder with an ONNX model, or in a Parquet table of weights."""
+    if storage.exists(spark, f"{path}/model.onnx"):
+        return OnnxEncoder.load(spark, path)
+    return AttentionEncoder.from_table(spark.read.parquet(storage.literal(path)))
+
+
 def is_encodable(encoder: Encoder) -> Column:
     """Whether ids and mask are equally long, fit the encoder's tables, and leave something to attend to."""
     ids, mask = F.col("input_ids"), F.col("attention_mask")

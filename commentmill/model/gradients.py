@@ -9,13 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from commentmill.model.head import HEAD_TENSORS
-from commentmill.model.tensors import Tensors, as_lists, as_matrix
+from commentmill.model.tensors import Tensors, as_lists, as_matrix, parameter_count
 
 # No task, and no final gathering, receives more partial sums than fit in this.
 MAX_GATHER_BYTES = 256 << 20
-# A task's multiplications: enough to be worth its partial sum, and few enough to be redone soon if it is lost.
-_MIN_WORK_PER_TASK = 1 << 27
-_MAX_WORK_PER_TASK = 1 << 36
 _CHUNK_ROWS = 1024
 _SUMS = "sums array<double>"
 
@@ -30,32 +27,38 @@ class Gradient:
 
 
 def mean_gradient(
-    examples: DataFrame, row_count: int, head: Tensors, dropout: float = 0.0, gather_bytes: int = MAX_GATHER_BYTES
+    examples: DataFrame, head: Tensors, dropout: float = 0.0, gather_bytes: int = MAX_GATHER_BYTES
 ) -> Gradient:
-    """Differentiate the mean cross-entropy over rows of ``features``, ``labels`` and ``weight``.
+    """Differentiate the mean cross-entropy over rows of ``features``, ``labels`` and ``weight``, a task per partition.
 
-    ``row_count``, which may be rough, sets the number of tasks. With ``dropout``, each row's integer ``noise``
-    decides which of its features are dropped, so a task that is run again gives the same sum.
+    With ``dropout``, each row's integer ``noise`` decides which of its features are dropped, so a task that is run
+    again gives the same sum.
     """
-    sizes = [head[name].size for name in HEAD_TENSORS]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (batch.slice(at, _CHUNK_ROWS) for batch in batches for at in range(0, len(batch), _CHUNK_ROWS))
-        return _total(_backpropagate(chunk, head, dropout) for chunk in chunks)
-
-    work, cores = row_count * sum(sizes), examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(math.ceil(work / _MIN_WORK_PER_TASK), 2 * cores), work // _MAX_WORK_PER_TASK)
-    partials = examples.coalesce(tasks).mapInArrow(sum_partition, _SUMS)
-    fan_in = max(2, gather_bytes // (8 * sum(sizes)))
+    tasks = examples.rdd.getNumPartitions()
+    partials = examples.mapInArrow(lambda batches: _total(_chunk_sums(batches, head, dropout)), _SUMS)
+    fan_in = max(2, gather_bytes // (8 * parameter_count(head)))
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
         partials = partials.repartition(tasks).mapInArrow(lambda batches: _total(_vectors(batches)), _SUMS)
+    return _mean(_vectors(partials.toArrow().to_batches()), head)
+
+
+def local_gradient(examples: pa.Table, head: Tensors, dropout: float = 0.0) -> Gradient:
+    """``mean_gradient`` for rows that a task already holds."""
+    return _mean(_chunk_sums(examples.to_batches(), head, dropout), head)
+
+
+def _chunk_sums(batches: Iterable[pa.RecordBatch], head: Tensors, dropout: float) -> Iterator[np.ndarray]:
+    chunks = (batch.slice(at, _CHUNK_ROWS) for batch in batches for at in range(0, len(batch), _CHUNK_ROWS))
+    return (_backpropagate(chunk, head, dropout) for chunk in chunks)
+
 
-    sums = sum(_vectors(partials.toArrow().to_batches()))
+def _mean(partial_sums: Iterable[np.ndarray], head: Tensors) -> Gradient:
+    sums = sum(partial_sums)
     if not np.ndim(sums):
         raise ValueError("there are no examples to differentiate")
     weight, means = sums[0], sums[1:] / sums[0]
-    parts = np.split(means[1:], np.cumsum(sizes)[:-1])
+    parts = np.split(means[1:], np.cumsum([head[name].size for name in HEAD_TENSORS])[:-1])
     by_tensor = {name: part.reshape(head[name].shape) for name, part in zip(HEAD_TENSORS, parts)}
     return Gradient(float(means[0]), by_tensor, float(weight))
 

@@ -13,8 +13,9 @@ from commentmill.operators.splits import VAL_SHARE
 class TrainingSettings:
     """Everything besides data and starting weights that decides a run's outcome.
 
-    An update is one Spark job, so consecutive mini-batches share it: ``batches_per_update`` of them, as far as
-    that leaves an epoch between ``min_updates`` and ``max_updates``. Set it to 1 for an update per mini-batch.
+    Consecutive mini-batches can share an update: ``batches_per_update`` of them, or fewer where an epoch would
+    otherwise make less than ``min_updates``. An update per mini-batch learns most from each example. Updates follow
+    one another, so raise it for a training set that has examples to spare and needs the cluster's cores.
     """
 
     epochs: int = 1
@@ -25,12 +26,11 @@ class TrainingSettings:
     batch_size: int = BATCH_SIZE
     val_share: float = VAL_SHARE
     seed: int = 0
-    batches_per_update: int = 1024
+    batches_per_update: int = 1
     min_updates: int = 10
-    max_updates: int = 1000
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size, self.batches_per_update, self.min_updates, self.max_updates) < 1:
+        if min(self.epochs, self.batch_size, self.batches_per_update, self.min_updates) < 1:
             raise ValueError("epochs, batch and update counts must be positive")
         if not 0 <= self.dropout < 1:
             raise ValueError("dropout must be at least 0 and below 1")
@@ -43,4 +43,4 @@ class TrainingSettings:
     def updates_for(self, batches: int) -> int:
         """How many updates an epoch of so many mini-batches makes."""
         wanted = max(self.min_updates, math.ceil(batches / self.batches_per_update))
-        return min(wanted, self.max_updates, batches)
+        return min(wanted, batches)

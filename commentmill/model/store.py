@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from commentmill.model.adam import Adam
+from commentmill.model.encoders import Encoder, load_encoder
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.tensors import Tensors, load_tensors, save_tensors
 from commentmill.runtime import storage
@@ -17,15 +18,25 @@ _OPTIMIZER_PARTS = ("weights", "means", "squares")
 
 @dataclass(frozen=True)
 class RunFolder:
-    """One training run: its settings, and a checkpoint with metrics per epoch."""
+    """One training run: its settings and encoder, and a checkpoint with metrics per epoch."""
 
     spark: SparkSession
     path: str
 
-    def record_settings(self, settings: TrainingSettings) -> None:
-        """Store the settings of a new run."""
+    def begin(self, encoder: Encoder, head: Tensors, settings: TrainingSettings) -> None:
+        """Store what a new run starts from."""
+        encoder.save(self.spark, f"{self.path}/encoder")
+        save_tensors(self.spark, head, f"{self.path}/initial_head.parquet")
         storage.publish_json(self.spark, f"{self.path}/settings.json", asdict(settings))
 
+    def encoder(self) -> Encoder:
+        """The encoder that made the run's features."""
+        return load_encoder(self.spark, f"{self.path}/encoder")
+
+    def initial_head(self) -> Tensors:
+        """The head that the run started from."""
+        return load_tensors(self.spark, f"{self.path}/initial_head.parquet")
+
     def settings(self) -> TrainingSettings:
         """The settings that the run was started with."""
         return TrainingSettings(**storage.read_json(self.spark, f"{self.path}/settings.json"))
@@ -63,27 +74,31 @@ class RunFolder:
 
 @dataclass(frozen=True, eq=False)
 class RegisteredModel:
-    """One version of a named classifier head, with its flagging threshold and notes on where it came from."""
+    """One version of a named classifier: a head, the encoder and settings it was trained with, and further notes."""
 
     version: int
+    encoder: Encoder
     head: Tensors
-    threshold: float
+    settings: TrainingSettings
     lineage: Mapping
 
 
 @dataclass(frozen=True)
 class Registry:
-    """Classifier heads by name and version. Versions count from 1 and are never changed."""
+    """Classifiers by name and version. Versions count from 1 and are never changed."""
 
     spark: SparkSession
     model_folder: str
 
-    def register(self, name: str, head: Tensors, threshold: float, lineage: Mapping) -> int:
-        """Save the next version of a model and return its number."""
-        folder, version = self._folder(name), self.latest_version(name) + 1
+    def register(self, name: str, encoder: Encoder, head: Tensors, settings: TrainingSettings, lineage: Mapping) -> int:
+        """Save the next version of a model and return its number. Versions with the same encoder share its files."""
+        folder, version, digest = self._folder(name), self.latest_version(name) + 1, encoder.digest()
+        if not storage.exists(self.spark, f"{folder}/encoder-{digest}.json"):
+            encoder.save(self.spark, f"{folder}/encoder-{digest}")
+            storage.publish_json(self.spark, f"{folder}/encoder-{digest}.json", {"since_version": version})
         weights_file = f"head-{uuid.uuid4().hex}.parquet"
         save_tensors(self.spark, head, f"{folder}/{weights_file}")
-        entry = {"weights_file": weights_file, "threshold": threshold, "lineage": dict(lineage)}
+        entry = {"encoder": digest, "head": weights_file, "settings": asdict(settings), "lineage": dict(lineage)}
         storage.publish_json(self.spark, f"{folder}/version-{version}.json", entry)
         return version
 
@@ -92,15 +107,25 @@ class Registry:
         entries = storage.glob(self.spark, self._folder(name), "version-*.json")
         return max((int(entry.removeprefix("version-").removesuffix(".json")) for entry in entries), default=0)
 
-    def load(self, name: str, version: int | None = None) -> RegisteredModel:
-        """Load a version of a model, by default the latest."""
-        folder, version = self._folder(name), version or self.latest_version(name)
-        path = f"{folder}/version-{version}.json"
+    def describe(self, name: str, version: int) -> dict:
+        """A version's ``settings``, ``lineage`` and the digest of its ``encoder``, without reading any weights."""
+        path = f"{self._folder(name)}/version-{version}.json"
         if not storage.exists(self.spark, path):
             raise LookupError(f"no such version of model {name!r} in {self.model_folder}")
-        entry = storage.read_json(self.spark, path)
-        head = load_tensors(self.spark, f"{folder}/{entry['weights_file']}")
-        return RegisteredModel(version, head, entry["threshold"], entry["lineage"])
+        return storage.read_json(self.spark, path)
+
+    def load(self, name: str, version: int | None = None, encoder: Encoder | None = None) -> RegisteredModel:
+        """Load a version of a model, by default the latest.
+
+        An ``encoder`` that is at hand need not be read again, but must be the one that the head was trained on.
+        """
+        folder, version = self._folder(name), version or self.latest_version(name)
+        entry = self.describe(name, version)
+        encoder = encoder or load_encoder(self.spark, f"{folder}/encoder-{entry['encoder']}")
+        if encoder.digest() != entry["encoder"]:
+            raise ValueError(f"version {version} of model {name!r} was trained on another encoder")
+        head = load_tensors(self.spark, f"{folder}/{entry['head']}")
+        return RegisteredModel(version, encoder, head, TrainingSettings(**entry["settings"]), entry["lineage"])
 
     def _folder(self, name: str) -> str:
         return f"{self.model_folder}/registry/{storage.partition_folder('name', name)}"

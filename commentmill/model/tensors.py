@@ -1,5 +1,6 @@
 """Named weight matrices: as a table with a row per matrix row, as arrays in memory, and on their way to tasks."""
 
+import hashlib
 import pickle
 from collections.abc import Mapping, Sequence
 
@@ -47,6 +48,20 @@ def load_tensors(spark: SparkSession, path: str) -> Tensors:
     return _from_table(pq.ParquetFile(pa.BufferReader(storage.read_bytes(spark, path))).read())
 
 
+def parameter_count(tensors: Tensors) -> int:
+    """The number of weights in all the matrices."""
+    return sum(matrix.size for matrix in tensors.values())
+
+
+def tensor_digest(tensors: Tensors) -> str:
+    """A content identity of the matrices, with their names and shapes."""
+    digest = hashlib.sha256()
+    for name, matrix in sorted(tensors.items()):
+        digest.update(f"{name}{matrix.shape}".encode())
+        digest.update(np.ascontiguousarray(matrix, "<f8"))
+    return digest.hexdigest()
+
+
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Equally long Arrow lists as a matrix of doubles. Null lists are left out."""
     return np.asarray(lists.flatten(), dtype=np.float64).reshape(-1, width)

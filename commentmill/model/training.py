@@ -1,11 +1,17 @@
 """Synchronous data-parallel training of the head on stored feature vectors.
 
 Only weights and gradient sums travel; the examples stay in files that any executor can read again.
+A large update is shared among the cluster's cores. Updates that are too small for that are not worth a job each,
+so a task makes a bounded run of them; the weights are the same either way.
 """
 
 import logging
 import math
+import pickle
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +19,11 @@ from commentmill.functions.grid import quotient
 from commentmill.functions.scores import is_label
 from commentmill.model.adam import Adam
 from commentmill.model.encoders import Encoder, encode
-from commentmill.model.gradients import mean_gradient
+from commentmill.model.gradients import local_gradient, mean_gradient
 from commentmill.model.head import with_scores
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import RunFolder
-from commentmill.model.tensors import Tensors
+from commentmill.model.tensors import Tensors, parameter_count
 from commentmill.operators.batches import with_batches
 from commentmill.operators.evaluation import roc_auc
 from commentmill.operators.ordering import random_draw
@@ -27,6 +33,9 @@ from commentmill.runtime.sizing import spread
 from commentmill.schemas import TOKEN_COLUMNS
 
 FEATURES = "example_id bigint, labels bigint, features array<double>"
+# Rows times weights: the least that is worth a task of its own, and the most that a task takes on in a run of updates.
+_MIN_WORK_PER_TASK = 1 << 23
+_MAX_WORK_PER_RUN = 1 << 30
 
 _log = logging.getLogger(__name__)
 
@@ -75,19 +84,48 @@ def _train_epoch(train: DataFrame, state: Adam, settings: TrainingSettings, epoc
         random_draw(F.col("example_id"), "dropout", settings.seed, epoch_no).alias("noise"),
         quotient(F.col("batch_no") * updates, batches).alias("update_no"),
     )
-    reader = spark.read.schema(shuffled.drop("update_no").schema)
-    loss_sum = 0.0
+    rows_per_update, parameters = math.ceil(batches / updates) * settings.batch_size, parameter_count(state.weights)
+    least_rows = max(_MIN_WORK_PER_TASK // parameters, settings.batch_size)
+    tasks = min(rows_per_update // least_rows, spark.sparkContext.defaultParallelism)
+    is_small = rows_per_update < 2 * least_rows
+    updates_per_job = max(_MAX_WORK_PER_RUN // (rows_per_update * parameters), 1) if is_small else 1
+    by_job = shuffled.withColumn("job_no", quotient(F.col("update_no"), updates_per_job))
+    # A file is the least that a task reads, so an update needs as many of them as it is to have tasks.
+    writer = by_job.write.option("maxRecordsPerFile", 0 if is_small else math.ceil(rows_per_update / tasks))
+    loss_sum, jobs = 0.0, math.ceil(updates / updates_per_job)
     with storage.temporary_folder(spark) as folder:
-        shuffled.write.parquet(folder, "append", partitionBy="update_no")
-        for update_no in range(updates):
-            rows = reader.parquet(f"{storage.literal(folder)}/update_no={update_no}")
-            gradient = mean_gradient(rows, train_rows // updates, state.weights, settings.dropout)
-            loss_sum += gradient.loss * gradient.weight
-            state = state.update(gradient.by_tensor, settings.rates)
-            _log.info("epoch %d, update %d of %d: loss %.4f", epoch_no, update_no + 1, updates, gradient.loss)
+        writer.parquet(folder, "append", partitionBy="job_no")
+        for job_no in range(jobs):
+            rows = spark.read.schema(shuffled.schema).parquet(f"{storage.literal(folder)}/job_no={job_no}")
+            state, loss = (_run_of_updates if is_small else _shared_update)(rows, state, settings)
+            loss_sum += loss
+            _log.info("epoch %d, job %d of %d: %d updates so far", epoch_no, job_no + 1, jobs, state.updates)
     return state, {"train_rows": train_rows, "avg_train_loss": loss_sum / batches}
 
 
+def _shared_update(rows: DataFrame, state: Adam, settings: TrainingSettings) -> tuple[Adam, float]:
+    """The state after one update on all the rows, and the sum of their mini-batches' losses."""
+    gradient = mean_gradient(rows, state.weights, settings.dropout)
+    return state.update(gradient.by_tensor, settings.rates), gradient.loss * gradient.weight
+
+
+def _run_of_updates(rows: DataFrame, start: Adam, settings: TrainingSettings) -> tuple[Adam, float]:
+    """The state after an update for each ``update_no`` in turn, and the sum of the mini-batches' losses."""
+
+    def update_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordered = pa.Table.from_batches(batches).sort_by([("update_no", "ascending"), ("noise", "ascending")])
+        _, firsts, sizes = np.unique(ordered["update_no"], return_index=True, return_counts=True)
+        state, loss_sum = start, 0.0
+        for first, size in zip(firsts, sizes):
+            gradient = local_gradient(ordered.slice(first, size), state.weights, settings.dropout)
+            state = state.update(gradient.by_tensor, settings.rates)
+            loss_sum += gradient.loss * gradient.weight
+        yield pa.record_batch({"state": [pickle.dumps(vars(state))], "loss_sum": [loss_sum]})
+
+    ((state, loss_sum),) = rows.coalesce(1).mapInArrow(update_in_turn, "state binary, loss_sum double").collect()
+    return Adam(**pickle.loads(state)), loss_sum
+
+
 def _validate(val: DataFrame, head: Tensors) -> dict:
     scores = storage.cut_lineage(with_scores(val, head, F.col("features")).select("split_name", "labels", "score"))
     area = roc_auc(scores, ["split_name"], "score").first()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill.jobs.descent import gradient_table, trace_descent
-from commentmill.jobs.inference import extract_features, load_classifier, load_pretrained, score_comments
+from commentmill.jobs.inference import load_classifier, score_comments
 from commentmill.jobs.training import resume_run, start_run, train_baseline, train_classifier
 from commentmill.model.head import fitting_vector, head_from_table, logit
 from commentmill.model.settings import TrainingSettings
@@ -14,9 +14,6 @@ from commentmill.runtime.concurrency import side_by_side
 from commentmill.runtime.storage import work_folder
 from commentmill.sources.tables import read_table
 
-# The session setting that names a folder with a pretrained transformer.
-PRETRAINED_FOLDER_SETTING = "spark.commentmill.pretrainedEncoder"
-
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_examples")
@@ -33,22 +30,6 @@ def encode_first_token(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("example_id", F.posexplode("features").alias("dim_no", "feature"))
 
 
-def pretrained_encoder_features(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """Each lake comment's stored first-token vector from a pretrained transformer with its own vocabulary.
-
-    The model is in ``model_folder``, or in the folder that ``PRETRAINED_FOLDER_SETTING`` names. If neither is
-    given, the small encoder of ``model_weights`` stands in; ``encoder`` and ``width`` show which one ran.
-    """
-    model_folder = model_folder or spark.conf.get(PRETRAINED_FOLDER_SETTING, None)
-    if model_folder:
-        tokenizer, encoder = load_pretrained(spark, model_folder)
-    else:
-        tokenizer, (encoder, _) = given_tokenizer(spark, data_dir), given_model(spark, data_dir)
-    comments = read_table(spark, data_dir, "lake_comments").select("row_id", "labels", "comment_text")
-    features = extract_features(comments, tokenizer, encoder, work_folder(spark, "features"))
-    return features.withColumns({"width": F.size("features"), "encoder": F.lit(model_folder or "model_weights")})
-
-
 def head_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head's logit for each stored vector, null where the vector does not fit it.
 
@@ -128,7 +109,7 @@ def registered_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     (encoder, head), models = given_model(spark, data_dir), work_folder(spark, "models")
     train_classifier(_examples(spark, data_dir), encoder, head, models)
-    classifier = load_classifier(spark, models, given_tokenizer(spark, data_dir), encoder)
+    classifier = load_classifier(spark, models, given_tokenizer(spark, data_dir))
     comments = read_table(spark, data_dir, "lake_comments").select("row_id", "labels", "comment_text")
     return score_comments(comments, classifier, work_folder(spark, "scores")).drop("token_count")
 

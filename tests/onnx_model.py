@@ -23,22 +23,31 @@ def protobuf(*fields):
 
 
 def mean_embedding_model(table):
-    """An ONNX model, made up for this test, whose first hidden state is the mean of its tokens' embeddings."""
-    float_type, long_type, integer_list = 1, 7, 7
+    """An ONNX model, made up for this test. A hidden state is its token's embedding plus the mean of the unmasked."""
+    float_type, long_type, integer, integer_list = 1, 7, 2, 7
 
     def value(name, element_type):
         return protobuf((1, name), (2, protobuf((1, protobuf((1, element_type))))))
 
-    over_positions = protobuf((1, "axes"), (8, 1), (20, integer_list))
+    def node(kind, inputs, output, *attributes):
+        return 1, protobuf(*((1, name) for name in inputs), (2, output), (4, kind), *((5, each) for each in attributes))
+
+    over_positions, as_last_axis = (protobuf((1, "axes"), (8, axis), (20, integer_list)) for axis in (1, 2))
     graph = protobuf(
-        (1, protobuf((1, "table"), (1, "input_ids"), (2, "embedded"), (4, "Gather"))),
-        (1, protobuf((1, "embedded"), (2, "hidden"), (4, "ReduceMean"), (5, over_positions))),
+        node("Gather", ["table", "input_ids"], "embedded"),
+        node("Cast", ["attention_mask"], "mask", protobuf((1, "to"), (3, float_type), (20, integer))),
+        node("Unsqueeze", ["mask"], "visible", as_last_axis),
+        node("Mul", ["embedded", "visible"], "seen"),
+        node("ReduceSum", ["seen"], "sum", over_positions),
+        node("ReduceSum", ["visible"], "count", over_positions),
+        node("Div", ["sum", "count"], "mean"),
+        node("Add", ["embedded", "mean"], "hidden"),
         (5, protobuf(*((1, size) for size in table.shape), (2, float_type), (8, "table"), (9, table.tobytes()))),
         (11, value("input_ids", long_type)),
         (11, value("attention_mask", long_type)),
         (12, value("hidden", float_type)),
     )
-    return protobuf((1, 7), (7, graph), (8, protobuf((2, 13))))
+    return protobuf((1, 7), (7, graph), (8, protobuf((2, 11))))
 
 
 def write_model_folder(folder, width=768):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentmill.functions.wordpiece import WordPiece
+from commentmill.jobs.inference import extract_features, load_pretrained
 from commentmill.model.classifier import Classifier
 from commentmill.model.encoders import encode
 from commentmill.model.gradients import mean_gradient, uniform_noise
@@ -12,7 +13,6 @@ from commentmill.model.head import fitting_vector, head_from_table, logit
 from commentmill.model.tensors import collect_tensors, load_tensors, save_tensors
 from commentmill.plans import changes, changes_sql, model, tokens_sql
 from commentmill.plans.common import given_model
-from commentmill.runtime.session import session_settings
 from commentmill.runtime.sizing import local_frame
 from tests import slow_model
 from tests.onnx_model import write_model_folder
@@ -112,7 +112,7 @@ def gradient_rows(spark):
 
 def test_a_tree_of_partial_sums_gives_the_numerical_derivative(spark, small_head):
     features, labels, rows = gradient_rows(spark)
-    gradient = mean_gradient(rows.repartition(7), 10**9, small_head, gather_bytes=1)
+    gradient = mean_gradient(rows.repartition(7), small_head, gather_bytes=1)
     assert (gradient.loss, gradient.weight) == pytest.approx((slow_model.mean_loss(small_head, features, labels), 60))
     for name, matrix in small_head.items():
         for place in np.ndindex(matrix.shape):
@@ -125,10 +125,10 @@ def test_a_tree_of_partial_sums_gives_the_numerical_derivative(spark, small_head
 
 def test_a_task_that_fails_and_runs_again_changes_no_gradient(spark, small_head):
     *_, rows = gradient_rows(spark)
-    calm = mean_gradient(rows, 60, small_head, dropout=0.3)
-    troubled = mean_gradient(with_failing_tasks(rows.repartition(3)), 10**9, small_head, dropout=0.3)
+    calm = mean_gradient(rows, small_head, dropout=0.3)
+    troubled = mean_gradient(with_failing_tasks(rows.repartition(3)), small_head, dropout=0.3)
     np.testing.assert_allclose(troubled.by_tensor["linear1"], calm.by_tensor["linear1"])
-    assert calm.loss != pytest.approx(mean_gradient(rows, 60, small_head).loss)
+    assert calm.loss != pytest.approx(mean_gradient(rows, small_head).loss)
 
 
 def test_dropout_noise_is_uniform_and_unrelated_across_features():
@@ -155,20 +155,21 @@ def test_a_tokenizer_must_fit_its_encoder(spark, encoder, small_head):
 
 def test_a_supplied_onnx_model_runs_with_its_own_vocabulary(spark, small_data, tmp_path, tokenizer):
     table = write_model_folder(tmp_path)
-    with session_settings(spark, {model.PRETRAINED_FOLDER_SETTING: str(tmp_path)}):
-        found = sorted(model.pretrained_encoder_features(spark, small_data.path).collect())
-
-    comments = spark.read.parquet(f"{small_data.path}/lake_comments.parquet")
+    comments = spark.read.parquet(f"{small_data.path}/lake_comments.parquet").select("row_id", "comment_text")
+    found = sorted(extract_features(comments, *load_pretrained(spark, str(tmp_path)), str(tmp_path / "out")).collect())
     ids = sorted(comments.select("row_id", tokenizer.input_ids(F.col("comment_text"))).collect())
-    assert [(row.row_id, row.width) for row in found] == [(row_id, 768) for row_id, _ in ids]
-    expected = [table[each].mean(axis=0) for _, each in ids]
+    assert [(row.row_id, len(row.features)) for row in found] == [(row_id, 768) for row_id, _ in ids]
+    expected = [table[each[0]] + table[each].mean(axis=0) for _, each in ids]
     np.testing.assert_allclose([row.features for row in found], expected, atol=1e-4)
 
 
-def test_without_a_supplied_model_the_given_encoder_stands_in(spark, small_data):
-    weights = slow_model.weights_of(small_data)
-    found = sorted(model.pretrained_encoder_features(spark, small_data.path).collect())
-    comments = small_data.records(f"{LAKE_IDS} ORDER BY row_id")
-    expected = [slow_model.first_token(weights, row["ids"]) for row in comments]
-    assert {(row.width, row.encoder) for row in found} == {(64, "model_weights")}
-    np.testing.assert_allclose([row.features for row in found], expected, atol=1e-12)
+def test_an_onnx_model_gets_the_mask_and_gives_its_first_position(spark, tmp_path):
+    table = write_model_folder(tmp_path, width=4)
+    example = local_frame(spark, [([101, 7, 8, 9], [1, 0, 1, 1])], "input_ids array<int>, attention_mask array<int>")
+    (row,) = encode(example, load_pretrained(spark, str(tmp_path))[1]).collect()
+    np.testing.assert_allclose(row.features, table[101] + table[[101, 8, 9]].mean(axis=0), atol=1e-6)
+
+
+def test_no_other_encoder_stands_in_for_a_missing_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no pretrained model"):
+        load_pretrained(spark, str(tmp_path))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from commentmill.jobs import retraining
 from commentmill.jobs.training import MODEL_NAME, resume_run, start_run, train_baseline, train_classifier
+from commentmill.model import training
 from commentmill.model.baseline import baseline_scores
+from commentmill.model.encoders import load_encoder
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import Registry
 from commentmill.operators.splits import epoch_positions
@@ -19,6 +21,7 @@ from commentmill.plans.common import given_model
 from commentmill.sources.exports import read_training_set
 from commentmill.sources.tables import read_table
 from tests import slow_model
+from tests.onnx_model import write_model_folder
 from tests.support import assert_rows
 
 
@@ -28,9 +31,11 @@ def inputs(spark, small_data):
     return read_table(spark, small_data.path, "training_examples"), *given_model(spark, small_data.path)
 
 
-@pytest.mark.parametrize(("batches", "updates"), [(1, 1), (9, 9), (110, 10), (102_400, 100), (10**9, 1000)])
-def test_batches_share_updates_only_beyond_ten(batches, updates):
-    assert TrainingSettings().updates_for(batches) == updates
+@pytest.mark.parametrize(
+    ("batches", "shared", "updates"), [(1, 1, 1), (9, 64, 9), (110, 64, 10), (10_900, 1, 10_900), (10**9, 1000, 10**6)]
+)
+def test_batches_share_updates_as_asked_at_any_size_beyond_ten_updates(batches, shared, updates):
+    assert TrainingSettings(batches_per_update=shared).updates_for(batches) == updates
 
 
 def test_an_epoch_equals_plain_mini_batch_adam_on_the_training_rows(spark, small_data, inputs, tmp_path):
@@ -48,6 +53,37 @@ def test_an_epoch_equals_plain_mini_batch_adam_on_the_training_rows(spark, small
     assert run.folder.epoch_metrics(1)["avg_train_loss"] == pytest.approx(np.mean(losses))
 
 
+@pytest.mark.parametrize("least_work", [1, 1 << 30], ids=["shared among tasks", "in runs within a task"])
+def test_shared_updates_equal_adam_on_the_mean_of_their_batches(
+    small_data, inputs, tmp_path, monkeypatch, least_work
+):
+    monkeypatch.setattr(training, "_MIN_WORK_PER_TASK", least_work)
+    monkeypatch.setattr(training, "_MAX_WORK_PER_RUN", 1 << 20)
+    tasks, differentiate = [], training.mean_gradient
+
+    def counting_tasks(rows, *others):
+        tasks.append(rows.rdd.getNumPartitions())
+        return differentiate(rows, *others)
+
+    monkeypatch.setattr(training, "mean_gradient", counting_tasks)
+    settings = TrainingSettings(dropout=0, batch_size=8, batches_per_update=3, min_updates=1)
+    run = start_run(*inputs, str(tmp_path / "run"), settings)
+    order = epoch_positions(run.split.where("split_name = 'train'"), 1).orderBy("position_no").collect()
+    ids, features, labels = slow_model.encoded_examples(small_data)
+    batches = [[ids.index(row.example_id) for row in order[at : at + 8]] for at in range(0, len(order), 8)]
+    assert len(batches) == 9 and len(batches[-1]) < 8
+    # Repeating every batch to the same length makes a plain mean the mean of the batches' means.
+    evened = [batch * (8 * len(batches[-1]) // len(batch)) for batch in batches]
+    updates = [(features[places], labels[places]) for places in np.reshape(evened, (3, -1))]
+    *before_each, final = slow_model.adam_steps(slow_model.weights_of(small_data), updates)
+
+    for name in final:
+        np.testing.assert_allclose(run.head[name], final[name], atol=1e-10)
+    losses = [slow_model.mean_loss(before_each[n // 3], features[rows], labels[rows]) for n, rows in enumerate(batches)]
+    assert run.folder.epoch_metrics(1)["avg_train_loss"] == pytest.approx(np.mean(losses))
+    assert min(tasks) > 1 if least_work == 1 else not tasks
+
+
 def test_one_epoch_ranks_held_out_examples_well(spark, data):
     result = model.classifier_training_run(spark, data.path).toPandas()
     val = result[result.split_name == "val"]
@@ -83,14 +119,28 @@ def test_the_registry_returns_each_version_as_it_was_saved(spark, inputs, tmp_pa
     registry = Registry(spark, str(tmp_path))
     with pytest.raises(LookupError):
         registry.load(MODEL_NAME)
-    registry.register(MODEL_NAME, inputs[2], 0.5, {})
+    registry.register(MODEL_NAME, *inputs[1:], TrainingSettings(), {})
     run = train_classifier(*inputs, str(tmp_path), TrainingSettings(threshold=0.3))
     latest = registry.load(MODEL_NAME)
-    assert (latest.version, latest.threshold, latest.lineage["run_folder"]) == (2, 0.3, run.folder.path)
+    assert (latest.version, latest.settings.threshold, latest.lineage["run_folder"]) == (2, 0.3, run.folder.path)
     np.testing.assert_equal(latest.head, run.head)
     np.testing.assert_equal(registry.load(MODEL_NAME, 1).head, inputs[2])
 
 
+def test_a_version_brings_its_own_encoder_and_refuses_any_other(spark, inputs, tmp_path):
+    _, encoder, head = inputs
+    write_model_folder(tmp_path / "pretrained", width=64)
+    encoders = [encoder, replace(encoder, attn_v=-encoder.attn_v), load_encoder(spark, str(tmp_path / "pretrained"))]
+    registry = Registry(spark, str(tmp_path))
+    versions = [registry.register(MODEL_NAME, each, head, TrainingSettings(), {}) for each in encoders]
+    ids = np.array([[101, 104, 102]])
+    for version, each in zip(versions, encoders):
+        loaded = registry.load(MODEL_NAME, version).encoder
+        np.testing.assert_equal(loaded.first_token(ids, ids > 0), each.first_token(ids, ids > 0))
+    with pytest.raises(ValueError, match="another encoder"):
+        registry.load(MODEL_NAME, 1, encoders[1])
+
+
 def test_the_registered_model_ranks_unseen_comments_well(spark, data):
     scored = model.registered_model_scoring(spark, data.path).toPandas()
     assert len(scored) == data.sql("FROM lake_comments").num_rows
@@ -111,11 +161,11 @@ def test_training_refuses_other_labels(inputs, tmp_path):
         train_classifier(inputs[0].withColumn("labels", F.col("labels") * 2), *inputs[1:], str(tmp_path))
 
 
-def test_retraining_follows_content_and_settings_and_retries_a_stopped_run(spark, inputs, tmp_path, monkeypatch):
+def test_retraining_follows_all_its_inputs_and_retries_a_stopped_run(spark, inputs, tmp_path, monkeypatch):
     examples, encoder, head = inputs
     models, mirror, settings = str(tmp_path / "models"), tmp_path / "mirror", TrainingSettings()
 
-    def trigger(rows, settings=settings):
+    def trigger(rows, settings=settings, encoder=encoder, head=head):
         result = retraining.retrain_if_changed(rows, encoder, head, models, str(mirror), settings)
         return result.outcome, result.model_version
 
@@ -130,6 +180,9 @@ def test_retraining_follows_content_and_settings_and_retries_a_stopped_run(spark
     assert trigger(examples, replace(settings, seed=1)) == ("trained", 2)
     assert trigger(examples.where("example_id > 1"), replace(settings, seed=1)) == ("trained", 3)
     assert sorted(read_training_set(spark, str(copy)).count() for copy in mirror.glob("exports/*")) == [99, 100]
+    latest = examples.where("example_id > 1"), replace(settings, seed=1), replace(encoder, attn_v=-encoder.attn_v)
+    assert trigger(*latest) == ("trained", 4)
+    assert trigger(*latest, head | {"bias2": head["bias2"] + 1}) == ("trained", 5)
 
 
 def test_the_baseline_is_the_penalised_minimiser(spark, data):
