@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill import schemas
+from commentmill.jobs.lake import upload_lake
 from commentmill.jobs.reports import comment_counts, per_table
 from commentmill.operators.csv_records import CSV_ENDING, CsvFiles, cast_cell, has_columns, parse_csv
+from commentmill.runtime import storage
 from commentmill.runtime.concurrency import side_by_side
 from commentmill.runtime.sizing import MAX_TABLES, collect_bounded, local_frame
 from commentmill.sources.lake import Lake, replace_tables, withdraw_tables
@@ -14,20 +16,30 @@ from commentmill.sources.text_lines import read_lines
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> CsvFiles:
-    """Parse the ``.csv`` files directly in a folder. A file of zero bytes is passed over."""
-    return parse_csv(read_lines(spark, folder, f"*{CSV_ENDING}"))
+    """Parse the ``.csv`` files directly in a folder. A file of zero bytes has no header, and so is unreadable."""
+    parsed = parse_csv(read_lines(spark, folder, f"*{CSV_ENDING}"))
+    names = storage.empty_files(spark, folder, f"*{CSV_ENDING}")
+    empty = local_frame(spark, [(name, "empty file") for name in names], "file_name string, problem string")
+    return CsvFiles(parsed.files.unionByName(empty, allowMissingColumns=True), parsed.records)
 
 
-def ingest_folder(spark: SparkSession, source_folder: str, lake_root: str) -> DataFrame:
-    """Load each CSV file of a folder into its own lake table, and report on each."""
-    return ingest_files(read_csv_folder(spark, source_folder), lake_root)
+def ingest_folder(
+    spark: SparkSession, source_folder: str, lake_root: str, file_format: str = "parquet", upload_to: str | None = None
+) -> DataFrame:
+    """Load each CSV file of a folder into its own lake table, and report on each.
+
+    The ``file_format`` is parquet or orc. With ``upload_to``, the tables also replace their copies under that root.
+    """
+    return ingest_files(read_csv_folder(spark, source_folder), lake_root, file_format, upload_to)
 
 
-def ingest_files(csv: CsvFiles, lake_root: str) -> DataFrame:
+def ingest_files(
+    csv: CsvFiles, lake_root: str, file_format: str = "parquet", upload_to: str | None = None
+) -> DataFrame:
     """Replace the lake table named after each readable file, and withdraw that of each unreadable one.
 
     Returns a row per file: ``table_name``, ``status`` (``written`` or ``failed``), the ``reason`` of a failure,
-    and counts measured on the written table.
+    and counts measured on the written table, or on its upload if there is one.
     """
     spark = csv.files.sparkSession
     table_name = F.left("file_name", F.length("file_name") - len(CSV_ENDING)).alias("table_name")
@@ -35,12 +47,15 @@ def ingest_files(csv: CsvFiles, lake_root: str) -> DataFrame:
     readable = {file["table_name"]: file["has_data"] for file in files if not file["problem"]}
     unreadable = {file["table_name"]: file["problem"] for file in files if file["problem"]}
 
-    replace_tables(csv.typed(schemas.COMMENT).select("*", table_name).drop("file_name"), readable, lake_root)
-    withdraw_tables(spark, lake_root, unreadable)
+    rows = csv.typed(schemas.COMMENT).select("*", table_name).drop("file_name")
+    replace_tables(rows, readable, lake_root, file_format)
+    withdraw_tables(spark, lake_root, unreadable, file_format)
+    if upload_to:
+        upload_lake(Lake(spark, lake_root, readable | unreadable), upload_to)
 
     outcomes = [(name, "written", None) for name in readable]
     outcomes += [(name, "failed", problem) for name, problem in unreadable.items()]
-    written = Lake(spark, lake_root, readable).rows.groupBy("table_name").agg(*comment_counts())
+    written = Lake(spark, upload_to or lake_root, readable).rows.groupBy("table_name").agg(*comment_counts())
     report = local_frame(spark, outcomes, "table_name string, status string, reason string")
     return report.join(per_table(readable, written), "table_name", "left")
 

@@ -2,22 +2,21 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from commentmill import schemas
 from commentmill.jobs.reports import comment_counts, per_table
 from commentmill.operators import commit_log
 from commentmill.runtime import storage
-from commentmill.runtime.sizing import collect_bounded, local_frame
-from commentmill.sources.lake import Lake
-from commentmill.sources.mirror import list_files, mirror_folders
-from commentmill.sources.warehouse import Warehouse
-
-MAX_FILES = 5_000_000
+from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.sizing import MAX_FILES, MAX_TABLES, collect_bounded, local_frame
+from commentmill.sources.lake import WITHDRAWN, Lake, is_own
+from commentmill.sources.mirror import list_files, mirror_folders, require_apart
+from commentmill.sources.warehouse import Warehouse, sql_name
 
 
 def discover_tables(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -31,7 +30,7 @@ def discover_tables(spark: SparkSession, lake_root: str) -> DataFrame:
 def inspect_lake(spark: SparkSession, lake_root: str, version: int | None = None) -> DataFrame:
     """Describe every table with a log at ``version``, by default its latest. Nothing is written."""
     lake = Lake(spark, lake_root)
-    require_complete_logs(lake)
+    commit_log.require_replayable(lake.log)
     return commit_log.inspect_tables(lake.rows, lake.log, {"latest" if version is None else f"v{version}": version})
 
 
@@ -43,30 +42,31 @@ def read_snapshot(
     Only that version's files are opened, under that version's schema. It is an error if one has been cleaned up.
     """
     lake = Lake(spark, lake_root, [table])
-    if not lake.delta_log_folders:
+    if not lake.log_folders:
         raise LookupError(f"the lake has no Delta table {table!r}")
-    require_complete_logs(lake)
+    commit_log.require_replayable(lake.log)
     declared = commit_log.declared_schemas(lake.log, version).first().schema_json
     schema = StructType.fromJson(json.loads(declared)) if declared else schemas.COMMENT
     files = collect_bounded(commit_log.live_files(lake.log, version).select("file_name"), MAX_FILES, "live files")
-    paths = [storage.literal(f"{lake_root}/{table}/{unquote(name)}") for name in files[0].to_pylist()]
+    paths = [storage.literal(f"{lake_root}/{table}/{name}") for name in files[0].to_pylist()]
     return spark.read.schema(schema).parquet(*paths).select(*columns)
 
 
-def require_complete_logs(lake: Lake) -> None:
-    """Raise if replaying some table's JSON log could give wrong rows, for example once old commits were cleaned up."""
-    if finding := commit_log.log_problems(lake.log).where(F.col("problem").isNotNull()).first():
-        raise ValueError(f"the log of table {finding.table_name!r} cannot be replayed: {finding.problem}")
+def diff_versions(spark: SparkSession, lake_root: str, before: int, after: int | None = None) -> DataFrame:
+    """The comments that were added, removed or relabelled between two versions, by default up to the latest."""
+    lake = Lake(spark, lake_root)
+    commit_log.require_replayable(lake.log)
+    return commit_log.version_diff(lake.rows, lake.log, before, after)
 
 
 def copy_lake(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
-    """Copy every table's data files and log, live or not, to another root, and count what arrived there."""
-    source = Lake(spark, source_root)
-    _refuse_leftovers(source, target_root)
-    # Data first, so that a log at the target never names a file that is not there yet.
-    mirror_folders(spark, source_root, source.folders, target_root)
-    mirror_folders(spark, source_root, source.delta_log_folders, target_root)
+    """Copy every table's data files and log, live or not, to another root, and count what arrived there.
 
+    It can be repeated: this library's tables replace their earlier copies, and a withdrawn table is withdrawn at
+    the target too. Tables that the source does not have stay as they are.
+    """
+    source = Lake(spark, source_root)
+    upload_lake(source, target_root)
     copy = Lake(spark, target_root, source.names)
     files = copy.rows.groupBy(*commit_log.FILE).agg(F.lit(1).alias("data_files"), *comment_counts())
     commits = copy.log.groupBy("table_name", "commit_version").agg(
@@ -76,24 +76,89 @@ def copy_lake(spark: SparkSession, source_root: str, target_root: str) -> DataFr
     return per_table(source.names, arrived, commits.drop("commit_version"))
 
 
-def _refuse_leftovers(source: Lake, target_root: str) -> None:
-    """A copy removes nothing, and in a table without a log, the files of an older copy would count as rows."""
+def upload_lake(source: Lake, target_root: str) -> None:
+    """The copying of ``copy_lake``, for the tables of a ``Lake``."""
     spark = source.spark
+    require_apart(spark, source.root, target_root)
+    storage.make_folder(spark, target_root)
+    target = Lake(spark, target_root)
+    withdrawn = sorted(set(source.withdrawn_folders) & set(target.folders))
+    emptied = list(filter(is_own, withdrawn))
+    outdated = [f"{target_root}/{folder}" for folder in (*_outdated_folders(source, target), *emptied)]
+    side_by_side(spark, *(partial(storage.overwrite_with_nothing, spark, path) for path in outdated))
+    # Data first, so that a log at the target never names a file that is not there yet.
+    mirror_folders(spark, source.root, [*source.folders, *emptied], target_root)
+    mirror_folders(spark, source.root, source.log_folders, target_root)
+    for marker in (f"{folder}/{WITHDRAWN}" for folder in withdrawn):
+        storage.write_bytes(spark, f"{target_root}/{marker}", storage.read_bytes(spark, f"{source.root}/{marker}"))
+
+
+def _outdated_folders(source: Lake, target: Lake) -> list[str]:
+    """The target's copies that new files cannot just be added to: withdrawn ones, and those with older files.
+
+    In a table without a log such files would count as rows. Another tool's folder is not ours to replace.
+    """
     logged = {path.partition("/")[0] for path in source.log_folders}
-    if shared := sorted(set(source.folders).intersection(storage.glob(spark, target_root, "*")) - logged):
-        there, here = (list_files(spark, root, shared) for root in (target_root, source.root))
-        if leftover := there.join(here, "path", "left_anti").first():
-            raise FileExistsError(f"{target_root}/{leftover.path} is not in the source; copy to a new root")
+    found = {folder: f"{folder}/{WITHDRAWN}" for folder in set(target.withdrawn_folders) & set(source.folders)}
+    if shared := sorted(set(source.folders) & set(target.folders) - logged):
+        there, here = (list_files(source.spark, lake.root, shared) for lake in (target, source))
+        leftovers = there.join(here, "path", "left_anti").groupBy(F.substring_index("path", "/", 1)).agg(F.min("path"))
+        found |= zip(*collect_bounded(leftovers, MAX_TABLES, "tables").to_pydict().values())
+    if foreign := sorted(path for folder, path in found.items() if not is_own(folder)):
+        raise FileExistsError(f"{target.root}/{foreign[0]} is not in the source; copy to a new root")
+    return sorted(found)
+
+
+def register_lake_tables(lake: Lake) -> dict[str, str]:
+    """Make each table, with all its columns, a view named ``lake_<table>``, and return the views' names by table."""
+    views = {name: sql_name(f"lake_{name}") for name in lake.names}
+    for name, view in views.items():
+        lake.table(name).createOrReplaceTempView(view)
+    return views
+
+
+def column_report(spark: SparkSession, lake_root: str) -> DataFrame:
+    """For every column of every table, added ones included: its type, and how many rows and values it has."""
+    tables = {name: spark.table(view) for name, view in register_lake_tables(Lake(spark, lake_root)).items()}
+    declared = [
+        (name, field.name, column_no, _declared_type(field.dataType))
+        for name, table in tables.items()
+        for column_no, field in enumerate(table.schema, start=1)
+    ]
+    columns = local_frame(spark, declared, "table_name string, column_name string, column_no int, column_type string")
+
+    def cells(name: str) -> DataFrame:
+        table = tables[name].toDF(*(f"column_{place}" for place in range(len(tables[name].columns))))
+        # A digest tells values apart as well as they do themselves, and keeps long texts out of the shuffle.
+        digests = F.array(*(F.unhex(F.sha2(F.col(column).cast("string"), 256)) for column in table.columns))
+        return table.select(F.lit(name), F.posexplode(digests))
+
+    none = local_frame(spark, [], "table_name string, place int, digest binary")
+    values = reduce(DataFrame.union, map(cells, tables), none).groupBy("table_name", "place", "digest").count()
+    counts = values.groupBy("table_name", (F.col("place") + 1).alias("column_no")).agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("digest").isNotNull(), F.col("count"))).alias("filled_rows"),
+        F.count("digest").alias("distinct_values"),
+    )
+    report = columns.join(counts, ["table_name", "column_no"], "left").fillna(0)
+    return report.select(*columns.columns, "row_count", "filled_rows", "distinct_values")
+
+
+def _declared_type(data_type: DataType) -> str:
+    declared = data_type.jsonValue()
+    return declared if isinstance(declared, str) else json.dumps(declared, separators=(",", ":"))
 
 
 def query_lake_and_warehouse(
     lake_root: str, warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run SQL that can use the catalog's tables and the views ``lake``, ``lake_log`` and ``staged``.
+    """Run SQL that can use the catalog's tables, ``lake_<table>``, and the views ``lake``, ``lake_log`` and ``staged``.
 
-    Each view holds the rows of all its tables, with their ``table_name``; a filter on that skips the others' files.
+    The last three hold the rows of all their tables, with ``table_name``; a filter on that skips the others' files.
     """
     lake = Lake(warehouse.spark, lake_root)
+    named = [name for name in lake.names if sql_name(f"lake_{name}") in statement.lower()]
+    register_lake_tables(Lake(warehouse.spark, lake_root, named))
     views = {"lake": lake.rows, "lake_log": lake.log, "staged": warehouse.staging.read()}
     return run_sql(warehouse.spark, statement, views, parameters)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commentmill.functions.grid import from_epoch_millis, quotient
 from commentmill.operators.ordering import Ordering, running_totals
 from commentmill.runtime.sizing import broadcast_if_small, evaluated_once
-from commentmill.runtime.storage import cut_lineage
+from commentmill.runtime.storage import cut_lineage, percent_decoded
 
 # The members of a log entry that these operators use.
 ENTRY_SCHEMA = """
@@ -31,6 +31,8 @@ COMMIT_METRICS = {
     "removed_files": "num_removed_files",
     "added_rows": "num_added_rows",
 }
+# A log with this column comes from Delta commit files, whose paths are URIs: "a%20b" names the file "a b".
+ESCAPED_PATHS = "escaped_paths"
 FILE = ["table_name", "file_name"]
 # The order of a table's log lines. Commit times play no part in it.
 LOG_ORDER = ["commit_version", "line_no"]
@@ -41,10 +43,11 @@ def parse_log(log: DataFrame, version: int | None = None) -> DataFrame:
     """The log, whole or up to ``version``, with a column per kind of entry and ``file_name`` for adds and removes."""
     if version is not None:
         log = log.where(F.col("commit_version") <= version)
+    path = F.coalesce("add.path", "remove.path")
     return (
         log.withColumn("entry", evaluated_once(F.from_json("entry", ENTRY_SCHEMA)))
         .select("table_name", "commit_version", "line_no", "entry.*")
-        .withColumn("file_name", F.coalesce("add.path", "remove.path"))
+        .withColumn("file_name", percent_decoded(path) if ESCAPED_PATHS in log.columns else path)
     )
 
 
@@ -72,6 +75,27 @@ def snapshot(rows: DataFrame, log: DataFrame, version: int | None = None) -> Dat
     return rows.join(broadcast_if_small(files), FILE, "left_semi").select(*rows.columns)
 
 
+def version_diff(rows: DataFrame, log: DataFrame, before: int, after: int | None = None) -> DataFrame:
+    """Per table, each text and label that two versions hold unequally often, with its ``change_kind``.
+
+    A text that has as many rows as before is ``relabelled``; otherwise a label of it was ``added`` or ``removed``.
+    """
+    in_before, in_after = (
+        live_files(log, version).select(*FILE, F.lit(True).alias(name))
+        for name, version in (("in_before", before), ("in_after", after))
+    )
+    files = cut_lineage(in_before.join(in_after, FILE, "full"))
+    growth = F.col("rows_after") - F.col("rows_before")
+    is_relabelled = F.sum(growth).over(Window.partitionBy("table_name", "comment_text")) == 0
+    return (
+        rows.join(broadcast_if_small(files), FILE)
+        .groupBy("table_name", "comment_text", "labels")
+        .agg(F.count("in_before").alias("rows_before"), F.count("in_after").alias("rows_after"))
+        .where(growth != 0)
+        .withColumn("change_kind", F.when(is_relabelled, "relabelled").when(growth > 0, "added").otherwise("removed"))
+    )
+
+
 def declared_schemas(log: DataFrame, version: int | None = None) -> DataFrame:
     """Each table's ``schema_json`` at ``version``, in Spark's own JSON form; null if its log declares none."""
     declared = _last(F.col("metaData")).schemaString.alias("schema_json")
@@ -177,8 +201,17 @@ def inspect_tables(rows: DataFrame, log: DataFrame, snapshots: dict[str, int | N
     )
 
 
-def log_problems(log: DataFrame) -> DataFrame:
-    """Per table, why its JSON log alone does not describe it; ``problem`` is null where it does."""
+def require_replayable(log: DataFrame, is_whole: bool = True) -> None:
+    """Raise if replaying some table's JSON log could give wrong rows, for example once old commits were cleaned up."""
+    if finding := log_problems(log, is_whole).where(F.col("problem").isNotNull()).first():
+        raise ValueError(f"the log of table {finding.table_name!r} cannot be replayed: {finding.problem}")
+
+
+def log_problems(log: DataFrame, is_whole: bool = True) -> DataFrame:
+    """Per table, why its JSON log alone does not describe it; ``problem`` is null where it does.
+
+    Missing commits are a problem only if the lines are meant to be the whole log.
+    """
     per_commit = (
         parse_log(log)
         .groupBy("table_name", "commit_version")
@@ -190,7 +223,7 @@ def log_problems(log: DataFrame) -> DataFrame:
     latest, reader_version = F.max("commit_version"), F.max("reader_version")
     missing = latest + 1 - F.count("*")
     problem = (
-        F.when(missing > 0, "missing_commits")
+        F.when((missing > 0) & is_whole, "missing_commits")
         .when(reader_version > 1, "newer_protocol")
         .when(F.max("partition_columns") > 0, "partitioned")
     )

@@ -3,25 +3,29 @@
 Spark's CSV reader gives a file with quoted line breaks to a single task, and cannot tell that a quote never
 closes. Here files are cut into blocks of lines. A line starts inside a quoted field exactly when an odd number
 of quotes precedes it, so a count per block is all that the blocks need to know about each other.
+The text is shuffled once, into its blocks, and is stored nowhere else on its way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from commentmill.functions.grid import quotient
 from commentmill.runtime.sizing import broadcast_if_small
-from commentmill.runtime.storage import cut_lineage
+from commentmill.runtime.storage import cut_lineage, planned_once
 
 CSV_ENDING = ".csv"
 # Field values that stand for no value.
 NULL_MARKERS = ("", "NA", "null")
 LINES_PER_BLOCK = 16_384
 
-_FIELD_AND_COMMA = r'((?:[^,"]+|"[^"]*")*+),'
+_RECORD = "file_name string, line_no bigint, fields array<string>, stray_quote boolean"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
@@ -67,8 +71,8 @@ class CsvFiles:
 def parse_csv(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> CsvFiles:
     """Parse the ``.csv`` files among rows of ``file_name``, ``line_no`` and ``line_text``.
 
-    The dialect is RFC 4180: quotes only wrap fields, and are doubled inside them. A file with an unclosed quote,
-    or with a record longer than its header, is unreadable.
+    The dialect is RFC 4180: quotes only wrap fields, and are doubled inside them. A file is unreadable if a quote
+    never closes or stands anywhere else, which would merge records, or if a record is longer than its header.
     """
     text = F.col("line_text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
@@ -81,7 +85,7 @@ def parse_csv(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> CsvFi
         F.when(quotes % 2 == 1, F.col("line_no")).alias("toggle"),
     )
     blocks = cut_lineage(_quote_states(marked))
-    records = cut_lineage(_join_lines(_keep_records_together(marked, broadcast_if_small(blocks))))
+    records = planned_once(_join_lines(_keep_records_together(marked, broadcast_if_small(blocks))))
     return CsvFiles(cut_lineage(_describe_files(blocks, records)), records)
 
 
@@ -129,31 +133,55 @@ def _keep_records_together(marked: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record, which share a block, and split it into unquoted fields."""
-    earlier = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    starts_quoted = F.count("toggle").over(earlier) % 2 == 1
-    first_line = F.when(starts_quoted, F.max("toggle").over(earlier)).otherwise(F.col("line_no"))
-    text = F.col("line_text")
-    ends_record = starts_quoted == F.col("toggle").isNotNull()
-    content = F.when(ends_record & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    record = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "content"))).content, "\n")
-    raw_fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return (
-        lines.select("file_name", "block", "line_no", first_line.alias("first_line"), content.alias("content"))
-        .groupBy("file_name", "block", "first_line")
-        .agg(record.alias("record"))
-        .where(F.col("record") != "")
-        .select("file_name", F.col("first_line").alias("line_no"), F.transform(raw_fields, _unquote).alias("fields"))
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    ordered = lines.repartition("file_name", "block").sortWithinPartitions("file_name", "line_no")
+    text, toggles = F.make_valid_utf8("line_text").alias("text"), F.col("toggle").isNotNull().alias("toggles")
+    return ordered.select("file_name", "line_no", text, toggles).mapInArrow(_records_of, _RECORD)
+
+
+def _records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split lines as they come, holding back those of a record that goes on in the next batch."""
+    held, is_open = [], False
+    for batch in batches:
+        ends_open = (np.cumsum(batch["toggles"]) + is_open) % 2 == 1
+        is_open, complete = ends_open[-1], np.flatnonzero(~ends_open).max(initial=-1) + 1
+        if complete:
+            yield _split_records(pa.concat_batches([*held, batch[:complete]]))
+            held = []
+        held.append(batch[complete:])
+
+
+def _split_records(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """The records on lines that begin and end outside quotes. Blank lines are none."""
+    content = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines["text"]), "\n")[0].as_buffer()
+    data = np.append(np.frombuffer(content, np.uint8), np.uint8(ord("\n")))
+    quotes = np.flatnonzero(data == ord('"'))
+    separators = np.flatnonzero((data == ord(",")) | (data == ord("\n")))
+    separators = separators[np.searchsorted(quotes, separators) % 2 == 0]
+    last_fields = np.flatnonzero(data[separators] == ord("\n"))
+    record_ends = separators[last_fields]
+    has_return = data[record_ends - 1] == ord("\r")
+
+    is_markup = np.zeros(len(data), bool)
+    is_markup[np.concatenate([quotes, separators, record_ends[has_return] - 1])] = True
+    opening, closing = quotes[::2], quotes[1::2]
+    strays = np.concatenate([opening[~is_markup[opening - 1]], closing[~is_markup[closing + 1]]])
+    # A doubled quote closes and at once reopens its field. One of the two is text.
+    is_markup[opening[data[opening - 1] == ord('"')]] = False
+
+    offsets = np.append(0, separators - np.searchsorted(np.flatnonzero(is_markup), separators)).astype(np.int32)
+    fields = pa.StringArray.from_buffers(len(separators), pa.py_buffer(offsets), pa.py_buffer(data[~is_markup]))
+    toggles = np.asarray(lines["toggles"])
+    first_lines = lines.select(["file_name", "line_no"]).filter((np.cumsum(toggles) - toggles) % 2 == 0)
+    stray_quote = np.bincount(np.searchsorted(record_ends, strays), minlength=len(record_ends)) > 0
+    records = first_lines.append_column("fields", pa.ListArray.from_arrays(np.append(0, last_fields + 1), fields))
+    return records.append_column("stray_quote", stray_quote).filter(np.diff(record_ends, prepend=-1) > 1 + has_return)
 
 
 def _describe_files(blocks: DataFrame, records: DataFrame) -> DataFrame:
-    problem = F.when(F.col("unclosed"), "unclosed quote").when(
-        F.col("widest") > F.array_size("header"), "record with more fields than the header"
+    problem = (
+        F.when(F.col("unclosed"), "unclosed quote")
+        .when(F.col("stray_quote"), "quote inside an unquoted field")
+        .when(F.col("widest") > F.array_size("header"), "record with more fields than the header")
     )
     return (
         records.unionByName(blocks.select("file_name", "unclosed"), allowMissingColumns=True)
@@ -164,6 +192,7 @@ def _describe_files(blocks: DataFrame, records: DataFrame) -> DataFrame:
             (F.count("fields") > 1).alias("has_data"),
             F.max(F.array_size("fields")).alias("widest"),
             F.bool_or("unclosed").alias("unclosed"),
+            F.bool_or("stray_quote").alias("stray_quote"),
         )
         .select("file_name", "header", "header_line", "has_data", problem.alias("problem"))
     )

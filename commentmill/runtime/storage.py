@@ -61,6 +61,13 @@ def glob(spark: SparkSession, folder: str, pattern: str, folders_only: bool = Fa
     return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
 
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the matching files of zero bytes in a folder, which Spark's readers pass over."""
+    system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    found = system.globStatus(location) or []
+    return sorted(entry.getPath().getName() for entry in found if entry.getLen() == 0 and entry.isFile())
+
+
 def input_files(rows: DataFrame) -> set[str]:
     """The paths of the files that a DataFrame reads."""
     return {unquote(uri) for uri in rows.inputFiles()}
@@ -77,13 +84,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, by which file streams order their input."""
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or a folder a new path in an existing folder."""
     system, location = _resolve(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-    # Object stores ignore the request.
-    if system.getFileStatus(location).getModificationTime() != epoch_millis:
-        raise OSError(f"the file system of {path} cannot set modification times")
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -112,8 +117,7 @@ def publish_json(spark: SparkSession, path: str, document: dict) -> None:
         raise FileExistsError(path)
     draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     write_bytes(spark, draft, json.dumps(document).encode())
-    if not system.rename(_resolve(spark, draft)[1], location):
-        raise OSError(f"could not publish {path}")
+    move(spark, draft, path)
 
 
 def partition_folder(column: str, value: str) -> str:
@@ -131,18 +135,19 @@ def partition_value(folder: str) -> str:
 def partition_value_column(folder: Column) -> Column:
     """``partition_value`` for a column of folder names."""
     escaped = F.substring_index(folder, "=", -1)
-    return F.when(escaped == _EMPTY_PARTITION, "").otherwise(_percent_decoded(escaped))
+    return F.when(escaped == _EMPTY_PARTITION, "").otherwise(percent_decoded(escaped))
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+def percent_decoded(text: Column) -> Column:
+    """A part of a URI as plain text. Text with a malformed escape stays as it is."""
+    return F.coalesce(F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))), text)
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
     """In a scan of files under ``root``: the path from there to each row's file."""
     uri = F.col("_metadata.file_path")
     root_uri = F.substring_index(uri, "/", qualified(spark, root).rstrip("/").count("/") + 1)
-    return _percent_decoded(F.substr(uri, F.length(root_uri) + 2))
+    return percent_decoded(F.substr(uri, F.length(root_uri) + 2))
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -182,6 +187,19 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def planned_once(rows: DataFrame) -> DataFrame:
+    """The same rows, such that every use has the same partitions and shares their shuffles. Nothing is stored."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
+def overwrite_with_nothing(spark: SparkSession, folder: str) -> None:
+    """Replace a table's folder by one without data files: a partitioned write makes none where there are no rows."""
+    spark.range(0).withColumn("part", F.col("id")).write.option("partitionOverwriteMode", "static").parquet(
+        folder, "overwrite", partitionBy="part"
+    )
+
+
 def stored(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows to a Parquet folder, by default a new one, and return them as read from there."""
     rows.write.parquet(path, mode)

@@ -27,15 +27,20 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFr
     return listing.select(storage.relative_path(spark, root).alias("path"), "length")
 
 
+def require_apart(spark: SparkSession, source_root: str, target_root: str) -> None:
+    """Raise if writing under the target would change the source."""
+    if f"{storage.qualified(spark, target_root)}/".startswith(f"{storage.qualified(spark, source_root)}/"):
+        raise ValueError(f"the target {target_root} lies within the source {source_root}")
+
+
 def mirror_folders(spark: SparkSession, source_root: str, folders: Sequence[str], target_root: str) -> int:
     """Copy the folders' files to the same relative paths under ``target_root``, and return the bytes copied.
 
     A file appears whole or not at all, so lost tasks and repeated copies do no harm. Nothing else at the target
     is touched. Names that start with ``_`` or ``.`` are skipped, unless they are among ``folders``.
     """
+    require_apart(spark, source_root, target_root)
     source_uri, target_uri = storage.qualified(spark, source_root), storage.qualified(spark, target_root)
-    if f"{target_uri}/".startswith(f"{source_uri}/"):
-        raise ValueError(f"the target {target_root} lies within the source {source_root}")
     storage.make_folder(spark, target_root)
     if not folders:
         return 0

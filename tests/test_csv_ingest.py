@@ -9,7 +9,9 @@ import pytest
 from commentmill import schemas
 from commentmill.jobs.datasets import folder_to_training_sets
 from commentmill.jobs.ingest import append_folder, ingest_folder, read_csv_folder
+from commentmill.jobs.lake import copy_lake
 from commentmill.operators.csv_records import NULL_MARKERS, parse_csv
+from commentmill.runtime import storage
 from commentmill.runtime.session import session_settings
 from commentmill.runtime.sizing import local_frame
 from commentmill.sources.lake import Lake
@@ -38,8 +40,17 @@ def test_records_are_the_same_wherever_blocks_are_cut(spark, lines_per_block):
         lines += [(name, number, line) for number, line in enumerate(content.getvalue().split("\n")[:-1], start=1)]
         expected += [(name, None if text in NULL_MARKERS else text, label) for text, label in records]
     chance.shuffle(lines)
-    parsed = parse_csv(local_frame(spark, lines, schemas.TEXT_LINE), lines_per_block)
-    assert_rows(parsed.typed(schemas.COMMENT), expected)
+    table = local_frame(spark, lines, schemas.TEXT_LINE)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_block)}):
+        assert_rows(parse_csv(table, lines_per_block).typed(schemas.COMMENT), expected)
+
+
+def test_a_load_stores_no_copy_of_the_text_on_its_way(spark, tmp_path):
+    checkpoints = storage.checkpoint_folder(spark)
+    before = set(storage.glob(spark, checkpoints, "*"))
+    ingest_folder(spark, drop_folder(tmp_path / "drop", {"a.csv": HEADER + f"{'x' * 999},1\n" * 999}), f"{tmp_path}/lake")
+    made = set(storage.glob(spark, checkpoints, "*")) - before
+    assert sum(storage.size_in_bytes(spark, f"{checkpoints}/{folder}") for folder in made) < 50_000
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
@@ -58,6 +69,8 @@ def test_odd_files(spark, tmp_path):
         "range.csv": HEADER + "a,9223372036854775807\nb,9223372036854775808\nc,\t1\nd,١\n",
         "unclosed.csv": HEADER + 'fine,1\n"never closed,0\nlost,1\n',
         "overlong.csv": HEADER + "fine,1\nthree,1,fields\n",
+        "inches.csv": HEADER + 'a 5" nail,1\nplain,0\na 7" nail,0\n',
+        "nothing.csv": "",
         "upper.CSV": HEADER + "ignored,1\n",
     }
     parsed = read_csv_folder(spark, drop_folder(tmp_path, files))
@@ -67,7 +80,12 @@ def test_odd_files(spark, tmp_path):
     assert_rows(parsed.typed(schemas.COMMENT), swapped + unlabelled + in_range)
     assert_rows(
         parsed.files.where("problem IS NOT NULL").select("file_name", "problem"),
-        [("unclosed.csv", "unclosed quote"), ("overlong.csv", "record with more fields than the header")],
+        [
+            ("unclosed.csv", "unclosed quote"),
+            ("overlong.csv", "record with more fields than the header"),
+            ("inches.csv", "quote inside an unquoted field"),
+            ("nothing.csv", "empty file"),
+        ],
     )
 
 
@@ -91,6 +109,22 @@ def test_ingest_replaces_empties_and_withdraws_tables(spark, tmp_path):
     assert_rows(Lake(spark, lake).rows.groupBy("table_name").count(), [("a b=c%", 2), ("broken", 2), ("untouched", 2)])
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_ingest_and_copy_can_be_repeated_and_leave_no_row_of_a_failed_file(spark, tmp_path, file_format):
+    lake, target = str(tmp_path / "lake"), str(tmp_path / "target")
+
+    def cycle(name, files, expected):
+        ingest_folder(spark, drop_folder(tmp_path / name, files), lake, file_format)
+        copy_lake(spark, lake, target)
+        for root in (lake, target):
+            assert_rows(spark.read.load(root, file_format).select("table_name", "comment_text"), expected)
+            assert Lake(spark, root).names == [name for name, _ in expected]
+
+    cycle("first", {f"{name}.csv": HEADER + "old,1\n" for name in "abc"}, [(name, "old") for name in "abc"])
+    cycle("second", {"a.csv": HEADER + "new,1\n", "b.csv": ""}, [("a", "new"), ("c", "old")])
+    cycle("third", {"b.csv": HEADER + "mended,0\n"}, [("a", "new"), ("b", "mended"), ("c", "old")])
+
+
 def test_ingest_of_an_empty_folder_reports_nothing(spark, tmp_path):
     assert ingest_folder(spark, drop_folder(tmp_path / "drop", {}), str(tmp_path / "lake")).count() == 0
 

@@ -2,14 +2,23 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from commentmill.jobs.lake import copy_lake, discover_tables, inspect_lake, query_lake_and_warehouse, read_snapshot
+from commentmill.jobs.lake import (
+    column_report,
+    copy_lake,
+    diff_versions,
+    discover_tables,
+    inspect_lake,
+    query_lake_and_warehouse,
+    read_snapshot,
+)
 from commentmill.jobs.staging import load_staging, reload_staging
 from commentmill.operators import commit_log
-from commentmill.sources.lake import Lake, restore_lake
-from commentmill.sources.tables import read_table
+from commentmill.sources.lake import Lake
 from commentmill.streaming.lake_commits import CommitStream, follow_lake
 from tests.support import DeltaFolder, assert_rows
 
@@ -119,12 +128,52 @@ def test_a_copy_does_not_mix_with_older_files_of_a_table_without_a_log(spark, ro
         copy_lake(spark, str(root), str(tmp_path / "target"))
 
 
-def test_a_restored_lake_reads_back_as_its_tables(spark, small_data, tmp_path):
-    rows, log = (read_table(spark, small_data.path, name) for name in ("lake_comments", "lake_log"))
-    restore_lake(rows, log, str(tmp_path / "lake"))
-    lake = Lake(spark, str(tmp_path / "lake"))
-    assert_rows(lake.rows, rows)
-    assert_rows(lake.log, log)
+def test_a_file_whose_path_the_log_escapes_is_live_for_every_job(spark, tmp_path, tokenizer, warehouse):
+    table, lake, target = DeltaFolder(tmp_path / "lake" / "forum"), str(tmp_path / "lake"), str(tmp_path / "staging")
+    table.data("a b+100%.parquet", ("a", 1), ("b", 0))
+    table.commit(0, {"add": {"path": "a%20b+100%25.parquet"}})
+    follow_lake(spark, lake, tokenizer, target, str(tmp_path / "progress")).awaitTermination()
+    assert read_snapshot(spark, lake, "forum").count() == 2
+    assert inspect_lake(spark, lake).first().live_rows == 2
+    assert reload_staging(lake, tokenizer, warehouse.staging).first().rows_after == 2
+    assert CommitStream(spark, target, tokenizer, None).staging.read().count() == 2
+    assert commit_log.stale_files(Lake(spark, lake).rows, Lake(spark, lake).log).isEmpty()
+
+
+def test_following_refuses_a_gap_at_the_start_and_a_bad_commit_later(spark, tmp_path, tokenizer):
+    table, lake = DeltaFolder(tmp_path / "lake" / "forum"), str(tmp_path / "lake")
+    locations = str(tmp_path / "staging"), str(tmp_path / "progress")
+    table.commit(1, table.data("a.parquet", ("a", 1)))
+    with pytest.raises(ValueError, match="missing_commits"):
+        follow_lake(spark, lake, tokenizer, *locations)
+    table.commit(0, METADATA)
+    running = follow_lake(spark, lake, tokenizer, *locations, every="1 second")
+    table.commit(2, {"protocol": {"minReaderVersion": 3}})
+    with pytest.raises(Exception, match="newer_protocol"):
+        running.awaitTermination(120)
+
+
+def test_a_diff_compares_content_and_tells_relabelling_apart(spark, tmp_path):
+    table = DeltaFolder(tmp_path / "forum")
+    table.commit(0, table.data("a.parquet", ("same", 0), ("rated again", 0), (None, None), ("twice", 1)))
+    rewritten = table.data("b.parquet", ("same", 0), ("rated again", 1), ("", None), ("twice", 1), ("twice", 1))
+    table.commit(1, remove("a.parquet"), rewritten)
+    relabelled = [("rated again", 0, 1, 0, "relabelled"), ("rated again", 1, 0, 1, "relabelled")]
+    others = [(None, None, 1, 0, "removed"), ("", None, 0, 1, "added"), ("twice", 1, 1, 2, "added")]
+    assert_rows(diff_versions(spark, str(tmp_path), 0).drop("table_name"), relabelled + others)
+
+
+def test_sql_sees_the_columns_that_a_table_gained(spark, tmp_path, warehouse):
+    lake, wider = tmp_path / "lake", {"type": "struct", "fields": [*FIELDS, {"name": "rater.id", "type": "string"}]}
+    logged, plain = DeltaFolder(lake / "logged"), DeltaFolder(lake / "plain")
+    for table in (logged, plain):
+        table.data("a.parquet", ("a", 1), ("a", None))
+        pq.write_table(pa.table({"comment_text": [""], "labels": [0], "rater.id": ["r1"]}), table.folder / "b.parquet")
+    logged.commit(0, METADATA, {"metaData": {"schemaString": json.dumps(wider)}})
+    statement = "SELECT `rater.id` FROM lake_logged UNION ALL SELECT `rater.id` FROM lake_plain"
+    assert_rows(query_lake_and_warehouse(str(lake), warehouse, statement), [(None,), (None,), ("r1",)] * 2)
+    columns = [("comment_text", 1, "string", 3, 3, 2), ("labels", 2, "long", 3, 2, 2), ("rater.id", 3, "string", 3, 1, 1)]
+    assert_rows(column_report(spark, str(lake)), [(name, *each) for name in ("logged", "plain") for each in columns])
 
 
 def test_a_load_appends_everything_and_a_reload_keeps_only_live_rows(spark, root, tokenizer, warehouse):
