@@ -122,6 +122,33 @@ def test_a_half_written_generation_is_neither_read_nor_reused(spark, warehouse):
     assert_rows(tables.read().select("labels"), [(1,)])
 
 
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_the_catalog_catches_up_after_a_stop_and_never_loses_the_table(spark, warehouse, monkeypatch, is_partitioned):
+    tables, run_sql, statements = warehouse.clean() if is_partitioned else warehouse.staging, spark.sql, []
+
+    def rows(*labels):
+        made = staged(spark, [("t", label, "{7}", "{1}") for label in labels])
+        return clean_rows(made) if is_partitioned else made
+
+    def stop_before_the_catalog(statement, *parameters):
+        statements.append(statement)
+        if statement.startswith("ALTER") and len([each for each in statements if each.startswith("ALTER")]) == 1:
+            raise InterruptedError
+        return run_sql(statement, *parameters)
+
+    tables.replace(rows(0, 1), ["t"])
+    monkeypatch.setattr(spark, "sql", stop_before_the_catalog)
+    with pytest.raises(InterruptedError):
+        tables.replace(rows(1), ["t"])
+    if is_partitioned:
+        tables.replace(rows(1, 2), ["t"])
+    else:
+        assert_rows(tables.append(rows(2), ["t"]).select("labels"), [(2,)])
+    for seen in (tables.read(), spark.table(tables.catalog_name("t"))):
+        assert_rows(seen.select("labels"), [(1,), (2,)])
+    assert not any(statement.startswith("DROP") for statement in statements)
+
+
 def test_a_table_of_the_same_name_that_is_stored_elsewhere_is_left_alone(spark, warehouse):
     warehouse.staging.append(staged(spark, []), [])
     spark.range(3).write.saveAsTable(f"{warehouse.staging_namespace}.t")
