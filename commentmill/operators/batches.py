@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commentmill.functions.arrays import pad_right
 from commentmill.functions.grid import quotient
-from commentmill.operators.ordering import Ordering, number_rows
+from commentmill.operators.ordering import Ordering, bucket_starts, in_buckets, number_rows, with_positions
 
 BATCH_SIZE = 64
 _PADDED_ROWS_PER_TASK = 250_000
@@ -19,6 +19,10 @@ def with_batches(examples: DataFrame, ordering: Ordering, size: int = BATCH_SIZE
     Only the last batch can be short.
     """
     numbered, total = number_rows(examples, ordering)
+    return _batched(numbered, total, size), total
+
+
+def _batched(numbered: DataFrame, total: int, size: int) -> DataFrame:
     position = F.col("position_no")
     batch_no = quotient(position, size)
     columns = {
@@ -26,18 +30,32 @@ def with_batches(examples: DataFrame, ordering: Ordering, size: int = BATCH_SIZE
         "slot_no": (position % size).cast("int"),
         "batch_size": F.least(F.lit(size), total - batch_no * size).cast("int"),
     }
-    return numbered.withColumns(columns).drop("position_no"), total
+    return numbered.withColumns(columns).drop("position_no")
 
 
 def padded_batches(examples: DataFrame, ordering: Ordering, size: int = BATCH_SIZE, pad_id: int = 0) -> DataFrame:
-    """Cut into batches, add each batch's ``width``, and pad ids and masks on the right to it. Nothing is cut off."""
-    batched, total = with_batches(examples, ordering, size)
-    # Padding multiplies the size of the rows, so adaptive execution would give them too few tasks.
-    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, total // _PADDED_ROWS_PER_TASK)
+    """Cut into batches, add each batch's ``width``, and pad ids and masks on the right to it. Nothing is cut off.
+
+    The arrays are shuffled once, into the buckets of the order. A batch that crosses into another bucket gets its
+    width from a pass over the lengths alone; there are fewer such batches than buckets, so they can be broadcast.
+    """
     ids, mask, width = F.col("input_ids"), F.col("attention_mask"), F.col("width")
+    starts = bucket_starts(examples, ordering)
+    measured = in_buckets(examples, ordering).withColumn("length", F.greatest(F.size(ids), F.size(mask)))
+
+    def batched(rows: DataFrame) -> DataFrame:
+        return _batched(with_positions(rows, ordering, starts), starts[-1], size)
+
+    parts = batched(measured).groupBy("_bucket", "batch_no", "batch_size")
+    crossing = parts.agg(F.max("length").alias("longest"), F.count("*").alias("rows")).where("rows < batch_size")
+    shared_widths = crossing.groupBy("batch_no").agg(F.max("longest").alias("shared_width"))
+    # Padding multiplies the size of the rows, so adaptive execution would give them too few tasks.
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, starts[-1] // _PADDED_ROWS_PER_TASK)
+    rows = batched(measured.repartition(tasks, "_bucket"))
     return (
-        batched.repartition(tasks, "batch_no")
-        .withColumn("width", F.max(F.greatest(F.size(ids), F.size(mask))).over(Window.partitionBy("batch_no")))
+        rows.withColumn("width", F.max("length").over(Window.partitionBy("_bucket", "batch_no")))
+        .join(F.broadcast(shared_widths), "batch_no", "left")
+        .select(*rows.drop("_bucket", "length").columns, F.greatest("width", "shared_width").alias("width"))
         .withColumns({"input_ids": pad_right(ids, width, pad_id), "attention_mask": pad_right(mask, width)})
     )
 

@@ -81,11 +81,19 @@ def bucket_starts(rows: DataFrame, ordering: Ordering) -> list[int]:
 def number_rows(rows: DataFrame, ordering: Ordering) -> tuple[DataFrame, int]:
     """Add ``position_no``, each row's place in the order from 0, and also return the number of rows."""
     starts = bucket_starts(rows, ordering)
+    return with_positions(in_buckets(rows, ordering), ordering, starts).drop("_bucket"), starts[-1]
+
+
+def in_buckets(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add each row's ``_bucket`` in the order."""
+    return rows.withColumn("_bucket", ordering.bucket.cast("int"))
+
+
+def with_positions(bucketed: DataFrame, ordering: Ordering, starts: Sequence[int]) -> DataFrame:
+    """Add ``position_no`` to whole buckets of rows, given the ``bucket_starts`` of all rows."""
     in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(*ordering.keys))
-    numbered = rows.withColumn("_bucket", ordering.bucket.cast("int")).withColumn(
-        "position_no", F.get(constant(starts, "array<bigint>"), F.col("_bucket")) + in_bucket - 1
-    )
-    return numbered.drop("_bucket"), starts[-1]
+    start = F.get(constant(starts, "array<bigint>"), F.col("_bucket"))
+    return bucketed.withColumn("position_no", start + in_bucket - 1)
 
 
 def running_totals(
@@ -94,15 +102,16 @@ def running_totals(
     ordering: Ordering,
     so_far: Mapping[str, Column],
     overall: Mapping[str, Column] | None = None,
+    before: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums per group: ``so_far`` up to and including each row, ``overall`` across the whole group.
+    """Add sums per group: ``so_far`` up to and including each row, ``before`` without it, ``overall`` for the group.
 
     What a bucket needs from the others arrives as one more row that sorts first in it, so there is no join.
     ``rows`` is read twice; cut its lineage first if it is costly.
     """
-    overall = overall or {}
-    totals = [*so_far, *overall]
-    addends = rows.withColumns({**so_far, **overall, "_bucket": ordering.bucket})
+    overall, before = overall or {}, before or {}
+    totals = [*so_far, *overall, *before]
+    addends = rows.withColumns({**so_far, **overall, **before, "_bucket": ordering.bucket})
 
     group = Window.partitionBy(*by).orderBy("_bucket")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -110,15 +119,17 @@ def running_totals(
     carried = (
         addends.groupBy(*by, "_bucket")
         .agg(*(F.sum(name).alias(name) for name in totals))
-        .withColumns({name: F.sum(name).over(earlier if name in so_far else whole) for name in totals})
+        .withColumns({name: F.sum(name).over(whole if name in overall else earlier) for name in totals})
     )
 
     own = addends.withColumns({"_is_row": F.lit(True), **{name: F.lit(None) for name in overall}})
     bucket = Window.partitionBy(*by, "_bucket").orderBy(F.col("_is_row").asc_nulls_first(), *ordering.keys)
     up_to_row = bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before_row = bucket.rowsBetween(Window.unboundedPreceding, -1)
     return (
         own.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(up_to_row) for name in totals})
+        .withColumns({name: F.sum(name).over(before_row if name in before else up_to_row) for name in totals})
+        .fillna(0, list(before))
         .where("_is_row")
         .drop("_is_row", "_bucket")
     )

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import re
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -126,6 +127,12 @@ def test_batches_are_padded_to_their_own_longest_array(spark, size):
     assert_rows(padded.select("example_id", "width", "input_ids", "attention_mask"), expected)
 
 
+def test_padding_shuffles_the_arrays_once(spark, small_data, capsys):
+    datasets.pad_batches(spark, small_data.path).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("input_ids" in columns for columns in shuffled) == 1
+
+
 def test_prepared_batches_hold_every_example_once(spark, data):
     originals = {row["example_id"]: row for row in data.records("SELECT * EXCLUDE (loaded_at) FROM training_examples")}
     prepared = datasets.training_batch_preparation(spark, data.path).toPandas().sort_values(["batch_no", "slot_no"])
