@@ -1,9 +1,11 @@
 """Commands that run streams. With ``every`` they poll at that interval; without it they stop once caught up.
 
-A ``source`` of changes is a folder that receives Parquet files of messages or, with ``kafka_servers``, a topic.
+A ``source`` of changes is a folder that receives Parquet files of messages or, with ``kafka_servers``, a topic
+that is read ``batch_messages`` at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commentmill import schemas
 from commentmill.commands.model import latest_classifier
@@ -12,6 +14,7 @@ from commentmill.sources.exports import write_stream_export
 from commentmill.sources.records import load_alert_rules
 from commentmill.sources.streams import kafka_changes, parquet_stream
 from commentmill.sources.vocabulary import load_tokenizer
+from commentmill.sources.warehouse import Warehouse
 from commentmill.streaming import lake_commits
 from commentmill.streaming.alerts import AlertStream
 from commentmill.streaming.changes import ProductionStream, ReplicaStream, ScoringStream, StagingStream
@@ -24,16 +27,20 @@ def stream_changes(
     target_folder: str,
     progress_folder: str,
     kafka_servers: str | None = None,
+    batch_messages: int | None = None,
     strict: bool = False,
     every: str | None = None,
     export_folder: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Keep the keyed staging table up to date from a folder of change messages or, with --kafka-servers, a topic.
 
     With --export-folder, the table is exported there as CSV once the stream has caught up, for validate-files.
+    With --warehouse, SQL finds it as staging.streaming.
     """
-    job = StagingStream(spark, target_folder, load_tokenizer(spark, vocabulary), strict)
-    job.start(_changes(spark, source, kafka_servers), progress_folder, every).awaitTermination()
+    view = Warehouse(spark, warehouse).stream_staging_name() if warehouse else None
+    job = StagingStream(spark, target_folder, load_tokenizer(spark, vocabulary), strict, view)
+    job.start(_changes(spark, source, kafka_servers, batch_messages), progress_folder, every).awaitTermination()
     if export_folder:
         write_stream_export(job.staging.current(), export_folder)
     return job.staging.current().groupBy("labels").count()
@@ -45,11 +52,12 @@ def stream_replica(
     target_folder: str,
     progress_folder: str,
     kafka_servers: str | None = None,
+    batch_messages: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep a replica of the operational comment table up to date from its changes."""
     job = ReplicaStream(spark, target_folder)
-    job.start(_changes(spark, source, kafka_servers), progress_folder, every).awaitTermination()
+    job.start(_changes(spark, source, kafka_servers, batch_messages), progress_folder, every).awaitTermination()
     return job.replica.current().groupBy("labels").count()
 
 
@@ -60,11 +68,12 @@ def stream_production(
     target_folder: str,
     progress_folder: str,
     kafka_servers: str | None = None,
+    batch_messages: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep a typed production table up to date from the changes, and quarantine the rows with bad labels."""
     job = ProductionStream(spark, target_folder, load_tokenizer(spark, vocabulary))
-    job.start(_changes(spark, source, kafka_servers), progress_folder, every).awaitTermination()
+    job.start(_changes(spark, source, kafka_servers, batch_messages), progress_folder, every).awaitTermination()
     return job.production.current().groupBy("labels").count()
 
 
@@ -72,16 +81,16 @@ def stream_scores(
     spark: SparkSession,
     source: str,
     vocabulary: str,
-    weights: str,
     models: str,
     target_folder: str,
     progress_folder: str,
     kafka_servers: str | None = None,
+    batch_messages: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Score and flag new and edited comments with the classifier that is the latest when the stream starts."""
-    job = ScoringStream(spark, target_folder, latest_classifier(spark, vocabulary, weights, models))
-    job.start(_changes(spark, source, kafka_servers), progress_folder, every).awaitTermination()
+    job = ScoringStream(spark, target_folder, latest_classifier(spark, vocabulary, models))
+    job.start(_changes(spark, source, kafka_servers, batch_messages), progress_folder, every).awaitTermination()
     return job.scores.read().groupBy("flagged").count()
 
 
@@ -107,15 +116,19 @@ def stream_alerts(
     finish: bool = False,
     every: str | None = None,
 ) -> DataFrame:
-    """Evaluate the standard alert rules, or those in a JSON file, on a folder that receives metric samples."""
+    """Evaluate the standard alert rules, or those in a JSON file, on a folder that receives metric samples.
+
+    Samples that came after their tick was written are counted under the state out_of_order.
+    """
     job = AlertStream(spark, target_folder, load_alert_rules(spark, rules) if rules else STANDARD_RULES)
     job.start(parquet_stream(spark, source, schemas.METRIC_SAMPLE), progress_folder, every).awaitTermination()
     if finish:
         job.finish()
-    return job.alerts.read().groupBy("alert", "alert_state").count()
+    missed = job.out_of_order.read().select(F.lit("out_of_order").alias("alert_state"))
+    return job.alerts.read().unionByName(missed, allowMissingColumns=True).groupBy("alert", "alert_state").count()
 
 
-def _changes(spark: SparkSession, source: str, kafka_servers: str | None) -> DataFrame:
+def _changes(spark: SparkSession, source: str, kafka_servers: str | None, batch_messages: int | None) -> DataFrame:
     if kafka_servers:
-        return kafka_changes(spark, kafka_servers, source)
+        return kafka_changes(spark, kafka_servers, source, batch_messages)
     return parquet_stream(spark, source, schemas.CHANGE_MESSAGE)

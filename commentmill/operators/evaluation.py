@@ -36,14 +36,16 @@ def batch_losses(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by, "batch_no").agg(F.count("*").alias("row_count"), F.avg(loss).alias("loss"))
 
 
-def loss_progress(batches: DataFrame, every: int = 10) -> DataFrame:
-    """From each epoch's batch losses: every ``every``-th step and the last, with the mean loss up to it."""
-    batch_no, step_no = F.col("batch_no"), F.col("step_no")
+def with_steps(batches: DataFrame) -> DataFrame:
+    """Add each mini-batch's ``step_no`` in its epoch, and the sum of all earlier ``loss`` as ``loss_before``.
+
+    The rows may be just the end of an epoch. Its earlier part is then one more row with a null ``batch_no``, whose
+    ``steps`` and ``loss`` are totals. A mini-batch has 1 as its ``steps``.
+    """
+    batch_no = F.col("batch_no")
     in_order = Ordering(quotient(batch_no, _BATCHES_PER_BUCKET), [batch_no])
-    steps = running_totals(batches, EPOCH, in_order, {"step_no": F.lit(1), "sum": F.col("loss")}, {"steps": F.lit(1)})
-    return steps.where((step_no % every == 0) | (step_no == F.col("steps"))).select(
-        *EPOCH, step_no, batch_no, F.col("loss").alias("batch_loss"), (F.col("sum") / step_no).alias("avg_loss_so_far")
-    )
+    so_far, before = {"step_no": F.col("steps")}, {"loss_before": F.col("loss")}
+    return running_totals(batches, EPOCH, in_order, so_far, before=before).where(batch_no.isNotNull())
 
 
 def _class_counts() -> list[Column]:

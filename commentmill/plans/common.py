@@ -10,11 +10,12 @@ from commentmill.model.encoders import ATTENTION_TENSORS, AttentionEncoder
 from commentmill.model.head import HEAD_TENSORS
 from commentmill.model.tensors import Tensors, collect_tensors
 from commentmill.runtime.concurrency import side_by_side
+from commentmill.runtime.sizing import table_names
 from commentmill.runtime.storage import work_folder
-from commentmill.sources.streams import parquet_stream, replay_in_order
+from commentmill.sources.streams import parquet_stream
 from commentmill.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from commentmill.sources.vocabulary import tokenizer_from_table
-from commentmill.sources.warehouse import Warehouse
+from commentmill.sources.warehouse import TableSet, Warehouse
 
 
 def given_tokenizer(spark: SparkSession, data_dir: str) -> WordPiece:
@@ -36,10 +37,9 @@ def given_classifier(spark: SparkSession, data_dir: str) -> Classifier:
     return Classifier(spark, tokenizer, encoder, head)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, order_by: str | None = None) -> DataFrame:
-    """An input table as a stream, in any order or in that of a column."""
-    path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
-    return replay_in_order(spark, path, schema, order_by) if order_by else parquet_stream(spark, path, schema)
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """An input table as a stream, in any order."""
+    return parquet_stream(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], batch_bytes)
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
@@ -47,3 +47,10 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
     root = work_folder(spark, "warehouse")
     tag = root.rpartition("-")[2]
     return Warehouse(spark, root, f"staging_{tag}", f"production_{tag}")
+
+
+def given_staging(spark: SparkSession, data_dir: str) -> TableSet:
+    """New staging tables that hold what earlier loads left in ``staging_batch``."""
+    staged, staging = read_table(spark, data_dir, "staging_batch").drop("staged_id"), fresh_warehouse(spark).staging
+    staging.replace(staged, table_names(staged))
+    return staging

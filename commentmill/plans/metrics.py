@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentmill import schemas
 from commentmill.functions.humanize import humanize
 from commentmill.operators import alerts, series
 from commentmill.operators.alerts import STANDARD_RULES, AlertRule
 from commentmill.operators.profiling import percentiles
 from commentmill.operators.series import SERIES
-from commentmill.plans.common import stream_table
 from commentmill.runtime.storage import work_folder
-from commentmill.sources.tables import read_table
+from commentmill.sources.streams import replay_in_order
+from commentmill.sources.tables import read_table, table_path
 from commentmill.streaming.alerts import AlertStream
 from commentmill.streaming.gauges import GaugeSummaryStream
+from commentmill.streaming.job import StreamJob
 
 _PROCESSOR_LABELS = ["cpu", "cpu_mode"]
 
@@ -21,8 +23,10 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "metric_samples", order_by="received_at")
+def _replay_arrivals(job: StreamJob, spark: SparkSession, data_dir: str, batch_bytes: int | None) -> None:
+    path, progress = table_path(data_dir, "metric_samples"), work_folder(spark, "progress")
+    for arrivals in replay_in_order(spark, path, schemas.METRIC_SAMPLE, "received_at", batch_bytes):
+        job.catch_up(arrivals, progress)
 
 
 def _alert_rows(samples: DataFrame, rule: AlertRule, *labels: str) -> DataFrame:
@@ -147,25 +151,23 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.notifications(active, STANDARD_RULES).drop(*_PROCESSOR_LABELS)
 
 
-def stream_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_rules(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """The three alerts as a stream writes them, without the samples that came over two minutes late.
 
     Each row is written once, when its tick can no longer change, and equals the row that the batch rules give on
     the same samples.
     """
     job = AlertStream(spark, work_folder(spark, "alerts"), STANDARD_RULES)
-    job.catch_up(_arrivals(spark, data_dir), work_folder(spark, "progress"))
+    _replay_arrivals(job, spark, data_dir, batch_bytes)
     job.finish()
     return job.alerts.read().drop(*_PROCESSOR_LABELS)
 
 
-def stream_free_space_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_free_space_windows(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """The stored per-minute summaries of available memory and disk space.
 
     A row per series and minute, for dashboards. Samples that came over two minutes late are dropped.
     """
-    # The micro-batches are sized per core, and so is their state.
-    cores = spark.sparkContext.defaultParallelism
-    job = GaugeSummaryStream(spark, work_folder(spark, "free-space"), state_partitions=cores)
-    job.catch_up(_arrivals(spark, data_dir), work_folder(spark, "progress"))
+    job = GaugeSummaryStream(spark, work_folder(spark, "free-space"))
+    _replay_arrivals(job, spark, data_dir, batch_bytes)
     return job.summaries().drop(*_PROCESSOR_LABELS)

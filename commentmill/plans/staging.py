@@ -65,7 +65,8 @@ def stream_staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     second row comes.
     """
     records, folder = stream_table(spark, data_dir, "staging_stream"), work_folder(spark, "validation-stream")
-    job = ValidationStream(spark, folder, staging_suite(records.columns))
+    # The micro-batches are sized per core, and so is their state.
+    job = ValidationStream(spark, folder, staging_suite(records.columns), spark.sparkContext.defaultParallelism)
     job.catch_up(records, f"{folder}/checkpoint")
     return job.results()
 

@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +11,31 @@ from commentmill.runtime import storage
 from commentmill.sources.lake import DELTA_LOG, commit_lines
 
 _BATCH_BYTES_PER_CORE = 128 << 20
-_FILES_PER_BATCH_AND_CORE = 2
-
+_MESSAGES_PER_BATCH_AND_CORE = 100_000
+# Each line of a commit can add a whole data file, so a little log makes a large micro-batch.
+LOG_BYTES_PER_BATCH = 16 << 20
+
+
+def kafka_changes(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    batch_messages: int | None = None,
+    key_field: str = "id",
+    **options: str,
+) -> DataFrame:
+    """A change topic from its earliest offset, in micro-batches of up to ``batch_messages`` (100,000 per core).
 
-def kafka_changes(spark: SparkSession, servers: str, topic: str, key_field: str = "id", **options: str) -> DataFrame:
-    """A change topic from its earliest offset. It needs the ``spark-sql-kafka`` package."""
+    It needs the ``spark-sql-kafka`` package.
+    """
+    cores = spark.sparkContext.defaultParallelism
     settings = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         # Lets Spark cut a busy topic partition into several tasks.
-        "minPartitions": spark.sparkContext.defaultParallelism,
+        "minPartitions": cores,
+        "maxOffsetsPerTrigger": batch_messages or cores * _MESSAGES_PER_BATCH_AND_CORE,
     }
     return as_change_messages(spark.readStream.load(format="kafka", **settings | options), key_field)
 
@@ -47,27 +62,28 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int
 
 def replay_in_order(
     spark: SparkSession, path: str, schema: str, order_by: str, batch_bytes: int | None = None
-) -> DataFrame:
-    """A stored table as a stream whose micro-batches follow ``order_by``.
+) -> Iterator[DataFrame]:
+    """Deliver a stored table to a stream in the order of a column, about ``batch_bytes`` (128 MB per core) at a time.
 
-    A table that needs several micro-batches is first range-partitioned into files that are dated in order.
+    The same stream is yielded after each delivery; let the job catch up with it before asking for the next.
     """
-    batch_bytes = batch_bytes or _batch_bytes(spark)
-    batches = math.ceil(storage.size_in_bytes(spark, path) / batch_bytes)
-    if batches <= 1:
-        return parquet_stream(spark, path, schema, batch_bytes)
-    ordered = storage.work_folder(spark, "replay")
-    files = batches * spark.sparkContext.defaultParallelism * _FILES_PER_BATCH_AND_CORE
-    spark.read.schema(schema).parquet(storage.literal(path)).repartitionByRange(files, order_by).write.parquet(ordered)
-    for name in storage.glob(spark, ordered, "part-*"):
-        range_no = int(name.split("-")[1])
-        storage.set_modified(spark, f"{ordered}/{name}", (range_no + 1) * 1000)
-    return parquet_stream(spark, ordered, schema, batch_bytes)
+    cores, folder = spark.sparkContext.defaultParallelism, storage.work_folder(spark, "replay")
+    deliveries = max(math.ceil(storage.size_in_bytes(spark, path) / (batch_bytes or _batch_bytes(spark))), 1)
+    ranges = spark.read.schema(schema).parquet(storage.literal(path)).repartitionByRange(deliveries * cores, order_by)
+    delivery = F.floor(F.spark_partition_id() / cores)
+    ranges.withColumn("delivery", delivery).write.parquet(f"{folder}/waiting", partitionBy="delivery")
+    storage.make_folder(spark, f"{folder}/inbox")
+    stream = spark.readStream.schema(schema).parquet(f"{storage.literal(folder)}/inbox/*")
+    for number in range(deliveries):
+        if storage.exists(spark, f"{folder}/waiting/delivery={number}"):
+            storage.move(spark, f"{folder}/waiting/delivery={number}", f"{folder}/inbox/{number}")
+            yield stream
 
 
 def commit_stream(spark: SparkSession, lake_root: str) -> DataFrame:
     """The log lines of the Delta tables under a root, commit file by commit file as they appear."""
-    commits = spark.readStream.text(f"{storage.literal(lake_root)}/*/{DELTA_LOG}/*.json", wholetext=True)
+    reader = spark.readStream.option("maxBytesPerTrigger", LOG_BYTES_PER_BATCH)
+    commits = reader.text(f"{storage.literal(lake_root)}/*/{DELTA_LOG}/*.json", wholetext=True)
     lines = commits.select(
         storage.relative_path(spark, lake_root).alias("file_name"),
         F.posexplode(F.split("value", "\n")).alias("line_index", "line_text"),

@@ -49,6 +49,9 @@ class AlertStream(StreamJob):
     ticks before that time are final. Each micro-batch runs the batch operators on the ticks that it makes
     final, which spreads a busy machine over many tasks as it does there. It reads only the samples that reach
     those ticks and the runs that were open at the tick before, so a series that goes silent is forgotten.
+
+    A sample that breaks the arrival order, as when files overlap in time, may belong to ticks that are written. It
+    still counts for later ticks, and is stored in ``out_of_order`` so that the gap can be seen and evaluated in batch.
     """
 
     def __init__(
@@ -60,6 +63,7 @@ class AlertStream(StreamJob):
         grid: Grid = Grid(),
     ):
         self.alerts = BatchTable(spark, f"{target_folder}/alerts", _ALERT_ROW)
+        self.out_of_order = BatchTable(spark, f"{target_folder}/out_of_order", schemas.METRIC_SAMPLE)
         self._spark = spark
         self._state = f"{target_folder}/state"
         self._rules = rules
@@ -102,11 +106,13 @@ class AlertStream(StreamJob):
         first_open = ceil_to(F.unix_micros(F.max("received_at")) - micros(self._max_delay), self._grid.step_micros)
         samples = storage.stored(batch, f"{self._state}/{folder}", "overwrite")
         at = F.unix_micros("ts")
-        oldest, newest, next_tick = samples.agg(F.min(at), F.max(at), first_open).first()
+        is_missed = F.lit(False) if before.next_tick is None else at <= before.next_tick - self._grid.step_micros
+        missed, newest, next_tick = samples.agg(F.count_if(is_missed), F.max(at), first_open).first()
+        self.out_of_order.write(batch_id, samples.where(is_missed & (missed > 0)))
+        if missed:
+            _log.warning("micro-batch %d has %d samples for ticks that are written", batch_id, missed)
         if newest is None:
             return before
-        if before.next_tick is not None and oldest <= before.next_tick - self._grid.step_micros:
-            _log.warning("micro-batch %d is out of arrival order: it has samples for ticks that are written", batch_id)
         recent = {name: ts for name, ts in before.recent.items() if ts + self._reach >= before.next_tick}
         if before.next_tick is not None and next_tick <= before.next_tick:
             return Frontier(before.next_tick, before.last_writer, recent | {folder: newest})

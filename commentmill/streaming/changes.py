@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from commentmill import schemas
 from commentmill.functions.arrays import JSON_FORM
@@ -42,18 +43,37 @@ def _newest(changes: DataFrame, key: str) -> DataFrame:
     return latest_per_key(changes.drop("broker_ts", "changed_at").withColumns(marks), [key])
 
 
+def staging_table(spark: SparkSession, target_folder: str) -> KeyedTable:
+    """The table that a ``StagingStream`` keeps under its target folder. Reading it needs no tokenizer."""
+    return KeyedTable(spark, f"{target_folder}/staging", f"{_KEYED}, {schemas.STAGED}", ["id"], RECENCY)
+
+
 class StagingStream(StreamJob):
     """The main streaming job: keeps a keyed table of tokenized comments, and sets invalid messages aside.
 
     Only the change that decides a key within a micro-batch is tokenized. With ``strict``, an invalid message
-    stops the stream before anything of its micro-batch is stored.
+    stops the stream before anything of its micro-batch is stored. A ``view`` in the catalog, if one is named, shows
+    the current rows after each micro-batch.
     """
 
-    def __init__(self, spark: SparkSession, target_folder: str, tokenizer: WordPiece, strict: bool = False):
-        self.staging = KeyedTable(spark, f"{target_folder}/staging", f"{_KEYED}, {schemas.STAGED}", ["id"], RECENCY)
+    def __init__(
+        self,
+        spark: SparkSession,
+        target_folder: str,
+        tokenizer: WordPiece,
+        strict: bool = False,
+        view: str | None = None,
+    ):
+        self.staging = staging_table(spark, target_folder)
         self.dead_letters = OnceTable(spark, f"{target_folder}/dead_letters", _DEAD_LETTER, MESSAGE)
         self._tokenizer = tokenizer
         self._strict = strict
+        self._view = view
+
+    def start(self, source: DataFrame, progress_folder: str, every: str | None = None) -> StreamingQuery:
+        if self._view:
+            self.staging.publish_as(self._view)
+        return super().start(source, progress_folder, every)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         # Only a dead letter needs its raw text, which would double the size of the cached micro-batch.
@@ -69,6 +89,8 @@ class StagingStream(StreamJob):
                 lambda: self.staging.write(batch_id, staged),
                 lambda: self.dead_letters.append(batch_id, dead_letters(batch)),
             )
+        if self._view:
+            self.staging.publish_as(self._view)
 
 
 class ProductionStream(StreamJob):

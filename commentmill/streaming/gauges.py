@@ -1,4 +1,4 @@
-"""Per-minute summaries of gauges, for dashboards. Samples must come in the order of ``received_at``."""
+"""Per-minute summaries of gauges, for dashboards."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,86 +7,71 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from commentmill.functions.grid import floor_to, micros
 from commentmill.operators.alerts import DISK_AVAILABLE, MEMORY_AVAILABLE
 from commentmill.operators.changes import latest_per_key
 from commentmill.operators.series import MAX_DELAY, SERIES, Selector, is_on_time, usable_samples
-from commentmill.runtime.session import session_settings
 from commentmill.streaming.job import StreamJob
-from commentmill.streaming.tables import BatchTable
+from commentmill.streaming.tables import BatchTable, within_ranges
 
+_SERIES = ", ".join(f"{label} string" for label in SERIES)
+_SAMPLE = f"{_SERIES}, minute bigint, ts timestamp, reading double"
 _SUMMARY = (
-    "metric string, instance string, cpu string, cpu_mode string, mountpoint string, fstype string, "
-    "window_start timestamp, sample_count bigint, min_bytes double, max_bytes double, mean_bytes double, "
+    f"{_SERIES}, window_start timestamp, sample_count bigint, min_bytes double, max_bytes double, mean_bytes double, "
     "last_bytes double, revision bigint"
 )
+_MINUTE = [*SERIES, "minute"]
 
 
 class GaugeSummaryStream(StreamJob):
-    """Keeps a summary per gauge series and minute, revised while samples for that minute can still come.
+    """Keeps a summary per gauge series and minute, and revises it whenever a sample for that minute comes.
 
-    A watermark drops a minute's state once it is complete. Until then the state holds the series' distinct
-    samples of that minute, whose number the scrape interval bounds. Copies are merged before the shuffle.
-
-    Every state partition writes a file in every micro-batch, and the first start fixes their number: that is
-    ``state_partitions``, or else the session's shuffle partitions.
+    The stored samples are the memory, of which a micro-batch reads only the minutes that it holds. No watermark
+    decides what counts, so samples may come in any order, and executors hold no state.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
         target_folder: str,
         gauges: Sequence[Selector] = (MEMORY_AVAILABLE, DISK_AVAILABLE),
         max_delay: timedelta = MAX_DELAY,
-        state_partitions: int | None = None,
     ):
+        self.samples = BatchTable(spark, f"{target_folder}/samples", _SAMPLE)
         self.minutes = BatchTable(spark, f"{target_folder}/minutes", _SUMMARY, _latest_summaries)
         self._gauges = gauges
         self._max_delay = max_delay
-        self._settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-
-    def start(self, source: DataFrame, progress_folder: str, every: str | None = None) -> StreamingQuery:
-        # A stream takes its own copy of the settings as it starts.
-        with session_settings(source.sparkSession, self._settings):
-            return super().start(source, progress_folder, every)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         wanted = is_on_time(self._max_delay) & reduce(or_, (gauge.condition() for gauge in self._gauges))
-        delivered, readings = F.col("delivered"), F.col("readings")
-        # Sorted by time and then reading, so the last of each time is the greatest.
-        distinct_times = F.filter(delivered, lambda sample, at: ~sample.ts.eqNullSafe(F.get(delivered, at + 1).ts))
-        total = F.aggregate(readings, F.lit(0.0), lambda so_far, reading: so_far + reading)
-        return (
-            usable_samples(source.where(wanted))
-            # A watermark also drops rows that lie exactly on it, hence the extra second.
-            .withWatermark("ts", f"{self._max_delay.total_seconds() + 1} seconds")
-            .groupBy(*SERIES, F.window("ts", "1 minute"))
-            .agg(F.sort_array(F.collect_set(F.struct("ts", "reading"))).alias("delivered"))
-            .withColumn("readings", distinct_times.reading)
-            .select(
-                *SERIES,
-                F.col("window.start").alias("window_start"),
-                F.size(readings).cast("bigint").alias("sample_count"),
-                F.array_min(readings).alias("min_bytes"),
-                F.array_max(readings).alias("max_bytes"),
-                (total / F.size(readings)).alias("mean_bytes"),
-                F.element_at(readings, -1).alias("last_bytes"),
-            )
-        )
+        minute = floor_to(F.unix_micros("ts"), micros(timedelta(minutes=1)))
+        return usable_samples(source.where(wanted)).withColumn("minute", minute)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.minutes.batch_count():
-            # The table has this batch from before a failure, but the state advances only if it is computed again.
-            batch.write.save(format="noop", mode="append")
-        self.minutes.write(batch_id, batch.withColumn("revision", F.lit(batch_id).cast("bigint")))
+        samples = self.samples.write(batch_id, _one_per_time(batch))
+        if batch_id > 0:
+            earlier = self.samples.look_up(batch_id, within_ranges(samples, ["instance"], "minute"))
+            revised = earlier.join(samples.select(*_MINUTE).distinct(), _MINUTE, "left_semi")
+            samples = _one_per_time(samples.unionByName(revised))
+        summaries = samples.groupBy(*SERIES, F.timestamp_micros("minute").alias("window_start")).agg(
+            F.count("*").alias("sample_count"),
+            F.min("reading").alias("min_bytes"),
+            F.max("reading").alias("max_bytes"),
+            F.avg("reading").alias("mean_bytes"),
+            F.max_by("reading", "ts").alias("last_bytes"),
+        )
+        self.minutes.write(batch_id, summaries.withColumn("revision", F.lit(batch_id).cast("bigint")))
 
     def summaries(self) -> DataFrame:
         """The latest summary of each series and minute."""
         return self.minutes.read().drop("revision")
 
 
+def _one_per_time(samples: DataFrame) -> DataFrame:
+    """Of two readings of a series for one time, the greater counts."""
+    return samples.groupBy(*_MINUTE, "ts").agg(F.max("reading").alias("reading"))
+
+
 def _latest_summaries(revisions: DataFrame) -> DataFrame:
     return latest_per_key(revisions, [*SERIES, "window_start"], ["revision"])

@@ -9,16 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from commentmill import schemas
 from commentmill.functions.arrays import BRACE_FORM
 from commentmill.functions.wordpiece import WordPiece
-from commentmill.operators.commit_log import FILE, LOG_ORDER, file_states
+from commentmill.operators.commit_log import FILE, LOG_ORDER, file_states, require_replayable
 from commentmill.operators.tokens import tokenize_as_text
-from commentmill.runtime.sizing import broadcast_if_small, spread
+from commentmill.runtime.sizing import MAX_FILES, broadcast_if_small, collect_bounded, spread
+from commentmill.runtime.storage import cut_lineage
 from commentmill.sources.lake import Lake
 from commentmill.sources.streams import commit_stream
 from commentmill.streaming.job import StreamJob
-from commentmill.streaming.tables import BatchTable, KeyedTable
+from commentmill.streaming.tables import BatchTable, KeyedTable, within_ranges
 
 _ACTION = "table_name string, file_name string, commit_version bigint, line_no bigint"
-_MAX_FILES_BY_NAME = 2_000
 
 
 class CommitStream(StreamJob):
@@ -27,8 +27,8 @@ class CommitStream(StreamJob):
     ``files`` holds each file's deciding add or remove, and ``staging`` shows a row while the add that loaded it
     still decides. So a removal writes a single row, and works even if the file has been cleaned up since.
 
-    The source has log lines. ``lake_rows`` is asked in each micro-batch for the rows of at least the given tables,
-    or with None for those of the whole lake.
+    The source has log lines. ``lake_rows`` is asked in each micro-batch for the rows of at least the given tables.
+    With ``check_commits``, a commit that partitions a table or needs a newer reader stops the stream.
     """
 
     def __init__(
@@ -36,33 +36,39 @@ class CommitStream(StreamJob):
         spark: SparkSession,
         target_folder: str,
         tokenizer: WordPiece,
-        lake_rows: Callable[[Collection[str] | None], DataFrame],
+        lake_rows: Callable[[Collection[str]], DataFrame],
+        check_commits: bool = False,
     ):
         staged = f"{_ACTION}, row_id bigint, {schemas.STAGED}"
         self.files = KeyedTable(spark, f"{target_folder}/files", _ACTION, FILE, LOG_ORDER)
         self.staging = BatchTable(spark, f"{target_folder}/staging", staged, self._from_deciding_adds)
         self._tokenizer = tokenizer
         self._lake_rows = lake_rows
+        self._check_commits = check_commits
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._check_commits:
+            require_replayable(batch, is_whole=False)
         added = self.files.write(batch_id, self._newer_actions(batch, batch_id)).where(~F.col("deleted"))
         comments = spread(self._candidates(added)).join(broadcast_if_small(added), FILE)
         self.staging.write(batch_id, tokenize_as_text(comments, self._tokenizer, BRACE_FORM))
 
     def _candidates(self, added: DataFrame) -> DataFrame:
-        """Rows that include those of the added files. Naming the files keeps the listing and the scan to them."""
-        files = added.select(*FILE).take(_MAX_FILES_BY_NAME + 1)
-        if len(files) > _MAX_FILES_BY_NAME:
-            return self._lake_rows(None)
-        rows = self._lake_rows({file.table_name for file in files})
-        return rows.where(F.col("file_name").isin({file.file_name for file in files}))
+        """Rows that include those of the added files. Naming the files keeps the scan to them."""
+        tables, files = collect_bounded(added.select(*FILE), MAX_FILES, "files in a micro-batch").to_pydict().values()
+        return self._lake_rows(set(tables)).where(F.col("file_name").isin(set(files)))
 
     def _newer_actions(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Each file's last action in the batch, unless that one or a later one came before."""
         actions = file_states(batch).withColumn("deleted", ~F.col("live"))
-        known = self.files.read(before=batch_id).select(*FILE, F.struct(*LOG_ORDER).alias("known"))
-        is_newer = F.col("known").isNull() | (F.struct(*LOG_ORDER) > F.col("known"))
-        return actions.join(known, FILE, "left").where(is_newer)
+        if batch_id == 0:
+            return actions
+        actions = cut_lineage(actions).alias("action")
+        as_recent = within_ranges(actions, ["table_name"], "commit_version", open_ended=True)
+        known = self.files.look_up(batch_id, as_recent).alias("known")
+        place, known_place = (F.struct(*(f"{side}.{name}" for name in LOG_ORDER)) for side in ("action", "known"))
+        same_file = [F.col(f"action.{name}") == F.col(f"known.{name}") for name in FILE]
+        return actions.join(known, [*same_file, known_place >= place], "left_anti")
 
     def _from_deciding_adds(self, rows: DataFrame) -> DataFrame:
         return rows.join(broadcast_if_small(self.files.current()), [*FILE, *LOG_ORDER], "left_semi")
@@ -76,6 +82,11 @@ def follow_lake(
     progress_folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a ``CommitStream`` on the Delta tables under a root."""
-    job = CommitStream(spark, target_folder, tokenizer, lambda tables: Lake(spark, lake_root, tables).rows)
+    """Start a ``CommitStream`` on the Delta tables under a root, unless some log cannot be replayed with certainty."""
+    require_replayable(Lake(spark, lake_root).log)
+
+    def lake_rows(tables: Collection[str]) -> DataFrame:
+        return Lake(spark, lake_root, tables).rows
+
+    job = CommitStream(spark, target_folder, tokenizer, lake_rows, check_commits=True)
     return job.start(commit_stream(spark, lake_root), progress_folder, every)

@@ -5,20 +5,22 @@ combines the folders. Whenever sixteen folders of one size have gathered they ar
 are current follows from the last batch id alone; the others are never read again and may be expired.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill import schemas
 from commentmill.operators.changes import latest_per_key
 from commentmill.runtime import storage
-from commentmill.runtime.sizing import local_frame
+from commentmill.runtime.sizing import collect_bounded, local_frame
 
 MERGE_WIDTH = 16
-_MAX_PRUNING_RANGES = 256
+MAX_RANGES = 1_000_000
+_TERMS_PER_FILTER = 64
 
 
 class BatchTable:
@@ -66,15 +68,22 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
+        return self._scan(self._spans(before))
+
+    def look_up(self, before: int, condition: Column) -> DataFrame:
+        """The stored rows from before a batch that meet a condition, not combined. Parquet skips the older data."""
+        return self._files(self._spans(before)).where(condition)
+
+    def _spans(self, before: int | None) -> list[range]:
         last = (self.batch_count() if before is None else before) - 1
         if last < 0:
-            return local_frame(self.spark, [], self.schema)
+            return []
         spans, size = [_single(last)], 1
         while end := spans[-1].start:
             while end % (size * self._merge_width) == 0:
                 size *= self._merge_width
             spans.append(range(end - size, end))
-        return self._scan(spans)
+        return spans
 
     def _merge_before(self, batch_id: int) -> None:
         """Merge batches that the stream has committed. Each row is rewritten once per power of the merge width."""
@@ -92,8 +101,13 @@ class BatchTable:
     def _is_stored(self, span: range) -> bool:
         return storage.exists(self.spark, f"{self._folder(span)}/_SUCCESS")
 
+    def _files(self, spans: Sequence[range]) -> DataFrame:
+        if not spans:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(span)) for span in spans))
+
     def _scan(self, spans: Sequence[range]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(storage.literal(self._folder(span)) for span in spans))
+        rows = self._files(spans)
         return self._combine(rows).select(*self._columns) if self._combine and len(spans) > 1 else rows
 
     def _store(self, span: range, rows: DataFrame) -> None:
@@ -107,6 +121,25 @@ def _single(batch_id: int) -> range:
     return range(batch_id, batch_id + 1)
 
 
+def within_ranges(rows: DataFrame, coarse: Sequence[str], fine: str, open_ended: bool = False) -> Column:
+    """A filter for ``look_up`` that passes at least the rows' range of ``fine`` values for each ``coarse`` value.
+
+    With ``open_ended`` it passes all greater values too. Ranges that start alike share a term, so the filter stays
+    short however many there are.
+    """
+    extents = rows.groupBy(*coarse).agg(F.min(fine).alias("low"), F.max(fine).alias("high"))
+    ranges = collect_bounded(extents, MAX_RANGES, "ranges in a micro-batch").sort_by("low")
+    per_term = max(math.ceil(len(ranges) / _TERMS_PER_FILTER), 1)
+
+    def term(some: dict[str, list]) -> Column:
+        low, high = min(some["low"]), max(some["high"])
+        in_range = F.col(fine) >= low if open_ended else F.col(fine).between(low, high)
+        return reduce(and_, (F.col(name).isin(set(some[name])) for name in coarse), in_range)
+
+    terms = (term(ranges.slice(first, per_term).to_pydict()) for first in range(0, len(ranges), per_term))
+    return reduce(or_, terms, F.lit(False))
+
+
 class KeyedTable(BatchTable):
     """Upserts and deletes by key. The change that is greatest by ``recency`` wins, in whatever batch it came.
 
@@ -115,23 +148,37 @@ class KeyedTable(BatchTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], recency: Sequence[str]):
         super().__init__(spark, path, f"{schema}, deleted boolean", lambda rows: latest_per_key(rows, key, recency))
+        self._key = key
+        self._recency = recency
 
     def current(self) -> DataFrame:
         """The rows that exist now."""
         return self.read().where(~F.col("deleted")).drop("deleted")
 
+    def publish_as(self, view: str) -> None:
+        """Point a view in the catalog at the rows that exist now, so that any SQL can read them by name."""
+        locations = (storage.literal(storage.qualified(self.spark, self._folder(span))) for span in self._spans(None))
+        scans = [f"SELECT * FROM parquet.`{location.replace('`', '``')}`" for location in locations]
+        changes = " UNION ALL ".join(scans) or f"SELECT inline(from_json('[]', 'array<struct<{self.schema}>>'))"
+        columns = ", ".join(f"newest.{name} AS {name}" for name in self._columns if name != "deleted")
+        newest = f"max_by(struct({', '.join(self._columns)}), struct({', '.join(self._recency)}))"
+        latest = f"SELECT {newest} AS newest FROM ({changes}) GROUP BY {', '.join(self._key)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM ({latest}) WHERE NOT newest.deleted")
+
 
 class OnceTable(BatchTable):
     """An append-only table that takes each key once, however late it is delivered again.
 
     No watermark can bound that, so the stored keys are the memory, and executors hold no state. ``key`` goes
     from coarse to fine, such as partition and offset: for each coarse value a batch looks up only the range of
-    fine values that it holds, which lets Parquet skip the older data.
+    fine values that it holds, which lets Parquet skip the older data. Where the fine values come in no order,
+    ``rising`` names a column to use in their place, in which copies agree.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], rising: str | None = None):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._rising = rising or key[-1]
 
     def append(
         self, batch_id: int, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -143,16 +190,6 @@ class OnceTable(BatchTable):
         fresh = rows.distinct()
         if batch_id > 0:
             fresh = storage.cut_lineage(fresh)
-            fresh = fresh.join(self._earlier_keys(batch_id, fresh), self.key, "left_anti")
+            earlier = self.look_up(batch_id, within_ranges(fresh, self.key[:-1], self._rising))
+            fresh = fresh.join(earlier.select(*self.key), self.key, "left_anti")
         return self.write(batch_id, finish(fresh))
-
-    def _earlier_keys(self, batch_id: int, candidates: DataFrame) -> DataFrame:
-        *coarse, fine = self.key
-        ranges = candidates.groupBy(*coarse).agg(F.min(fine), F.max(fine)).take(_MAX_PRUNING_RANGES + 1)
-        if len(ranges) > _MAX_PRUNING_RANGES:
-            coarse, ranges = [], candidates.agg(F.min(fine), F.max(fine)).take(1)
-        conditions = (
-            reduce(and_, (F.col(name) == value for name, value in zip(coarse, values)), F.col(fine).between(low, high))
-            for *values, low, high in ranges
-        )
-        return self.read(before=batch_id).select(*self.key).where(reduce(or_, conditions, F.lit(False)))

@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill.functions.scores import bce_loss
-from commentmill.operators.evaluation import EPOCH, is_usable, loss_progress
+from commentmill.operators.changes import latest_per_key
+from commentmill.operators.evaluation import EPOCH, is_usable, with_steps
+from commentmill.runtime.storage import cut_lineage
 from commentmill.streaming.job import StreamJob
-from commentmill.streaming.tables import BatchTable, OnceTable
+from commentmill.streaming.tables import BatchTable, OnceTable, within_ranges
 
 _BATCH = "run_id bigint, epoch_no int, batch_no bigint"
+_STEP = [*EPOCH, "batch_no"]
 
 
 class ProgressStream(StreamJob):
-    """Keeps the loss at every tenth step of each epoch. A micro-batch revises only the epochs that it touches."""
+    """Keeps the loss at each step of each epoch.
+
+    A micro-batch revises an epoch only from the first mini-batch that it touches, going on from the totals stored
+    with that step. While logits come in the order of training, it so costs what it holds.
+    """
 
     def __init__(self, spark: SparkSession, target_folder: str):
         examples = f"{_BATCH}, example_id bigint, loss_sum double"
-        sums = f"{_BATCH}, row_count bigint, loss_sum double"
-        steps = f"{_BATCH}, step_no bigint, batch_loss double, avg_loss_so_far double, revision bigint"
-        self.examples = OnceTable(spark, f"{target_folder}/examples", examples, [*EPOCH, "example_id"])
-        self.batch_sums = BatchTable(spark, f"{target_folder}/batch_sums", sums, _add_batches)
+        steps = f"{_BATCH}, row_count bigint, loss_sum double, step_no bigint, loss_before double, revision bigint"
+        self.examples = OnceTable(spark, f"{target_folder}/examples", examples, [*EPOCH, "example_id"], "batch_no")
         self.steps = BatchTable(spark, f"{target_folder}/progress", steps, _latest_revisions)
+        self.last_batches = BatchTable(spark, f"{target_folder}/last_batches", _BATCH, _last_batches)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         loss = bce_loss(F.col("logit"), F.col("labels"))
@@ -28,20 +34,40 @@ class ProgressStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.examples.append(batch_id, batch)
-        added = self.batch_sums.write(batch_id, _add_batches(fresh.withColumn("row_count", F.lit(1))))
-        touched = self.batch_sums.read().join(added.select(*EPOCH).distinct(), EPOCH, "left_semi")
-        losses = touched.withColumn("loss", F.col("loss_sum") / F.col("row_count"))
-        self.steps.write(batch_id, loss_progress(losses).withColumn("revision", F.lit(batch_id).cast("bigint")))
+        added = _add_batches(fresh.withColumn("row_count", F.lit(1)))
+        batches = self._with_stored_steps(cut_lineage(added), batch_id) if batch_id > 0 else added
+        self.steps.write(batch_id, with_steps(batches).withColumn("revision", F.lit(batch_id).cast("bigint")))
+        self.last_batches.write(batch_id, _last_batches(self.steps.batch(batch_id)))
+
+    def progress(self, every: int = 10) -> DataFrame:
+        """Every ``every``-th step of each run and epoch, and the last, with its loss and the mean loss up to it."""
+        step_no, loss = F.col("step_no"), F.col("loss_sum") / F.col("row_count")
+        steps = self.steps.read().join(self.last_batches.read().withColumn("is_last", F.lit(True)), _STEP, "left")
+        average = ((F.col("loss_before") + loss) / step_no).alias("avg_loss_so_far")
+        reported = steps.where((step_no % every == 0) | F.col("is_last"))
+        return reported.select(*EPOCH, "step_no", "batch_no", loss.alias("batch_loss"), average)
 
-    def progress(self) -> DataFrame:
-        """A row per run, epoch and reported step."""
-        return self.steps.read().select(*EPOCH, "step_no", "batch_no", "batch_loss", "avg_loss_so_far")
+    def _with_stored_steps(self, added: DataFrame, batch_id: int) -> DataFrame:
+        """The touched epochs from their first added or else their last stored mini-batch on, and the totals before."""
+        stored_ends = self.last_batches.read(before=batch_id).join(added.select(*EPOCH).distinct(), EPOCH, "left_semi")
+        starts = added.select(*_STEP).unionByName(stored_ends).groupBy(*EPOCH).agg(F.min("batch_no").alias("batch_no"))
+        starts = cut_lineage(starts)
+        found = self.steps.look_up(batch_id, within_ranges(starts, EPOCH, "batch_no", open_ended=True))
+        found = found.join(starts.withColumnRenamed("batch_no", "start"), EPOCH).where("batch_no >= start")
+        stored = _latest_revisions(found)
+        totals = (F.min("step_no") - 1).alias("steps"), F.min_by("loss_before", "step_no").alias("loss")
+        revised = _add_batches(added.unionByName(stored, allowMissingColumns=True))
+        return cut_lineage(revised.unionByName(stored.groupBy(*EPOCH).agg(*totals), allowMissingColumns=True))
 
 
 def _add_batches(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*EPOCH, "batch_no").agg(*(F.sum(name).alias(name) for name in ("row_count", "loss_sum")))
+    sums = parts.groupBy(*_STEP).agg(*(F.sum(name).alias(name) for name in ("row_count", "loss_sum")))
+    return sums.withColumns({"steps": F.lit(1).cast("bigint"), "loss": F.col("loss_sum") / F.col("row_count")})
 
 
 def _latest_revisions(steps: DataFrame) -> DataFrame:
-    latest = steps.groupBy(*EPOCH).agg(F.max("revision").alias("revision"))
-    return steps.join(latest, [*EPOCH, "revision"], "left_semi")
+    return latest_per_key(steps, _STEP, ["revision"])
+
+
+def _last_batches(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*EPOCH).agg(F.max("batch_no").alias("batch_no"))

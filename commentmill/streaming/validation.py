@@ -1,50 +1,85 @@
 """Running results of a quality suite over all rows that have arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from commentmill.operators import quality
-from commentmill.operators.quality import Suite
-from commentmill.runtime.sizing import broadcast_if_small
-from commentmill.streaming.job import StreamJob, held
+from commentmill.operators.quality import COUNTS, RULE, Suite
+from commentmill.runtime.session import session_settings
+from commentmill.streaming.job import StreamJob
 from commentmill.streaming.tables import BatchTable
 
-_VALUE = ["column_name", "value"]
+_TALLY = ["kind", "rule_no", "value"]
+# The state has a row per distinct value, so it belongs on disk, and a micro-batch should save only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class ValidationStream(StreamJob):
-    """Adds each micro-batch's rule counts to a stored table. Uniqueness spans the whole stream."""
+    """Keeps the counts behind each rule in a stored table. Uniqueness spans the whole stream.
 
-    def __init__(self, spark: SparkSession, target_folder: str, suite: Suite):
-        counts = "column_name string, rule_name string, " + ", ".join(f"{name} bigint" for name in quality.COUNTS)
-        values = "column_name string, value string, occurrences bigint"
-        self.counts = BatchTable(spark, f"{target_folder}/counts", counts, quality.add_counts)
-        self.values = BatchTable(spark, f"{target_folder}/values", values)
+    Spark's keyed state counts the rows, each rule's missing and broken values, and every value that should be
+    unique, so a micro-batch touches only its own values. ``tallies`` stores all counts but those of values that
+    have come once.
+
+    Every state partition writes a file in every micro-batch, and the first start fixes their number: that is
+    ``state_partitions``, or else the session's shuffle partitions.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, target_folder: str, suite: Suite, state_partitions: int | None = None):
+        schema = "kind string, rule_no int, value string, count bigint"
+        self.tallies = BatchTable(spark, f"{target_folder}/tallies", schema, _latest_counts)
         self._suite = suite
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        self._settings = _STATE_SETTINGS | partitions
+
+    def start(self, source: DataFrame, progress_folder: str, every: str | None = None) -> StreamingQuery:
+        # A stream takes its own copy of the settings as it starts.
+        with session_settings(source.sparkSession, self._settings):
+            return super().start(source, progress_folder, every)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        def tally(kind: str, rule_no: int, value: Column = F.lit(None)) -> Column:
+            parts = F.lit(kind), F.lit(rule_no), value.cast("string")
+            return F.struct(*(part.alias(name) for part, name in zip(parts, _TALLY)))
+
+        tallies = [tally("row", 0)]
+        for rule_no, rule in enumerate(self._suite.rules):
+            value = F.col(rule.column)
+            tallies.append(F.when(rule.broken(), tally("broken", rule_no)))
+            if rule.kind != "not_null":
+                tallies.append(F.when(value.isNull(), tally("missing", rule_no)))
+            if rule.kind == "unique":
+                tallies.append(F.when(value.isNotNull(), tally("value", rule_no, value)))
+        return source.select(F.inline(F.array(*tallies))).where("kind IS NOT NULL").groupBy(*_TALLY).count()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            counts = quality.row_rule_counts(batch, self._suite)
-            if self._suite.unique_rules:
-                repeats = self._new_repeats(batch, batch_id)
-                counts = quality.add_counts(counts.unionByName(repeats, allowMissingColumns=True))
-            self.counts.write(batch_id, counts)
+        if batch_id < self.tallies.batch_count():
+            # The table has this batch from before a failure, but the state advances only if it is computed again.
+            batch.write.save(format="noop", mode="append")
+        self.tallies.write(batch_id, batch.where("kind != 'value' OR count > 1"))
 
     def results(self) -> DataFrame:
         """A row per rule, as ``quality.validate`` would give for all rows so far."""
-        return quality.with_verdicts(self.counts.read(), self._suite)
-
-    def _new_repeats(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that this batch makes unexpected, an earlier row that was unique until now included."""
-        columns = [rule.column for rule in self._suite.unique_rules]
-        values = batch.select(*(F.col(name).cast("string") for name in columns)).unpivot([], columns, *_VALUE)
-        arrived = self.values.write(batch_id, quality.occurrences(values, "value", ["column_name"]))
-        earlier = self.values.read(before=batch_id)
-        if batch_id > 0:
-            earlier = earlier.join(broadcast_if_small(arrived), _VALUE, "left_semi")
-        before = F.coalesce("before", F.lit(0))
-        after = before + F.col("occurrences")
-        growth = F.when(after > 1, after).otherwise(0) - F.when(before > 1, before).otherwise(0)
-        return arrived.join(earlier.groupBy(*_VALUE).agg(F.sum("occurrences").alias("before")), _VALUE, "left").select(
-            "column_name", F.lit("unique").alias("rule_name"), growth.alias("unexpected_count")
-        )
+
+        def total(rule_no: int, *kinds: str) -> Column:
+            is_wanted = (F.col("rule_no") == rule_no) & F.col("kind").isin(*kinds)
+            return F.coalesce(F.sum(F.when(is_wanted, F.col("count"))), F.lit(0))
+
+        per_rule = [
+            F.struct(*rule.naming(), total(0, "row"), total(rule_no, "missing"), total(rule_no, "broken", "value"))
+            for rule_no, rule in enumerate(self._suite.rules)
+        ]
+        counts = self.tallies.read().agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
+        return quality.with_verdicts(counts.toDF(*RULE, *COUNTS), self._suite)
+
+
+def _latest_counts(revisions: DataFrame) -> DataFrame:
+    return revisions.groupBy(*_TALLY).agg(F.max("count").alias("count"))

@@ -13,6 +13,7 @@ from commentmill.runtime.concurrency import side_by_side
 from commentmill.runtime.session import object_store_settings, session_settings
 from commentmill.runtime.sizing import broadcast_if_small, collect_bounded, local_frame, spread
 from commentmill.sources.jdbc import Database
+from commentmill.sources.streams import kafka_changes
 from tests.support import assert_rows, physical_plan
 
 
@@ -122,6 +123,14 @@ def test_a_fetched_table_is_staged_under_the_declared_types_and_published_unchan
         publish_table(warehouse.staging, "unknown", database, "staging.copy")
 
 
+def test_a_kafka_micro_batch_is_bounded(spark):
+    session = Mock()
+    session.sparkContext.defaultParallelism = 4
+    for asked, bound in ((None, 400_000), (500, 500)):
+        kafka_changes(session, "broker.example:9092", "changes", asked)
+        assert session.readStream.load.call_args.kwargs["maxOffsetsPerTrigger"] == bound
+
+
 def test_an_object_store_is_reached_encrypted_unless_its_address_says_otherwise():
     addresses = ("http://store.example:9000", "https://store.example", "store.example")
     encrypted = [object_store_settings(address)["spark.hadoop.fs.s3a.connection.ssl.enabled"] for address in addresses]

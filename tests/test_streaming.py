@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut, ordered and repeated, and across a crash."""
 
+import math
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from commentmill import schemas
 from commentmill.operators.alerts import LOW_MEMORY
 from commentmill.operators.quality import staging_suite
-from commentmill.plans import changes, changes_sql, evaluation_sql, lake_sql, metrics_sql, staging_sql
+from commentmill.plans import changes, changes_sql, evaluation_sql, lake_sql, metrics, metrics_sql, staging_sql
 from commentmill.plans.common import given_classifier, given_tokenizer
 from commentmill.runtime.sizing import local_frame
 from commentmill.sources.streams import replay_in_order
@@ -23,7 +25,7 @@ from commentmill.streaming.changes import (
 )
 from commentmill.streaming.gauges import GaugeSummaryStream
 from commentmill.streaming.lake_commits import CommitStream
-from commentmill.streaming.tables import BatchTable, OnceTable
+from commentmill.streaming.tables import BatchTable, OnceTable, within_ranges
 from commentmill.streaming.training_progress import ProgressStream
 from commentmill.streaming.validation import ValidationStream
 from tests.support import Inbox, assert_rows, shuffled, slices
@@ -83,9 +85,11 @@ def test_lake_commits(spark, odd_data, troubled):
     assert_rows(staged.select(*expected.column_names), expected)
 
 
-def test_validation_finds_repeats_across_batches(spark, odd_data, troubled):
+def test_validation_finds_repeats_across_batches(spark, odd_data, troubled, tmp_path):
     suite = staging_suite(["id"])
-    job = troubled("staging_stream", lambda target: ValidationStream(spark, target, suite), redeliver=False)
+    job = troubled("staging_stream", lambda target: ValidationStream(spark, target, suite, 3), redeliver=False)
+    assert sorted(folder.name for folder in tmp_path.glob("progress/state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert_rows(job.results(), odd_data.sql(staging_sql.STREAM_STAGING_VALIDATION))
 
 
@@ -94,6 +98,24 @@ def test_training_progress(spark, odd_data, troubled):
     assert_rows(job.progress(), odd_data.sql(evaluation_sql.STREAM_TRAINING_PROGRESS))
 
 
+def test_logits_in_the_order_of_training_revise_only_the_last_step(spark, tmp_path):
+    job = ProgressStream(spark, str(tmp_path))
+    for batch_id in range(3):
+        steps = range(10 * batch_id, 10 * batch_id + 10)
+        logits = local_frame(spark, [(1, 1, "train", step, -step, 0.0, 1) for step in steps], schemas.RUN_LOGIT)
+        job.apply(job.prepare(logits), batch_id)
+    assert_rows(job.steps.batch(2).select("step_no"), list(zip(range(20, 31))))
+    assert_rows(job.progress(), [(1, 1, step, step - 1, math.log(2), math.log(2)) for step in (10, 20, 30)])
+
+
+def test_sql_reads_the_current_staging_rows_by_name(spark, small_data, tmp_path, tokenizer, warehouse):
+    inbox, view = Inbox(spark, tmp_path, schemas.CHANGE_MESSAGE), warehouse.stream_staging_name()
+    job = inbox.run(StagingStream(spark, inbox.target, tokenizer, view=view))
+    assert spark.table(view).count() == 0
+    inbox.run(job, *slices(small_data.sql("FROM change_events ORDER BY msg_offset"), 2))
+    assert_rows(spark.newSession().sql(f"SELECT * FROM {view}"), job.staging.current())
+
+
 @pytest.fixture
 def arrivals(odd_data):
     """The samples in arrival order, cut unevenly, with empty deliveries at the start and in between."""
@@ -113,33 +135,54 @@ def test_alert_runs_continue_across_batches_and_a_crash(spark, odd_data, tmp_pat
         inbox.run(job)
 
 
-def test_samples_out_of_arrival_order_are_reported_and_rewrite_no_tick(spark, small_data, tmp_path, caplog):
-    earlier, later = slices(small_data.sql("FROM metric_samples ORDER BY received_at"), 2)
+def test_samples_out_of_arrival_order_are_stored_and_rewrite_no_tick(spark, small_data, tmp_path):
+    earlier, _, later = slices(small_data.sql("FROM metric_samples ORDER BY received_at"), 3)
     inbox = Inbox(spark, tmp_path, schemas.METRIC_SAMPLE)
     job = inbox.run(AlertStream(spark, inbox.target, [LOW_MEMORY]), later)
     written = job.alerts.read()
-    assert "out of arrival order" not in caplog.text
+    assert job.out_of_order.read().isEmpty()
     assert_rows(inbox.run(job, earlier).alerts.read(), written)
-    assert "micro-batch 1 is out of arrival order" in caplog.text
+    delivered = job.prepare(spark.read.parquet(str(inbox.files / "2.parquet")))
+    assert_rows(job.out_of_order.read().fillna(-1), delivered.fillna(-1))
 
 
-def test_minute_summaries_continue_across_batches_and_a_crash(spark, odd_data, tmp_path, arrivals):
-    inbox = Inbox(spark, tmp_path, schemas.METRIC_SAMPLE)
-    job = inbox.run_with_restart(lambda target: GaugeSummaryStream(spark, target, state_partitions=3), arrivals)
-    assert sorted(folder.name for folder in inbox.progress.glob("state/0/[0-9]*")) == ["0", "1", "2"]
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_minute_summaries_do_not_depend_on_the_order_of_arrival(spark, odd_data, troubled):
+    job = troubled("metric_samples", lambda target: GaugeSummaryStream(spark, target))
     assert_rows(job.summaries().drop("cpu", "cpu_mode"), odd_data.sql(metrics_sql.STREAM_FREE_SPACE_WINDOWS))
 
 
+def test_a_sample_from_before_1970_has_its_minute(spark, small_data, tmp_path):
+    sample = small_data.sql(
+        """SELECT * REPLACE (old AS ts, old AS received_at, 5::DOUBLE AS reading)
+           FROM metric_samples, (SELECT TIMESTAMPTZ '1969-12-31 23:59:30+00' AS old)
+           WHERE metric = 'node_memory_MemAvailable_bytes' LIMIT 1"""
+    )
+    inbox = Inbox(spark, tmp_path, schemas.METRIC_SAMPLE)
+    summaries = inbox.run(GaugeSummaryStream(spark, inbox.target), sample).summaries()
+    assert_rows(summaries.select(F.unix_seconds("window_start"), "last_bytes"), [(-60, 5.0)])
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (metrics.stream_alert_rules, metrics_sql.STREAM_ALERT_RULES),
+        (metrics.stream_free_space_windows, metrics_sql.STREAM_FREE_SPACE_WINDOWS),
+    ],
+    ids=["alerts", "summaries"],
+)
+def test_a_replay_in_several_micro_batches_gives_the_same_rows(spark, odd_data, query, statement):
+    assert_rows(query(spark, odd_data.path, batch_bytes=200_000), odd_data.sql(statement))
+
+
 def test_a_large_table_is_replayed_in_order(spark, odd_data, tmp_path):
     path, spans = table_path(odd_data.path, "metric_samples"), []
-    stream = replay_in_order(spark, path, schemas.METRIC_SAMPLE, "received_at", batch_bytes=200_000)
 
     def note(batch, batch_id):
         spans.append(batch.agg(F.min("received_at"), F.max("received_at"), F.count("*")).first())
 
-    query = stream.writeStream.foreachBatch(note).trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
-    query.awaitTermination()
+    for stream in replay_in_order(spark, path, schemas.METRIC_SAMPLE, "received_at", batch_bytes=200_000):
+        writer = stream.writeStream.foreachBatch(note).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     times = [time for first, last, _ in spans for time in (first, last)]
     assert len(spans) > 2
     assert times == sorted(times)
@@ -170,3 +213,5 @@ def test_a_key_is_taken_once_with_few_or_many_ranges_to_look_up(spark, tmp_path,
         rows = local_frame(spark, [(part, part + place) for part in range(groups) for place in places], table.schema)
         table.append(batch_id, rows)
     assert_rows(table.read(), [(part, part + place) for part in range(groups) for place in (0, 1, 3, 5)])
+    later = local_frame(spark, [(part, part + 20) for part in range(groups)], table.schema)
+    assert table.look_up(3, within_ranges(later, ["part"], "place")).isEmpty()
