@@ -4,14 +4,14 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from commentmill.commands import lake, model, queries, streams, warehouse
 from commentmill.jobs.ingest import append_folder, ingest_folder
-from commentmill.jobs.lake import copy_lake, discover_tables, inspect_lake
+from commentmill.jobs.lake import column_report, copy_lake, diff_versions, discover_tables, inspect_lake
 from commentmill.jobs.training import run_history
 from commentmill.jobs.validation import validate_folder
 from commentmill.runtime import storage
@@ -26,6 +26,8 @@ COMMANDS: dict[str, Callable] = {
     "inspect": inspect_lake,
     "history": lake.history,
     "snapshot": lake.snapshot,
+    "diff": diff_versions,
+    "columns": column_report,
     "stale-files": lake.stale_files,
     "copy-lake": copy_lake,
     "sql": lake.sql,
@@ -44,6 +46,7 @@ COMMANDS: dict[str, Callable] = {
     "retrain": model.retrain,
     "runs": run_history,
     "baseline": model.baseline,
+    "features": model.features,
     "score": model.score,
     "stream-changes": streams.stream_changes,
     "stream-replica": streams.stream_replica,
@@ -63,18 +66,21 @@ FAILURES = {
     "validate-files": "NOT success",
     "build": "status <> 'built'",
     "csv-to-training-sets": "status <> 'exported'",
+    "stream-alerts": "alert_state = 'out_of_order'",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS, program: str = "commentmill"
+) -> int:
     """Run one command, print its report, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(commands, program).parse_args(arguments))
     name, endpoint, report_folder = map(options.pop, ("command", "s3_endpoint", "save_report"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("commentmill").setLevel(logging.INFO)
 
     settings = object_store_settings(endpoint) if endpoint else {}
-    report = COMMANDS[name](SparkSession.getActiveSession() or build_session(settings=settings), **options)
+    report = commands[name](SparkSession.getActiveSession() or build_session(settings=settings), **options)
     if isinstance(report, DataFrame):
         if report_folder:
             report = storage.stored(report, report_folder)
@@ -85,15 +91,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(functions: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
     """A command's required parameters are its arguments, and those with a default are its options."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--s3-endpoint", help="the address of the S3-compatible store behind s3a:// locations")
     shared.add_argument("--save-report", help=f"a new folder for the whole report; {PRINTED_ROWS} rows are printed")
 
-    parser = argparse.ArgumentParser("commentmill", description=__doc__)
+    parser = argparse.ArgumentParser(program, description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, function in COMMANDS.items():
+    for name, function in functions.items():
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:

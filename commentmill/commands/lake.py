@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentmill.jobs.lake import query_lake_and_warehouse, read_snapshot, require_complete_logs
+from commentmill.jobs.lake import query_lake_and_warehouse, read_snapshot
 from commentmill.operators import commit_log
 from commentmill.sources.lake import Lake
 from commentmill.sources.warehouse import Warehouse
+from commentmill.streaming.changes import staging_table
 
 
 def history(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
     """Show a Delta table's commits, newest first, with the table's size after each."""
     lake = Lake(spark, lake_root, [table])
-    require_complete_logs(lake)
+    commit_log.require_replayable(lake.log)
     return commit_log.history(lake.log).orderBy("commit_version", ascending=False)
 
 
@@ -25,12 +26,23 @@ def snapshot(
 def stale_files(spark: SparkSession, lake_root: str) -> DataFrame:
     """List the removed and uncommitted files that a load without --replace would still read."""
     lake = Lake(spark, lake_root)
-    require_complete_logs(lake)
+    commit_log.require_replayable(lake.log)
     return commit_log.stale_files(lake.rows, lake.log)
 
 
 def sql(
-    spark: SparkSession, lake_root: str, warehouse: str, statement: str, parameters: dict | None = None
+    spark: SparkSession,
+    lake_root: str,
+    warehouse: str,
+    statement: str,
+    parameters: dict | None = None,
+    stream_folder: str | None = None,
 ) -> DataFrame:
-    """Run SQL on the views lake, lake_log and staged, binding --parameters, a JSON object."""
-    return query_lake_and_warehouse(lake_root, Warehouse(spark, warehouse), statement, parameters)
+    """Run SQL on the views lake_<table>, lake, lake_log and staged, binding --parameters, a JSON object.
+
+    With --stream-folder, the target of stream-changes, that stream's table is there as staging.streaming.
+    """
+    tables = Warehouse(spark, warehouse)
+    if stream_folder:
+        staging_table(spark, stream_folder).publish_as(tables.stream_staging_name())
+    return query_lake_and_warehouse(lake_root, tables, statement, parameters)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from commentmill import schemas
 from commentmill.functions.arrays import element_count
+from commentmill.jobs.reconciliation import reconcile_staging
 from commentmill.jobs.validation import validate_folder
 from commentmill.operators.changes import changelog, merge_outcomes, parse_messages, strict_stops
 from commentmill.operators.tokens import positives, rows_at_limit, token_count, token_sum
-from commentmill.plans.common import given_classifier, given_tokenizer, stream_table
+from commentmill.plans.common import fresh_warehouse, given_classifier, given_tokenizer, stream_table
 from commentmill.runtime.sizing import spread
-from commentmill.runtime.storage import work_folder
+from commentmill.runtime.storage import stored, work_folder
 from commentmill.sources.exports import write_stream_export
 from commentmill.sources.streams import parquet_stream
 from commentmill.sources.tables import read_table
@@ -131,6 +132,27 @@ def change_stream_resume(spark: SparkSession, data_dir: str, cutover: datetime =
     return job.staging.read().groupBy("run_no", "partition_no").agg(*figures)
 
 
+def stream_staging_reconciliation(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
+    """Compare the stream staging table with the operational table, at the cutover and after catching up.
+
+    The staging table is read by its name in the catalog, as any SQL could. The first run shows what a lagging stream
+    lacks; after the second, every key must be ``equal``.
+    """
+    messages, is_earlier = _messages(spark, data_dir), F.col("broker_ts") < cutover
+    folder, tokenizer = work_folder(spark, "reconciliation"), given_tokenizer(spark, data_dir)
+    operational, view = ReplicaStream(spark, folder), fresh_warehouse(spark).stream_staging_name()
+    operational.merge(spread(messages))
+
+    def run(run_no: int, arrivals: DataFrame) -> DataFrame:
+        spread(arrivals).write.parquet(f"{folder}/topic", "append")
+        job = StagingStream(spark, folder, tokenizer, view=view)
+        job.catch_up(parquet_stream(spark, f"{folder}/topic", schemas.CHANGE_MESSAGE), f"{folder}/progress")
+        outcomes = reconcile_staging(operational.replica.current(), view, tokenizer)
+        return stored(outcomes.select(F.lit(run_no).alias("run_no"), "*"), f"{folder}/report-{run_no}")
+
+    return run(1, messages.where(is_earlier)).union(run(2, messages.where(~is_earlier)))
+
+
 def change_stream_to_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a production table and a quarantine; per destination and label, what they hold.
 

@@ -102,6 +102,19 @@ SELECT if(earlier, 1, 2) AS run_no, partition_no, count(*) AS appended_rows, min
 FROM tokenized GROUP BY ALL
 """
 
+STREAM_STAGING_RECONCILIATION = f"""
+WITH RECURSIVE {MESSAGES},
+source AS (SELECT 1 AS run_no, * FROM ({_replica("earlier")}) UNION ALL SELECT 2, * FROM ({_replica("true")})),
+{TOKENIZED},
+operational AS (SELECT unnest([1, 2]) AS run_no, source_key, labels, ids FROM tokenized WHERE tokenized.run_no = 2)
+SELECT run_no, source_key,
+       CASE WHEN staged.ids IS NULL THEN 'missing' WHEN operational.ids IS NULL THEN 'orphaned'
+            WHEN staged.ids <> operational.ids THEN 'ids_differ'
+            WHEN staged.labels IS DISTINCT FROM operational.labels THEN 'label_differs' ELSE 'equal' END AS outcome,
+       operational.labels AS source_labels, staged.labels AS staged_labels, len(staged.ids)::INT AS staged_tokens
+FROM operational FULL JOIN tokenized staged USING (run_no, source_key)
+"""
+
 CHANGE_ACTIVITY_WINDOWS = f"""
 WITH {MESSAGES}
 SELECT time_bucket(INTERVAL 10 MINUTE, make_timestamp(changed_us)) AS window_start, op, count(*) AS messages,

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.functions.wordpiece import WordPiece
-from commentmill.jobs.lake import copy_lake, discover_tables, run_sql
-from commentmill.jobs.staging import load_staging, reload_staging
+from commentmill.jobs.lake import run_sql
+from commentmill.jobs.staging import load_staging
 from commentmill.operators import commit_log
 from commentmill.operators.profiling import skipping_statistics
-from commentmill.plans.common import fresh_warehouse, given_tokenizer, stream_table
+from commentmill.plans.common import given_staging, given_tokenizer, stream_table
 from commentmill.runtime.concurrency import side_by_side
-from commentmill.runtime.sizing import table_names
 from commentmill.runtime.storage import work_folder
-from commentmill.sources.lake import restore_lake
+from commentmill.sources.streams import LOG_BYTES_PER_BATCH
 from commentmill.sources.tables import read_table
-from commentmill.sources.warehouse import TableSet
 from commentmill.streaming.lake_commits import CommitStream
 
 LABEL_BALANCE = """
@@ -40,40 +37,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lake_log")
 
 
-def _lake_root(spark: SparkSession, data_dir: str, with_logs: bool = True) -> str:
-    root = work_folder(spark, "lake")
-    restore_lake(_rows(spark, data_dir), _log(spark, data_dir) if with_logs else None, root)
-    return root
-
-
-def _load_inputs(spark: SparkSession, data_dir: str, with_logs: bool) -> tuple[str, WordPiece, TableSet]:
-    """The lake's root, the tokenizer, and the staging tables as earlier loads left them."""
-    staged, staging = read_table(spark, data_dir, "staging_batch").drop("staged_id"), fresh_warehouse(spark).staging
-    root, tokenizer, _ = side_by_side(
-        spark,
-        lambda: _lake_root(spark, data_dir, with_logs),
-        lambda: given_tokenizer(spark, data_dir),
-        lambda: staging.replace(staged, table_names(staged)),
-    )
-    return root, tokenizer, staging
-
-
-def lake_table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables found under the lake root: whether each has a log, and its files and rows.
-
-    Loads start from this listing, so a new table needs no configuration. The counts take in stale files too.
-    """
-    return discover_tables(spark, _lake_root(spark, data_dir))
-
-
-def lake_upload_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the lake to another root; per table, the files, rows and log lines that arrived.
-
-    Everything goes along, stale files and logs included, so that earlier versions can still be read from the copy.
-    """
-    return copy_lake(spark, _lake_root(spark, data_dir), work_folder(spark, "lake-copy"))
-
-
 def lake_table_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged table at its first and latest version: schema, live files, rows and commits.
 
@@ -92,6 +55,14 @@ def lake_snapshot_read(spark: SparkSession, data_dir: str, version: int = 0) ->
     return commit_log.snapshot(_rows(spark, data_dir), _log(spark, data_dir), version).drop("file_name")
 
 
+def lake_version_diff(spark: SparkSession, data_dir: str, before: int = 0, after: int | None = None) -> DataFrame:
+    """The comments that were added, removed or relabelled in each table since an earlier version.
+
+    It tells what changed in the training data. Only content counts, so rewriting files gives no rows.
+    """
+    return commit_log.version_diff(_rows(spark, data_dir), _log(spark, data_dir), before, after)
+
+
 def lake_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files that make up each table now.
 
@@ -150,16 +121,14 @@ def lake_to_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the main batch job. The staging tables start as ``staging_batch`` has them. Nothing is filtered or
     deduplicated, so ``rows_inserted`` must equal the folder's rows.
     """
-    return load_staging(*_load_inputs(spark, data_dir, with_logs=False))
-
-
-def live_snapshot_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the staging tables by the lake's current snapshots; per table, what was left out and loaded.
-
-    Unlike the appending load, this one leaves stale files out and can be run again safely. A folder without a log
-    is loaded whole.
-    """
-    return reload_staging(*_load_inputs(spark, data_dir, with_logs=True), check_logs=False)
+    root = work_folder(spark, "lake")
+    _, tokenizer, staging = side_by_side(
+        spark,
+        lambda: _rows(spark, data_dir).write.parquet(root, partitionBy="table_name"),
+        lambda: given_tokenizer(spark, data_dir),
+        lambda: given_staging(spark, data_dir),
+    )
+    return load_staging(root, tokenizer, staging)
 
 
 def stream_lake_commits_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +139,6 @@ def stream_lake_commits_to_staging(spark: SparkSession, data_dir: str) -> DataFr
     """
     folder = work_folder(spark, "commit-stream")
     job = CommitStream(spark, folder, given_tokenizer(spark, data_dir), lambda tables: _rows(spark, data_dir))
-    job.catch_up(stream_table(spark, data_dir, "lake_log"), f"{folder}/checkpoint")
+    job.catch_up(stream_table(spark, data_dir, "lake_log", LOG_BYTES_PER_BATCH), f"{folder}/checkpoint")
     added_version = F.col("commit_version").alias("added_version")
     return job.staging.read().select("row_id", "table_name", added_version, "labels", "input_ids")

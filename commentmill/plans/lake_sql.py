@@ -28,6 +28,21 @@ SELECT row_id, table_name, comment_text, labels
 FROM lake_comments JOIN states USING (table_name, file_name) WHERE live AND commit_version = 0
 """
 
+LAKE_VERSION_DIFF = f"""
+WITH {LOG_STATES},
+versions AS (
+    SELECT table_name, file_name, 1 AS is_first FROM states WHERE live AND commit_version = 0
+    UNION ALL
+    SELECT table_name, file_name, 0 FROM latest WHERE live),
+counted AS (
+    SELECT table_name, comment_text, labels, sum(is_first)::BIGINT AS rows_before,
+           sum(1 - is_first)::BIGINT AS rows_after
+    FROM lake_comments JOIN versions USING (table_name, file_name) GROUP BY ALL)
+SELECT *, CASE WHEN sum(rows_before) OVER same_text = sum(rows_after) OVER same_text THEN 'relabelled'
+               WHEN rows_after > rows_before THEN 'added' ELSE 'removed' END AS change_kind
+FROM counted WINDOW same_text AS (PARTITION BY table_name, comment_text) QUALIFY rows_before <> rows_after
+"""
+
 LAKE_STALE_FILE_AUDIT = f"""
 WITH {LOG_STATES}
 SELECT table_name, file_name, if(live IS NULL, 'uncommitted', 'removed') AS reason, action_version AS removed_version,
@@ -86,15 +101,6 @@ SELECT table_name, max(commit_version) AS latest_version,
 FROM lake_log GROUP BY table_name
 """
 
-LAKE_UPLOAD_COPY = """
-SELECT table_name, count(DISTINCT file_name) AS data_files, count(row_id) AS row_count,
-       count(row_id) - count(comment_text) AS null_texts, coalesce(sum(length(comment_text)), 0)::BIGINT AS text_chars,
-       count(*) FILTER (labels = 1) AS positives, count(DISTINCT commit_version) AS commits, count(entry) AS log_lines
-FROM (SELECT * FROM lake_comments UNION ALL BY NAME SELECT * FROM lake_log) GROUP BY table_name
-"""
-
-LAKE_TABLE_DISCOVERY = f"SELECT table_name, log_lines > 0 AS has_log, data_files, row_count FROM ({LAKE_UPLOAD_COPY})"
-
 LAKE_FILE_COLUMN_STATS = """
 SELECT table_name, file_name, count(*) AS row_count,
        min(labels) AS min_label, max(labels) AS max_label, count(*) - count(labels) AS null_labels,
@@ -118,20 +124,6 @@ FROM tokenized LEFT JOIN (SELECT table_name, count(*) AS staged FROM staging_bat
 GROUP BY table_name, staged
 """
 
-LIVE_SNAPSHOT_TO_STAGING = f"""
-WITH RECURSIVE {TOKENIZED_LAKE}, {LOG_STATES},
-marked AS (
-    SELECT table_name, ids, live IS TRUE OR table_name NOT IN (SELECT table_name FROM lake_log) AS loaded
-    FROM tokenized LEFT JOIN latest USING (table_name, file_name)
-    UNION ALL BY NAME
-    SELECT table_name FROM lake_log)
-SELECT table_name, coalesce(staged, 0) AS rows_before, count(*) FILTER (NOT loaded) AS stale_rows,
-       count(*) FILTER (loaded) AS rows_after, coalesce(sum(len(ids)) FILTER (loaded), 0)::BIGINT AS token_count,
-       coalesce(sum(list_sum(ids)) FILTER (loaded), 0)::BIGINT AS token_sum
-FROM marked LEFT JOIN (SELECT table_name, count(*) AS staged FROM staging_batch GROUP BY ALL) USING (table_name)
-GROUP BY table_name, staged
-"""
-
 STREAM_LAKE_COMMITS_TO_STAGING = f"""
 WITH RECURSIVE {TOKENIZED_LAKE}, {LOG_STATES}
 SELECT row_id, table_name, action_version AS added_version, labels,

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 from hypothesis import settings
+from pyspark.sql.classic.dataframe import DataFrame
 
 from commentmill.functions.wordpiece import WordPiece
 from commentmill.runtime.session import build_session
 from commentmill.sources.warehouse import Warehouse
-from tests.support import SMALL_VOCABULARY, Dataset
+from tests.lopsided_tables import write_lopsided_tables
+from tests.support import SMALL_VOCABULARY, Dataset, physical_plan
 
 settings.register_profile("repeatable", derandomize=True, deadline=None)
 settings.load_profile("repeatable")
@@ -57,6 +59,29 @@ def small_data():
     return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def lopsided(odd_data, tmp_path_factory):
+    return write_lopsided_tables(odd_data, tmp_path_factory.mktemp("lopsided"))
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of every DataFrame that is written, checkpointed or collected during the test."""
+    seen = []
+
+    def noting(action):
+        def noted(rows, *arguments, **options):
+            seen.append(physical_plan(rows))
+            return action(rows, *arguments, **options)
+
+        return noted
+
+    monkeypatch.setattr(DataFrame, "write", property(noting(DataFrame.write.fget)))
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, noting(getattr(DataFrame, name)))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def tokenizer(spark):
     return WordPiece(spark, SMALL_VOCABULARY)

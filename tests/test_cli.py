@@ -56,9 +56,9 @@ def test_from_a_drop_folder_to_scores(run, small_data, tmp_path):
     assert run("retrain", warehouse, "forum", weights, models, tmp_path / "mirror")["model_version"] == 3
     assert sorted((row[1], row[5]) for row in run("runs", models)) == [("1", "1"), ("2", "1"), ("2", "2")]
     assert [row[-1] for row in run("baseline", warehouse, "forum", weights, tmp_path / "baseline")] == ["1.0", "1.0"]
-    assert sum(int(row[-1]) for row in run("score", lake, vocabulary, weights, models, tmp_path / "scores")) == 20
+    assert sum(int(row[-1]) for row in run("score", lake, vocabulary, models, tmp_path / "scores")) == 20
     topic = f"{small_data.path}/change_events.parquet"
-    flags = run("stream-scores", topic, vocabulary, weights, models, tmp_path / "flags", tmp_path / "progress")
+    flags = run("stream-scores", topic, vocabulary, models, tmp_path / "flags", tmp_path / "progress")
     assert sum(int(count) for _, count in flags) == small_data.sql(changes_sql.IDS_OF_SCORED_MESSAGES).num_rows
     with pytest.raises(LookupError, match="no production table"):
         run("export", warehouse, "unknown", tmp_path / "export")
@@ -96,6 +96,7 @@ def test_a_full_size_head_learns_on_a_pretrained_encoder(run, tmp_path):
     run("build", warehouse)
     ((*_, val_auc),) = run("train", warehouse, "forum", encoder, tmp_path / "models")
     assert float(val_auc) > 0.95
+    assert run("features", lake, encoder, tmp_path / "features") == [["forum", "400"]]
 
 
 def test_the_change_stream_and_the_validation_of_its_export(run, small_data, tmp_path):
@@ -104,6 +105,9 @@ def test_the_change_stream_and_the_validation_of_its_export(run, small_data, tmp
     counts = run("stream-changes", *inputs, tmp_path / "target", tmp_path / "progress", "--export-folder", exports)
     staged_rows = small_data.sql(changes_sql.STAGING_TABLE_WITHOUT_IDS).num_rows
     assert sum(int(count) for _, count in counts) == staged_rows
+    (tmp_path / "lake").mkdir()
+    in_sql = tmp_path / "lake", tmp_path / "warehouse", "SELECT count(*) FROM staging.streaming"
+    assert run("sql", *in_sql, "--stream-folder", tmp_path / "target") == [[str(staged_rows)]]
     fails = not all(rule["success"] for rule in small_data.records(changes_sql.CHANGE_STREAM_VALIDATION))
     results = run("validate-files", exports, tmp_path / "suite.json", tmp_path / "results", status=int(fails))
     assert [(row[0], int(row[3])) for row in results] == [("streaming.csv", staged_rows)] * 9
@@ -125,6 +129,7 @@ def test_following_and_inspecting_a_lake(spark, run, small_data, tmp_path):
     table.commit(1, {"remove": {"path": "a.parquet"}})
     assert [row[-2:] for row in run("history", tmp_path / "lake", "forum")] == [["1", "100"], ["0", "0"]]
     assert run("snapshot", tmp_path / "lake", "forum", "--version", 0, "--columns", "comment_text") == [["bal"]]
+    assert run("diff", tmp_path / "lake", 0) == [["forum", "bal", "1", "1", "0", "removed"]]
     assert run("stale-files", tmp_path / "lake") == [["forum", "a.parquet", "removed", "1", "1", "1"]]
 
 

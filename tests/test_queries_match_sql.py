@@ -22,8 +22,8 @@ from commentmill.plans import (
     tokens,
     tokens_sql,
 )
-from tests.lopsided_tables import write_lopsided_tables
-from tests.support import assert_rows, physical_plan
+from commentmill.runtime.storage import stored
+from tests.support import assert_rows
 
 # A join of all pairs, Python row by row, or a window over a single partition.
 UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
@@ -33,10 +33,9 @@ STATEMENTS = {
     ingest.csv_folder_to_lake: ingest_sql.CSV_FOLDER_TO_LAKE,
     ingest.csv_append_by_name: ingest_sql.CSV_APPEND_BY_NAME,
     ingest.csv_to_training_set: ingest_sql.CSV_TO_TRAINING_SET,
-    lake.lake_table_discovery: lake_sql.LAKE_TABLE_DISCOVERY,
-    lake.lake_upload_copy: lake_sql.LAKE_UPLOAD_COPY,
     lake.lake_table_inspection: lake_sql.LAKE_TABLE_INSPECTION,
     lake.lake_snapshot_read: lake_sql.LAKE_SNAPSHOT_READ,
+    lake.lake_version_diff: lake_sql.LAKE_VERSION_DIFF,
     lake.lake_live_files: lake_sql.LAKE_LIVE_FILES,
     lake.lake_commit_history: lake_sql.LAKE_COMMIT_HISTORY,
     lake.lake_log_health: lake_sql.LAKE_LOG_HEALTH,
@@ -44,7 +43,6 @@ STATEMENTS = {
     lake.lake_stale_file_audit: lake_sql.LAKE_STALE_FILE_AUDIT,
     lake.sql_over_lake_and_staging: lake_sql.SQL_OVER_LAKE_AND_STAGING,
     lake.lake_to_staging_load: lake_sql.LAKE_TO_STAGING_LOAD,
-    lake.live_snapshot_to_staging: lake_sql.LIVE_SNAPSHOT_TO_STAGING,
     lake.stream_lake_commits_to_staging: lake_sql.STREAM_LAKE_COMMITS_TO_STAGING,
     tokens.tokenize_comments: tokens_sql.TOKENIZE_COMMENTS,
     tokens.tokenize_sql_function: tokens_sql.TOKENIZE_SQL_FUNCTION,
@@ -70,6 +68,7 @@ STATEMENTS = {
     changes.change_stream_keyed_upsert: changes_sql.CHANGE_STREAM_KEYED_UPSERT,
     changes.change_batch_merge: changes_sql.CHANGE_BATCH_MERGE,
     changes.change_stream_resume: changes_sql.CHANGE_STREAM_RESUME,
+    changes.stream_staging_reconciliation: changes_sql.STREAM_STAGING_RECONCILIATION,
     changes.change_stream_to_production: changes_sql.CHANGE_STREAM_TO_PRODUCTION,
     changes.change_activity_windows: changes_sql.CHANGE_ACTIVITY_WINDOWS,
     datasets.training_set_export: datasets_sql.TRAINING_SET_EXPORT,
@@ -102,25 +101,24 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data, query):
+def test_query_matches_sql(spark, data, plans, query):
     expected = data.sql(STATEMENTS[query])
     assert expected.num_rows > 0
     result = query(spark, data.path)
     assert_rows(result, expected)
-    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+    assert not re.search(UNSCALABLE_STEPS, "".join(plans))
 
 
-@pytest.fixture(scope="module")
-def lopsided(odd_data, tmp_path_factory):
-    return write_lopsided_tables(odd_data, tmp_path_factory.mktemp("lopsided"))
+def test_an_unscalable_step_is_noticed_although_its_result_is_stored(spark, plans, tmp_path):
+    stored(spark.range(9).selectExpr("row_number() OVER (ORDER BY id % 2) AS place"), str(tmp_path / "places"))
+    assert re.search(UNSCALABLE_STEPS, "".join(plans))
 
 
 @pytest.mark.parametrize(
     "query",
     [
         ingest.csv_to_training_set,
-        lake.lake_upload_copy,
-        lake.live_snapshot_to_staging,
+        lake.lake_to_staging_load,
         staging.stream_staging_validation,
         changes.change_batch_merge,
         evaluation.roc_curve_points,
