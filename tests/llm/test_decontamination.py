@@ -92,6 +92,13 @@ def test_odd_rows_and_odd_items(spark, odd_docs):
     assert_rows(drop_contaminated(odd_docs, benchmark), odd_docs.where("doc_id NOT IN (6, 7)"))
 
 
+def test_a_very_long_item_is_compared_whole(spark):
+    item = prose("item", 10_000)
+    docs = documents(spark, [f"{prose(0, 999)} {edited(item, range(0, 10_000, 10), 'new')}", item[:5000]])
+    leaks = find_leaks(docs, local_frame(spark, [(1, item)], ITEM))
+    assert_rows(leaks.select("doc_id", "common_share"), [(0, 0.9)])
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     assert flag_contaminated(no_docs, local_frame(spark, [(1, prose(0))], ITEM)).count() == 0
     assert_rows(drop_contaminated(odd_docs, local_frame(spark, [], ITEM)), odd_docs)
