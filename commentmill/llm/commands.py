@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from commentmill.llm.class_model import fit_class_model, score_texts
 from commentmill.llm.corpus import one_row_per_id
-from commentmill.llm.decontamination import flag_contaminated
+from commentmill.llm.decontamination import LeakSearch, flag_contaminated
 from commentmill.llm.language import fit_language_filters, identify_languages
 from commentmill.llm.licenses import MIN_DICE, scan_licenses
 from commentmill.llm.mixing import MixSettings, mix_sources
@@ -87,7 +87,9 @@ def toxicity(spark: SparkSession, documents: str, output_folder: str, labels: st
     return stored(score_toxicity(docs, model), output_folder).groupBy("predicted").count()
 
 
-def mix(spark: SparkSession, documents: str, weights: str, output_folder: str, settings: dict | None = None) -> DataFrame:
+def mix(
+    spark: SparkSession, documents: str, weights: str, output_folder: str, settings: dict | None = None
+) -> DataFrame:
     """Write the blocks of a mix, given a JSON file of weights by source. --settings is a JSON object."""
     docs = spark.read.parquet(documents)
     planned = mix_sources(docs, read_json(spark, weights), MixSettings(**(settings or {})))

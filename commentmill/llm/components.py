@@ -7,7 +7,7 @@ from commentmill.llm.corpus import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(doc_id, other_id)``: each ``doc_id`` that can reach a smaller id, with the least as ``component_id``.
+    """For links ``(doc_id, other_id)``: each id that can reach a smaller one, with the least as ``component_id``.
 
     Every step is an aggregation and a join, so no task holds a neighbourhood. The number of links never grows, and
     the number of steps follows the logarithm of a component's size.

@@ -164,8 +164,9 @@ def _pairs_across_components(sets: DataFrame, rule: LinkRule) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max_by("component_id", F.struct(F.col("reach") - F.col("size"), "doc_id")).alias("main_component"),
     )
-    outsiders = prefixes.join(saved(shingles), "shingle").where("component_id != main_component AND reach >= least_size")
-    pairs = saved(outsiders).alias("one").join(prefixes.alias("other"), "shingle")
+    may_link = "component_id != main_component AND reach >= least_size"
+    outsiders = saved(prefixes.join(saved(shingles), "shingle").where(may_link))
+    pairs = outsiders.alias("one").join(prefixes.alias("other"), "shingle")
     possible = "one.component_id != other.component_id AND one.size <= other.reach AND other.size <= one.reach"
     return pairs.where(possible).select("one.doc_id", F.col("other.doc_id").alias("other_id")).distinct()
 
@@ -185,6 +186,7 @@ def _prefixes(sets: DataFrame, rule: LinkRule) -> DataFrame:
     percent = rule.min_percent
     counted = shareable.withColumn("n_shareable", F.size("shingles").cast("long"))
     length = F.greatest(F.col("n_shareable") - F.ceil(F.col("size") * percent / 100) + 1, F.lit(0)).cast("int")
-    prefix = counted.select(*document, "n_shareable", F.posexplode(F.slice("shingles", 1, length)).alias("at", "shingle"))
+    placed = F.posexplode(F.slice("shingles", 1, length)).alias("at", "shingle")
+    prefix = counted.select(*document, "n_shareable", placed)
     reach = F.floor((F.col("n_shareable") - F.col("at")) * (100 + percent) / percent) - F.col("size")
     return prefix.select("shingle", *document, reach.alias("reach"))

@@ -41,7 +41,8 @@ def test_short_texts_and_the_majority_of_a_mixed_one(spark, filters):
 
 def test_a_crowded_filter_does_not_win_by_false_positives(spark, filters):
     noise = np.random.default_rng(0).random(filters.slots.shape) < 0.9
-    crowded = LanguageFilters(filters.languages, filters.slots | noise.astype(np.uint8) << filters.languages.index("zh"))
+    extra_bits = noise.astype(np.uint8) << filters.languages.index("zh")
+    crowded = LanguageFilters(filters.languages, filters.slots | extra_bits)
     unknown = "".join(random.Random(0).choices("бвгджзлмнп ", k=3000))
     (row,) = identify_languages(documents(spark, [prose("new", 500, "el") + unknown]), crowded).collect()
     assert crowded.false_positive_rates().max() > row.score

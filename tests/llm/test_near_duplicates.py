@@ -15,6 +15,8 @@ from commentmill.runtime.sizing import local_frame
 from tests.llm.texts import TEXT_OF_ID, documents, edited, lower_words, prose
 from tests.support import assert_rows, with_failing_tasks
 
+LINK = "doc_id long, other_id long"
+
 
 def plain_groups(text_of, rule):
     sets, width = {}, rule.shingle_words
@@ -65,7 +67,7 @@ def test_pairs_at_the_limit_share_a_band_and_unrelated_ones_none(size):
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 300)), (500, 500), (100, 999)]
-    found = connected_components(local_frame(spark, links, "doc_id long, other_id long"))
+    found = connected_components(local_frame(spark, links, LINK))
     assert_rows(found, [(node, 0) for node in range(1, 40)] + [(node, 100) for node in (*range(101, 300), 999)])
 
 
@@ -93,7 +95,7 @@ def test_a_crowd_of_edited_copies_loses_no_link_and_is_not_paired_with_itself(sp
 def test_links_that_no_hub_has_are_found_by_the_exact_search(spark, monkeypatch):
     chance, rule = random.Random(1), LinkRule(3, 85)
     texts = [edited(prose(0, chance.randint(90, 100)), chance.sample(range(90), 2), mark) for mark in range(60)]
-    monkeypatch.setattr(near_duplicates, "_pairs_with_hubs", lambda *_: local_frame(spark, [], "doc_id long, other_id long"))
+    monkeypatch.setattr(near_duplicates, "_pairs_with_hubs", lambda *_: local_frame(spark, [], LINK))
     expected = plain_groups(dict(enumerate(texts)), rule)
     assert 1 < sum(kept for *_, kept in expected) < len(texts)
     assert_rows(near_duplicate_groups(documents(spark, texts), rule), expected)

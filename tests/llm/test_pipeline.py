@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from commentmill.llm.queries import corpus_table
+from commentmill.llm.token_files import read_token_files
+from commentmill.runtime.session import session_settings
 from commentmill.runtime.storage import stored
 from tests.llm.texts import prose, words_of
 
@@ -47,11 +49,13 @@ def test_every_stage_takes_effect_on_the_sample_documents(spark, odd_data, tmp_p
 
 
 def test_odd_rows_pass_through_every_stage(spark, odd_docs, tmp_path):
-    known, distinct, clean, mixed, encoded = results_by_stage(spark, write_tables(odd_docs, tmp_path), tmp_path).values()
+    tables, token_folder = write_tables(odd_docs, tmp_path), str(tmp_path / "tokens")
+    with session_settings(spark, {corpus_pipeline.TOKEN_FOLDER_SETTING: token_folder}):
+        known, distinct, clean, mixed, encoded = results_by_stage(spark, tables, tmp_path).values()
     assert ids(known) == [4, 5, 6, 7, 7, 8, 8, 2**63 - 1, None]
     assert ids(distinct) == [4, 6, 7, 8, 2**63 - 1]
     assert ids(clean) == [4, 6, 8, 2**63 - 1]
-    assert ids(encoded) == ids(mixed)
+    assert ids(read_token_files(spark, token_folder).collect()) == ids(encoded) == ids(mixed)
 
 
 def test_an_empty_corpus_gives_an_empty_result(spark, no_docs, tmp_path):

@@ -3,7 +3,7 @@
 import base64
 import random
 from collections import Counter
-from pathlib import Path
+from pydoc_data.topics import topics
 
 import pytest
 import zstandard
@@ -71,7 +71,7 @@ def test_each_rule_gives_its_reason(spark):
 
 @pytest.mark.parametrize("n_bytes", [300, 1000, 4000, 10_000])
 def test_real_english_lies_within_the_bands_at_every_length(n_bytes):
-    text = (Path(__file__).parents[2] / "README.md").read_bytes()[-n_bytes:]
+    text = topics["execmodel"].encode()[:n_bytes]
     least, greatest = CompressionBands().at(n_bytes)
     assert least < len(zstandard.compress(text, 3)) / n_bytes < greatest
 

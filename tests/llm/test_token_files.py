@@ -62,7 +62,7 @@ def test_each_order_shortens_the_code_where_it_can_predict_and_blocks_stand_alon
     blocks_and_bits = [
         (chance.integers(256, size=BLOCK_IDS), 8.5),
         (np.minimum(chance.geometric(0.5, BLOCK_IDS), 255), 2.5),
-        (np.resize(np.repeat(chance.integers(128, size=BLOCK_IDS), 2) * 2 + np.tile([0, 1], BLOCK_IDS), BLOCK_IDS), 5.5),
+        ((2 * chance.integers(128, size=(BLOCK_IDS // 2, 1)) + [0, 1]).ravel(), 5.5),
         (np.resize(every_pair, BLOCK_IDS), 1.0),
         (np.append(np.zeros(BLOCK_IDS - 1, int), 50_000), 0.5),
         (chance.permutation(BLOCK_IDS), 13.5),
