@@ -38,7 +38,7 @@ def sql(
     parameters: dict | None = None,
     stream_folder: str | None = None,
 ) -> DataFrame:
-    """Run SQL on the views lake_<table>, lake, lake_log and staged, binding --parameters, a JSON object.
+    """Run SQL on the views lake_table_<name>, lake, lake_log and staged, binding --parameters, a JSON object.
 
     With --stream-folder, the target of stream-changes, that stream's table is there as staging.streaming.
     """

@@ -16,7 +16,6 @@ from commentmill.model.head import head_from_table, new_head
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.tensors import Tensors
 from commentmill.operators.evaluation import roc_auc
-from commentmill.runtime import storage
 from commentmill.sources.lake import Lake
 from commentmill.sources.vocabulary import load_tokenizer
 

@@ -110,13 +110,17 @@ def _outdated_folders(source: Lake, target: Lake) -> list[str]:
 
 
 def register_lake_tables(lake: Lake) -> dict[str, str]:
-    """Make each table, with all its columns, a view named ``lake_<table>``, and return the views' names by table."""
-    views = {name: sql_name(f"lake_{name}") for name in lake.names}
+    """Make each table, with all its columns, a view named ``lake_table_<name>``, and return those names by table."""
+    views = {name: _view_name(name) for name in lake.names}
     for name, view in views.items():
         lake.table(name).createOrReplaceTempView(view)
     return views
 
 
+def _view_name(table: str) -> str:
+    return sql_name(f"lake_table_{table}")
+
+
 def column_report(spark: SparkSession, lake_root: str) -> DataFrame:
     """For every column of every table, added ones included: its type, and how many rows and values it has."""
     tables = {name: spark.table(view) for name, view in register_lake_tables(Lake(spark, lake_root)).items()}
@@ -152,12 +156,12 @@ def _declared_type(data_type: DataType) -> str:
 def query_lake_and_warehouse(
     lake_root: str, warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run SQL that can use the catalog's tables, ``lake_<table>``, and the views ``lake``, ``lake_log`` and ``staged``.
+    """Run SQL on the catalog's tables and the views ``lake_table_<name>``, ``lake``, ``lake_log`` and ``staged``.
 
     The last three hold the rows of all their tables, with ``table_name``; a filter on that skips the others' files.
     """
     lake = Lake(warehouse.spark, lake_root)
-    named = [name for name in lake.names if sql_name(f"lake_{name}") in statement.lower()]
+    named = [name for name in lake.names if _view_name(name) in statement.lower()]
     register_lake_tables(Lake(warehouse.spark, lake_root, named))
     views = {"lake": lake.rows, "lake_log": lake.log, "staged": warehouse.staging.read()}
     return run_sql(warehouse.spark, statement, views, parameters)

@@ -48,7 +48,8 @@ def test_records_are_the_same_wherever_blocks_are_cut(spark, lines_per_block):
 def test_a_load_stores_no_copy_of_the_text_on_its_way(spark, tmp_path):
     checkpoints = storage.checkpoint_folder(spark)
     before = set(storage.glob(spark, checkpoints, "*"))
-    ingest_folder(spark, drop_folder(tmp_path / "drop", {"a.csv": HEADER + f"{'x' * 999},1\n" * 999}), f"{tmp_path}/lake")
+    one_megabyte = {"a.csv": HEADER + f"{'x' * 999},1\n" * 999}
+    ingest_folder(spark, drop_folder(tmp_path / "drop", one_megabyte), str(tmp_path / "lake"))
     made = set(storage.glob(spark, checkpoints, "*")) - before
     assert sum(storage.size_in_bytes(spark, f"{checkpoints}/{folder}") for folder in made) < 50_000
 

@@ -170,9 +170,10 @@ def test_sql_sees_the_columns_that_a_table_gained(spark, tmp_path, warehouse):
         table.data("a.parquet", ("a", 1), ("a", None))
         pq.write_table(pa.table({"comment_text": [""], "labels": [0], "rater.id": ["r1"]}), table.folder / "b.parquet")
     logged.commit(0, METADATA, {"metaData": {"schemaString": json.dumps(wider)}})
-    statement = "SELECT `rater.id` FROM lake_logged UNION ALL SELECT `rater.id` FROM lake_plain"
+    statement = "SELECT `rater.id` FROM lake_table_logged UNION ALL SELECT `rater.id` FROM lake_table_plain"
     assert_rows(query_lake_and_warehouse(str(lake), warehouse, statement), [(None,), (None,), ("r1",)] * 2)
-    columns = [("comment_text", 1, "string", 3, 3, 2), ("labels", 2, "long", 3, 2, 2), ("rater.id", 3, "string", 3, 1, 1)]
+    columns = [("comment_text", 1, "string", 3, 3, 2), ("labels", 2, "long", 3, 2, 2)]
+    columns.append(("rater.id", 3, "string", 3, 1, 1))
     assert_rows(column_report(spark, str(lake)), [(name, *each) for name in ("logged", "plain") for each in columns])
 
 
