@@ -104,7 +104,7 @@ def _pour(nodes: DataFrame, loads: np.ndarray) -> tuple[DataFrame, np.ndarray]:
 
 def _moves(placed: DataFrame, edges: DataFrame, round_no: int, lanes: int) -> DataFrame:
     """The moves that would each cut fewer links, whichever of the others are granted as well."""
-    neighbours = edges.join(placed.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target")), "other_id")
+    neighbours = edges.join(placed.select("doc_id", "shard").toDF("other_id", "target"), "other_id")
     votes = neighbours.groupBy("doc_id", "target").count().join(placed.select("doc_id", "shard", "size"), "doc_id")
     at_home = F.max(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
     best = votes.groupBy("doc_id", "shard", "size").agg(
@@ -114,12 +114,12 @@ def _moves(placed: DataFrame, edges: DataFrame, round_no: int, lanes: int) -> Da
     wishes = saved(best.where("gain > 0").withColumn("draw", F.xxhash64("doc_id", F.lit(round_no))))
 
     # Neighbours would swap places forever if one left the shard that the other is going to. The lesser gain waits.
-    ranked = wishes.select("doc_id", "shard", "target", F.struct("gain", "draw", "doc_id").alias("priority"))
-    rivals = edges.join(ranked.alias("one"), "doc_id")
-    rivals = rivals.join(ranked.withColumnRenamed("doc_id", "other_id").alias("other"), "other_id")
-    waiting = rivals.where("(one.target = other.shard OR other.target = one.shard) AND one.priority < other.priority")
+    priority = F.struct("gain", "draw", "doc_id")
+    others = wishes.select("doc_id", "shard", "target", priority).toDF("other_id", "leaves", "enters", "priority")
+    rivals = edges.join(others, "other_id").groupBy("doc_id", "leaves", "enters").agg(F.max("priority").alias("best"))
+    waiting = wishes.join(rivals, "doc_id").where("target = leaves OR shard = enters").where(priority < F.col("best"))
+    moving = wishes.join(waiting.select("doc_id"), "doc_id", "anti")
     lot = {"rank": F.least(F.floor(F.log2("gain")), F.lit(_RANKS - 1)), "lane": F.pmod("draw", F.lit(lanes))}
-    moving = wishes.join(waiting.select("doc_id").distinct(), "doc_id", "anti")
     return moving.withColumns({name: value.cast("int") for name, value in lot.items()})
 
 
