@@ -1,6 +1,6 @@
 """Shards of even size that keep linked documents together: balanced label propagation (Ugander and Backstrom, 2013).
 
-Linked documents start in even, pseudo-random shards. In each round they ask to move to where most of their
+Linked documents start in even, pseudo-random shards. In each step they ask to move to where most of their
 neighbours are, and moves are granted as far as every shard stays within its capacity. Documents without links
 have no preference, so they come last and level the shards.
 """
@@ -42,12 +42,12 @@ def shard_documents(docs: DataFrame, shards: int = 8, links: DataFrame | None =
 
 
 def propagate_labels(
-    nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_rounds: int = 20
+    nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_steps: int = 20
 ) -> DataFrame:
     """Add a ``shard`` to nodes that have a unique ``doc_id`` and a positive ``size``.
 
-    No move takes a shard more than ``slack`` above the mean size, and every round lowers the number of links between
-    shards. Rounds end when no move can be granted. Links to itself or to unknown ids do not count for a node.
+    No move takes a shard more than ``slack`` above the mean size, and every step lowers the number of links between
+    shards. Steps end when no move can be granted. Links to itself or to unknown ids do not count for a node.
     """
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
@@ -56,8 +56,8 @@ def propagate_labels(
     linked_ids = edges.select("doc_id").distinct()
     placed, loads = _pour(nodes.join(linked_ids, "doc_id", "semi"), np.zeros(shards, np.int64))
 
-    for round_no in range(max_rounds):
-        moves = saved(_moves(placed, edges, round_no, lanes=max(_LOTS // shards**2, 1)))
+    for step in range(max_steps):
+        moves = saved(_moves(placed, edges, step, lanes=max(_LOTS // shards**2, 1)))
         lots = collect_bounded(moves.groupBy(*_LOT).sum("size"), max(_LOTS, shards**2) * _RANKS, "lots of moves")
         granted, loads = _grant(sorted(zip(*lots.to_pydict().values())), loads, (1 + slack) * total / shards)
         if not granted:
@@ -102,16 +102,16 @@ def _pour(nodes: DataFrame, loads: np.ndarray) -> tuple[DataFrame, np.ndarray]:
     return placed, loads
 
 
-def _moves(placed: DataFrame, edges: DataFrame, round_no: int, lanes: int) -> DataFrame:
+def _moves(placed: DataFrame, edges: DataFrame, step: int, lanes: int) -> DataFrame:
     """The moves that would each cut fewer links, whichever of the others are granted as well."""
     neighbours = edges.join(placed.select("doc_id", "shard").toDF("other_id", "target"), "other_id")
     votes = neighbours.groupBy("doc_id", "target").count().join(placed.select("doc_id", "shard", "size"), "doc_id")
     at_home = F.max(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
     best = votes.groupBy("doc_id", "shard", "size").agg(
-        F.max_by("target", F.struct("count", F.xxhash64("doc_id", "target", F.lit(round_no)))).alias("target"),
+        F.max_by("target", F.struct("count", F.xxhash64("doc_id", "target", F.lit(step)))).alias("target"),
         (F.max("count") - at_home).alias("gain"),
     )
-    wishes = saved(best.where("gain > 0").withColumn("draw", F.xxhash64("doc_id", F.lit(round_no))))
+    wishes = saved(best.where("gain > 0").withColumn("draw", F.xxhash64("doc_id", F.lit(step))))
 
     # Neighbours would swap places forever if one left the shard that the other is going to. The lesser gain waits.
     priority = F.struct("gain", "draw", "doc_id")

@@ -50,7 +50,7 @@ def test_full_shards_trade_documents_to_cut_fewer_links(spark):
     chance = random.Random(0)
     pairs = [(node, node // 6 * 6 + chance.randrange(6)) for node in range(600) for _ in range(3)] + [(0, 9999)]
     nodes = local_frame(spark, [(node, 10) for node in range(600)], "doc_id long, size long")
-    rows = by_id(propagate_labels(nodes, local_frame(spark, pairs, "doc_id long, other_id long"), 4, max_rounds=5))
+    rows = by_id(propagate_labels(nodes, local_frame(spark, pairs, "doc_id long, other_id long"), 4, max_steps=5))
     assert sum(rows[one].shard != rows[other].shard for one, other in pairs[:-1]) < 0.2 * len(pairs)
     assert max(loads(rows)) <= 1515
 
