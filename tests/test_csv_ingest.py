@@ -8,7 +8,7 @@ import pytest
 
 from commentmill import schemas
 from commentmill.jobs.datasets import folder_to_training_sets
-from commentmill.jobs.ingest import append_folder, ingest_folder, read_csv_folder
+from commentmill.jobs.ingest import append_folder, ingest_files, ingest_folder, read_csv_folder
 from commentmill.jobs.lake import copy_lake
 from commentmill.operators.csv_records import NULL_MARKERS, parse_csv
 from commentmill.runtime import storage
@@ -49,7 +49,8 @@ def test_a_load_stores_no_copy_of_the_text_on_its_way(spark, tmp_path):
     checkpoints = storage.checkpoint_folder(spark)
     before = set(storage.glob(spark, checkpoints, "*"))
     one_megabyte = {"a.csv": HEADER + f"{'x' * 999},1\n" * 999}
-    ingest_folder(spark, drop_folder(tmp_path / "drop", one_megabyte), str(tmp_path / "lake"))
+    parsed = read_csv_folder(spark, drop_folder(tmp_path / "drop", one_megabyte))
+    ingest_files(parsed, str(tmp_path / "lake"))
     made = set(storage.glob(spark, checkpoints, "*")) - before
     assert sum(storage.size_in_bytes(spark, f"{checkpoints}/{folder}") for folder in made) < 50_000
 
