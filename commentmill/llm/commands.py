@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill.llm.class_model import fit_class_model, score_texts
-from commentmill.llm.corpus import one_row_per_id
+from commentmill.llm.corpus import one_row_per_id, use_small_batches
 from commentmill.llm.decontamination import LeakSearch, flag_contaminated
 from commentmill.llm.language import fit_language_filters, identify_languages
 from commentmill.llm.licenses import MIN_DICE, scan_licenses
@@ -46,7 +46,7 @@ def shard(
     spark: SparkSession, documents: str, output_folder: str, shards: int = 8, links: str | None = None
 ) -> DataFrame:
     """Write the documents as even shards that keep equal texts, or those in a table of --links, together."""
-    docs = spark.read.parquet(documents)
+    docs = _read(spark, documents)
     places = shard_documents(docs, shards, spark.read.parquet(links) if links else None)
     rows = one_row_per_id(docs.drop("shard", "slot")).join(places.select("doc_id", "shard", "slot"), "doc_id")
     rows.write.parquet(output_folder, partitionBy="shard")
@@ -57,7 +57,7 @@ def encode(
     spark: SparkSession, documents: str, output_folder: str, tokenizer_file: str | None = None, end_id: int = END_ID
 ) -> DataFrame:
     """Write the documents as range-coded token files."""
-    files = write_token_files(spark.read.parquet(documents), output_folder, tokenizer_file, end_id)
+    files = write_token_files(_read(spark, documents), output_folder, tokenizer_file, end_id)
     return files.groupBy().sum("n_documents", "n_tokens", "n_bytes")
 
 
@@ -91,13 +91,14 @@ def mix(
     spark: SparkSession, documents: str, weights: str, output_folder: str, settings: dict | None = None
 ) -> DataFrame:
     """Write the blocks of a mix, given a JSON file of weights by source. --settings is a JSON object."""
-    docs = spark.read.parquet(documents)
+    docs = _read(spark, documents)
     planned = mix_sources(docs, read_json(spark, weights), MixSettings(**(settings or {})))
     planned.blocks(docs).write.parquet(output_folder)
     return planned.usage().groupBy("source", "target").sum("taken")
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
+    use_small_batches(spark)
     return spread(spark.read.parquet(path))
 
 

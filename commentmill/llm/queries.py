@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill.llm.class_model import fit_class_model, score_texts
+from commentmill.llm.corpus import use_small_batches
 from commentmill.llm.decontamination import flag_contaminated
 from commentmill.llm.language import fit_language_filters, identify_languages
 from commentmill.llm.licenses import scan_licenses
@@ -21,7 +22,8 @@ from commentmill.sources.tables import table_path
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``benchmark``, with all its columns."""
+    """``documents``, ``labels`` or ``benchmark``, with all its columns, on a session that is set up for texts."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

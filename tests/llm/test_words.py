@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from commentmill.llm.corpus import describe_texts, one_row_per_id, slice_bounds
+from commentmill.llm.corpus import describe_texts, one_row_per_id, slice_bounds, use_small_batches
 from commentmill.llm.words import KeyIndex, Words
 from tests.llm.texts import TEXT_OF_ID, words_of
 from tests.support import assert_rows
@@ -54,3 +54,11 @@ def test_each_id_keeps_its_greatest_text_and_all_columns(odd_docs):
 def test_bytes_that_are_no_utf8_reach_python_as_replacement_characters(spark):
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr("string(X'61FF62') AS text"))
     assert_rows(describe_texts(docs, lambda texts: [texts.to_pylist()], "seen string"), [(0, "a�b")])
+
+
+def test_batches_are_made_small_unless_the_session_has_chosen_a_size(spark):
+    setting, unset, chosen = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "9m")
+    for session, size in ((unset, "4m"), (chosen, "9m")):
+        use_small_batches(session)
+        assert session.conf.get(setting) == size
