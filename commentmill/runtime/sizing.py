@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from commentmill.runtime import storage
 
 MAX_TABLES = 100_000
 MAX_FILES = 5_000_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 # Spark cuts no file into smaller splits.
 _MIN_SPLIT_BYTES = 4 << 20
 # A scan of this many files is parallel enough, and asking after each of them would take too long.
@@ -33,9 +34,17 @@ def table_names(rows: DataFrame) -> list[str]:
     return sorted(collect_bounded(rows.select("table_name").distinct(), MAX_TABLES, "tables")[0].to_pylist())
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored summary of narrow rows for broadcast. Beyond ``max_rows`` its joins shuffle instead."""
-    return F.broadcast(summary) if summary.count() <= max_rows else summary
+def broadcast_if_small(
+    summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_text_bytes: int = MAX_BROADCAST_TEXT_BYTES
+) -> DataFrame:
+    """Mark a stored summary for broadcast. Its joins shuffle instead if it has too many rows or too much text.
+
+    Every column that is not a number counts by the length of its text.
+    """
+    texts = [summary[at] for at, field in enumerate(summary.schema) if not isinstance(field.dataType, NumericType)]
+    sizes = [F.coalesce(F.sum(F.octet_length(text.cast("string"))), F.lit(0)) for text in texts]
+    ((n_rows, *text_bytes),) = summary.agg(F.count("*"), *sizes).collect()
+    return F.broadcast(summary) if n_rows <= max_rows and sum(text_bytes) <= max_text_bytes else summary
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

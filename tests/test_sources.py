@@ -70,6 +70,25 @@ def test_a_summary_is_broadcast_only_up_to_its_limit(spark):
         assert "Broadcast" not in physical_plan(large)
 
 
+@pytest.mark.parametrize(("value", "kind"), [("é" * 50, "string"), (["x" * 98], "array<string>")])
+def test_few_rows_with_much_text_are_not_broadcast(spark, value, kind):
+    summary = local_frame(spark, [(1, value), (2, None)], f"id long, value {kind}")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        small, large = (spark.range(99).join(broadcast_if_small(summary, 5, limit), "id") for limit in (100, 99))
+        assert "BroadcastHashJoin" in physical_plan(small)
+        assert "Broadcast" not in physical_plan(large)
+
+
+def test_a_listing_gives_any_name_back_as_it_is(spark, tmp_path):
+    files = ["a, b", "line\nbreak", "50%20", "[x]"]
+    (tmp_path / "folder").mkdir()
+    for name in files:
+        (tmp_path / name).touch()
+    assert storage.glob(spark, str(tmp_path), "*") == sorted([*files, "folder"])
+    assert storage.glob(spark, str(tmp_path), "*", folders_only=True) == ["folder"]
+    assert storage.glob(spark, str(tmp_path), "none*") == storage.glob(spark, str(tmp_path / "missing"), "x") == []
+
+
 def test_only_a_scan_with_too_few_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     one, many = (storage.stored(spark.range(0, 999, 1, n), str(tmp_path / str(n))) for n in (1, cores + 1))
