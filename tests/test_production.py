@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from commentmill.jobs.datasets import export_training_set
 from commentmill.jobs.production import build_combined, build_production, read_label, refresh_statistics, store_by_label
 from commentmill.operators.cleaning import clean_rows, invalid_arrays, type_report
 from commentmill.plans import staging, staging_sql
+from commentmill.runtime import storage
 from commentmill.runtime.sizing import local_frame
 from commentmill.sources.warehouse import sql_name
 from tests.support import assert_rows, physical_plan, with_failing_tasks
@@ -122,6 +124,17 @@ def test_a_half_written_generation_is_neither_read_nor_reused(spark, warehouse):
     assert_rows(tables.read().select("labels"), [(1,)])
 
 
+def test_a_read_looks_into_neither_old_generations_nor_other_tables(spark, warehouse, monkeypatch):
+    tables, name = warehouse.staging, "t*, {1}"
+    for label in range(3):
+        tables.replace(staged(spark, [(name, label, "{7}", "{1}"), ("other", 9, "{7}", "{1}")]), [name, "other"])
+    for lookup in ("glob", "exists"):
+        monkeypatch.setattr(storage, lookup, Mock(wraps=getattr(storage, lookup)))
+    assert_rows(tables.read([name]).select("labels"), [(2,)])
+    assert [call.args[2] for call in storage.glob.mock_calls] == ["table_name=t%2A, %7B1\\}/generation=*"]
+    assert [Path(call.args[1]).parent.name for call in storage.exists.mock_calls] == ["generation=3"]
+
+
 @pytest.mark.parametrize("is_partitioned", [False, True])
 def test_the_catalog_catches_up_after_a_stop_and_never_loses_the_table(spark, warehouse, monkeypatch, is_partitioned):
     tables, run_sql, statements = warehouse.clean() if is_partitioned else warehouse.staging, spark.sql, []
