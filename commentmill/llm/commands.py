@@ -10,7 +10,7 @@ from commentmill.llm.language import fit_language_filters, identify_languages
 from commentmill.llm.licenses import MIN_DICE, scan_licenses
 from commentmill.llm.mixing import MixSettings, mix_sources
 from commentmill.llm.near_duplicates import LinkRule, near_duplicate_groups
-from commentmill.llm.quality import CompressionBands, judge_quality
+from commentmill.llm.quality import CompressionBands, judge_quality, judge_within_corpus
 from commentmill.llm.sharding import shard_documents
 from commentmill.llm.token_files import END_ID, verify_token_files, write_token_files
 from commentmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -19,8 +19,9 @@ from commentmill.runtime.storage import read_json, stored
 
 
 def quality(spark: SparkSession, documents: str, output_folder: str, bands: dict | None = None) -> DataFrame:
-    """Judge each document by its words and by how it compresses. --bands is a JSON object of band settings."""
-    judged = judge_quality(_read(spark, documents), CompressionBands(**(bands or {})))
+    """Judge each document by its words and by how it compresses, against the corpus or a JSON object of --bands."""
+    docs = _read(spark, documents)
+    judged = judge_within_corpus(docs) if bands is None else judge_quality(docs, CompressionBands(**bands))
     return stored(judged, output_folder).groupBy("kept", "reason").count()
 
 

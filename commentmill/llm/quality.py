@@ -1,17 +1,19 @@
 """Quality rules: word statistics, and bands for how far natural text of a given length compresses."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentmill.llm.corpus import describe_texts
+from commentmill.llm.corpus import describe_texts, saved
 from commentmill.llm.words import Words, is_space, ranges, utf8, window_keys
+from commentmill.runtime.sizing import collect_bounded
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -30,16 +32,27 @@ PROSE_LIMITS = (
 )
 
 _MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, compression_ratio double, "
-    "min_ratio double, max_ratio double, n_chunks long, repetitive_chunks long, incompressible_chunks long"
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, family long, "
+    "n_bytes long, compression_ratio double, n_chunks long, repetitive_chunks long, incompressible_chunks long"
 )
 
+# The histogram that bands are fitted on has so many steps per doubling of the length, and per unit of the ratio.
+_LENGTH_STEPS = 2
+_RATIO_STEPS = 1000
+_MAX_CELLS = 1 << 20
+# Weights are integers, so that they add up to the same in any order.
+_FAMILY_WEIGHT = 1 << 16
+# The given limits count as much as so many texts of each length, so a few texts cannot narrow a band around themselves.
+_PRIOR_TEXTS = 10
+# A quartile is taken to lie at least this share of the median away from it.
+_LEAST_SPREAD = 0.015
+
 
 @dataclass(frozen=True)
 class CompressionBands:
     """The accepted compression ratios by length, and the share of a text's chunks that may lie outside them."""
 
-    limits: tuple[tuple[int, float, float], ...] = PROSE_LIMITS
+    limits: tuple[tuple[float, float, float], ...] = PROSE_LIMITS
     level: int = 3
     chunk_bytes: int = 1024
     max_outlying_share: float = 0.3
@@ -50,6 +63,19 @@ class CompressionBands:
         position = np.log(np.maximum(n_bytes, 1))
         return np.interp(position, np.log(lengths), least), np.interp(position, np.log(lengths), greatest)
 
+    def columns_at(self, n_bytes: Column) -> tuple[Column, Column]:
+        """``at`` for a column of lengths."""
+        limits, position = sorted(self.limits), F.log(F.greatest(n_bytes, F.lit(1)))
+
+        def interpolated(side: int) -> Column:
+            limit = F.when(n_bytes <= limits[0][0], float(limits[0][side]))
+            for short, long in pairwise(limits):
+                way = (position - math.log(short[0])) / math.log(long[0] / short[0])
+                limit = limit.when(n_bytes <= long[0], short[side] + way * (long[side] - short[side]))
+            return limit.otherwise(float(limits[-1][side]))
+
+        return interpolated(1), interpolated(2)
+
 
 def judge_quality(
     docs: DataFrame, bands: CompressionBands = CompressionBands(), min_words: int = 50, max_repeat_percent: int = 50
@@ -64,6 +90,58 @@ def judge_quality(
     no words and no ratio, and fails the base rules. Texts of any length are measured whole.
     """
     measures = describe_texts(docs, partial(_measure, bands), _MEASURES)
+    return _with_verdicts(measures, bands, min_words, max_repeat_percent)
+
+
+def judge_within_corpus(
+    docs: DataFrame, bands: CompressionBands = CompressionBands(), min_words: int = 50, max_repeat_percent: int = 50
+) -> DataFrame:
+    """``judge_quality``, with the band for whole texts narrowed to what is usual in these documents at each length.
+
+    That also rejects junk which would pass for prose of some other kind, such as words strewn with separators.
+    Chunks keep the given band. Texts are read once; only their measures are stored and shuffled. Null, empty, long
+    and repeated rows get a result each, as in ``judge_quality``.
+    """
+    judged = saved(judge_quality(docs, bands, min_words, max_repeat_percent))
+    return _with_verdicts(judged, fit_bands(judged, bands), min_words, max_repeat_percent)
+
+
+def fit_bands(
+    judged: DataFrame, start: CompressionBands = CompressionBands(), reach_below: float = 4.0, reach_above: float = 8.0
+) -> CompressionBands:
+    """Narrow the bands to fit all the rows that ``judge_quality`` kept. No limit is ever widened.
+
+    At each length the band reaches from the median ratio so many times as far as the quartile on that side. It is
+    wider above, where the texts in rarer languages lie. Copies and near copies mostly share their ``family``, which
+    has the weight of one text, so a crowd of them cannot draw a band to itself. Without rows nothing changes.
+    """
+    steps = {"length": F.log2("n_bytes") * _LENGTH_STEPS, "ratio": F.col("compression_ratio") * _RATIO_STEPS}
+    cell = [F.round(step).cast("long").alias(name) for name, step in steps.items()]
+    families = judged.where("kept AND n_bytes > 0").groupBy("family", *cell).count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("family", "length"))
+    weights = families.withColumn("weight", F.ceil(share * _FAMILY_WEIGHT)).groupBy(*steps).sum("weight")
+    histogram = collect_bounded(weights, _MAX_CELLS, "cells of length and ratio").sort_by("ratio")
+    length_steps, ratio_steps, cell_weights = (column.to_numpy() for column in histogram.columns)
+
+    def limits_at(step: int) -> tuple[float, float, float]:
+        length, here = 2 ** (step / _LENGTH_STEPS), length_steps == step
+        band = np.array(start.at(length))
+        if here.any():
+            texts = np.cumsum(cell_weights[here]) / _FAMILY_WEIGHT
+            low, median, high = ratio_steps[here][np.searchsorted(texts / texts[-1], [0.25, 0.5, 0.75])] / _RATIO_STEPS
+            spreads = np.maximum([median - low, high - median], _LEAST_SPREAD * median)
+            fences = np.clip(median + spreads * [-reach_below, reach_above], *band)
+            band += (fences - band) * texts[-1] / (texts[-1] + _PRIOR_TEXTS)
+        return length, *band.tolist()
+
+    # The steps next to those with texts lead back to the given limits, which hold wherever there are no texts.
+    fitted_steps = {step + offset for step in set(length_steps.tolist()) for offset in (-1, 0, 1)}
+    untouched = [tuple(at) for at in start.limits if round(math.log2(at[0]) * _LENGTH_STEPS) not in fitted_steps]
+    return replace(start, limits=tuple(sorted([*untouched, *map(limits_at, fitted_steps)])))
+
+
+def _with_verdicts(measures: DataFrame, bands: CompressionBands, min_words: int, max_repeat_percent: int) -> DataFrame:
+    least, greatest = bands.columns_at(F.col("n_bytes"))
     too_short = F.col("n_words") < min_words
     repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     repetitive, incompressible = F.col("repetitive_chunks"), F.col("incompressible_chunks")
@@ -76,7 +154,8 @@ def judge_quality(
         .when(outlying & (repetitive >= incompressible), "repetitive_chunks")
         .when(outlying, "incompressible_chunks")
     )
-    return measures.withColumns({"base_failed": too_short | repeats, "kept": reason.isNull(), "reason": reason})
+    banded = measures.withColumns({"min_ratio": least, "max_ratio": greatest})
+    return banded.withColumns({"base_failed": too_short | repeats, "kept": reason.isNull(), "reason": reason})
 
 
 def _measure(bands: CompressionBands, texts: pa.Array) -> list:
@@ -93,7 +172,7 @@ def _word_statistics(words: Words) -> list:
     is_symbol = np.logical_or.reduce([data == symbol for symbol in SYMBOLS])
     repeated_lines = [_repeated_lines(data[start:end].tobytes()) for start, end in pairwise(words.text_bounds)]
     word_chars = per_text(begins_character & ~is_space(data))
-    return [words.counts, word_chars, per_text(is_symbol), repeated_lines, _repeated_words(words)]
+    return [words.counts, word_chars, per_text(is_symbol), repeated_lines, *_window_statistics(words)]
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -101,17 +180,20 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    """Per text, the words that lie in a window which the text has more than once."""
+def _window_statistics(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: the words that lie in a window which it has more than once, and the least hash of any window."""
     owners = words.owners()
     places = ranges(words.firsts(), np.maximum(words.counts - REPEAT_WINDOW + 1, 0))
-    windows = (window_keys(words.keys(), REPEAT_WINDOW) + owners.view(np.uint64))[places]
+    hashes = window_keys(words.keys(), REPEAT_WINDOW)[places]
+    families = np.full(len(words.counts), np.iinfo(np.int64).max)
+    np.minimum.at(families, owners[places], hashes.view(np.int64))
+    windows = hashes + owners[places].view(np.uint64)
     order = np.argsort(windows)
     twins = np.flatnonzero(np.diff(windows[order]) == 0)
     repeated = places[order[np.concatenate([twins, twins + 1])]]
     covered = np.zeros(len(owners), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
-    return np.bincount(owners[covered], minlength=len(words.counts))
+    return np.bincount(owners[covered], minlength=len(words.counts)), families
 
 
 def _compression_statistics(bands: CompressionBands, texts: pa.Array) -> list:
@@ -130,8 +212,8 @@ def _compression_statistics(bands: CompressionBands, texts: pa.Array) -> list:
     chunk_ratios = ratios(starts, starts + size)
     least, greatest = bands.at(size)
     return [
+        lengths,
         pa.array(ratios(bounds[:-1], bounds[1:]), mask=lengths == 0),
-        *bands.at(lengths),
         n_chunks,
         np.bincount(owners[chunk_ratios < least], minlength=len(lengths)),
         np.bincount(owners[chunk_ratios > greatest], minlength=len(lengths)),

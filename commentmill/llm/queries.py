@@ -12,7 +12,7 @@ from commentmill.llm.language import fit_language_filters, identify_languages
 from commentmill.llm.licenses import scan_licenses
 from commentmill.llm.mixing import mix_sources, source_names
 from commentmill.llm.near_duplicates import LinkRule, near_duplicate_groups
-from commentmill.llm.quality import judge_quality
+from commentmill.llm.quality import judge_within_corpus
 from commentmill.llm.sharding import shard_documents
 from commentmill.llm.token_files import verify_token_files, write_token_files
 from commentmill.llm.toxicity import fit_toxicity, score_toxicity
@@ -42,7 +42,7 @@ def _held_out(folds: int, fold: int) -> Column:
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and compression ratios, and whether they let it be kept."""
-    judged = judge_quality(_documents(spark, data_dir))
+    judged = judge_within_corpus(_documents(spark, data_dir)).drop("family")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *judged.drop(*first).columns)
 

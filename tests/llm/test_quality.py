@@ -5,12 +5,13 @@ import random
 from collections import Counter
 from pydoc_data.topics import topics
 
+import numpy as np
 import pytest
 import zstandard
 
-from commentmill.llm.quality import CompressionBands, judge_quality
-from commentmill.llm.queries import compression_quality
-from tests.llm.texts import ODD_ROWS, by_id, documents, prose, words_of
+from commentmill.llm.quality import CompressionBands, fit_bands, judge_quality, judge_within_corpus
+from commentmill.llm.queries import compression_quality, corpus_table
+from tests.llm.texts import ODD_ROWS, by_id, documents, edited, prose, words_of
 from tests.support import assert_rows, physical_plan
 
 STATISTICS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -41,16 +42,51 @@ def test_statistics_of_the_sample_documents(spark, data):
     expected = [plain_statistics(*row.values()) for row in data.records("SELECT doc_id, text FROM documents")]
     judged = compression_quality(spark, data.path)
     assert_rows(judged.select(STATISTICS), expected)
-    assert judged.where("kept = base_failed").count() <= len(expected) / 200
+    by_prose_limits = judge_quality(corpus_table(spark, data.path, "documents"))
+    assert by_prose_limits.where("kept = base_failed").count() <= len(expected) / 200
 
 
-def test_odd_rows_get_a_result_each(odd_docs, no_docs):
-    judged = judge_quality(odd_docs)
+def test_fitted_bands_reject_labelled_junk_and_keep_good_documents(spark, data):
+    labels = {row["doc_id"]: row["quality"] for row in data.records("FROM labels")}
+    rows = compression_quality(spark, data.path).where("NOT base_failed").collect()
+    assert np.mean([row.kept for row in rows if labels.get(row.doc_id) == 1]) >= 0.995
+    assert np.mean([row.kept for row in rows if labels.get(row.doc_id) == 0]) < 0.7
+
+
+def test_a_crowd_of_near_copies_does_not_draw_the_band_to_itself(spark):
+    usual = [prose(seed, 400 + seed) for seed in range(300)]
+    strewn = "## ".join(words_of(prose("strewn", 420)))
+    crowd = [edited(strewn, {copy % 420}, copy) for copy in range(600)]
+    docs = documents(spark, usual + crowd)
+    assert judge_quality(docs).where("NOT kept").count() == 0
+    expected = [(number, None if number < len(usual) else "repetitive") for number in range(900)]
+    assert_rows(judge_within_corpus(docs).select("doc_id", "reason"), expected)
+
+
+def test_fitting_narrows_the_bands_only_at_lengths_that_have_texts(spark, no_docs):
+    given, judged = CompressionBands(), judge_quality(documents(spark, [prose(seed, 500) for seed in range(100)]))
+    fitted, length = fit_bands(judged), judged.first().n_bytes
+    assert given.at(length)[0] < fitted.at(length)[0] < fitted.at(length)[1] < given.at(length)[1]
+    elsewhere = np.array([0, 100, 700, 20_000, 10**7])
+    assert np.allclose(fitted.at(elsewhere), given.at(elsewhere))
+    assert fit_bands(judged.repartition(7)) == fitted
+    assert fit_bands(judge_quality(no_docs)) == given
+
+
+@pytest.mark.parametrize("bands", [CompressionBands(), CompressionBands(limits=([500, 0, 1],))], ids=["prose", "flat"])
+def test_the_limits_of_each_row_are_those_of_its_length(odd_docs, bands):
+    for row in judge_quality(odd_docs, bands).collect():
+        assert (row.min_ratio, row.max_ratio) == pytest.approx(bands.at(row.n_bytes))
+
+
+@pytest.mark.parametrize("judge", [judge_quality, judge_within_corpus])
+def test_odd_rows_get_a_result_each(odd_docs, no_docs, judge):
+    judged = judge(odd_docs)
     assert_rows(judged.select(STATISTICS), [plain_statistics(*row[:2]) for row in ODD_ROWS])
     rows = by_id(judged)
     assert (rows[1].compression_ratio, rows[2].compression_ratio, rows[2].reason) == (None, None, "too_short")
     assert rows[6].kept and rows[None].kept
-    assert judge_quality(no_docs).count() == 0
+    assert judge(no_docs).count() == 0
 
 
 def test_each_rule_gives_its_reason(spark):
