@@ -1,23 +1,24 @@
 """A Brown class-based bigram model: P(word | previous) = P(class | previous class) * P(word | class).
 
-Every word of the training texts is counted and has an emission probability of its own. Classes are found for a
-bounded number of units: each frequent word is one, and all other words, seen or not, share a unit with those that
-end alike. Tokens are the words between ASCII white space with A to Z in lower case, and then one end token.
+Every word of the training texts is counted and has an emission probability of its own. Every word that comes twice
+or more is placed in a class by its own neighbours. A word that was seen once or never has the class of its ending.
+Tokens are the words between ASCII white space with A to Z in lower case, and then one end token.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentmill.llm.corpus import Measure, describe_texts, lists_of, per_worker, saved, text_column, text_slices
-from commentmill.llm.exchange import class_bigrams, exchange_clusters
-from commentmill.llm.words import KeyIndex, Words, span_keys
-from commentmill.runtime.sizing import collect_bounded
+from commentmill.llm.exchange import exchange_clusters
+from commentmill.llm.word_exchange import exchange_words
+from commentmill.llm.words import KeyIndex, Words, ranges, span_keys
+from commentmill.runtime.sizing import collect_bounded, local_frame
 
 ENDING_BYTES = 3
 ENDING_UNITS = 511
@@ -26,7 +27,10 @@ PSEUDO_COUNT = 0.5
 # Larger slices merge more repeats before the shuffle.
 _COUNTING_BYTES = 1 << 22
 _LEVELS_PER_DOUBLING = 8
-_PARTIAL_SCORES = "n_tokens long, n_common long, log_counts double, log_classes double, other_words array<long>"
+_PARTIAL_SCORES = (
+    "n_tokens long, n_common long, log_counts double, classes array<short>, "
+    "other_words array<long>, other_places array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -55,30 +59,35 @@ class _Tokens:
 
 @dataclass(frozen=True, eq=False)
 class ClassModel:
-    """A fitted model. The counts of the ``common`` words travel to every task; the rest stay in ``rare_words``."""
+    """A fitted model. The ``common`` ones of its ``words`` travel to every task; the rest stay in ``rare_words``."""
 
     n_tokens: int
     n_distinct: int
+    words: DataFrame
     common_keys: np.ndarray
     common_counts: np.ndarray
+    common_classes: np.ndarray
     rare_words: DataFrame
-    unit_keys: np.ndarray
-    classes: np.ndarray
+    ending_classes: np.ndarray
     transitions: np.ndarray
     emission_totals: np.ndarray
 
     def classes_of(self, words: Sequence[str]) -> list[int]:
         """The class of each of some words, seen in training or not."""
-        return self.classes[_Tokens.of(pa.array([" ".join(words)])).units(KeyIndex.of(self.unit_keys))[:-1]].tolist()
+        tokens = _Tokens.of(pa.array([" ".join(words)]))
+        keys = tokens.keys[:-1].view(np.int64).tolist()
+        asked = local_frame(self.words.sparkSession, zip(keys), "key long")
+        seen = dict(self.words.join(F.broadcast(asked), "key", "semi").select("key", "class").collect())
+        return list(map(seen.get, keys, self.ending_classes[tokens.endings].tolist()))
 
 
 def fit_class_model(
     docs: DataFrame, n_classes: int = 64, word_units: int = 1536, max_sweeps: int = 8, max_common_words: int = 1 << 20
 ) -> ClassModel:
-    """Count all words and bigrams of the texts, and cluster their units. A null text counts as empty.
+    """Count all words and bigrams of the texts, and cluster the whole vocabulary. A null text counts as empty.
 
-    The ``word_units`` most frequent words are clustered by themselves. ``max_common_words`` bounds what is
-    broadcast, and changes no score.
+    The sweeps start from a clustering of the endings and the ``word_units`` most frequent words. Words of any rank
+    then move alike. ``max_common_words`` bounds what is broadcast, and changes no score.
     """
     if n_classes < 2:
         raise ValueError("the end token needs a class, and the words at least one more")
@@ -87,30 +96,35 @@ def fit_class_model(
     vocabulary = saved(counted.groupBy("key").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
 
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING).alias("level")
-    summary = vocabulary.groupBy("ending", level).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
-    summary = collect_bounded(summary, (ENDING_UNITS + 1) * 64 * _LEVELS_PER_DOUBLING, "frequency levels")
-    endings, levels, words, tokens = (column.to_numpy() for column in summary.columns)
+    summary = vocabulary.groupBy(level).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
+    summary = collect_bounded(summary, 64 * _LEVELS_PER_DOUBLING, "frequency levels")
+    levels, words, tokens = (column.to_numpy() for column in summary.columns)
     words_from_level = np.cumsum(np.bincount(levels, words)[::-1])[::-1]
-    is_common = level >= int((words_from_level > max_common_words).sum())
-    common = collect_bounded(vocabulary.where(is_common).select("key", "count"), max_common_words, "common words")
     contenders = vocabulary.where((level >= int((words_from_level > word_units).sum()) - 1) & (F.col("ending") > 0))
     own = contenders.orderBy(F.desc("count"), "key").limit(word_units).toArrow()
 
     unit_keys = own["key"].to_numpy().view(np.uint64)
-    bigrams = _unit_bigrams(texts, unit_keys)
-    classes = exchange_clusters(bigrams, n_classes, max_sweeps)
-    pairs = class_bigrams(bigrams, classes, n_classes)
-    words_in_class = np.bincount(classes[endings], words, n_classes)
-    words_in_class -= np.bincount(classes[own["ending"].to_numpy()], minlength=n_classes)
-    words_in_class += np.bincount(classes[ENDING_UNITS + 1 :], minlength=n_classes)
+    units = KeyIndex.of(unit_keys)
+    first_classes = exchange_clusters(_unit_bigrams(texts, unit_keys), n_classes, max_sweeps).astype(np.int16)
+
+    def tokens_of(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = _Tokens.of(some)
+        return found.keys, first_classes[found.units(units)]
+
+    placed, pairs = exchange_words(texts, tokens_of, int(tokens.sum()), n_classes, max_sweeps)
+    is_common = level >= int((words_from_level > max_common_words).sum())
+    common = collect_bounded(placed.where(is_common), max_common_words, "common words")
+    sizes = collect_bounded(placed.groupBy("class").count(), n_classes, "classes")
+    words_in_class = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), n_classes)
     return ClassModel(
         n_tokens=int(tokens.sum()),
         n_distinct=int(words.sum()),
+        words=placed,
         common_keys=common["key"].to_numpy().view(np.uint64),
         common_counts=common["count"].to_numpy(),
-        rare_words=vocabulary.where(~is_common).select("key", "count"),
-        unit_keys=unit_keys,
-        classes=classes,
+        common_classes=common["class"].to_numpy().astype(np.int16),
+        rare_words=placed.where(~is_common),
+        ending_classes=first_classes[: ENDING_UNITS + 1],
         transitions=_smoothed_transitions(pairs),
         emission_totals=pairs.sum(axis=0) + PSEUDO_COUNT * (words_in_class + 1),
     )
@@ -124,15 +138,20 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     partial = describe_texts(docs, _common_word_scorer(docs.sparkSession, model), _PARTIAL_SCORES)
     partial = saved(partial.withColumn("row_no", F.monotonically_increasing_id()))
-    rare = partial.select("row_no", F.explode("other_words").alias("key")).join(model.rare_words, "key")
+    others = F.arrays_zip(F.col("other_words").alias("key"), F.col("other_places").alias("place"))
+    rare = partial.select("row_no", F.inline(others)).join(model.rare_words, "key")
     # The other words were first taken for unknown. Decimals add up to the same in any order.
     lift = F.log10(F.col("count") / PSEUDO_COUNT + 1).cast("decimal(18,15)")
-    found = rare.groupBy("row_no").agg(F.count("*").alias("n_rare"), F.sum(lift).cast("double").alias("lift"))
-    scored = partial.drop("other_words").join(found, "row_no", "left").fillna(0, ["n_rare", "lift"])
+    found = rare.groupBy("row_no").agg(
+        F.count("*").alias("n_rare"),
+        F.sum(lift).cast("double").alias("lift"),
+        F.collect_list(F.struct("place", "class")).alias("rare_classes"),
+    )
+    scored = partial.drop("other_words", "other_places").join(found, "row_no", "left").fillna(0, ["n_rare", "lift"])
 
     log_counts = F.col("log_counts") + F.col("lift")
     log_total = math.log10(model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1))
-    score = log_counts + F.col("log_classes")
+    score = log_counts + _class_scorer(model)("classes", "rare_classes")
     return scored.select(
         "doc_id",
         "n_tokens",
@@ -143,23 +162,40 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _class_scorer(model: ClassModel) -> Callable[..., Column]:
+    """What the steps from class to class add to a text's score, once its rare words have their own classes."""
+    log_steps = np.log10(model.transitions / model.emission_totals)
+
+    def score(classes: pa.Array, rare_classes: pa.Array) -> pa.Array:
+        lengths, sequence = classes.value_lengths().to_numpy(), classes.flatten().to_numpy().copy()
+        firsts, rare = np.cumsum(lengths) - lengths, rare_classes.flatten()
+        places = np.repeat(firsts, rare_classes.value_lengths().fill_null(0)) + rare.field("place").to_numpy()
+        sequence[places] = rare.field("class").to_numpy()
+        return pa.array(np.add.reduceat(log_steps[np.roll(sequence, 1), sequence], firsts))
+
+    # Otherwise Spark would copy the call into every filter on its result.
+    return F.arrow_udf(score, "double").asNondeterministic()
+
+
 def _common_word_scorer(spark: SparkSession, model: ClassModel) -> Measure:
-    """Everything about a text's score but the counts of its rare words."""
+    """Everything about a text's score but the counts and classes of its rare words."""
     common_words = per_worker(spark, KeyIndex.of, model.common_keys)
     log_counts = spark.sparkContext.broadcast(np.log10(np.append(model.common_counts, 0) + PSEUDO_COUNT))
-    word_units, classes = KeyIndex.of(model.unit_keys), model.classes
-    log_steps = np.log10(model.transitions / model.emission_totals)
+    common_classes, ending_classes = spark.sparkContext.broadcast(model.common_classes), model.ending_classes
 
     def score(texts: pa.Array) -> list:
         tokens = _Tokens.of(texts)
-        numbers, sequence = common_words().find(tokens.keys), classes[tokens.units(word_units)]
+        numbers, sequence = common_words().find(tokens.keys), ending_classes[tokens.endings]
+        sequence[numbers >= 0] = common_classes.value[numbers[numbers >= 0]]
+        places = ranges(np.zeros_like(tokens.counts), tokens.counts).astype(np.int32)
         n_common = tokens.per_text((numbers >= 0).astype(np.int64))
         return [
             tokens.counts,
             n_common,
             tokens.per_text(log_counts.value[numbers]),
-            tokens.per_text(log_steps[np.roll(sequence, 1), sequence]),
+            lists_of(sequence, tokens.counts),
             lists_of(tokens.keys[numbers < 0].view(np.int64), tokens.counts - n_common),
+            lists_of(places[numbers < 0], tokens.counts - n_common),
         ]
 
     return score

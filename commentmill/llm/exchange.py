@@ -40,6 +40,43 @@ def exchange_clusters(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> n
     return classes
 
 
+def best_classes(contexts: np.ndarray, with_itself: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each of some words, the class where the likelihood gains most if no other word moves.
+
+    ``contexts`` has two rows per word: how often each class follows it, and how often each precedes it.
+    """
+    words, n_classes, sizes = np.arange(len(old)), len(pairs), contexts[:, 0].sum(axis=1)
+    contexts = contexts.copy()
+    contexts[words, :, old] -= with_itself[:, None]
+    following, preceding = contexts[:, 0], contexts[:, 1]
+    own_following, own_preceding = following[words, old, None], preceding[words, old, None]
+
+    # Words share most of their counts, so what a count adds to each class is worked out once.
+    owners, columns = np.nonzero(contexts.reshape(len(old), -1))
+    counts = contexts.reshape(len(old), -1)[owners, columns].astype(np.int64)
+    kinds, kind = np.unique(counts * 2 * n_classes + columns, return_inverse=True)
+    added = _growth(np.vstack([pairs.T, pairs])[kinds % (2 * n_classes)], kinds[:, None] // (2 * n_classes))
+    gains = np.stack([np.bincount(owners, to_class.take(kind), len(old)) for to_class in added.T], axis=1, dtype=float)
+    # The word has left the row and the column of its old class.
+    row, column = pairs[old] - following, pairs.T[old] - preceding
+    gains += _growth(column, own_following) - _growth(pairs.T[old], own_following)
+    gains += _growth(row, own_preceding) - _growth(pairs[old], own_preceding)
+    within, totals = np.tile(pairs.diagonal(), (len(old), 1)), np.tile(pairs.sum(axis=1), (len(old), 1))
+    within[words, old] -= (own_following + own_preceding)[:, 0] + with_itself
+    totals[words, old] -= sizes
+    row[words, old] = column[words, old] = within[words, old]
+    gains[words, old] = (_growth(row, following) + _growth(column, preceding)).sum(axis=1)
+    # A class's row and column meet in one cell, which takes both additions at once.
+    gains += _growth(within + following, preceding + with_itself[:, None]) - _growth(within, preceding)
+    gains -= 2 * _growth(totals, sizes[:, None])
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[words, best] > gains[words, old] + _LEAST_GAIN * sizes, best, old)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def _reassign(unit: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> None:
     """Move one unit to its best class, and keep ``classes`` and ``pairs`` up to date."""
     old, with_itself, size = classes[unit], bigrams[unit, unit], bigrams[unit].sum()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentmill.llm.class_model import fit_class_model, score_texts
-from commentmill.llm.exchange import class_bigrams, exchange_clusters, log_likelihood
+from commentmill.llm.exchange import best_classes, class_bigrams, exchange_clusters, log_likelihood
 from commentmill.llm.queries import class_model_scores
 from commentmill.llm.queries_sql import UNIGRAM_SCORES
 from tests.llm.texts import ODD_ROWS, by_id, documents, lower_words
@@ -35,6 +35,25 @@ def test_no_single_exchange_improves_the_result():
             assert log_likelihood(class_bigrams(bigrams, moved, 5)) <= reached + 1e-6
 
 
+def test_words_judged_together_each_get_the_class_that_trying_all_gives():
+    units = np.random.default_rng(0).zipf(1.4, 3000) % 25
+    bigrams = np.zeros((25, 25))
+    np.add.at(bigrams, (np.roll(units, 1), units), 1)
+    classes = np.append(0, 1 + np.arange(24) % 4)
+    contexts = np.stack([bigrams @ np.eye(5)[classes], bigrams.T @ np.eye(5)[classes]], axis=1)
+    best = best_classes(contexts, bigrams.diagonal(), classes, class_bigrams(bigrams, classes, 5))
+    for unit in range(1, 25):
+        moves = [np.where(np.arange(25) == unit, other, classes) for other in range(1, 5)]
+        assert best[unit] == 1 + np.argmax([log_likelihood(class_bigrams(bigrams, moved, 5)) for moved in moves])
+
+
+def test_words_of_any_rank_are_placed_by_their_neighbours_although_they_end_alike(spark):
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(1200)] for kind in "nv")
+    texts = [f"the {noun}" for noun in nouns] + [f"{verb} now" for verb in verbs]
+    model = fit_class_model(documents(spark, texts * 2), n_classes=5)
+    assert set(model.classes_of(nouns)).isdisjoint(model.classes_of(verbs))
+
+
 def test_parts_of_speech_are_found_and_word_order_matters(spark):
     model = fit_class_model(documents(spark, map(sentence, range(300))), n_classes=4)
     assert sorted(sorted(set(model.classes_of(words))) for words in GRAMMAR) == [[1], [2], [3]]
