@@ -96,7 +96,18 @@ def test_a_very_long_item_is_compared_whole(spark):
     item = prose("item", 10_000)
     docs = documents(spark, [f"{prose(0, 999)} {edited(item, range(0, 10_000, 10), 'new')}", item[:5000]])
     leaks = find_leaks(docs, local_frame(spark, [(1, item)], ITEM))
-    assert_rows(leaks.select("doc_id", "common_share"), [(0, 0.9)])
+    quoted = longest_common_subsequence(words_of(item[:5000]), words_of(item))
+    assert_rows(leaks.select("doc_id", "common_share"), [(0, 0.9), (1, quoted / 10_000)])
+
+
+def test_a_quotation_counts_whatever_share_of_its_item_it_is(spark):
+    short, long = [f"s{number}" for number in range(59)], [f"l{number}" for number in range(400)]
+    quotes = [" ".join(short[:35]), " ".join(long[100:116]), edited(" ".join(long[64:96]), {8, 16, 24}, "new")]
+    too_little = [" ".join(long[100:115]), edited(" ".join(long[64:96]), range(0, 32, 4), "new")]
+    docs = documents(spark, [f"{prose(0, 50)} {part} {prose(1)}" for part in quotes + too_little])
+    benchmark = local_frame(spark, [(1, " ".join(short)), (2, " ".join(long))], ITEM)
+    leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "common_share")
+    assert_rows(leaks, [(0, 1, 35 / 59), (1, 2, 16 / 400), (2, 2, 29 / 400)])
 
 
 def test_empty_tables(spark, odd_docs, no_docs):
