@@ -30,8 +30,6 @@ _SPELLINGS = {
     "https": "http",
     **dict.fromkeys(["a", "an", "the"], ""),
 }
-# A passage ends where more bigrams than this in a row are in none of the document's possible templates.
-_MAX_GAP = 12
 _MATCHES = "matches array<struct<license string, category string, dice double, start long, end long>>"
 
 Bigram = tuple[str, str]
@@ -134,14 +132,17 @@ class LicenseScanner:
         is_border = [broken or not known for broken, known in zip(has_break, is_relevant)] + [True]
         sizes = [len(wording.bigrams) for wording in wordings]
         longest = int(max(wording.n_words for wording in wordings) / self._min_size_ratio)
+        # With more bigrams than this from none of the wordings, even all of the largest one would fall short.
+        most_foreign = sizes[-1] / self._min_size_ratio - sizes[-1]
         for first in (place for place, known in enumerate(is_relevant) if known and is_border[place - 1]):
-            passage, gap = set(), 0
-            for last in range(first, min(first + longest, len(bigrams))):
+            passage, n_relevant, n_foreign = set(), 0, 0
+            for last in range(first, len(bigrams)):
+                n_relevant += is_relevant[last]
+                n_foreign += not is_relevant[last] and bigrams[last] not in passage
                 passage.add(bigrams[last])
-                gap = 0 if is_relevant[last] else gap + 1
-                if gap > _MAX_GAP:
+                if n_foreign > most_foreign or n_relevant > longest:
                     break
-                if gap or not is_border[last + 1]:
+                if not is_relevant[last] or not is_border[last + 1]:
                     continue
                 least, most = len(passage) * self._min_size_ratio, len(passage) / self._min_size_ratio
                 for wording in wordings[bisect_left(sizes, least) : bisect_right(sizes, most)]:

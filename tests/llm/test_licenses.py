@@ -49,6 +49,17 @@ def test_pruning_misses_no_template_that_a_line_is_close_to():
     assert close > 200
 
 
+@pytest.mark.parametrize("min_dice", [0.7, 0.85])
+def test_an_inserted_clause_hides_a_licence_only_when_the_coefficient_falls_short(min_dice):
+    scanner, words = LicenseScanner([("MIT", "permissive", GRANTS["MIT"])], min_dice), normalised_words(GRANTS["MIT"])
+    grant, middle = set(pairwise(words)), len(words) // 2
+    for n_inserted in range(100):
+        line = [*words[:middle], *map(str, range(1000, 1000 + n_inserted)), *words[middle:]]
+        bigrams = set(pairwise(line))
+        dice = 2 * len(bigrams & grant) / (len(bigrams) + len(grant))
+        assert [match[2] for match in scanner.matches(" ".join(line))] == ([dice] if dice >= min_dice else [])
+
+
 def test_the_strictest_licence_counts_and_a_reservation_only_alone(spark):
     reserved, mit = "İ © 2020. All rights reserved.", "Released under the MIT License"
     texts = [reserved, f"{reserved}\n{mit}", f"{mit}. Images: licensed under CC BY-NC 4.0", f"{LONG_TEXT} {mit}"]
