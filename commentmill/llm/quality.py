@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentmill.llm.corpus import describe_texts, saved
+from commentmill.llm.corpus import describe_texts, lists_of, saved
 from commentmill.llm.words import Words, is_space, ranges, utf8, window_keys
 from commentmill.runtime.sizing import collect_bounded
 
@@ -33,7 +33,7 @@ PROSE_LIMITS = (
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, family long, "
-    "n_bytes long, compression_ratio double, n_chunks long, repetitive_chunks long, incompressible_chunks long"
+    "n_bytes long, compression_ratio double, n_chunks long, chunk_ratios array<double>"
 )
 
 # The histogram that bands are fitted on has so many steps per doubling of the length, and per unit of the ratio.
@@ -56,6 +56,12 @@ class CompressionBands:
     level: int = 3
     chunk_bytes: int = 1024
     max_outlying_share: float = 0.3
+    chunk_limits: tuple[float, float] | None = None
+
+    def for_chunks(self) -> tuple[float, float]:
+        """The least and greatest ratio of a chunk: ``chunk_limits``, or else those of a text of its length."""
+        least, greatest = self.chunk_limits or self.at(self.chunk_bytes)
+        return float(least), float(greatest)
 
     def at(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest ratio, interpolated on the logarithm of the length."""
@@ -96,11 +102,11 @@ def judge_quality(
 def judge_within_corpus(
     docs: DataFrame, bands: CompressionBands = CompressionBands(), min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
-    """``judge_quality``, with the band for whole texts narrowed to what is usual in these documents at each length.
+    """``judge_quality``, with the bands for whole texts and for chunks narrowed to what is usual in these documents.
 
     That also rejects junk which would pass for prose of some other kind, such as words strewn with separators.
-    Chunks keep the given band. Texts are read once; only their measures are stored and shuffled. Null, empty, long
-    and repeated rows get a result each, as in ``judge_quality``.
+    Texts are read once; only their measures are stored and shuffled. Null, empty, long and repeated rows get a
+    result each, as in ``judge_quality``.
     """
     judged = saved(judge_quality(docs, bands, min_words, max_repeat_percent))
     return _with_verdicts(judged, fit_bands(judged, bands), min_words, max_repeat_percent)
@@ -114,25 +120,19 @@ def fit_bands(
     At each length the band reaches from the median ratio so many times as far as the quartile on that side. It is
     wider above, where the texts in rarer languages lie. Copies and near copies mostly share their ``family``, which
     has the weight of one text, so a crowd of them cannot draw a band to itself. Without rows nothing changes.
+    The band for chunks is fitted in the same way on all chunks, so it also holds at lengths that few texts have.
     """
-    steps = {"length": F.log2("n_bytes") * _LENGTH_STEPS, "ratio": F.col("compression_ratio") * _RATIO_STEPS}
-    cell = [F.round(step).cast("long").alias(name) for name, step in steps.items()]
-    families = judged.where("kept AND n_bytes > 0").groupBy("family", *cell).count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("family", "length"))
-    weights = families.withColumn("weight", F.ceil(share * _FAMILY_WEIGHT)).groupBy(*steps).sum("weight")
-    histogram = collect_bounded(weights, _MAX_CELLS, "cells of length and ratio").sort_by("ratio")
-    length_steps, ratio_steps, cell_weights = (column.to_numpy() for column in histogram.columns)
+    kept, reaches = judged.where("kept AND n_bytes > 0"), [-reach_below, reach_above]
+    length_steps, ratios, weights = _histogram(kept)
 
     def limits_at(step: int) -> tuple[float, float, float]:
         length, here = 2 ** (step / _LENGTH_STEPS), length_steps == step
-        band = np.array(start.at(length))
-        if here.any():
-            texts = np.cumsum(cell_weights[here]) / _FAMILY_WEIGHT
-            low, median, high = ratio_steps[here][np.searchsorted(texts / texts[-1], [0.25, 0.5, 0.75])] / _RATIO_STEPS
-            spreads = np.maximum([median - low, high - median], _LEAST_SPREAD * median)
-            fences = np.clip(median + spreads * [-reach_below, reach_above], *band)
-            band += (fences - band) * texts[-1] / (texts[-1] + _PRIOR_TEXTS)
-        return length, *band.tolist()
+        return length, *_narrowed(start.at(length), ratios[here], weights[here], reaches)
+
+    chunks = kept.select("family", F.explode("chunk_ratios").alias("compression_ratio"))
+    _, chunk_ratios, chunk_weights = _histogram(chunks.withColumn("n_bytes", F.lit(start.chunk_bytes)))
+    if len(chunk_ratios):
+        start = replace(start, chunk_limits=_narrowed(start.for_chunks(), chunk_ratios, chunk_weights, reaches))
 
     # The steps next to those with texts lead back to the given limits, which hold wherever there are no texts.
     fitted_steps = {step + offset for step in set(length_steps.tolist()) for offset in (-1, 0, 1)}
@@ -140,6 +140,28 @@ def fit_bands(
     return replace(start, limits=tuple(sorted([*untouched, *map(limits_at, fitted_steps)])))
 
 
+def _histogram(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The length step, ratio and weight of each cell, in the order of the ratios."""
+    steps = {"length": F.log2("n_bytes") * _LENGTH_STEPS, "ratio": F.col("compression_ratio") * _RATIO_STEPS}
+    cell = [F.round(step).cast("long").alias(name) for name, step in steps.items()]
+    families = rows.groupBy("family", *cell).count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("family", "length"))
+    weights = families.withColumn("weight", F.ceil(share * _FAMILY_WEIGHT)).groupBy(*steps).sum("weight")
+    histogram = collect_bounded(weights, _MAX_CELLS, "cells of length and ratio").sort_by("ratio")
+    length_steps, ratio_steps, cell_weights = (column.to_numpy() for column in histogram.columns)
+    return length_steps, ratio_steps / _RATIO_STEPS, cell_weights
+
+
+def _narrowed(limits: tuple, ratios: np.ndarray, weights: np.ndarray, reaches: list[float]) -> tuple[float, float]:
+    band, texts = np.array(limits), np.cumsum(weights) / _FAMILY_WEIGHT
+    if not len(ratios):
+        return tuple(band.tolist())
+    low, median, high = ratios[np.searchsorted(texts / texts[-1], [0.25, 0.5, 0.75])]
+    spreads = np.maximum([median - low, high - median], _LEAST_SPREAD * median)
+    fences = np.clip(median + spreads * reaches, *band)
+    return tuple((band + (fences - band) * texts[-1] / (texts[-1] + _PRIOR_TEXTS)).tolist())
+
+
 def _with_verdicts(measures: DataFrame, bands: CompressionBands, min_words: int, max_repeat_percent: int) -> DataFrame:
     least, greatest = bands.columns_at(F.col("n_bytes"))
     too_short = F.col("n_words") < min_words
@@ -154,7 +176,15 @@ def _with_verdicts(measures: DataFrame, bands: CompressionBands, min_words: int,
         .when(outlying & (repetitive >= incompressible), "repetitive_chunks")
         .when(outlying, "incompressible_chunks")
     )
-    banded = measures.withColumns({"min_ratio": least, "max_ratio": greatest})
+    chunk_least, chunk_greatest = bands.for_chunks()
+    banded = measures.withColumns(
+        {
+            "repetitive_chunks": F.size(F.filter("chunk_ratios", lambda of: of < chunk_least)).cast("long"),
+            "incompressible_chunks": F.size(F.filter("chunk_ratios", lambda of: of > chunk_greatest)).cast("long"),
+            "min_ratio": least,
+            "max_ratio": greatest,
+        }
+    )
     return banded.withColumns({"base_failed": too_short | repeats, "kept": reason.isNull(), "reason": reason})
 
 
@@ -209,12 +239,9 @@ def _compression_statistics(bands: CompressionBands, texts: pa.Array) -> list:
     owners = np.repeat(np.arange(len(lengths)), n_chunks)
     # The last chunk ends with the text and overlaps the one before, so that one band fits all chunks.
     starts = np.minimum(bounds[owners] + size * ranges(np.zeros_like(n_chunks), n_chunks), bounds[owners + 1] - size)
-    chunk_ratios = ratios(starts, starts + size)
-    least, greatest = bands.at(size)
     return [
         lengths,
         pa.array(ratios(bounds[:-1], bounds[1:]), mask=lengths == 0),
         n_chunks,
-        np.bincount(owners[chunk_ratios < least], minlength=len(lengths)),
-        np.bincount(owners[chunk_ratios > greatest], minlength=len(lengths)),
+        lists_of(ratios(starts, starts + size), n_chunks),
     ]

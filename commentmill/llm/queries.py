@@ -42,7 +42,7 @@ def _held_out(folds: int, fold: int) -> Column:
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and compression ratios, and whether they let it be kept."""
-    judged = judge_within_corpus(_documents(spark, data_dir)).drop("family")
+    judged = judge_within_corpus(_documents(spark, data_dir)).drop("family", "chunk_ratios")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *judged.drop(*first).columns)
 

@@ -63,6 +63,13 @@ def test_a_crowd_of_near_copies_does_not_draw_the_band_to_itself(spark):
     assert_rows(judge_within_corpus(docs).select("doc_id", "reason"), expected)
 
 
+def test_junk_of_a_length_that_no_other_text_has_is_rejected_by_its_chunks(spark):
+    usual = [prose(seed, 500) for seed in range(100)]
+    docs = documents(spark, ["## ".join(words_of(prose("strewn", 5000))), prose("long", 20_000), *usual])
+    assert judge_quality(docs).where("NOT kept").count() == 0
+    assert_rows(judge_within_corpus(docs).where("NOT kept").select("doc_id", "reason"), [(0, "repetitive_chunks")])
+
+
 def test_fitting_narrows_the_bands_only_at_lengths_that_have_texts(spark, no_docs):
     given, judged = CompressionBands(), judge_quality(documents(spark, [prose(seed, 500) for seed in range(100)]))
     fitted, length = fit_bands(judged), judged.first().n_bytes
