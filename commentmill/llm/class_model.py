@@ -14,7 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentmill.llm.corpus import Measure, describe_texts, lists_of, per_worker, saved, text_column, text_slices
+from commentmill.llm.corpus import (
+    Measure,
+    describe_texts,
+    lists_of,
+    per_worker,
+    saved,
+    slice_bounds,
+    text_column,
+    text_slices,
+)
 from commentmill.llm.exchange import exchange_clusters
 from commentmill.llm.word_exchange import exchange_words
 from commentmill.llm.words import KeyIndex, Words, ranges, span_keys
@@ -108,11 +117,14 @@ def fit_class_model(
     first_classes = exchange_clusters(_unit_bigrams(texts, unit_keys), n_classes, max_sweeps).astype(np.int16)
 
     def tokens_of(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = _Tokens.of(some)
-        return found.keys, first_classes[found.units(units)]
+        found = (_Tokens.of(some[rows]) for rows in slice_bounds(some))
+        keys, classes = zip(*((part.keys, first_classes[part.units(units)]) for part in found))
+        return np.concatenate(keys), np.concatenate(classes)
 
-    placed, pairs = exchange_words(texts, tokens_of, int(tokens.sum()), n_classes, max_sweeps)
     is_common = level >= int((words_from_level > max_common_words).sum())
+    ranked = collect_bounded(vocabulary.where(is_common).drop("ending"), max_common_words, "common words")
+    ranked_keys = ranked.sort_by([("count", "descending")])["key"].to_numpy().view(np.uint64)
+    placed, pairs = exchange_words(texts, tokens_of, ranked_keys, int(tokens.sum()), n_classes, max_sweeps)
     common = collect_bounded(placed.where(is_common), max_common_words, "common words")
     sizes = collect_bounded(placed.groupBy("class").count(), n_classes, "classes")
     words_in_class = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), n_classes)

@@ -6,6 +6,8 @@ It raises the likelihood of the class bigram model of Brown et al. (1992), which
 
 import numpy as np
 
+from commentmill.llm.sums import run_sums
+
 _LEAST_GAIN = 1e-9
 
 
@@ -45,30 +47,37 @@ def best_classes(contexts: np.ndarray, with_itself: np.ndarray, old: np.ndarray,
 
     ``contexts`` has two rows per word: how often each class follows it, and how often each precedes it.
     """
-    words, n_classes, sizes = np.arange(len(old)), len(pairs), contexts[:, 0].sum(axis=1)
+    words, n_classes, sizes = np.arange(len(old)), len(pairs), contexts[:, 0].sum(axis=1, dtype=float)
     contexts = contexts.copy()
     contexts[words, :, old] -= with_itself[:, None]
-    following, preceding = contexts[:, 0], contexts[:, 1]
-    own_following, own_preceding = following[words, old, None], preceding[words, old, None]
+    following, preceding, own = contexts[:, 0], contexts[:, 1], contexts[words, :, old].astype(float)
+    left_within = pairs.diagonal()[old] - own.sum(axis=1) - with_itself
 
+    # Most words meet few classes, and only those that they meet change the likelihood.
+    cells = np.flatnonzero(contexts != 0)
+    counts, (owners, columns) = contexts.take(cells).astype(np.int64), np.divmod(cells, 2 * n_classes)
+    sides, met = np.divmod(columns, n_classes)
     # Words share most of their counts, so what a count adds to each class is worked out once.
-    owners, columns = np.nonzero(contexts.reshape(len(old), -1))
-    counts = contexts.reshape(len(old), -1)[owners, columns].astype(np.int64)
+    by_column = np.vstack([pairs.T, pairs])
     kinds, kind = np.unique(counts * 2 * n_classes + columns, return_inverse=True)
-    added = _growth(np.vstack([pairs.T, pairs])[kinds % (2 * n_classes)], kinds[:, None] // (2 * n_classes))
-    gains = np.stack([np.bincount(owners, to_class.take(kind), len(old)) for to_class in added.T], axis=1, dtype=float)
+    added = _growth(by_column[kinds % (2 * n_classes)], kinds[:, None] // (2 * n_classes))
+    gains = run_sums(added, kind, np.bincount(owners, minlength=len(old)))
     # The word has left the row and the column of its old class.
-    row, column = pairs[old] - following, pairs.T[old] - preceding
-    gains += _growth(column, own_following) - _growth(pairs.T[old], own_following)
-    gains += _growth(row, own_preceding) - _growth(pairs[old], own_preceding)
-    within, totals = np.tile(pairs.diagonal(), (len(old), 1)), np.tile(pairs.sum(axis=1), (len(old), 1))
-    within[words, old] -= (own_following + own_preceding)[:, 0] + with_itself
-    totals[words, old] -= sizes
-    row[words, old] = column[words, old] = within[words, old]
-    gains[words, old] = (_growth(row, following) + _growth(column, preceding)).sum(axis=1)
+    left, opposite = by_column[columns, old[owners]] - counts, own[owners, 1 - sides]
+    for side in (1, 0):
+        at = np.flatnonzero((sides == side) & (opposite > 0))
+        gains[owners[at], met[at]] += _growth(left[at], opposite[at]) - _growth(left[at] + counts[at], opposite[at])
+    left = np.where(met == old[owners], left_within[owners], left)
+    gains[words, old] = np.bincount(owners, _growth(left, counts), len(old))
     # A class's row and column meet in one cell, which takes both additions at once.
-    gains += _growth(within + following, preceding + with_itself[:, None]) - _growth(within, preceding)
-    gains -= 2 * _growth(totals, sizes[:, None])
+    word, to = np.divmod(np.flatnonzero((following > 0) & (preceding > 0) | (with_itself > 0)[:, None]), n_classes)
+    within = np.where(to == old[word], left_within[word], pairs.diagonal()[to])
+    before = preceding[word, to].astype(float)
+    gains[word, to] += _growth(within + following[word, to], before + with_itself[word]) - _growth(within, before)
+    totals, (distinct_sizes, size) = pairs.sum(axis=1), np.unique(sizes, return_inverse=True)
+    costs = (2 * _growth(totals, distinct_sizes[:, None]))[size]
+    costs[words, old] = 2 * _growth(totals[old] - sizes, sizes)
+    gains -= costs
     best = 1 + gains[:, 1:].argmax(axis=1)
     return np.where(gains[words, best] > gains[words, old] + _LEAST_GAIN * sizes, best, old)
 

@@ -1,8 +1,8 @@
 """Exchange clustering of a whole vocabulary, shared among the executors (Uszkoreit and Brants, 2008).
 
 Words are dealt into blocks by their keys. A block keeps the bigram counts of its words, which never travel again.
-In each step a share of all words move, and the blocks tell each other the classes of their words' neighbours.
-Only the table of class pairs is gathered and sent to every task.
+In each step a share of all words move, and the blocks tell each other the classes of their words' rare neighbours.
+Only the table of class pairs and the classes of a bounded list of common words are gathered and sent to every task.
 """
 
 import pickle
@@ -19,9 +19,9 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentmill.llm.corpus import saved, text_slices
+from commentmill.llm.corpus import per_worker, saved, text_slices
 from commentmill.llm.exchange import best_classes, log_likelihood
-from commentmill.llm.words import ranges, scramble
+from commentmill.llm.words import KeyIndex, ranges, scramble
 
 # Words that were seen once keep their first class. They show the model how unseen words behave.
 MIN_COUNT = 2
@@ -30,19 +30,40 @@ _COUNTING_BYTES = 1 << 22
 _WORDS_AT_ONCE = 1024
 
 
+class _Side(NamedTuple):
+    """A run of ``neighbours`` for each of some words, and how often each stands on this side of the word."""
+
+    run_lengths: np.ndarray
+    neighbours: np.ndarray
+    counts: np.ndarray
+
+    def bounds(self) -> np.ndarray:
+        return np.append(0, np.cumsum(self.run_lengths, dtype=np.int64))
+
+
 class _Bigrams(NamedTuple):
-    """Sorted ``words`` and their first classes. Each has two runs of ``neighbours``: after it, and before it."""
+    """Sorted ``words`` and their first classes. A neighbour is the number of a common word, or else a key."""
 
     words: np.ndarray
     classes: np.ndarray
-    run_lengths: np.ndarray
-    neighbours: np.ndarray
+    after: _Side
+    before: _Side
+
+
+class _Words(NamedTuple):
+    """The words of a block, sorted by key. ``numbers`` are their places among the common words, or -1."""
+
+    keys: np.ndarray
+    numbers: np.ndarray
+    first_classes: np.ndarray
     counts: np.ndarray
+    with_itself: np.ndarray
 
 
 def exchange_words(
     texts: DataFrame,
     tokens_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    common_keys: np.ndarray,
     n_tokens: int,
     n_classes: int,
     max_sweeps: int,
@@ -51,29 +72,38 @@ def exchange_words(
 
     ``tokens_of`` gives the key and the first class of each token of some texts. Key 0 ends a text and keeps class 0.
     Moves that each gain can lose together. Such a step is made again in halves, so the likelihood never falls.
+    Nearly every block meets the ``common_keys``, so these go by short numbers. They do not change the result.
     """
     spark = texts.sparkSession
     n_blocks = max(-(-n_tokens // _BLOCK_TOKENS), spark.sparkContext.defaultParallelism)
-    pieces = texts.mapInArrow(partial(_count_bigrams, tokens_of, n_blocks), "block long, piece binary")
-    bigrams = pieces.rdd.map(tuple).partitionBy(n_blocks).mapPartitions(_add_up, True).persist(StorageLevel.DISK_ONLY)
+    # The end token's key would pass for a number, so it is the first common word however rare it is.
+    common_keys = np.insert(common_keys[common_keys != 0], 0, 0)
+    common = per_worker(spark, KeyIndex.of, common_keys)
+    pieces = texts.mapInArrow(partial(_count_bigrams, tokens_of, common, n_blocks), "block long, piece binary")
+    dealt = pieces.rdd.map(tuple).partitionBy(n_blocks)
+    bigrams = dealt.mapPartitions(partial(_add_up, common), True).persist(StorageLevel.DISK_ONLY)
     requests = _by_block(bigrams).flatMap(partial(_ask, n_blocks)).partitionBy(n_blocks)
     routes = _by_block(bigrams, requests).mapValues(_routes).partitionBy(n_blocks)
 
-    def step(choose: Callable[[dict], np.ndarray], *state: RDD) -> tuple[RDD, np.ndarray]:
+    def step(choose: Callable[[dict], np.ndarray], *state: RDD) -> tuple[RDD, np.ndarray, np.ndarray]:
         told = _by_block(bigrams, routes, *state).flatMap(partial(_tell, choose)).partitionBy(n_blocks)
-        tables = _by_block(bigrams, told).values().map(partial(_class_pairs, n_classes))
-        return told, tables.fold(np.zeros((n_classes, n_classes)), np.add)
+        common_classes = np.zeros(len(common_keys), np.min_scalar_type(n_classes))
+        for numbers, classes in _by_block(told).values().map(itemgetter("common")).collect():
+            common_classes[numbers] = classes
+        tables = _by_block(bigrams, told).values().map(partial(_class_pairs, common_classes, n_classes))
+        return told, common_classes, tables.fold(np.zeros((n_classes, n_classes)), np.add)
 
     try:
-        state, pairs = step(lambda block: block["bigrams"].classes)
+        state, common_classes, pairs = step(lambda block: block["words"].first_classes)
         for sweep in range(max_sweeps):
             before, shares = state, [(1, 2), (0, 2)]
             while shares:
                 share, n_shares = shares.pop()
-                moved, new_pairs = step(partial(_move, pairs, sweep, share, n_shares), state)
+                move = partial(_move, common_classes, pairs, sweep, share, n_shares)
+                moved, new_classes, new_pairs = step(move, state)
                 gain = log_likelihood(new_pairs) - log_likelihood(pairs)
                 if gain > 0:
-                    state, pairs = moved, new_pairs
+                    state, common_classes, pairs = moved, new_classes, new_pairs
                 elif gain < 0 and n_shares < n_tokens:
                     shares += [(share + n_shares, 2 * n_shares), (share, 2 * n_shares)]
             if state is before:
@@ -117,52 +147,111 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places[encoded.indices.to_numpy()]
 
 
-def _count_bigrams(tokens_of: Callable, n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def _packed(*arrays: np.ndarray) -> bytes:
+    """Unsigned integers, compressed. Bytes of equal weight are put together, as the high ones are mostly zero."""
+    narrow = list(map(_narrow, arrays))
+    planes = np.concatenate([values.view(np.uint8).reshape(-1, values.itemsize).T.ravel() for values in narrow])
+    shapes = [(values.itemsize, len(values)) for values in narrow]
+    return pickle.dumps((shapes, pa.compress(planes, "zstd", asbytes=True)))
+
+
+def _unpacked(packed: bytes) -> Iterator[np.ndarray]:
+    shapes, compressed = pickle.loads(packed)
+    planes = np.frombuffer(pa.decompress(compressed, sum(width * size for width, size in shapes), "zstd"), np.uint8)
+    for width, size in shapes:
+        own, planes = planes[: width * size], planes[width * size :]
+        yield np.stack(list(own.reshape(width, size)), axis=1).ravel().view(f"u{width}")
+
+
+def _count_bigrams(
+    tokens_of: Callable, common: Callable[[], KeyIndex], n_blocks: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, _COUNTING_BYTES):
-        keys, token_classes = tokens_of(rows["text"])
-        words, right = _numbered(keys)
-        left, classes = np.roll(right, 1), np.zeros(len(words), token_classes.dtype)
-        classes[right] = token_classes
-        cells = np.concatenate([2 * left * len(words) + right, (2 * right + 1) * len(words) + left])
-        cells, counts = np.unique(cells, return_counts=True)
-        runs, neighbours = np.divmod(cells, len(words))
-        lengths = np.bincount(runs).reshape(-1, 2)
-        numbers, pieces = [], []
-        for number, start, stop in _block_ranges(words, n_blocks):
-            own, met = slice(start, stop), slice(*np.searchsorted(runs, [2 * start, 2 * stop]))
-            piece = words[own], classes[own], _narrow(lengths[own]), words[neighbours[met]], _narrow(counts[met])
-            numbers.append(number)
-            pieces.append(pickle.dumps(piece))
-        yield pa.record_batch({"block": numbers, "piece": pieces})
+        yield _pieces(_bigrams_of(*tokens_of(rows["text"]), common()), n_blocks)
 
 
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max())))
+def _bigrams_of(keys: np.ndarray, token_classes: np.ndarray, common: KeyIndex) -> _Bigrams:
+    words, right = _numbered(keys)
+    left, classes = np.roll(right, 1), np.zeros(len(words), token_classes.dtype)
+    classes[right] = token_classes
+    numbers = common.find(words)
+    as_neighbour = np.where(numbers >= 0, numbers.view(np.uint64), words)
+
+    def side(owners: np.ndarray, others: np.ndarray) -> _Side:
+        cells, counts = np.unique(owners << 32 | others, return_counts=True)
+        return _Side(np.bincount(cells >> 32), as_neighbour[cells & 0xFFFFFFFF], _narrow(counts))
+
+    return _Bigrams(words, classes, side(left, right), side(right, left))
+
+
+def _pieces(bigrams: _Bigrams, n_blocks: int) -> pa.RecordBatch:
+    numbers, pieces, sides = [], [], [(side, side.bounds()) for side in (bigrams.after, bigrams.before)]
+    for number, start, stop in _block_ranges(bigrams.words, n_blocks):
+        arrays = [bigrams.words[start:stop], bigrams.classes[start:stop]]
+        for side, bounds in sides:
+            runs = slice(bounds[start], bounds[stop])
+            arrays += side.run_lengths[start:stop], side.neighbours[runs], side.counts[runs]
+        numbers.append(number)
+        pieces.append(_packed(*arrays))
+    return pa.record_batch({"block": numbers, "piece": pieces})
 
 
-def _add_up(pieces: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
-    """Merge each block's pieces as they come. From here on, its neighbours are places in its list of keys ``met``."""
+def _add_up(common: Callable[[], KeyIndex], pieces: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
+    """Merge each block's pieces as they come."""
     waiting, unmerged = defaultdict(list), defaultdict(int)
     for number, piece in pieces:
-        waiting[number].append(_Bigrams(*pickle.loads(piece)))
-        unmerged[number] += len(waiting[number][-1].counts)
-        if unmerged[number] > max(_BLOCK_TOKENS, len(waiting[number][0].counts)):
-            waiting[number], unmerged[number] = [_merged(waiting[number])], 0
+        words, classes, *sides = _unpacked(piece)
+        waiting[number].append(_Bigrams(words.astype(np.uint64), classes, _Side(*sides[:3]), _Side(*sides[3:])))
+        unmerged[number] += len(waiting[number][-1].after.counts)
+        if unmerged[number] > max(_BLOCK_TOKENS, len(waiting[number][0].after.counts)):
+            waiting[number], unmerged[number] = [_merged(waiting[number], common().size)], 0
     for number in list(waiting):
-        bigrams = _merged(waiting.pop(number))
-        met, places = _numbered(bigrams.neighbours)
-        yield number, ("bigrams", bigrams._replace(neighbours=_narrow(places)))
-        yield number, ("met", met)
-
-
-def _merged(pieces: list[_Bigrams]) -> _Bigrams:
-    joined = _Bigrams(*map(np.concatenate, zip(*pieces)))
-    words, firsts, places = np.unique(joined.words, return_index=True, return_inverse=True)
-    met, cells = _numbered(joined.neighbours)
-    cells += np.repeat((2 * places[:, None] + [0, 1]) * len(met), joined.run_lengths.ravel())
-    cells, places = np.unique(cells, return_inverse=True)
-    lengths, counts = np.bincount(cells // len(met)).reshape(-1, 2), np.bincount(places, joined.counts)
-    return _Bigrams(words, joined.classes[firsts], lengths, met[cells % len(met)], _narrow(counts))
+        for part in _block_parts(_merged(waiting.pop(number), common().size), common()).items():
+            yield number, part
+
+
+def _merged(pieces: list[_Bigrams], n_common: int) -> _Bigrams:
+    words, classes, after, before = zip(*pieces)
+    words, firsts, places = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
+
+    def added(sides: tuple[_Side, ...]) -> _Side:
+        joined = _Side(*map(np.concatenate, zip(*sides)))
+        _, columns = _renumbered(joined.neighbours, n_common)
+        cells = np.repeat(places << 32, joined.run_lengths) | columns
+        order = np.argsort(cells)
+        cells = cells[order]
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        counts = np.add.reduceat(joined.counts[order], starts, dtype=np.int64)
+        return _Side(np.bincount(cells[starts] >> 32), joined.neighbours[order[starts]], _narrow(counts))
+
+    return _Bigrams(words, np.concatenate(classes)[firsts], added(after), added(before))
+
+
+def _renumbered(neighbours: np.ndarray, n_common: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the rare neighbours, and the place of each neighbour among the common words and those."""
+    places, is_rare = neighbours.astype(np.int32), neighbours >= n_common
+    met, among_rare = _numbered(neighbours[is_rare].astype(np.uint64))
+    places[is_rare] = n_common + among_rare
+    return met, places
+
+
+def _block_parts(bigrams: _Bigrams, common: KeyIndex) -> dict:
+    """What a block keeps. From here on, its neighbours are places among the common words and its rare keys ``met``."""
+    words, classes, after, before = bigrams
+    numbers, firsts = common.find(words), after.bounds()[:-1]
+    is_itself = np.repeat(np.where(numbers >= 0, numbers.view(np.uint64), words), after.run_lengths) == after.neighbours
+    sums = (np.add.reduceat(counts, firsts, dtype=np.int64) for counts in (after.counts, after.counts * is_itself))
+    met, places = _renumbered(np.concatenate([after.neighbours, before.neighbours]), common.size)
+    return {
+        "words": _Words(words, numbers.astype(np.int32), classes, *map(_narrow, sums)),
+        "met": met,
+        "after": _packed(*after._replace(neighbours=places[: len(after.counts)])),
+        "before": _packed(*before._replace(neighbours=places[len(after.counts) :])),
+    }
 
 
 def _ask(n_blocks: int, numbered: tuple[int, dict]) -> Iterator[tuple]:
@@ -173,60 +262,56 @@ def _ask(n_blocks: int, numbered: tuple[int, dict]) -> Iterator[tuple]:
 
 def _routes(block: dict) -> tuple[str, dict]:
     """Which of its words the block has to tell each other block about."""
-    words = block["bigrams"].words
+    words = block["words"].keys
     return "routes", {asker: _narrow(np.searchsorted(words, keys)) for asker, keys in _messages(block).items()}
 
 
 def _tell(choose: Callable[[dict], np.ndarray], numbered: tuple[int, dict]) -> Iterator[tuple]:
     number, block = numbered
-    classes = _narrow(choose(block))
+    classes, numbers = _narrow(choose(block)), block["words"].numbers
     yield number, ("classes", classes)
+    yield number, ("common", (numbers[numbers >= 0], classes[numbers >= 0]))
     for asker, places in block["routes"].items():
         yield asker, (number, classes[places])
 
 
-def _met_classes(block: dict) -> np.ndarray:
-    return np.concatenate(list(_messages(block).values()))
-
-
-def _first_places(bigrams: _Bigrams) -> np.ndarray:
-    lengths = bigrams.run_lengths.sum(axis=1)
-    return np.cumsum(lengths) - lengths
+def _by_class(common_classes: np.ndarray, block: dict, name: str) -> _Side:
+    """One side of the block's words, with classes in place of the neighbours."""
+    side, classes = _Side(*_unpacked(block[name])), np.concatenate([common_classes, *_messages(block).values()])
+    return side._replace(neighbours=classes.take(side.neighbours))
 
 
-def _word_counts(bigrams: _Bigrams) -> np.ndarray:
-    return np.add.reduceat(bigrams.counts, _first_places(bigrams), dtype=np.int64) // 2
+def _class_pairs(common_classes: np.ndarray, n_classes: int, block: dict) -> np.ndarray:
+    after = _by_class(common_classes, block, "after")
+    cells = np.repeat(block["classes"].astype(np.int64) * n_classes, after.run_lengths)
+    cells += after.neighbours
+    return np.bincount(cells, after.counts, n_classes**2).reshape(n_classes, n_classes)
 
 
-def _class_pairs(n_classes: int, block: dict) -> np.ndarray:
-    bigrams = block["bigrams"]
-    followers = bigrams.run_lengths[:, 0]
-    places = ranges(_first_places(bigrams), followers)
-    cells = np.repeat(block["classes"].astype(np.int64) * n_classes, followers)
-    cells += _met_classes(block).take(bigrams.neighbours[places])
-    return np.bincount(cells, bigrams.counts[places], n_classes**2).reshape(n_classes, n_classes)
-
-
-def _move(pairs: np.ndarray, sweep: int, share: int, n_shares: int, block: dict) -> np.ndarray:
+def _move(
+    common_classes: np.ndarray, pairs: np.ndarray, sweep: int, share: int, n_shares: int, block: dict
+) -> np.ndarray:
     """The block's classes, with each word of this share in the best one. Every sweep deals the shares anew."""
-    bigrams, classes, n_classes = block["bigrams"], block["classes"].astype(np.int64), len(pairs)
-    firsts, met_classes = _first_places(bigrams), _met_classes(block)
-    in_share = scramble(bigrams.words + sweep) % n_shares == share
-    movable = np.flatnonzero(in_share & (bigrams.words != 0) & (_word_counts(bigrams) >= MIN_COUNT))
+    words, classes = block["words"], block["classes"].astype(np.int64)
+    in_share = scramble(words.keys + sweep) % n_shares == share
+    movable = np.flatnonzero(in_share & (words.keys != 0) & (words.counts >= MIN_COUNT))
+    sides = [_by_class(common_classes, block, name) for name in ("after", "before")]
+    bounds = [side.bounds() for side in sides]
     for start in range(0, len(movable), _WORDS_AT_ONCE):
         some = movable[start : start + _WORDS_AT_ONCE]
-        lengths = bigrams.run_lengths[some]
-        places = ranges(firsts[some], lengths.sum(axis=1))
-        cells = np.repeat(np.arange(lengths.size) * n_classes, lengths.ravel())
-        cells += met_classes.take(bigrams.neighbours[places])
-        contexts = np.bincount(cells, bigrams.counts[places], lengths.size * n_classes).reshape(-1, 2, n_classes)
-        owners = np.repeat(np.arange(len(some)), lengths.sum(axis=1))
-        is_itself = block["met"].take(bigrams.neighbours[places]) == bigrams.words[some][owners]
-        with_itself = np.bincount(owners[is_itself], bigrams.counts[places[is_itself]], len(some)) / 2
-        classes[some] = best_classes(contexts, with_itself, classes[some], pairs)
+        contexts = np.stack([_contexts(*bounded, some, len(pairs)) for bounded in zip(sides, bounds)], axis=1)
+        classes[some] = best_classes(contexts, words.with_itself[some], classes[some], pairs)
     return classes
 
 
+def _contexts(side: _Side, bounds: np.ndarray, words: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class stands on this side of each of some words."""
+    lengths = bounds[words + 1] - bounds[words]
+    places = ranges(bounds[words], lengths)
+    cells = np.repeat(np.arange(len(words)) * n_classes, lengths) + side.neighbours.take(places)
+    return np.bincount(cells, side.counts.take(places), len(words) * n_classes).reshape(-1, n_classes)
+
+
 def _word_lists(block: dict) -> tuple[list, list, list]:
-    bigrams = block["bigrams"]
-    return bigrams.words.view(np.int64).tolist(), _word_counts(bigrams).tolist(), block["classes"].tolist()
+    words = block["words"]
+    return words.keys.view(np.int64).tolist(), words.counts.tolist(), block["classes"].tolist()

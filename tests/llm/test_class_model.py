@@ -7,12 +7,14 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from commentmill.llm.class_model import fit_class_model, score_texts
 from commentmill.llm.exchange import best_classes, class_bigrams, exchange_clusters, log_likelihood
 from commentmill.llm.queries import class_model_scores
 from commentmill.llm.queries_sql import UNIGRAM_SCORES
-from tests.llm.texts import ODD_ROWS, by_id, documents, lower_words
+from commentmill.llm.sums import run_sums
+from tests.llm.texts import ODD_ROWS, by_id, documents, lower_words, prose
 from tests.support import assert_rows
 
 GRAMMAR = [["the", "a", "every"], ["cat", "dog", "fox", "hen"], ["sees", "likes", "fears"]]
@@ -54,6 +56,33 @@ def test_words_of_any_rank_are_placed_by_their_neighbours_although_they_end_alik
     assert set(model.classes_of(nouns)).isdisjoint(model.classes_of(verbs))
 
 
+def test_runs_of_any_length_add_up_their_rows():
+    chance = np.random.default_rng(0)
+    table, lengths = chance.random((50, 3)), chance.integers(0, 100, 600)
+    rows = chance.integers(0, 50, lengths.sum())
+    expected = [table[run].sum(axis=0) for run in np.split(rows, np.cumsum(lengths)[:-1])]
+    np.testing.assert_allclose(run_sums(table, rows, lengths), expected)
+
+
+def test_bigrams_travel_in_fewer_bytes_than_their_text(spark, monkeypatch):
+    texts, mapped, map_in_arrow = [prose(seed, 5000) for seed in range(8)], [], DataFrame.mapInArrow
+
+    def noted(*arguments):
+        mapped.append(map_in_arrow(*arguments))
+        return mapped[-1]
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", noted)
+    fit_class_model(documents(spark, texts), max_sweeps=0)
+    (pieces,) = (rows for rows in mapped if "piece" in rows.columns)
+    assert pieces.agg(F.sum(F.length("piece"))).first()[0] < sum(map(len, texts))
+
+
+def test_the_classes_do_not_depend_on_how_many_words_are_broadcast(spark):
+    docs = documents(spark, [prose(seed, 500) for seed in range(8)])
+    few, many = (fit_class_model(docs, 6, 30, max_sweeps=1, max_common_words=limit) for limit in (50, 10_000))
+    assert_rows(few.words, many.words)
+
+
 def test_parts_of_speech_are_found_and_word_order_matters(spark):
     model = fit_class_model(documents(spark, map(sentence, range(300))), n_classes=4)
     assert sorted(sorted(set(model.classes_of(words))) for words in GRAMMAR) == [[1], [2], [3]]
