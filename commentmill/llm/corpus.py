@@ -1,24 +1,18 @@
 """How the corpus operators hand texts to Python, keep intermediate results, and treat ids."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from commentmill.runtime import storage
-from commentmill.runtime.sizing import broadcast_if_small
+from commentmill.runtime.sizing import SLICE_BYTES, broadcast_if_small, slice_bounds
 
-# Working arrays are many times the size of their text, so a task takes its batches in slices of about this size.
-SLICE_BYTES = 1 << 19
-# What a row counts besides its text, so that a slice of empty texts is bounded too.
-_ROW_BYTES = 128
 _DRAWS = 1 << 40
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -40,13 +34,6 @@ def text_column(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias("text")
 
 
-def slice_bounds(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive ranges of whole texts. Each holds about ``slice_bytes``, or more if its last text is long."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
-    return [slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)])]
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut by the size of their ``text`` column."""
     for batch in batches:

@@ -5,6 +5,7 @@ import re
 import string
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -134,3 +135,17 @@ def test_vocabulary_files(spark, tmp_path):
 def test_a_vocabulary_needs_its_special_tokens(spark):
     with pytest.raises(ValueError, match=r"lacks \[CLS\], \[SEP\]"):
         WordPiece(spark, {"[UNK]": 0, "a": 1})
+
+
+def test_words_without_pieces_do_not_count_towards_the_limit(spark, tokenizer):
+    texts = ["\t " * 700 + "a " * 600, "b " * 600, " " * 600 + "b"]
+    assert ids_of(spark, tokenizer, texts) == [[101, *[104] * 510, 102], [101, *[105] * 510, 102], [101, 105, 102]]
+
+
+def test_a_large_batch_is_tokenized_in_less_memory_than_its_text(tokenizer):
+    texts = pa.array(["The unaffable! " * 1000, None] * 3000)
+    before, n_rows = pa.total_allocated_bytes(), 0
+    for tokens in tokenizer.text_function(BRACE_FORM).func(iter([texts])):
+        assert pa.total_allocated_bytes() - before < texts.nbytes
+        n_rows += len(tokens)
+    assert n_rows == len(texts)
