@@ -149,3 +149,11 @@ def test_a_large_batch_is_tokenized_in_less_memory_than_its_text(tokenizer):
         assert pa.total_allocated_bytes() - before < texts.nbytes
         n_rows += len(tokens)
     assert n_rows == len(texts)
+
+
+def test_the_sql_function_keeps_rows_and_ids_together_across_the_slices_of_a_batch(spark, tokenizer):
+    texts = ["a " * (place % 7) + " " * 10_000 for place in range(500)]
+    assert len(list(tokenizer.text_function(JSON_FORM).func(iter([pa.array(texts)])))) > 1
+    tokenizer.register("sliced")
+    rows = comments(spark, texts).coalesce(1).selectExpr("place", "sliced(comment_text).input_ids")
+    assert_rows(rows, [(place, json.dumps([101, *[104] * (place % 7), 102])) for place in range(500)])
