@@ -12,6 +12,8 @@ from commentmill.sources.lake import DELTA_LOG, commit_lines
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 _MESSAGES_PER_BATCH_AND_CORE = 100_000
+# A row in memory can be tens of times its size in Parquet, so the tasks that sort rows are sized by their number.
+_ROWS_PER_SORT = 250_000
 # Each line of a commit can add a whole data file, so a little log makes a large micro-batch.
 LOG_BYTES_PER_BATCH = 16 << 20
 
@@ -69,8 +71,10 @@ def replay_in_order(
     """
     cores, folder = spark.sparkContext.defaultParallelism, storage.work_folder(spark, "replay")
     deliveries = max(math.ceil(storage.size_in_bytes(spark, path) / (batch_bytes or _batch_bytes(spark))), 1)
-    ranges = spark.read.schema(schema).parquet(storage.literal(path)).repartitionByRange(deliveries * cores, order_by)
-    delivery = F.floor(F.spark_partition_id() / cores)
+    rows = spark.read.schema(schema).parquet(storage.literal(path))
+    ranges_per_delivery = max(math.ceil(rows.count() / deliveries / _ROWS_PER_SORT), cores)
+    ranges = rows.repartitionByRange(deliveries * ranges_per_delivery, order_by)
+    delivery = F.floor(F.spark_partition_id() / ranges_per_delivery)
     ranges.withColumn("delivery", delivery).write.parquet(f"{folder}/waiting", partitionBy="delivery")
     storage.make_folder(spark, f"{folder}/inbox")
     stream = spark.readStream.schema(schema).parquet(f"{storage.literal(folder)}/inbox/*")

@@ -174,6 +174,21 @@ def test_a_replay_in_several_micro_batches_gives_the_same_rows(spark, odd_data,
     assert_rows(query(spark, odd_data.path, batch_bytes=200_000), odd_data.sql(statement))
 
 
+def test_a_table_that_compresses_well_is_replayed_in_ranges_of_bounded_size(spark, tmp_path):
+    path, n_rows = str(tmp_path / "table"), 600_000 * spark.sparkContext.defaultParallelism
+    spark.range(n_rows).select((F.col("id") % 10_000).alias("tick")).write.parquet(path)
+    sizes = []
+
+    def note(batch, batch_id):
+        sizes.extend(count for _, count in batch.groupBy("file_path").count().collect())
+
+    for stream in replay_in_order(spark, path, "tick long", "tick"):
+        writer = stream.select("_metadata.file_path").writeStream.foreachBatch(note).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert sum(sizes) == n_rows
+    assert max(sizes) < 400_000
+
+
 def test_a_large_table_is_replayed_in_order(spark, odd_data, tmp_path):
     path, spans = table_path(odd_data.path, "metric_samples"), []
 
