@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentmill.llm import latent_space
-from commentmill.llm.corpus import describe_texts, per_worker, sampled, saved, text_column, without_ids
-from commentmill.llm.latent_space import PASSAGE_WORDS, STRIDE, Passages
+from commentmill.llm.corpus import describe_texts, per_worker, saved, text_column, without_ids
+from commentmill.llm.latent_space import PASSAGE_WORDS, Passages
 from commentmill.llm.words import KeyIndex, Words, window_keys
 from commentmill.operators.ordering import Ordering, running_totals
 from commentmill.runtime.sizing import collect_bounded, local_frame
@@ -40,8 +40,8 @@ class LeakSearch:
     missing answer. Fewer than ``min_common_words`` in order are chance, unless they are the whole item. Whatever the
     item's length, ``quoted_words`` of it in a row are a leak too, as is ``passage_share`` of a passage in order.
 
-    The latent space is fitted on the items and on a sample of about ``fit_passages`` of the corpus. Word frequencies
-    and the search cover all of it. ``block_bytes`` of item text are searched at a time.
+    The latent space is fitted on all passages of the items and of the corpus. ``block_bytes`` of item text are
+    searched at a time.
     """
 
     rank: int = 256
@@ -51,7 +51,6 @@ class LeakSearch:
     reworded_share: float = 0.4
     min_common_words: int = 8
     closing_words: int = 3
-    fit_passages: int = 20_000
     block_bytes: int = 1 << 19
     quoted_words: int = 16
     passage_share: float = 0.85
@@ -107,13 +106,12 @@ def _search_block(texts: DataFrame, items: pa.RecordBatch, search: LeakSearch) -
     # A word that no item has cannot make a passage more like one, so the items' words are the vocabulary.
     term_keys = np.unique(Words.without_punctuation(items["text"]).keys())
     vocabulary = KeyIndex.of(term_keys)
-    idf, n_words = latent_space.inverse_frequencies(texts.select("text"), vocabulary)
+    corpus = texts.select("text")
+    idf, _ = latent_space.inverse_frequencies(corpus, vocabulary)
 
-    share = search.fit_passages * STRIDE / max(n_words, 1)
-    sample = saved(texts.where(sampled(share, "doc_id", "text")).select("text"))
-    # The sample weighs as much in all as the items, however many of either there are.
-    sample_weight = math.sqrt(len(items) / max(sample.count(), len(items)))
-    background = latent_space.passage_table(sample, vocabulary, idf).withColumn("scale", F.col("scale") * sample_weight)
+    # The corpus weighs as much in all as the items, however many of either there are.
+    weight = math.sqrt(len(items) / max(corpus.count(), len(items)))
+    background = latent_space.passage_table(corpus, vocabulary, idf).withColumn("scale", F.col("scale") * weight)
     item_texts = local_frame(spark, zip(items["text"].to_pylist()), "text string")
     passages = saved(latent_space.passage_table(item_texts, vocabulary, idf).union(background))
     term_vectors = latent_space.weighted_by(idf, latent_space.term_directions(passages, idf, search.rank))

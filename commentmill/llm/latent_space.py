@@ -4,7 +4,7 @@ A passage is a row of term numbers, in which -1 stands for padding and for words
 are indexed by term end with a row of zeros, so those contribute nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from commentmill.llm.corpus import lists_of, text_slices
+from commentmill.llm.sums import run_sums
 from commentmill.llm.words import KeyIndex, Words, ranges
 from commentmill.runtime.sizing import collect_bounded
 
@@ -20,8 +21,11 @@ STRIDE = 16
 _OVERSAMPLING = 16
 # So many passages' vectors fit a processor's cache.
 _PASSAGES_AT_ONCE = 256
-_TERMS_PER_BLOCK = 512
-_MAX_PRODUCT_TASKS = 64
+# So many rows of the tasks' products meet to be added up, however many tasks there are.
+_ROWS_PER_SUM = 1 << 12
+# A table of all pairs of so many terms takes 64 MB.
+_MAX_PAIRED_TERMS = 1 << 12
+_TERMS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -78,17 +82,21 @@ def inverse_frequencies(texts: DataFrame, vocabulary: KeyIndex) -> tuple[np.ndar
 
 
 def passage_table(texts: DataFrame, vocabulary: KeyIndex, idf: np.ndarray) -> DataFrame:
-    """The ``terms`` of each passage that has any, with the ``scale`` that gives each text a TF-IDF energy of 1."""
+    """The sorted ``terms`` of each passage that has any, and the ``scale`` that gives a text a TF-IDF energy of 1."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = Words.without_punctuation(rows["text"])
             passages = Passages.of(vocabulary.find(words.keys()), words.counts)
-            repeats = (passages.terms[:, :, None] == passages.terms[:, None, :]).sum(axis=2)
-            energy = (repeats * idf[passages.terms] ** 2).sum(axis=1) * np.bincount(passages.owners)[passages.owners]
-            terms = passages.terms[energy > 0]
-            lists = lists_of(terms.ravel(), np.full(len(terms), PASSAGE_WORDS))
-            yield pa.record_batch({"terms": lists, "scale": energy[energy > 0] ** -0.5})
+            in_order = np.sort(passages.terms, axis=1)
+            places = np.flatnonzero(in_order >= 0)
+            owners, terms = places // PASSAGE_WORDS, in_order.take(places)
+            firsts = np.flatnonzero(np.diff(owners << 32 | terms, prepend=-1))
+            weights = np.diff(firsts, append=len(terms)) * idf[terms[firsts]]
+            lengths, energy = np.bincount(owners), np.bincount(owners[firsts], weights**2)
+            kept = np.flatnonzero(lengths)
+            scale = (energy[kept] * np.bincount(passages.owners)[passages.owners[kept]]) ** -0.5
+            yield pa.record_batch({"terms": lists_of(terms, lengths[kept]), "scale": scale})
 
     return texts.mapInArrow(cut, "terms array<int>, scale double")
 
@@ -116,25 +124,62 @@ def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np
     """AᵀA times the basis."""
     context = passages.sparkSession.sparkContext
     term_vectors, (n_terms, width) = context.broadcast(weighted_by(idf, basis)), basis.shape
+    step = max(_ROWS_PER_SUM // context.defaultParallelism, 1)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((width, n_terms))
-        for batch in batches:
-            terms = batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-            images = project(terms, term_vectors.value) * batch["scale"].to_numpy()[:, None] ** 2
-            rows, known = np.nonzero(terms >= 0)[0], terms[terms >= 0].astype(np.intp)
-            for sums, image in zip(product, np.ascontiguousarray(images.T)):
-                sums += np.bincount(known, image[rows], n_terms)
-        product *= idf[:-1]
-        for first in range(0, n_terms, _TERMS_PER_BLOCK):
-            yield pa.record_batch({"first": [first], "sums": [product.T[first : first + _TERMS_PER_BLOCK].tobytes()]})
+        method = _product_by_pairs if n_terms <= _MAX_PAIRED_TERMS else _product_by_passages
+        product = method(map(_weighted_terms, batches), term_vectors.value[:-1]) * idf[:-1, None]
+        for first in range(0, n_terms, step):
+            yield pa.record_batch({"first": [first], "sums": [product[first : first + step].tobytes()]})
 
     def add_up(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part) for part in sorted(parts["sums"].to_pylist()))
         return pa.table({"first": parts["first"][:1], "sums": [total.astype(np.float32).tobytes()]})
 
     schema = "first long, sums binary"
-    parts = passages.coalesce(min(context.defaultParallelism, _MAX_PRODUCT_TASKS)).mapInArrow(multiply, schema)
+    parts = passages.coalesce(context.defaultParallelism).mapInArrow(multiply, schema)
     blocks = parts.groupBy("first").applyInArrow(add_up, schema).toArrow().sort_by("first")
     term_vectors.destroy()
     return np.frombuffer(b"".join(blocks["sums"].to_pylist()), np.float32).reshape(n_terms, width)
+
+
+def _weighted_terms(passages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some passages end to end, how many each passage has, and the square of its scale."""
+    terms = passages["terms"]
+    return terms.flatten().to_numpy(), terms.value_lengths().to_numpy(), passages["scale"].to_numpy() ** 2
+
+
+def _product_by_passages(batches: Iterable[tuple], vectors: np.ndarray) -> np.ndarray:
+    """Add up the vectors of each passage's terms, and then those sums for the passages of each term."""
+    product = np.zeros(vectors.shape)
+    for terms, lengths, weights in batches:
+        images = run_sums(vectors, terms, lengths)
+        images *= weights.astype(images.dtype)[:, None]
+        by_term = np.argsort(terms.astype(np.min_scalar_type(len(vectors))), kind="stable")
+        users = np.repeat(np.arange(len(lengths)), lengths)[by_term]
+        product += run_sums(images, users, np.bincount(terms, minlength=len(vectors)))
+    return product
+
+
+def _product_by_pairs(batches: Iterable[tuple], vectors: np.ndarray) -> np.ndarray:
+    """The same product, several times faster, from a triangular table of the terms that share a passage."""
+    all_terms = np.arange(len(vectors))
+    row_starts = np.cumsum(all_terms)
+    triangle = np.zeros(row_starts[-1] + len(vectors))
+    for terms, lengths, weights in batches:
+        triangle[row_starts + all_terms] += np.bincount(terms, np.repeat(weights / 2, lengths), len(vectors))
+        order = np.argsort(-lengths)
+        firsts, weights = (np.cumsum(lengths) - lengths)[order], weights[order]
+        by_place = terms.take(np.arange(PASSAGE_WORDS)[:, None] + firsts, mode="clip").astype(np.intp)
+        for place in range(1, PASSAGE_WORDS):
+            n_longer = np.count_nonzero(lengths > place)
+            cells = row_starts[by_place[place, :n_longer]] + by_place[:place, :n_longer]
+            np.add.at(triangle, cells.ravel(), np.tile(weights[:n_longer], place))
+    product, vectors = np.zeros(vectors.shape), vectors.astype(float)
+    for first in range(0, len(vectors), _TERMS_AT_ONCE):
+        stop = min(first + _TERMS_AT_ONCE, len(vectors))
+        rows = np.zeros((stop - first, stop))
+        rows[all_terms[:stop] <= all_terms[first:stop, None]] = triangle[row_starts[first] : stop * (stop + 1) // 2]
+        product[first:stop] += rows @ vectors[:stop]
+        product[:stop] += rows.T @ vectors[first:stop]
+    return product

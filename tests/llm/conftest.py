@@ -2,6 +2,7 @@
 
 import pytest
 
+from commentmill.llm import latent_space
 from commentmill.runtime.sizing import local_frame
 from tests.llm.texts import CLASHING_COLUMNS, DOCUMENT, ODD_ROWS
 
@@ -16,3 +17,16 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return local_frame(spark, [], DOCUMENT)
+
+
+@pytest.fixture
+def fitted_passages(monkeypatch):
+    """How many passages each latent space is fitted on during the test."""
+    counts, term_directions = [], latent_space.term_directions
+
+    def counted(passages, *arguments):
+        counts.append(passages.count())
+        return term_directions(passages, *arguments)
+
+    monkeypatch.setattr(latent_space, "term_directions", counted)
+    return counts

@@ -51,6 +51,23 @@ def test_the_randomised_svd_captures_as_much_as_the_exact_one(spark):
     assert ((matrix[:, :-1] @ directions) ** 2).sum() > 0.95 * (np.linalg.svdvals(matrix)[:20] ** 2).sum()
 
 
+@pytest.mark.parametrize("n_terms", [300, 5000])
+def test_the_directions_span_the_passages_whatever_the_size_of_the_vocabulary(spark, n_terms):
+    chance = np.random.default_rng(0)
+    used, idf = chance.choice(n_terms, 60, replace=False), np.append(1 + chance.random(n_terms), 0)
+    rows = [(sorted(chance.choice(used, length).tolist()), 0.5 + chance.random()) for length in range(2, 33, 2)]
+    matrix = np.stack([np.bincount(terms, idf[terms] * scale, n_terms) for terms, scale in rows])
+    directions = latent_space.term_directions(local_frame(spark, rows, "terms array<int>, scale double"), idf, rank=5)
+    np.testing.assert_allclose(np.linalg.norm(matrix @ directions, axis=0), np.linalg.svdvals(matrix)[:5], rtol=1e-4)
+
+
+def test_the_latent_space_is_fitted_on_every_passage(spark, fitted_passages):
+    item = prose("item", 32)
+    docs = documents(spark, [f"{words_of(item)[0]} {'other ' * 15}" * 101] * 300)
+    flag_contaminated(docs, local_frame(spark, [(1, item)], ITEM))
+    assert fitted_passages == [300 * 100 + 1]
+
+
 def test_exactly_the_sample_documents_that_hold_an_item_are_flagged(spark, data):
     expected = data.sql("SELECT DISTINCT doc_id FROM documents JOIN benchmark b ON contains(documents.text, b.text)")
     assert expected.num_rows > 10
