@@ -9,7 +9,7 @@ from commentmill.llm.queries import corpus_table
 from commentmill.llm.token_files import read_token_files
 from commentmill.runtime.session import session_settings
 from commentmill.runtime.storage import stored
-from tests.llm.texts import prose, words_of
+from tests.llm.texts import documents, prose, words_of
 
 
 def results_by_stage(spark, folder, output):
@@ -58,6 +58,14 @@ def test_odd_rows_pass_through_every_stage(spark, odd_docs, tmp_path):
     assert ids(read_token_files(spark, token_folder).collect()) == ids(encoded) == ids(mixed)
 
 
+def test_leaks_are_sought_in_a_space_fitted_on_every_passage(spark, fitted_passages, tmp_path):
+    clean = f"{words_of(prose(7, 30))[0]} {'other ' * 15}" * 101
+    docs = documents(spark, [clean] * 300 + [prose(7, 30)])
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, write_tables(docs, tmp_path))
+    assert fitted_passages == [300 * 100 + 2]
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(300))
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, no_docs, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(no_docs, tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
