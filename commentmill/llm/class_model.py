@@ -27,6 +27,7 @@ from commentmill.llm.corpus import (
 from commentmill.llm.exchange import exchange_clusters
 from commentmill.llm.word_exchange import exchange_words
 from commentmill.llm.words import KeyIndex, Words, ranges, span_keys
+from commentmill.runtime.memory import releasing_memory
 from commentmill.runtime.sizing import collect_bounded, local_frame
 
 ENDING_BYTES = 3
@@ -101,7 +102,7 @@ def fit_class_model(
     if n_classes < 2:
         raise ValueError("the end token needs a class, and the words at least one more")
     texts = docs.select(text_column())
-    counted = texts.mapInArrow(_count_words, "key long, ending long, count long")
+    counted = texts.mapInArrow(releasing_memory(_count_words), "key long, ending long, count long")
     vocabulary = saved(counted.groupBy("key").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
 
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING).alias("level")
@@ -233,9 +234,9 @@ def _unit_bigrams(texts: DataFrame, unit_keys: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(table)
         yield from pa.table({"cell": cells, "count": table[cells]}).to_batches(max_chunksize=1 << 16)
 
-    counted = texts.mapInArrow(count_pairs, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    counted = texts.mapInArrow(releasing_memory(count_pairs), "cell long, count long").groupBy("cell").sum("count")
     bigrams = np.zeros(n_units * n_units)
-    for cells in counted.to_batches():
+    for cells in counted.toArrow().to_batches():
         bigrams[cells[0].to_numpy()] = cells[1].to_numpy()
     return bigrams.reshape(n_units, n_units)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from commentmill.llm.corpus import per_worker, saved, text_slices
 from commentmill.llm.exchange import best_classes, log_likelihood
 from commentmill.llm.words import KeyIndex, ranges, scramble
+from commentmill.runtime.memory import releasing_memory
 
 # Words that were seen once keep their first class. They show the model how unseen words behave.
 MIN_COUNT = 2
@@ -79,9 +80,9 @@ def exchange_words(
     # The end token's key would pass for a number, so it is the first common word however rare it is.
     common_keys = np.insert(common_keys[common_keys != 0], 0, 0)
     common = per_worker(spark, KeyIndex.of, common_keys)
-    pieces = texts.mapInArrow(partial(_count_bigrams, tokens_of, common, n_blocks), "block long, piece binary")
-    dealt = pieces.rdd.map(tuple).partitionBy(n_blocks)
-    bigrams = dealt.mapPartitions(partial(_add_up, common), True).persist(StorageLevel.DISK_ONLY)
+    count = releasing_memory(partial(_count_bigrams, tokens_of, common, n_blocks))
+    dealt = texts.mapInArrow(count, "block long, piece binary").rdd.map(tuple).partitionBy(n_blocks)
+    bigrams = dealt.mapPartitions(releasing_memory(partial(_add_up, common)), True).persist(StorageLevel.DISK_ONLY)
     requests = _by_block(bigrams).flatMap(partial(_ask, n_blocks)).partitionBy(n_blocks)
     routes = _by_block(bigrams, requests).mapValues(_routes).partitionBy(n_blocks)
 
@@ -94,6 +95,8 @@ def exchange_words(
         return told, common_classes, tables.fold(np.zeros((n_classes, n_classes)), np.add)
 
     try:
+        # A block built in the middle of the task that reads it needs a second Python worker per core, which then stays.
+        bigrams.count()
         state, common_classes, pairs = step(lambda block: block["words"].first_classes)
         for sweep in range(max_sweeps):
             before, shares = state, [(1, 2), (0, 2)]
@@ -127,7 +130,7 @@ def _by_block(*tables: RDD) -> RDD:
 
     # All tables hold pickled batches, yet RDD.union would start a Python worker to pickle each partition again.
     context, together = tables[0].context, reduce(lambda one, other: one.union(other), [rows._jrdd for rows in tables])
-    return RDD(together, context).coalesce(context.defaultParallelism).mapPartitions(gather)
+    return RDD(together, context).coalesce(context.defaultParallelism).mapPartitions(releasing_memory(gather))
 
 
 def _messages(block: dict) -> dict[int, np.ndarray]:
@@ -220,21 +223,28 @@ def _merged(pieces: list[_Bigrams], n_common: int) -> _Bigrams:
 
     def added(sides: tuple[_Side, ...]) -> _Side:
         joined = _Side(*map(np.concatenate, zip(*sides)))
-        _, columns = _renumbered(joined.neighbours, n_common)
-        cells = np.repeat(places << 32, joined.run_lengths) | columns
-        order = np.argsort(cells)
-        cells = cells[order]
-        starts = np.flatnonzero(np.diff(cells, prepend=-1))
-        counts = np.add.reduceat(joined.counts[order], starts, dtype=np.int64)
-        return _Side(np.bincount(cells[starts] >> 32), joined.neighbours[order[starts]], _narrow(counts))
+        order, starts, run_lengths = _equal_bigrams(places, joined, n_common)
+        counts = _narrow(np.add.reduceat(joined.counts[order], starts, dtype=np.int64))
+        return _Side(run_lengths, joined.neighbours[order[starts]], counts)
 
     return _Bigrams(words, np.concatenate(classes)[firsts], added(after), added(before))
 
 
+def _equal_bigrams(owners: np.ndarray, side: _Side, n_common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts the bigrams of some runs, where each distinct one then starts, and how many a word has."""
+    cells = np.repeat(owners << 32, side.run_lengths)
+    cells |= _renumbered(side.neighbours, n_common)[1]
+    order = _narrow(np.argsort(cells))
+    cells = cells[order]
+    starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    word_bounds = np.searchsorted(cells, np.arange(owners.max() + 2) << 32)
+    return order, starts, np.diff(np.searchsorted(starts, word_bounds))
+
+
 def _renumbered(neighbours: np.ndarray, n_common: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the rare neighbours, and the place of each neighbour among the common words and those."""
     places, is_rare = neighbours.astype(np.int32), neighbours >= n_common
-    met, among_rare = _numbered(neighbours[is_rare].astype(np.uint64))
+    met, among_rare = np.unique(neighbours[is_rare].astype(np.uint64), return_inverse=True)
     places[is_rare] = n_common + among_rare
     return met, places
 

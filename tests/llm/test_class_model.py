@@ -6,9 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from commentmill.llm import word_exchange
 from commentmill.llm.class_model import fit_class_model, score_texts
 from commentmill.llm.exchange import best_classes, class_bigrams, exchange_clusters, log_likelihood
 from commentmill.llm.queries import class_model_scores
@@ -77,6 +79,26 @@ def test_bigrams_travel_in_fewer_bytes_than_their_text(spark, monkeypatch):
     assert pieces.agg(F.sum(F.length("piece"))).first()[0] < sum(map(len, texts))
 
 
+def test_blocks_are_stored_before_any_task_reads_them(spark, monkeypatch):
+    reads, reads_by_builder = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    add_up, ask = word_exchange._add_up, word_exchange._ask
+
+    def signed(*arguments):
+        for number, part in add_up(*arguments):
+            yield number, part
+            yield number, ("builder", TaskContext.get().taskAttemptId())
+
+    def noted(n_blocks, numbered):
+        reads.add(1)
+        reads_by_builder.add(int(numbered[1]["builder"] == TaskContext.get().taskAttemptId()))
+        return ask(n_blocks, numbered)
+
+    monkeypatch.setattr(word_exchange, "_add_up", signed)
+    monkeypatch.setattr(word_exchange, "_ask", noted)
+    fit_class_model(documents(spark, map(sentence, range(20))), n_classes=4, max_sweeps=0)
+    assert reads.value > reads_by_builder.value == 0
+
+
 def test_the_classes_do_not_depend_on_how_many_words_are_broadcast(spark):
     docs = documents(spark, [prose(seed, 500) for seed in range(8)])
     few, many = (fit_class_model(docs, 6, 30, max_sweeps=1, max_common_words=limit) for limit in (50, 10_000))
