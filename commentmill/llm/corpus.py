@@ -11,24 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from commentmill.runtime import storage
+from commentmill.runtime.session import use_small_batches as use_small_batches
 from commentmill.runtime.sizing import SLICE_BYTES, broadcast_if_small, slice_bounds
 
 _DRAWS = 1 << 40
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Built = TypeVar("Built")
 Measure = Callable[[pa.Array], Sequence]
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand texts to Python 4 MB at a time, unless it sets a size of its own.
-
-    A batch is held several times over outside the heap, so Spark's 64 MB cost an executor hundreds of megabytes.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
-
-
 def text_column(name: str = "text") -> Column:
     """A column as ``text`` that Python can decode: any bytes that are not UTF-8 are replaced."""
     return F.make_valid_utf8(F.col(name).cast("string")).alias("text")

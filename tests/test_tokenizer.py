@@ -157,3 +157,17 @@ def test_the_sql_function_keeps_rows_and_ids_together_across_the_slices_of_a_bat
     tokenizer.register("sliced")
     rows = comments(spark, texts).coalesce(1).selectExpr("place", "sliced(comment_text).input_ids")
     assert_rows(rows, [(place, json.dumps([101, *[104] * (place % 7), 102])) for place in range(500)])
+
+
+def test_memory_does_not_grow_with_the_long_words_that_a_task_has_seen(tokenizer):
+    batches = (pa.array([f"{batch}x{row}" + "a" * 10_000 for row in range(100)]) for batch in range(30))
+    held = [pa.total_allocated_bytes() for _ in tokenizer.text_function(JSON_FORM).func(batches)]
+    assert held[-1] - held[14] < 1 << 20
+
+
+def test_texts_reach_the_tokenizer_in_small_batches(spark):
+    session = spark.newSession()
+    WordPiece(session, SMALL_VOCABULARY)
+    batch_bytes = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts)), "long")
+    texts = session.range(2000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 10_000, " a").alias("text"))
+    assert texts.agg(F.max(batch_bytes("text"))).first()[0] < 5 << 20
