@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from commentmill.llm.corpus import measured, sampled, saved, text_column, text_slices
 from commentmill.llm.words import GOLDEN
+from commentmill.runtime.memory import releasing_memory
 from commentmill.runtime.sizing import collect_bounded, local_frame
 
 UNDETERMINED = "und"
@@ -44,9 +45,9 @@ class LanguageFilters:
 
 
 def fit_language_filters(
-    labelled: DataFrame, max_documents: int = 10_000, min_frequency: float = 2e-6, max_lead: float = 8.0
+    labelled: DataFrame, max_documents: int | None = None, min_frequency: float = 2e-6, max_lead: float = 8.0
 ) -> LanguageFilters:
-    """Learn from the ``text`` and ``lang`` of rows that have both, about ``max_documents`` per language at most.
+    """Learn from the ``text`` and ``lang`` of all rows that have both, or on request ``max_documents`` per language.
 
     A language contains the n-grams that make up at least ``min_frequency`` of its own, which bounds their number.
     It does not contain those that another language uses over ``max_lead`` times as often, so foreign quotations
@@ -55,12 +56,14 @@ def fit_language_filters(
     spark, labelled = labelled.sparkSession, labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages").to_pylist()
     sizes.sort(key=lambda size: (-size["count"], size["lang"]))
-    shares = [(size["lang"], number, max_documents / size["count"]) for number, size in enumerate(sizes)]
+    numbers = [(size["lang"], number, size["count"]) for number, size in enumerate(sizes)]
     numbered = labelled.select("doc_id", "text", "lang").join(
-        F.broadcast(local_frame(spark, shares, "lang string, language long, share double")), "lang"
+        F.broadcast(local_frame(spark, numbers, "lang string, language long, n_documents long")), "lang"
     )
-    sample = numbered.where(sampled(F.col("share"), "doc_id", "text")).select("language", text_column())
-    partial_counts = sample.mapInArrow(_count_ngrams, "ngram long, language long, count long")
+    if max_documents is not None:
+        numbered = numbered.where(sampled(max_documents / F.col("n_documents"), "doc_id", "text"))
+    texts = numbered.select("language", text_column())
+    partial_counts = texts.mapInArrow(releasing_memory(_count_ngrams), "ngram long, language long, count long")
     counts = saved(partial_counts.groupBy("ngram", "language").agg(F.sum("count").alias("count")))
 
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("count").alias("total")))

@@ -8,6 +8,7 @@ import corpus_pipeline
 from commentmill.llm.queries import corpus_table
 from commentmill.llm.token_files import read_token_files
 from commentmill.runtime.session import session_settings
+from commentmill.runtime.sizing import local_frame
 from commentmill.runtime.storage import stored
 from tests.llm.texts import documents, prose, words_of
 
@@ -58,6 +59,13 @@ def test_odd_rows_pass_through_every_stage(spark, odd_docs, tmp_path):
     assert ids(read_token_files(spark, token_folder).collect()) == ids(encoded) == ids(mixed)
 
 
+def test_languages_are_learned_from_every_labelled_document(spark):
+    # Made up for the test: each text has a letter of its own, so it is known only if it was learned from.
+    rows = [(number, chr(0x4E00 + number) * 3, "zh") for number in range(15_000)]
+    docs = local_frame(spark, rows, "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
+
+
 def test_leaks_are_sought_in_a_space_fitted_on_every_passage(spark, fitted_passages, tmp_path):
     clean = f"{words_of(prose(7, 30))[0]} {'other ' * 15}" * 101
     docs = documents(spark, [clean] * 300 + [prose(7, 30)])
