@@ -5,8 +5,11 @@ import math
 import os
 import random
 import string
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -86,6 +89,28 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Work(NamedTuple):
+    """What Spark's jobs did for an action."""
+
+    tasks: int
+    rows_read: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run the action, and count its tasks and the rows that they read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = list(map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    return Work(sum(stage.numCompleteTasks() for stage in stages), sum(stage.inputRecords() for stage in stages))
+
+
 def with_failing_tasks(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt fails after it has passed them all on."""
 

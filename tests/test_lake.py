@@ -18,9 +18,11 @@ from commentmill.jobs.lake import (
 )
 from commentmill.jobs.staging import load_staging, reload_staging
 from commentmill.operators import commit_log
+from commentmill.runtime.session import session_settings
 from commentmill.sources.lake import Lake
+from commentmill.sources.text_lines import read_lines
 from commentmill.streaming.lake_commits import CommitStream, follow_lake
-from tests.support import DeltaFolder, assert_rows
+from tests.support import DeltaFolder, assert_rows, work_of
 
 FIELDS = [{"name": "comment_text", "type": "string"}, {"name": "labels", "type": "long"}]
 METADATA = {"metaData": {"schemaString": json.dumps({"type": "struct", "fields": FIELDS}), "partitionColumns": []}}
@@ -177,6 +179,40 @@ def test_sql_sees_the_columns_that_a_table_gained(spark, tmp_path, warehouse):
     assert_rows(column_report(spark, str(lake)), [(name, *each) for name in ("logged", "plain") for each in columns])
 
 
+def test_a_long_log_is_read_once_and_by_few_tasks(spark, tmp_path):
+    table, commits = DeltaFolder(tmp_path / "forum"), 20 * spark.sparkContext.defaultParallelism
+    for version in range(commits):
+        table.commit(version, METADATA, remove("a.parquet"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        work = work_of(spark, lambda: Lake(spark, str(tmp_path)).table("forum"))
+    assert work.rows_read == commits
+    assert work.tasks < commits / 2
+
+
+def test_the_last_schema_counts_whatever_the_size_of_its_commit(spark, tmp_path):
+    narrow = {"metaData": {"schemaString": json.dumps({"type": "struct", "fields": FIELDS[:1]})}}
+    large = [METADATA, *(remove(f"{number}.parquet") for number in range(10_000)), narrow]
+    for name, commits in {"large last": ([METADATA], large), "small last": (large, [narrow, METADATA])}.items():
+        table = DeltaFolder(tmp_path / name)
+        for version, entries in enumerate(commits):
+            table.commit(version, *entries)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        lake = Lake(spark, str(tmp_path))
+        assert [lake.table(name).columns for name in lake.names] == [["comment_text"], ["comment_text", "labels"]]
+
+
+@pytest.mark.parametrize("small_file_bytes", [4, 1000])
+def test_odd_files_have_the_same_lines_when_read_whole(spark, tmp_path, small_file_bytes):
+    # Deliberately odd and corrupted files, made up for this test.
+    mark = "\ufeff".encode()
+    texts = [b"", b"\n", b"a", b"a\na\n", b"\n\na\n\n", b"a\r\nb\rc\r", b"\xff\xe2\n\x00\x85\n", "é\u2028字".encode()]
+    for number, text in enumerate([*texts, mark, mark + b"\n", mark + mark + b"a\n" + mark]):
+        (tmp_path / f"{number} 100%.json").write_bytes(text)
+    columns = ["file_name", "line_no", "hex(line_text) AS line_bytes"]
+    found = read_lines(spark, str(tmp_path), small_file_bytes=small_file_bytes)
+    assert_rows(found.selectExpr(*columns), read_lines(spark, str(tmp_path)).selectExpr(*columns))
+
+
 def test_a_load_appends_everything_and_a_reload_keeps_only_live_rows(spark, root, tokenizer, warehouse):
     staging = warehouse.staging
     load_staging(str(root), tokenizer, staging)
