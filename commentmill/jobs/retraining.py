@@ -1,5 +1,6 @@
 """Retrain on a schedule, but only when the training set's content, the starting model or the settings have changed."""
 
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from commentmill.model.tensors import Tensors, tensor_digest
 from commentmill.operators.profiling import fingerprint
 from commentmill.operators.tokens import positives, with_typed_arrays
 from commentmill.runtime import storage
+from commentmill.runtime.observer import Observer
 from commentmill.runtime.sizing import spread
-from commentmill.sources.exports import write_training_set
+from commentmill.sources.exports import TRAINING_COLUMNS, write_training_set
 from commentmill.sources.mirror import mirror_folders
 
 
@@ -46,14 +48,7 @@ def retrain_if_changed(
     """
     spark = examples.sparkSession
     examples = with_typed_arrays(examples)
-    row_count, positive_count, content = spread(examples).agg(F.count("*"), positives(), fingerprint()).first()
-
-    export = f"exports/{row_count}-{content}"
-    receipt = f"{model_folder}/{export}.json"
-    if not storage.exists(spark, receipt):
-        write_training_set(examples, f"{model_folder}/{export}")
-        copied = mirror_folders(spark, model_folder, [export], mirror_folder)
-        storage.publish_json(spark, receipt, {"mirror_folder": mirror_folder, "bytes": copied})
+    row_count, positive_count, content = _export_if_new(examples, model_folder, mirror_folder)
 
     registry = Registry(spark, model_folder)
     inputs = {
@@ -69,3 +64,26 @@ def retrain_if_changed(
         train_classifier(examples, encoder, head, model_folder, settings, model_name, {"inputs": inputs})
     outcome = "skipped" if is_current else "trained"
     return TriggerResult(row_count, positive_count, outcome, registry.latest_version(model_name), content)
+
+
+def _export_if_new(examples: DataFrame, model_folder: str, mirror_folder: str) -> tuple[int, int, str]:
+    """Export and mirror content that has no receipt yet, and return its row count, positives and fingerprint."""
+    spark, figures = examples.sparkSession, [F.count("*").alias("row_count"), positives(), fingerprint()]
+    if storage.exists(spark, f"{model_folder}/exports"):
+        draft, found = None, spread(examples).agg(*figures).first()
+    else:
+        # The first export is new whatever it holds, so the pass that writes it can take its fingerprint.
+        draft, observer = f"{model_folder}/exports/_draft-{uuid.uuid4().hex}", Observer()
+        write_training_set(observer.watching(examples.select(*TRAINING_COLUMNS), *figures), draft)
+        found = observer.figures()
+
+    export = f"exports/{found['row_count']}-{found['fingerprint']}"
+    receipt = f"{model_folder}/{export}.json"
+    if not storage.exists(spark, receipt):
+        if draft:
+            storage.move(spark, draft, f"{model_folder}/{export}")
+        else:
+            write_training_set(examples, f"{model_folder}/{export}")
+        copied = mirror_folders(spark, model_folder, [export], mirror_folder)
+        storage.publish_json(spark, receipt, {"mirror_folder": mirror_folder, "bytes": copied})
+    return found["row_count"], found["positives"], found["fingerprint"]

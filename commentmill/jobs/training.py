@@ -15,7 +15,7 @@ from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import EPOCH_METRICS, Registry, RunFolder
 from commentmill.model.tensors import Tensors
 from commentmill.model.training import FEATURES, fit, labelled, store_features
-from commentmill.operators.splits import split_exact
+from commentmill.operators.splits import SplitTally, split_exact
 from commentmill.runtime import storage
 
 MODEL_NAME = "comment-classifier"
@@ -59,17 +59,21 @@ def start_run(
 ) -> TrainedRun:
     """Encode the examples into a new run folder and train from ``head``, at most until epoch ``stop_after``."""
     spark = examples.sparkSession
-    store_features(as_examples(examples), encoder, f"{run_folder}/features")
+    # A draw depends on the type of its key, and the stored ids are read as bigint.
+    tally = SplitTally(spark, F.col("example_id").cast("bigint"), settings.val_share, settings.seed)
+    store_features(as_examples(examples), encoder, f"{run_folder}/features", tally)
     RunFolder(spark, run_folder).begin(encoder, head, settings)
-    return resume_run(spark, run_folder, stop_after)
+    return resume_run(spark, run_folder, stop_after, tally)
 
 
-def resume_run(spark: SparkSession, run_folder: str, stop_after: int | None = None) -> TrainedRun:
-    """Continue a run from its last complete checkpoint, using nothing but its folder."""
+def resume_run(
+    spark: SparkSession, run_folder: str, stop_after: int | None = None, tally: SplitTally | None = None
+) -> TrainedRun:
+    """Continue a run from its last complete checkpoint. It needs only its folder; a ``tally`` just saves a pass."""
     folder = RunFolder(spark, run_folder)
     settings = folder.settings()
     features = spark.read.schema(FEATURES).parquet(storage.literal(f"{run_folder}/features"))
-    split = split_exact(features, val_share=settings.val_share, seed=settings.seed)
+    split = split_exact(features, val_share=settings.val_share, seed=settings.seed, tally=tally)
     head = fit(split, folder.initial_head(), folder, stop_after)
     return TrainedRun(folder, split, head)
 

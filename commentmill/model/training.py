@@ -26,9 +26,10 @@ from commentmill.model.store import RunFolder
 from commentmill.model.tensors import Tensors, parameter_count
 from commentmill.operators.batches import with_batches
 from commentmill.operators.evaluation import roc_auc
-from commentmill.operators.ordering import random_draw
-from commentmill.operators.splits import epoch_ordering
+from commentmill.operators.ordering import Ordering, random_draw
+from commentmill.operators.splits import SplitTally, epoch_ordering
 from commentmill.runtime import storage
+from commentmill.runtime.observer import Observer
 from commentmill.runtime.sizing import spread
 from commentmill.schemas import TOKEN_COLUMNS
 
@@ -40,9 +41,10 @@ _MAX_WORK_PER_RUN = 1 << 30
 _log = logging.getLogger(__name__)
 
 
-def store_features(examples: DataFrame, encoder: Encoder, path: str) -> DataFrame:
+def store_features(examples: DataFrame, encoder: Encoder, path: str, tally: SplitTally | None = None) -> DataFrame:
     """Encode the examples once, since the encoder is frozen, and return ``example_id``, ``labels`` and ``features``."""
-    return storage.stored(encode(spread(examples.select("example_id", "labels", *TOKEN_COLUMNS)), encoder), path)
+    features = encode(spread(examples.select("example_id", "labels", *TOKEN_COLUMNS)), encoder)
+    return storage.stored(tally.counting(features) if tally else features, path)
 
 
 def labelled(features: DataFrame) -> DataFrame:
@@ -127,6 +129,8 @@ def _run_of_updates(rows: DataFrame, start: Adam, settings: TrainingSettings) ->
 
 
 def _validate(val: DataFrame, head: Tensors) -> dict:
-    scores = storage.cut_lineage(with_scores(val, head, F.col("features")).select("split_name", "labels", "score"))
-    area = roc_auc(scores, ["split_name"], "score").first()
+    scored, counter = with_scores(val, head, F.col("features")).select("split_name", "labels", "score"), Observer()
+    scores = storage.cut_lineage(counter.watching(scored, F.count("*").alias("rows")))
+    ordering = Ordering.ascending(scores, F.col("score"), counter.figures()["rows"])
+    area = roc_auc(scores, ["split_name"], "score", ordering).first()
     return {"val_rows": area.positives + area.negatives if area else 0, "val_auc": area.auc if area else None}

@@ -26,14 +26,19 @@ def _bucket_bits(spark: SparkSession) -> int:
     return min(_MAX_BUCKET_BITS, (_BUCKETS_PER_TASK * tasks - 1).bit_length())
 
 
-def _quantiles(numbers: DataFrame, buckets: int) -> list[float]:
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many buckets an order is cut on the cluster as it is now."""
+    return 1 << _bucket_bits(spark)
+
+
+def _quantiles(numbers: DataFrame, buckets: int, row_count: int | None) -> list[float]:
     """Where to cut a column into even buckets, judged by a fixed number of random probes as range partitioning is.
 
     The cuts decide only how work is shared, never a result. A sketch this fine would cost megabytes per input
     task, all of them merged in one place.
     """
-    wanted = buckets * _PROBES_PER_BUCKET
-    probes = collect_bounded(numbers.sample(wanted / max(numbers.count(), wanted), seed=0), 2 * wanted, "probes")
+    wanted, total = buckets * _PROBES_PER_BUCKET, numbers.count() if row_count is None else row_count
+    probes = collect_bounded(numbers.sample(wanted / max(total, wanted), seed=0), 2 * wanted, "probes")
     ordered = np.sort(probes[0].to_numpy())
     return ordered[np.arange(1, buckets) * len(ordered) // buckets].tolist() if len(ordered) else []
 
@@ -46,11 +51,14 @@ class Ordering:
     keys: Sequence[Column]
 
     @classmethod
-    def ascending(cls, rows: DataFrame, value: Column) -> "Ordering":
-        """Order by a number. Buckets are cut at its quantiles in ``rows``, so any distribution fills them evenly."""
+    def ascending(cls, rows: DataFrame, value: Column, row_count: int | None = None) -> "Ordering":
+        """Order by a number. Buckets are cut at its quantiles in ``rows``, so any distribution fills them evenly.
+
+        A known ``row_count`` saves the pass that counts the rows.
+        """
         bits = _bucket_bits(rows.sparkSession)
         number = value.cast("double")
-        cuts = constant(_quantiles(rows.where(is_finite(number)).select(number), 1 << bits), "array<double>")
+        cuts = constant(_quantiles(rows.where(is_finite(number)).select(number), 1 << bits, row_count), "array<double>")
         strides = F.lit([1 << bit for bit in reversed(range(bits))])
 
         def bisect(passed: Column, stride: Column) -> Column:

@@ -1,16 +1,18 @@
 """Reproducible splits and shuffles. Chance comes from a hash of each example's key, never from row order."""
 
 import math
-from bisect import bisect_left
+import sys
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commentmill.operators.ordering import Ordering, bucket_starts, random_draw, running_totals
+from commentmill.operators.ordering import Ordering, bucket_count, bucket_starts, random_draw, running_totals
+from commentmill.runtime.observer import Observer
 
 VAL_SHARE = 0.3
 _COPIES_PER_RUN = 100_000
+_BUCKETS_BESIDE_CUT = 4
 
 
 def with_content_ids(rows: DataFrame, key: str = "example_id", copies_per_run: int = _COPIES_PER_RUN) -> DataFrame:
@@ -36,18 +38,49 @@ def _split_name(is_val: Column) -> Column:
     return F.when(is_val, "val").otherwise("train")
 
 
-def split_exact(examples: DataFrame, key: str = "example_id", val_share: float = VAL_SHARE, seed: int = 0) -> DataFrame:
+class SplitTally:
+    """Counts examples while they are written, which usually spares ``split_exact`` its first pass over them.
+
+    Draws are uniform, so only the few buckets around ``val_share`` of the shuffled order are likely to hold the cut.
+    """
+
+    def __init__(self, spark: SparkSession, key: Column, val_share: float = VAL_SHARE, seed: int = 0):
+        self.ordering = Ordering.shuffled(spark, key, "split", seed)
+        self._likeliest = round(_exact(val_share) * bucket_count(spark))
+        self._observer = Observer()
+
+    def counting(self, examples: DataFrame) -> DataFrame:
+        """The same rows, to be written as they are."""
+        near = range(self._likeliest - _BUCKETS_BESIDE_CUT, self._likeliest + _BUCKETS_BESIDE_CUT + 1)
+        starts = [F.count_if(self.ordering.bucket < bucket).alias(str(bucket)) for bucket in {0, *near, sys.maxsize}]
+        return self._observer.watching(examples, *starts)
+
+    def starts(self) -> dict[int, int]:
+        """After the write: how many rows precede the first bucket, the likely ones, and one beyond the last."""
+        return {int(bucket): start for bucket, start in self._observer.figures().items()}
+
+
+def split_exact(
+    examples: DataFrame,
+    key: str = "example_id",
+    val_share: float = VAL_SHARE,
+    seed: int = 0,
+    tally: SplitTally | None = None,
+) -> DataFrame:
     """Add ``split_name``: ``val`` for exactly ``ceil(val_share * n)`` random examples, ``train`` for the rest.
 
     Two passes over the keys find the last validation example in a shuffled order. Each row then only compares
-    itself with that one, so the examples themselves are never shuffled.
+    itself with that one, so the examples themselves are never shuffled. A ``tally`` of the same examples, key and
+    seed takes the place of the first pass if the cut is in a bucket that it counted.
     """
-    ordering = Ordering.shuffled(examples.sparkSession, F.col(key), "split", seed)
-    starts = bucket_starts(examples, ordering)
-    val_rows = math.ceil(_exact(val_share) * starts[-1])
+    ordering = tally.ordering if tally else Ordering.shuffled(examples.sparkSession, F.col(key), "split", seed)
+    starts = tally.starts() if tally else dict(enumerate(bucket_starts(examples, ordering)))
+    val_rows = math.ceil(_exact(val_share) * max(starts.values()))
     if val_rows == 0:
         return examples.withColumn("split_name", F.lit("train"))
-    bucket = bisect_left(starts, val_rows) - 1
+    bucket = max(bucket for bucket, start in starts.items() if start < val_rows)
+    if bucket + 1 not in starts:
+        return split_exact(examples, key, val_share, seed)
     place = F.row_number().over(Window.partitionBy(ordering.bucket).orderBy(*ordering.keys))
     last_draw, last_key, _ = (
         examples.where(ordering.bucket == bucket)

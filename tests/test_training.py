@@ -15,14 +15,15 @@ from commentmill.model.baseline import baseline_scores
 from commentmill.model.encoders import load_encoder
 from commentmill.model.settings import TrainingSettings
 from commentmill.model.store import Registry
-from commentmill.operators.splits import epoch_positions
+from commentmill.operators.splits import SplitTally, epoch_positions, split_exact
 from commentmill.plans import model
 from commentmill.plans.common import given_model
+from commentmill.runtime.storage import stored
 from commentmill.sources.exports import read_training_set
 from commentmill.sources.tables import read_table
 from tests import slow_model
 from tests.onnx_model import write_model_folder
-from tests.support import assert_rows
+from tests.support import assert_rows, with_failing_tasks, work_of
 
 
 @pytest.fixture(scope="module")
@@ -185,6 +186,64 @@ def test_retraining_follows_all_its_inputs_and_retries_a_stopped_run(spark, inpu
     assert trigger(*latest, head | {"bias2": head["bias2"] + 1}) == ("trained", 5)
 
 
+def short_examples(spark, count, example_id="id"):
+    arrays = "array(101, int(104 + id % 9), 102) AS input_ids", "array(1, 1, 1) AS attention_mask"
+    return spark.range(count).selectExpr(f"{example_id} AS example_id", "id % 2 AS labels", *arrays)
+
+
+def test_a_first_trigger_counts_rows_while_it_writes_them(spark, inputs, tmp_path):
+    examples = stored(short_examples(spark, 2000), str(tmp_path / "examples"))
+
+    def trigger():
+        retraining.retrain_if_changed(examples, *inputs[1:], str(tmp_path / "models"), str(tmp_path / "mirror"))
+
+    # Two passes over the examples, four over their features, and one over the shuffled training side.
+    assert work_of(spark, trigger).rows_read < 7 * 2000
+    assert work_of(spark, trigger).rows_read == 2000
+
+
+@pytest.mark.parametrize(
+    ("count", "example_id", "share"),
+    [
+        (0, "id", 0.3),
+        (1, "id", 0.3),
+        (2000, "id", 0),
+        (2000, "id", 1),
+        (2000, "nullif(id DIV 2, 7)", 0.3),
+        (2000, "greatest(id, 1000)", 0.3),
+    ],
+)
+def test_a_tally_changes_no_split_even_if_tasks_are_repeated(spark, tmp_path, count, example_id, share):
+    tally = SplitTally(spark, F.col("example_id"), share)
+    rows = stored(with_failing_tasks(tally.counting(short_examples(spark, count, example_id))), str(tmp_path / "rows"))
+    assert max(tally.starts().values()) == count
+    assert_rows(split_exact(rows, val_share=share, tally=tally), split_exact(rows, val_share=share))
+
+
+def test_narrow_ids_are_split_alike_at_the_start_and_on_resuming(spark, inputs, tmp_path):
+    run = start_run(short_examples(spark, 2000, "int(id)"), *inputs[1:], str(tmp_path / "run"))
+    assert_rows(run.split.drop("features"), resume_run(spark, run.folder.path).split.drop("features"))
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_the_first_export_has_the_fingerprint_that_later_triggers_find(spark, inputs, tmp_path, count):
+    ids = F.when(F.col("example_id") != 3, F.col("input_ids"))
+    examples = short_examples(spark, count, "nullif(id DIV 2, 7)").withColumn("input_ids", ids)
+    examples = stored(examples.coalesce(1), str(tmp_path / "examples"))
+    folders = tmp_path / "models", tmp_path / "mirror"
+    first, second = (retraining.retrain_if_changed(examples, *inputs[1:], *map(str, folders)) for _ in range(2))
+    assert (first.outcome, second) == ("trained", replace(first, outcome="skipped"))
+    for folder in folders:
+        (export,) = folder.glob("exports/*/")
+        assert export.name == f"{count}-{first.fingerprint}"
+        assert read_training_set(spark, str(export)).count() == count
+
+
+def test_the_baseline_can_follow_a_training_in_the_same_session(inputs, tmp_path):
+    run = start_run(*inputs, str(tmp_path / "run"))
+    assert len(train_baseline(*inputs[:2], str(tmp_path / "baseline")).collect()) == run.split.count()
+
+
 def test_the_baseline_is_the_penalised_minimiser(spark, data):
     _, features, labels = slow_model.encoded_examples(data)
     result = model.linear_baseline_fit(spark, data.path).toPandas().sort_values("example_id")
