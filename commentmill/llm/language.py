op4_language_predictions: do less work for each n-gram

Symptom: Learning and identifying languages took 395 CPU seconds a GB.
Evidence: On 0.51 GB the counting stage used 56 s of JVM CPU, as every slice of text handed Spark its own counts of mostly the same n-grams. Prediction took 85 task seconds, and a profile showed much of that in building and filtering large arrays with an entry per letter.
Fix: N-grams are hashed in pieces that fit a processor's cache, only the places at a text's end are masked, and a task adds up a bounded number of counts before Spark gets them. Hashes, filters and scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 441 -> 276 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3607 -> 1468 s, shuffle 0.31 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 226 -> 225 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -5,19 +5,20 @@ all languages that contain it. The language with most n-grams of a text wins, on
 show by chance are taken off.
 """
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commentmill.llm.corpus import measured, sampled, saved, text_column, text_slices
+from commentmill.llm.corpus import measured, per_worker, sampled, saved, text_column, text_slices
 from commentmill.llm.words import GOLDEN
 from commentmill.runtime.memory import releasing_memory
-from commentmill.runtime.sizing import collect_bounded, local_frame
+from commentmill.runtime.sizing import SLICE_BYTES, collect_bounded, local_frame, slice_bounds
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (3, 4, 5)
@@ -26,10 +27,20 @@ SLOT_BITS = 21
 PROBES = 2
 
 # Counting packs the language into the bits of an n-gram's hash that no probe uses.
-_LANGUAGE_BITS = 8
+_LANGUAGE_MASK = MAX_LANGUAGES - 1
+# Hashing takes several arrays of eight bytes per letter. For this much text they fit a processor's cache.
+_PIECE_BYTES = 1 << 16
+# Counting takes half the usual slice, which leaves room for the counts that a task holds.
+_COUNTED_BYTES = SLICE_BYTES // 2
+# A task hands its counts to Spark once it holds them for more n-grams than this.
+_MAX_HELD_NGRAMS = 1 << 18
+_NGRAMS_PER_BATCH = 1 << 15
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 _SPACE = ord(" ")
 
+# Distinct keys of n-gram and language in ascending order, and how often each occurs.
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class LanguageFilters:
@@ -63,7 +74,8 @@ def fit_language_filters(
     if max_documents is not None:
         numbered = numbered.where(sampled(max_documents / F.col("n_documents"), "doc_id", "text"))
     texts = numbered.select("language", text_column())
-    partial_counts = texts.mapInArrow(releasing_memory(_count_ngrams), "ngram long, language long, count long")
+    count_ngrams = partial(_count_ngrams, folding=per_worker(spark, _folding))
+    partial_counts = texts.mapInArrow(releasing_memory(count_ngrams), "ngram long, language long, count long")
     counts = saved(partial_counts.groupBy("ngram", "language").agg(F.sum("count").alias("count")))
 
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("count").alias("total")))
@@ -94,12 +106,12 @@ def keep_languages(
 
 def _prediction(spark: SparkSession, filters: LanguageFilters) -> Column:
     slots, rates = spark.sparkContext.broadcast(filters.slots), filters.false_positive_rates()
-    names = np.array(filters.languages, object)
+    names, folding = np.array(filters.languages, object), per_worker(spark, _folding)
 
     def predict(texts: pa.Array) -> list:
         if not len(names):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-        hits, n_ngrams = _hits(texts, slots.value)
+        hits, n_ngrams = _hits(texts, slots.value, folding())
         shares = (hits[:, : len(names)] / np.maximum(n_ngrams, 1)[:, None] - rates) / (1 - rates)
         shares = shares.clip(0, 1)
         return [np.where(n_ngrams > 0, names[shares.argmax(axis=1)], UNDETERMINED), shares.max(axis=1)]
@@ -107,55 +119,106 @@ def _prediction(spark: SparkSession, filters: LanguageFilters) -> Column:
     return measured(predict, "lang_pred string, score double")
 
 
-def _hits(texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hits(texts: pa.Array, slots: np.ndarray, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text: how many of its n-grams each filter claims, and how many it has."""
-    mask_counts = np.zeros((len(slots), len(texts) * 256), np.int64)
-    for hashes, owners in _ngrams(texts):
-        probes, first_cells = [_slot(hashes.view(np.int64), probe) for probe in range(PROBES)], owners * 256
-        for plane, counts in zip(slots, mask_counts):
-            masks = reduce(np.bitwise_and, map(plane.take, probes))
-            counts += np.bincount(first_cells + masks, minlength=len(counts))
-    by_text = mask_counts.reshape(len(slots), len(texts), 256)
-    return np.hstack(by_text @ _BITS_OF_BYTE), by_text[0].sum(axis=1)
+    hits, n_ngrams = np.zeros((len(slots), len(texts), 8)), np.zeros(len(texts), np.int64)
+    for piece in slice_bounds(texts, _PIECE_BYTES):
+        letters, sizes = _letters(texts[piece], folding)
+        n_ngrams[piece] = sum(np.maximum(sizes - length + 1, 0) for length in NGRAM_LENGTHS)
+        mask_counts = np.zeros((len(slots), len(sizes) * 256), np.int64)
+        first_cells = np.repeat(np.arange(len(sizes)) * 256, sizes)
+        for hashes, overruns in _ngrams(letters, sizes):
+            probes = [_slot(hashes, probe) for probe in range(PROBES)]
+            for plane, counts in zip(slots, mask_counts):
+                masks = reduce(np.bitwise_and, map(plane.take, probes))
+                masks[overruns] = 0
+                counts += np.bincount(first_cells + masks, minlength=len(counts))
+        hits[:, piece] = mask_counts.reshape(len(slots), len(sizes), 256) @ _BITS_OF_BYTE
+    return np.hstack(hits), n_ngrams
 
 
 def _slot(hashes: np.ndarray, probe: int) -> np.ndarray:
-    return (hashes >> (64 - SLOT_BITS * (probe + 1))) & ((1 << SLOT_BITS) - 1)
+    slots = hashes >> (64 - SLOT_BITS * (probe + 1))
+    slots &= (1 << SLOT_BITS) - 1
+    return slots
+
+
+def _folding() -> np.ndarray:
+    """For every code point, that of its lower case if it is a letter, and otherwise that of a space."""
+    codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    chars, folding = codes.view("U1"), np.full_like(codes, _SPACE)
+    is_letter = np.strings.isalpha(chars)
+    folding[is_letter] = np.strings.lower(chars[is_letter]).astype("U1").view(np.uint32)
+    return folding
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as lower-case letters with one space around each word, and the number of each character's text."""
+def _letters(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as lower-case letters with one space around each word, and how many characters that leaves of each."""
     padded = [f" {text or ''} " for text in texts.to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.intp)
-    folded = np.bincount(codes)
-    present = np.flatnonzero(folded)
-    folded[present] = [ord(char.lower()[0]) if char.isalpha() else _SPACE for char in map(chr, present)]
-    letters, lengths = folded.take(codes), np.array([len(text) for text in padded])
-    is_letter = letters != _SPACE
-    stays = is_letter | np.roll(is_letter, 1)
-    stays[np.cumsum(lengths) - lengths] = True
-    return letters[stays].view(np.uint64), np.repeat(np.arange(len(texts)), lengths)[stays]
-
-
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length: the hashes of all n-grams, whose upper bits are well mixed, and the numbers of their texts."""
-    letters, owners = _letters(texts)
-    hashes = letters * GOLDEN
+    letters = folding.take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
+    bounds = np.cumsum([0, *map(len, padded)])
+    stays = letters != _SPACE
+    stays[1:] = stays[1:] | stays[:-1]
+    stays[bounds[:-1]] = True
+    kept = np.flatnonzero(stays)
+    return letters.take(kept), np.diff(np.searchsorted(kept, bounds))
+
+
+def _ngrams(letters: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: the hash of the n-gram from each place on, and the places where that overruns its text.
+
+    The upper bits of a hash are well mixed.
+    """
+    padded = np.append(letters, np.zeros(max(NGRAM_LENGTHS), np.uint64))
+    last_places = np.maximum(np.cumsum(sizes) - np.arange(1, max(NGRAM_LENGTHS))[:, None], 0)
+    hashes = padded[: len(letters)] * GOLDEN
     for length in range(2, max(NGRAM_LENGTHS) + 1):
-        hashes = (hashes[:-1] + letters[length - 1 :]) * GOLDEN
+        hashes = hashes + padded[length - 1 :][: len(letters)]
+        hashes *= GOLDEN
         if length in NGRAM_LENGTHS:
-            last_owners = owners[length - 1 :]
-            within_text = owners[: len(hashes)] == last_owners
-            yield hashes[within_text], last_owners[within_text]
-
-
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    low_bits = (1 << _LANGUAGE_BITS) - 1
-    for rows in text_slices(batches):
-        languages = rows["language"].to_numpy()
-        for hashes, owners in _ngrams(rows["text"]):
-            keys, counts = np.unique(hashes.view(np.int64) & ~low_bits | languages[owners], return_counts=True)
-            yield pa.record_batch({"ngram": keys & ~low_bits, "language": keys & low_bits, "count": counts})
+            yield hashes.view(np.int64), last_places[: length - 1].ravel()
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch], folding: Callable[[], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The slices of a task share most of their n-grams, so their counts are added up before Spark gets them."""
+    held: dict[int, _Counts] = {}
+    for rows in text_slices(batches, _COUNTED_BYTES):
+        for length, found in zip(NGRAM_LENGTHS, _slice_counts(rows, folding())):
+            held[length] = _added(held[length], found) if length in held else found
+        if sum(len(keys) for keys, _ in held.values()) > _MAX_HELD_NGRAMS:
+            yield from _count_batches(held.values())
+            held.clear()
+    yield from _count_batches(held.values())
+
+
+def _slice_counts(rows: pa.RecordBatch, folding: np.ndarray) -> Iterator[_Counts]:
+    """For each length, the counts of the texts' n-grams."""
+    languages, pieces = rows["language"].to_numpy().astype(np.uint8), []
+    for piece in slice_bounds(rows["text"], _PIECE_BYTES):
+        letters, sizes = _letters(rows["text"][piece], folding)
+        language, ngrams = np.repeat(languages[piece], sizes), _ngrams(letters, sizes)
+        pieces.append([np.delete(hashes & ~_LANGUAGE_MASK | language, overruns) for hashes, overruns in ngrams])
+    return (np.unique(np.concatenate(keys), return_counts=True) for keys in zip(*pieces))
+
+
+def _added(held: _Counts, found: _Counts) -> _Counts:
+    """The sum of two sets of counts. The first is used up."""
+    (keys, counts), (more_keys, more_counts) = held, found
+    if not len(keys):
+        return found
+    places = np.searchsorted(keys, more_keys)
+    is_known = keys.take(places, mode="clip") == more_keys
+    known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+    counts[places[known]] += more_counts[known]
+    return np.insert(keys, places[new], more_keys[new]), np.insert(counts, places[new], more_counts[new])
+
+
+def _count_batches(held: Iterable[_Counts]) -> Iterator[pa.RecordBatch]:
+    for keys, counts in held:
+        for start in range(0, len(keys), _NGRAMS_PER_BATCH):
+            part = slice(start, start + _NGRAMS_PER_BATCH)
+            ngrams, languages = keys[part] & ~_LANGUAGE_MASK, keys[part] & _LANGUAGE_MASK
+            yield pa.record_batch({"ngram": ngrams, "language": languages, "count": counts[part]})
 
 
 def _slots(members: DataFrame, n_languages: int) -> np.ndarray:

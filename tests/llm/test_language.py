@@ -2,13 +2,18 @@
 
 import random
 import string
+from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from commentmill.llm import language as identification
 from commentmill.llm.language import LanguageFilters, fit_language_filters, identify_languages, keep_languages
 from commentmill.llm.queries import language_predictions
+from commentmill.llm.words import GOLDEN
 from commentmill.runtime.sizing import local_frame
 from tests.llm.texts import ODD_ROWS, SYLLABLES, by_id, documents, prose
 from tests.support import assert_rows
@@ -67,6 +72,59 @@ def test_odd_rows_get_a_result_each(odd_docs, filters):
     assert keep_languages(odd_docs, filters, wanted=["el"]).count() == 0
 
 
+def plain_hashes(text):
+    """The unsigned hashes of a text's n-grams, one character at a time."""
+    words = "".join(char.lower()[0] if char.isalpha() else " " for char in text or "").split()
+    letters = " ".join(["", *words, ""])
+    for length in identification.NGRAM_LENGTHS:
+        for start in range(len(letters) - length + 1):
+            value = 0
+            for char in letters[start : start + length]:
+                value = (value + ord(char)) * int(GOLDEN) % 2**64
+            yield value
+
+
+def counted_ngrams(texts, languages):
+    batch = pa.record_batch({"language": languages, "text": pa.array(texts, pa.string())})
+    batches = identification._count_ngrams([batch], cache(identification._folding))
+    return [row for each in batches for row in each.to_pylist()]
+
+
+@pytest.fixture
+def odd_texts(monkeypatch):
+    """Null, empty, repeated and very short texts among others, in many slices and pieces."""
+    monkeypatch.setattr(identification, "_PIECE_BYTES", 500)
+    monkeypatch.setattr(identification, "_COUNTED_BYTES", 2000)
+    # Deliberately odd texts, made up for this test.
+    texts = [None, "", "a", "12 ?", "İß ǅ", "a\0b", "𐐀😀字", *(prose(1, 300, language) for language in SYLLABLES)]
+    return [None] * 20 + random.Random(0).choices(texts, k=200)
+
+
+@pytest.mark.parametrize("held", [1, 1000, 10**6])
+def test_counts_are_exact_however_few_a_task_holds(odd_texts, monkeypatch, held):
+    monkeypatch.setattr(identification, "_MAX_HELD_NGRAMS", held)
+    languages, found = random.Random(1).choices([0, 1, 255], k=len(odd_texts)), Counter()
+    for row in counted_ngrams(odd_texts, languages):
+        found[row["ngram"] % 2**64 >> 8, row["language"]] += row["count"]
+    labelled = zip(odd_texts, languages)
+    assert found == Counter((value >> 8, language) for text, language in labelled for value in plain_hashes(text))
+    assert not counted_ngrams([None, "", "1"], [0, 0, 0])
+
+
+def test_hits_are_those_of_each_text_alone(odd_texts):
+    slots = np.random.default_rng(0).integers(0, 256, (2, 1 << identification.SLOT_BITS), np.uint8)
+    found = identification._hits(pa.array(odd_texts), slots, identification._folding())
+    for text, hits, n_ngrams in zip(odd_texts, *found, strict=True):
+        masks = [slots[:, value >> 43] & slots[:, (value >> 22) % 2**21] for value in plain_hashes(text)]
+        assert n_ngrams == len(masks)
+        np.testing.assert_equal(hits, sum(np.unpackbits(mask, bitorder="little").astype(int) for mask in masks))
+
+
+def test_a_task_hands_over_a_common_ngram_once():
+    text = prose(0, 2000, "ka")
+    assert len(counted_ngrams([text] * 1000, [0] * 1000)) == len(set(plain_hashes(text)))
+
+
 def test_without_training_rows_every_text_is_undetermined(spark, no_docs):
     filters = fit_language_filters(no_docs)
     assert_rows(identify_languages(documents(spark, ["ka ki"]), filters), [(0, "und", 0.0)])
